@@ -105,9 +105,7 @@ def all_reports_with_restart(
     exports = _unpack(spark, data_dir, with_profiles=True)
     graph_only = [report for report, needs in REPORTS.items() if "profiles" not in needs]
     ReportRun(spark, exports, output.path, (one, other), as_of).run(graph_only)
-    restarted = ReportRun(spark, exports, output.path, (one, other), as_of)
-    restarted.run()
-    return restarted.summary()
+    return text_reports.write_all_reports(spark, exports, output.path, one, other, as_of)
 
 
 def _save_and_reload(rows: DataFrame, path: str, layout: Layout) -> DataFrame:

@@ -231,3 +231,17 @@ class ReportRun:
     @cached_property
     def _ages(self) -> DataFrame:
         return materialize(ages.friend_age_table(self._graph, self._profiles, self._as_of))
+
+
+def write_all_reports(
+    spark: SparkSession,
+    exports: Exports,
+    output_dir: str,
+    one: int,
+    other: int,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Write all five reports to subfolders of ``output_dir``, or finish a run that stopped."""
+    run = ReportRun(spark, exports, output_dir, (one, other), as_of)
+    run.run()
+    return run.summary()

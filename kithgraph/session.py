@@ -22,6 +22,13 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterations and streams run the same plans again and again; let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording call sites and formatting plans for the web page slow down every short action.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
