@@ -28,7 +28,7 @@ def _best_moves(graph: Graph, members: DataFrame, crowded: HotKeys, tie_count: i
     volumes = members.groupBy("community").agg(F.sum("friend_count").alias("volume"))
     offers = crowded.join(members, volumes, "community")
     offers = offers.select("user_id", F.col("community").alias("offer"), "volume")
-    options = graph.attach(graph.ties, offers, "friend_id").groupBy("user_id", "offer", "volume")
+    options = graph.confirmed_lists.send(offers).groupBy("user_id", "offer", "volume")
     options = graph.attach(options.agg(F.count("*").alias("friends_inside")), members)
 
     own_volume = F.when(F.col("offer") == F.col("community"), F.col("friend_count")).otherwise(0)

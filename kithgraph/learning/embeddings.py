@@ -11,16 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.scratch import IterationState
 
 
-def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-    scaled = {axis: F.col(axis) / F.col("length") for axis in axes}
-    return vectors.withColumn("length", length).withColumns(scaled).drop("length")
-
-
 def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
     """``friend_count`` and an ``embedding`` of length 1 for every user who has a friend.
 
@@ -29,13 +24,15 @@ def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
     random = {axis: uniform("user_id", F.lit(axis), seed=seed) - 0.5 for axis in axes}
+    damped = {axis: (F.col(axis) / F.sqrt("friend_count")).cast("float") for axis in axes}
+    sums = [F.sum(name).alias(name) for name in ["friend_count", *axes]]
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+    normalized = {axis: F.col(axis) / F.col("length") for axis in axes}
+
     vectors, steps = graph.degrees.withColumns(random), IterationState()
     for _ in range(hops):
-        damped = {axis: (F.col(axis) / F.sqrt("friend_count")).cast("float") for axis in axes}
-        offered = vectors.withColumns(damped)
-        heard = graph.attach(graph.ties, offered.drop("friend_count"), "friend_id")
-        gathered = heard.unionByName(offered, allowMissingColumns=True).groupBy("user_id")
-        sums = [F.sum(name).alias(name) for name in ["friend_count", *axes]]
-        summed, _ = steps.advance(gathered.agg(*sums))
-        vectors = _unit_length(summed, axes)
+        offered, _ = steps.advance(vectors.withColumns(damped))
+        heard = graph.confirmed_lists.send(offered.drop("friend_count"))
+        summed = stack_rows(heard, offered).groupBy("user_id").agg(*sums)
+        vectors = summed.withColumn("length", length).withColumns(normalized).drop("length")
     return vectors.select("user_id", "friend_count", F.array(*axes).alias("embedding"))

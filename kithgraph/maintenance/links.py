@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LINK, drop_self_loops, pair_of
 from kithgraph.operators.logs import is_link_change, latest_link_changes, link_changes
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import materialize
 from kithgraph.sources.versioned import KeyedTable
 
 _SCHEMA = (
@@ -40,7 +39,7 @@ class LinkTable:
     def merge_events(self, events: DataFrame, version: int | None = None) -> None:
         """Apply each link's latest event unless the table already knows a later one."""
         version = self.table.version + 1 if version is None else version
-        changes = materialize(latest_link_changes(link_changes(events)))
+        changes = latest_link_changes(link_changes(events))
         stored = self.table.lookup(changes).withColumnRenamed("is_listed", "was_listed")
         is_newer = F.col("decided_by").isNull() | (
             F.struct("event_at", "event_id") > F.struct("decided_at", "decided_by")
@@ -62,7 +61,7 @@ class LinkTable:
     def add_links(self, edges: DataFrame) -> None:
         """Add the undated links that the table has never held."""
         version = self.table.version + 1
-        links = materialize(edges.select(*LINK).distinct())
+        links = edges.select(*LINK).distinct()
         new = links.join(self.table.lookup(links), LINK, "left_anti")
         undecided = {"decided_at": F.lit(None), "decided_by": F.lit(None)}
         added = {"is_listed": F.lit(True), "flipped_in": F.lit(version)}
@@ -73,10 +72,11 @@ class LinkTable:
         listed = self.table.read(version).where("is_listed")
         return listed.select(*LINK, F.col("decided_at").alias("listed_at"))
 
-    def transition(self, version: int) -> DataFrame:
-        """The links that exist before or after ``version``, with ``was_listed, is_listed``."""
+    def transition(self, version: int, links: DataFrame | None = None) -> DataFrame:
+        """``was_listed, is_listed`` of all or the given links, if they exist around ``version``."""
+        rows = self.table.read(version) if links is None else self.table.lookup(links, version)
         was_listed = F.col("is_listed") != F.col("flipped_in").eqNullSafe(version)
-        rows = self.table.read(version).select(*LINK, was_listed.alias("was_listed"), "is_listed")
+        rows = rows.select(*LINK, was_listed.alias("was_listed"), "is_listed")
         return rows.where(F.col("was_listed") | F.col("is_listed"))
 
     def flips(self, version: int) -> DataFrame:
@@ -86,7 +86,12 @@ class LinkTable:
 
     def friendship_flips(self, version: int) -> DataFrame:
         """The pairs who became or ceased to be friends in ``version``, with their ``flip``."""
-        opposite = self.flips(version).toDF("friend_id", "user_id", "flip")
-        joined = drop_self_loops(self.transition(version).join(opposite, LINK))
-        counts = F.when(F.col("flip") > 0, F.col("is_listed")).otherwise(F.col("was_listed"))
-        return joined.where(counts).select(*pair_of(), "flip").distinct()
+        opposite = drop_self_loops(self.flips(version).toDF("friend_id", "user_id", "flip"))
+        joined = self.transition(version, opposite).join(opposite, LINK)
+        return joined.where(accompanies_flip()).select(*pair_of(), "flip").distinct()
+
+
+def accompanies_flip(suffix: str = "") -> Column:
+    """Whether a ``transition`` link exists on that side of a ``flip`` where the flipped one does."""
+    was_listed, is_listed = F.col(f"was_listed{suffix}"), F.col(f"is_listed{suffix}")
+    return F.when(F.col("flip") > 0, is_listed).otherwise(was_listed)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kithgraph.operators.logs import PROFILE_FIELDS, latest_updates
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import materialize
 from kithgraph.sources.versioned import KeyedTable
 
 _SCHEMA = f"{SCHEMAS['profiles']}, is_deleted BOOLEAN, changed_at TIMESTAMP, update_id BIGINT"
@@ -32,7 +31,7 @@ class ProfileTable:
         """Apply each user's latest update unless the table already knows a later one."""
         version = self.table.version + 1 if version is None else version
         order = F.struct("changed_at", "update_id")
-        changes = materialize(latest_updates(updates))
+        changes = latest_updates(updates)
         stored = self.table.lookup(changes).select("user_id", order.alias("stored"))
         is_newer = F.col("stored.update_id").isNull() | (order > F.col("stored"))
         self.table.commit(version, changes.join(stored, "user_id", "left").where(is_newer))

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.operators.audits import reciprocity
-from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, named_users, pair_of
+from kithgraph.operators.edges import LINK, PAIR, drop_self_loops
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.mutual import mutual_counts, mutual_friends
-from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import materialize
-from kithgraph.sources.versioned import IS_REMOVED, KeyedTable
+from kithgraph.sources.versioned import KeyedTable
 
 
 class LinkView(ABC):
@@ -83,106 +80,3 @@ class FriendCounts(LinkView):
             named = named.unionByName(term, allowMissingColumns=True)
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lists_count", "friend_count")]
         return named.groupBy("user_id").agg(*sums, F.lit(True).alias("is_active"))
-
-
-def _mutual_flips(transition: DataFrame, flips: DataFrame, hubs: HotKeys) -> DataFrame:
-    """``user_a, user_b, mutual_id, flip``: the ids that old friends began or ceased to share.
-
-    A flipped link from a user to an id concerns the partners whom the user lists and who list
-    that id too. They are found from whichever is shorter, the user's list or the id's listers,
-    so a change at a hub costs no more than one at an ordinary user. Pairs linked in only one
-    direction may be included.
-    """
-    by_user = transition.where("was_listed").select("user_id", F.col("friend_id").alias("partner"))
-    by_user = materialize(hubs.join(by_user, flips.select("user_id").distinct(), "user_id"))
-    by_id = transition.withColumnRenamed("user_id", "partner")
-    by_id = materialize(hubs.join(by_id, flips.select("friend_id").distinct(), "friend_id"))
-
-    for rows, key in ((by_user, "user_id"), (by_id, "friend_id")):
-        flips = hubs.join(flips, rows.groupBy(key).agg(F.count("*").alias(f"{key}_rows")), key)
-    list_is_shorter = F.col("user_id_rows") <= F.col("friend_id_rows")
-    flips = materialize(flips.select(*LINK, "flip", list_is_shorter.alias("via_list")))
-
-    via_list = hubs.join(by_user, flips.where("via_list"), "user_id")
-    via_list = hubs.join(via_list, by_id, ["partner", "friend_id"])
-    via_listers = hubs.join(by_id, flips.where(~F.col("via_list")), "friend_id")
-    via_listers = hubs.join(via_listers, by_user, ["user_id", "partner"], "left_semi")
-
-    partner_shares = F.when(F.col("flip") > 0, F.col("is_listed")).otherwise(F.col("was_listed"))
-    # When both users' links flip together, the change is seen from both sides; one counts.
-    once = (F.col("was_listed") == F.col("is_listed")) | (F.col("user_id") < F.col("partner"))
-    return (
-        via_list.unionByName(via_listers)
-        .where(partner_shares & once & (F.col("user_id") != F.col("partner")))
-        .select(*pair_of("user_id", "partner"), F.col("friend_id").alias("mutual_id"), "flip")
-    )
-
-
-class _MutualView(LinkView):
-    """One value per pair of friends that follows the ids which the two gain or lose in common."""
-
-    def __init__(self, folder: Folder, column: str, column_type: str):
-        super().__init__(folder, "pairs", f"user_a BIGINT, user_b BIGINT, {column} {column_type}", PAIR)
-        self._column = column
-
-    def _changed_rows(self, version: int) -> DataFrame:
-        transition = self.links.transition(version)
-        graph = Graph(transition.where("is_listed"), HotKeys.find(transition, *LINK))
-        friendships = materialize(self.links.friendship_flips(version).toDF(*PAIR, "friendship"))
-        formed = friendships.where(F.col("friendship") > 0).select(*PAIR)
-        of_new = graph.lists_of(named_users(formed, PAIR)).lists.overlap(formed).members()
-        of_old = _mutual_flips(transition, self.links.flips(version), graph.hubs)
-        of_old = graph.hubs.join(of_old, friendships, PAIR, "left_anti")
-
-        rows = of_old.unionByName(of_new.withColumn("flip", F.lit(1)))
-        per_pair = rows.unionByName(friendships, allowMissingColumns=True).groupBy(*PAIR)
-        touched = materialize(per_pair.agg(F.max("friendship").alias("friendship"), *self._gains()))
-        joined = touched.join(self.table.lookup(touched, version - 1), PAIR, "left")
-        is_pair = F.col("friendship").isNotNull() | F.col(self._column).isNotNull()
-        return joined.where(is_pair).select(
-            *PAIR, self._revised().alias(self._column), (F.col("friendship") < 0).alias(IS_REMOVED)
-        )
-
-    @abstractmethod
-    def _gains(self) -> list[Column]:
-        """Aggregates over one pair's rows of ``mutual_id`` and ``flip``."""
-
-    @abstractmethod
-    def _revised(self) -> Column:
-        """The new value, from the ``_gains`` and the old value, which is null for a new pair."""
-
-
-class MutualCounts(_MutualView):
-    """``mutual_count`` for every pair of friends."""
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder, "mutual_count", "BIGINT")
-
-    def _compute(self, graph: Graph) -> DataFrame:
-        return mutual_counts(graph)
-
-    def _gains(self) -> list[Column]:
-        return [F.sum("flip").alias("gain")]
-
-    def _revised(self) -> Column:
-        return F.zeroifnull("mutual_count") + F.zeroifnull("gain")
-
-
-class MutualLists(_MutualView):
-    """The ascending array ``mutual_friends`` for every pair of friends."""
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder, "mutual_friends", "ARRAY<BIGINT>")
-
-    def _compute(self, graph: Graph) -> DataFrame:
-        return mutual_friends(graph)
-
-    def _gains(self) -> list[Column]:
-        return [
-            F.collect_list(F.when(F.col("flip") > 0, F.col("mutual_id"))).alias("gained"),
-            F.collect_list(F.when(F.col("flip") < 0, F.col("mutual_id"))).alias("lost"),
-        ]
-
-    def _revised(self) -> Column:
-        kept = F.array_except(F.coalesce("mutual_friends", F.array()), "lost")
-        return F.sort_array(F.concat(kept, "gained"))

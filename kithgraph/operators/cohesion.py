@@ -13,59 +13,63 @@ from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.triangles import CORNERS, SIDES, triangles, triangles_per_friendship
+from kithgraph.session import list_limit
 from kithgraph.sources.scratch import IterationState
 
 
-def _lower_bounds(votes: DataFrame) -> DataFrame:
-    """From rows of ``user_id, level, friends`` and ``bound``, each user's new bound and tally.
+def _core_ceiling(degrees: DataFrame) -> int:
+    """The largest k such that k users have k friends; at most the root of twice the friendships."""
+    at_or_above = F.sum("count").over(Window.orderBy(F.desc("friend_count")))
+    backed = degrees.groupBy("friend_count").count().select(F.least("friend_count", at_or_above))
+    return backed.toDF("k").agg(F.max("k")).first()[0] or 0
 
-    The new bound is the largest k such that k friends stand at level k or above. A user has one
-    row per distinct level, of which a graph has at most twice the root of its friendships.
-    """
-    tallies = votes.groupBy("user_id", "level").agg(
-        F.sum("friends").alias("friends"), F.max("bound").alias("bound")
-    )
-    at_or_above = F.sum("friends").over(Window.partitionBy("user_id").orderBy(F.desc("level")))
-    backed = tallies.withColumn("backed", F.least("level", at_or_above))
-    occupied = F.when(F.col("friends") > 0, F.struct("level", "friends"))
-    return backed.groupBy("user_id").agg(
-        F.max("bound").alias("before"),
-        F.max("backed").alias("bound"),
-        F.collect_list(occupied).alias("tally"),
-    )
+
+def _news(graph: Graph, fallen: DataFrame, fallen_count: int) -> DataFrame:
+    """Per friend of a ``fallen`` user, the array ``news`` of the levels left and entered."""
+    moves = F.create_map("before", F.lit(-1), "bound", F.lit(1))
+    told = graph.confirmed_lists.send(broadcast_if_small(fallen, fallen_count))
+    told = told.select("user_id", F.explode(moves).alias("level", "change"))
+    if fallen_count > list_limit(graph.spark):
+        told = told.groupBy("user_id", "level").agg(F.sum("change").alias("change"))
+    return told.groupBy("user_id").agg(F.collect_list(F.struct("level", "change")).alias("news"))
+
+
+def _revised_backing() -> Column:
+    """``backing`` with the ``news`` applied, cut off where fewer than k friends reach level k."""
+
+    def revise(friends: Column, index: Column) -> Column:
+        at_or_above = F.filter("news", lambda item: item["level"] > index)
+        return F.aggregate(at_or_above, friends, lambda total, item: total + item["change"])
+
+    revised = F.filter(F.transform("backing", revise), lambda friends, index: friends > index)
+    return F.when(F.col("news").isNull(), F.col("backing")).otherwise(revised).alias("backing")
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """For each user, the largest k such that they are in a set where everybody has k friends.
 
-    A user's bound starts at their number of friends and falls to the h-index of their friends'
-    bounds (Montresor, De Pellegrini and Miorandi, 2013). Every user keeps a tally of those
-    bounds, so a pass only sends the changes, and a hub never reads its friends again.
+    A user's bound keeps falling to the h-index of their friends' bounds (Montresor, De Pellegrini
+    and Miorandi, 2013). For each k up to the bound, the array ``backing`` counts the friends whose
+    bound is at least k. A pass thus sends only the changes, and a hub never rereads its friends.
     """
-    steps = IterationState()
+    ceiling = F.lit(_core_ceiling(graph.degrees))
+    backing = F.array_repeat("friend_count", F.least("friend_count", ceiling).cast("int"))
+    state = graph.degrees.withColumns({"backing": backing, "before": ceiling})
+    bound, steps = F.size("backing"), IterationState()
     has_fallen = F.col("bound") < F.col("before")
-    friend_count = F.aggregate("tally.friends", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    metrics = {"fallen": F.count_if(has_fallen), "told": F.sum(F.when(has_fallen, friend_count))}
-
-    degrees = graph.degrees.withColumnRenamed("friend_count", "level")
-    votes = graph.attach(graph.ties, degrees, "friend_id").drop("friend_id")
-    own = degrees.withColumns({"friends": F.lit(0), "bound": F.col("level")})
-    votes = votes.withColumn("friends", F.lit(1)).unionByName(own, allowMissingColumns=True)
-    state, measured = steps.advance(_lower_bounds(votes), **metrics)
-
-    moves = F.explode(F.create_map("before", F.lit(-1), "bound", F.lit(1)))
-    while measured["fallen"]:
-        fallen = broadcast_if_small(state.where(has_fallen).drop("tally"), measured["fallen"])
-        news = graph.attach(graph.ties, fallen, "friend_id")
-        told = broadcast_if_small(news.select("user_id").distinct(), measured["told"])
-        own = state.join(told, "user_id", "left_semi").select("user_id", "bound", F.inline("tally"))
-        votes = news.select("user_id", moves.alias("level", "friends"))
-        revised = _lower_bounds(votes.unionByName(own, allowMissingColumns=True))
-        resting = state.join(told, "user_id", "left_anti").withColumn("before", F.col("bound"))
-        state, measured = steps.advance(resting.unionByName(revised), **metrics)
-
-    cores = state.select("user_id", F.col("bound").alias("core_number"))
-    return graph.degrees.join(cores, "user_id")
+    metrics = {
+        "fallen": F.count_if(has_fallen),
+        "told": F.sum(F.when(has_fallen, F.col("friend_count"))),
+    }
+    revised = ["user_id", "friend_count", _revised_backing(), F.col("bound").alias("before")]
+    while True:
+        state, measured = steps.advance(state.withColumn("bound", bound), **metrics)
+        if not measured["fallen"]:
+            break
+        fallen = state.where(has_fallen).select("user_id", "before", "bound")
+        news = broadcast_if_small(_news(graph, fallen, measured["fallen"]), 2 * measured["told"])
+        state = state.join(news, "user_id", "left").select(*revised)
+    return state.select("user_id", "friend_count", bound.cast("bigint").alias("core_number"))
 
 
 def _mark_broken(hubs: HotKeys, triangle_rows: DataFrame, weak: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ All randomness is derived from the ids, so the same input always gives the same
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,20 +65,40 @@ def two_hop_reach(graph: Graph) -> DataFrame:
     return bounds.join(sketched, "user_id", "left").select("user_id", "friend_count", estimate)
 
 
-def _draw_sources(graph: Graph, source_count: int) -> list[tuple[int, int]]:
-    """About ``source_count`` to twice as many users, each with the number of users it stands for.
+def _draw_sources(graph: Graph, source_count: int) -> DataFrame:
+    """From ``source_count`` to twice as many users, each with a ``bit`` of its own in a ``word``.
 
     Half of a user's chance is uniform and half follows their two-step reach, so that a small but
-    well-connected part of the network is not missed. Chances are raised to a power of two.
+    well-connected part of the network is not missed. ``weight``, the number of users whom a
+    source stands for, is lowered to a power of two, so that there are only a few weights.
     """
     bounds = _reach_bounds(graph)
     user_count, total_reach = bounds.agg(F.count("*"), F.sum(F.col("most").cast("double"))).first()
-    if not user_count:
-        return []
     chance = (1 / user_count + F.col("most") / total_reach) * (source_count / 2)
-    weight = F.pow(F.lit(2), F.greatest(F.floor(-F.log2(chance)), F.lit(0))).cast("bigint")
-    drawn = bounds.select(weight.alias("weight"), "user_id").where(uniform("user_id") * weight < 1)
-    return [(user_id, weight) for weight, user_id in sorted(drawn.collect())]
+    weight = F.pow(F.lit(2), F.greatest(F.floor(-F.log2(chance)), F.lit(0)))
+    drawn = bounds.withColumn("weight", weight).where(uniform("user_id") * F.col("weight") < 1)
+    place = F.row_number().over(Window.orderBy("weight", "user_id")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % _WORD_BITS)
+    word = F.concat(F.lit("word_"), F.floor(place / _WORD_BITS))
+    return materialize(drawn.select("user_id", "weight", word.alias("word"), bit.alias("bit")))
+
+
+def _sampled_pair_counts(graph: Graph, source_count: int) -> Iterator[float]:
+    """Estimates of the number of pairs within one hop, then two hops, and so on."""
+    sources = _draw_sources(graph, source_count)
+    groups = sorted(sources.groupBy("word", "weight").agg(F.bit_or("bit")).collect())
+    reached_by = sum(
+        F.bit_count(F.col(word).bitwiseAND(mask)) * weight for word, weight, mask in groups
+    )
+    themselves = sum(mask.bit_count() * weight for _, weight, mask in groups)
+
+    own_bits = {word: F.when(F.col("word") == word, F.col("bit")).otherwise(0) for word, *_ in groups}
+    state, steps = sources.withColumns(own_bits).select("user_id", *own_bits), IterationState()
+    while True:
+        heard = graph.confirmed_lists.send(state).drop("friend_id").unionByName(state)
+        merged = heard.groupBy("user_id").agg(*(F.bit_or(word).alias(word) for word in own_bits))
+        state, measured = steps.advance(merged, reached=F.sum(reached_by.cast("decimal(28)")))
+        yield (float(measured["reached"]) - themselves) / 2
 
 
 def pairs_within_hops(graph: Graph, max_hops: int = 6, source_count: int = 800) -> DataFrame:
@@ -87,36 +108,12 @@ def pairs_within_hops(graph: Graph, max_hops: int = 6, source_count: int = 800)
     bit, and a step ORs the bits of a user's friends. A row stays near 150 bytes on any graph.
     The value for one hop is exact, and all are if there are few enough users to take them all.
     """
-    sources = _draw_sources(graph, source_count)
-    estimates = [float(graph.friendships.count())]
-    if sources:
-        words = [f"word_{index}" for index in range(len(sources) // _WORD_BITS + 1)]
-        masks: Counter[tuple[str, int]] = Counter()
-        seeds = []
-        for index, (user_id, weight) in enumerate(sources):
-            word, bit = words[index // _WORD_BITS], 1 << index % _WORD_BITS
-            masks[word, weight] += bit
-            seeds.append((user_id, *(bit if name == word else 0 for name in words)))
-        reached_by = sum(
-            F.bit_count(F.col(word).bitwiseAND(mask)) * float(weight)
-            for (word, weight), mask in masks.items()
-        )
-        themselves = sum(weight for _, weight in sources)
-
-        steps = IterationState()
-        schema = ", ".join(f"{name} BIGINT" for name in ["user_id", *words])
-        state = graph.spark.createDataFrame(seeds, schema)
-        for hops in range(1, max_hops + 1):
-            heard = graph.attach(graph.ties, state, "friend_id").select(*state.columns)
-            merged = heard.union(state).groupBy("user_id")
-            merged = merged.agg(*(F.bit_or(word).alias(word) for word in words))
-            state, measured = steps.advance(merged, reached=F.sum(reached_by.cast("decimal(28)")))
-            if hops > 1:
-                estimates.append(max(float(measured["reached"] - themselves) / 2, estimates[-1]))
-    estimates += estimates[-1:] * (max_hops - len(estimates))
-    hops = F.col("id").cast("int")
+    counts = [float(graph.friendships.count())] * max_hops
+    if counts[0]:
+        counts[1:] = islice(_sampled_pair_counts(graph, source_count), 1, max_hops)
+    never_falling, hops = F.lit(list(accumulate(counts, max))), F.col("id").cast("int")
     return graph.spark.range(1, max_hops + 1, numPartitions=1).select(
-        hops.alias("hops"), F.element_at(F.lit(estimates), hops).alias("pair_estimate")
+        hops.alias("hops"), F.element_at(never_falling, hops).alias("pair_estimate")
     )
 
 

@@ -99,20 +99,42 @@ class FriendLists:
         joined = pieces.agg(F.flatten(F.collect_list("friends")).alias("friends"))
         return short.unionByName(joined).withColumn("friends", F.sort_array("friends"))
 
+    def long_users(self) -> DataFrame:
+        """The ``user_id`` of everybody whose list is kept in several chunks."""
+        return self._long.select("user_id")
+
+    def with_short_list(self, rows: DataFrame, user: str, name: str) -> DataFrame:
+        """Add the list of each row's ``user`` as an array; it is empty for ``long_users``."""
+        short = self.chunks.where(F.col("parts") == 1).select("user_id", "friends")
+        joined = self._hubs.join(rows, short.toDF(user, name), user, "left")
+        return joined.withColumn(name, F.coalesce(name, F.array()))
+
+    def send(self, per_user: DataFrame) -> DataFrame:
+        """Deliver each row of ``per_user`` to everybody on that user's list.
+
+        In the result ``user_id`` is the receiver and ``friend_id`` the sender. The join is on
+        chunks and not on single links, so it shuffles several times fewer rows.
+        """
+        values = [name for name in per_user.columns if name != "user_id"]
+        joined = self._hubs.join(self.chunks.drop("parts"), per_user, "user_id")
+        sender = F.col("user_id").alias("friend_id")
+        return joined.select(F.explode("friends").alias("user_id"), sender, *values)
+
     def overlap_of_friends(self) -> Overlap:
         """The overlap of every two different users who list each other."""
         listed = self.chunks.select(
             F.col("user_id").alias("near"), "parts", "friends", F.explode("friends").alias("far")
         )
         listed = self._with_parts(listed, "far", "far_parts")
-        listed = listed.where(F.array("parts", "near") < F.array("far_parts", "far"))
-        listed = listed.select("*", *pair_of("near", "far"))
-
-        short = self._with_short_list(listed.where(F.col("far_parts") == 1), "far", "far_friends")
-        short = short.where(F.array_contains("far_friends", F.col("near")))
-        long = listed.where(F.col("far_parts") > 1).select(*PAIR, "near", "far")
-        long = long.join(self._long_links("near"), ["far", "near"], "left_semi")
-        return self._intersect(PAIR, short, long)
+        parts, far_parts = F.col("parts"), F.col("far_parts")
+        listed = listed.where(
+            (parts < far_parts) | ((parts == far_parts) & (F.col("near") < F.col("far")))
+        )
+        short = listed.where(far_parts == 1).select("near", "far", "friends").toDF(*PAIR, "friends")
+        short = self.with_short_list(short, "user_b", "far_friends")
+        short = short.where(F.array_contains("far_friends", F.col("user_a")))
+        long = listed.where(far_parts > 1).join(self._long_links("near"), ["far", "near"], "left_semi")
+        return self._intersect(PAIR, short, long.select(*pair_of("near", "far"), "near", "far"))
 
     def overlap(self, pairs: DataFrame) -> Overlap:
         """The overlap of the given distinct rows of ``user_a, user_b``, friends or not.
@@ -123,8 +145,8 @@ class FriendLists:
         sized = self._with_parts(pairs, "user_a", "parts_a")
         sized = self._with_parts(sized, "user_b", "parts_b")
         both_short = F.greatest("parts_a", "parts_b") == 1
-        short = self._with_short_list(sized.where(both_short), "user_a", "friends")
-        short = self._with_short_list(short, "user_b", "far_friends")
+        short = self.with_short_list(sized.where(both_short), "user_a", "friends")
+        short = self.with_short_list(short, "user_b", "far_friends")
         long = sized.where(~both_short).select(*pairs.columns, *near_and_far("parts_a", "parts_b"))
         found = self._intersect(pairs.columns, short, long)
         unprobed = long.select(*pairs.columns)
@@ -143,11 +165,6 @@ class FriendLists:
         joined = self._hubs.join(rows, self._long.toDF(user, name), user, "left")
         return joined.withColumn(name, F.coalesce(name, F.lit(1)))
 
-    def _with_short_list(self, rows: DataFrame, user: str, name: str) -> DataFrame:
-        short = self.chunks.where(F.col("parts") == 1).select("user_id", "friends")
-        joined = self._hubs.join(rows, short.toDF(user, name), user, "left")
-        return joined.withColumn(name, F.coalesce(name, F.array()))
-
     def _long_links(self, member: str) -> DataFrame:
         long = self.chunks.where(F.col("parts") > 1)
         return long.select(F.col("user_id").alias("far"), F.explode("friends").alias(member))

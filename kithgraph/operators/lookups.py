@@ -96,7 +96,7 @@ def _three_steps_apart(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` where a friend of the less popular user shares a friend with the other."""
     sized = graph.attach_both(pairs, graph.degrees)
     ends = sized.select(*near_and_far("friend_count_a", "friend_count_b")).toDF("user_id", "far")
-    steps = graph.attach(graph.ties, materialize(ends))
+    steps = graph.hubs.join_many(graph.ties, materialize(ends), ["user_id"])
     steps = Lookups(materialize(steps), "friend_id", "far")
     bridged = graph.confirmed_lists.overlap(steps.pairs).counts().where(F.col("mutual_count") > 0)
     return steps.with_answers(bridged, "left_semi").select(*pair_of("user_id", "far")).distinct()

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import drop_self_loops, link_counts
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
-from kithgraph.sources.scratch import IterationState, materialize_counted
+from kithgraph.operators.lists import FriendLists
+from kithgraph.sources.scratch import IterationState, materialize_measured
 
 _PROGRESS_STEPS = 4
 
@@ -43,7 +45,7 @@ class _Momentum:
 
 
 def _solve(
-    graph: Graph, links: DataFrame, users: DataFrame, damping: float, norm: Column, goal: float
+    lists: FriendLists, users: DataFrame, damping: float, norm: Column, goal: float
 ) -> DataFrame:
     """Iterate from the ``user_id, out_count, base, score`` of ``users`` until ``norm <= goal``.
 
@@ -51,14 +53,12 @@ def _solve(
     """
     steps, momentum = IterationState(), _Momentum(damping)
     state = users.withColumn("previous", F.col("score"))
-    own_columns = ["out_count", "base", "score", "previous"]
+    share = F.try_divide("score", "out_count").alias("inflow")
+    own = [F.max(name).alias(name) for name in ("out_count", "base", "score", "previous")]
+    updated = (F.max("base") + damping * F.zeroifnull(F.sum("inflow"))).alias("updated")
     while True:
-        shares = state.select("user_id", F.try_divide("score", "out_count").alias("inflow"))
-        sent = graph.attach(links, shares).select(F.col("friend_id").alias("user_id"), "inflow")
-        gathered = sent.unionByName(state, allowMissingColumns=True).groupBy("user_id")
-        updated = F.max("base") + damping * F.zeroifnull(F.sum("inflow"))
-        own = [F.max(name).alias(name) for name in own_columns]
-        saved, measured = steps.advance(gathered.agg(*own, updated.alias("updated")), norm=norm)
+        gathered = stack_rows(lists.send(state.select("user_id", share)), state).groupBy("user_id")
+        saved, measured = steps.advance(gathered.agg(*own, updated), norm=norm)
         if not measured["rows"] or measured["norm"] <= goal:
             return saved.select("user_id", F.col("updated").alias("score"))
         momentum.update(measured["norm"])
@@ -72,10 +72,11 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     Users who list nobody pass their score to everybody alike. That only scales the solution, so
     it is done once at the end.
     """
-    links, link_count = materialize_counted(drop_self_loops(graph.links))
-    counts = graph.users.join(link_counts(links), "user_id", "left").fillna(0)
-    counts, user_count = materialize_counted(counts)
-    guess = 1 - damping + F.col("listed_by_count") * (damping * user_count / max(link_count, 1))
+    lists = FriendLists(drop_self_loops(graph.edges), graph.hubs)
+    counts = graph.users.join(link_counts(lists.links()), "user_id", "left").fillna(0)
+    counts, measured = materialize_measured(counts, mean_links=F.avg("lists_count"))
+    user_count = measured["rows"]
+    guess = 1 - damping + damping * F.col("listed_by_count") / (measured["mean_links"] or 1)
     users = counts.select(
         "user_id",
         F.col("lists_count").alias("out_count"),
@@ -85,7 +86,7 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     # A relative residual grows into an error by the mean length of the walks that end at a user.
     walk_length = math.log((user_count + 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
     worst = F.max(F.abs(F.col("updated") - F.col("score")) / F.greatest("updated", "base"))
-    scores = _solve(graph, links, users, damping, worst, tolerance / walk_length)
+    scores = _solve(lists, users, damping, worst, tolerance / walk_length)
     mean = scores.agg(F.avg("score")).first()[0]
     return scores.withColumn("score", F.col("score") / F.lit(mean))
 
@@ -104,7 +105,8 @@ def relevance(
         "user_id", F.col("friend_count").alias("out_count"), base.alias("base"), base.alias("score")
     )
     total = F.sum(F.abs(F.col("updated") - F.col("score")))
-    scores = _solve(graph, graph.ties, users, damping, total, tolerance * (1 - damping) / damping)
+    goal = tolerance * (1 - damping) / damping
+    scores = _solve(graph.confirmed_lists, users, damping, total, goal)
     friends = graph.ties.where(is_source).select("friend_id", F.lit(True))
     return (
         scores.where(F.col("score") > 0)

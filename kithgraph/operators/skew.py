@@ -5,20 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, LongType, TimestampType
 
-from kithgraph.session import hot_key_rows, shuffle_partitions
+from kithgraph.session import broadcast_threshold, hot_key_rows, shuffle_partitions
 
 # An id outside the heaviest 1,000 holds under 0.1% of the rows and is left to adaptive execution.
 _MAX_HOT_KEYS = 1000
 # Sampled rows expected of an id that is just hot; enough to know its weight to within a tenth.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_BROADCAST_ROWS = 300_000
+_NARROW_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -56,42 +54,78 @@ class HotKeys:
         return bool(self.task_counts)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys({**self.task_counts, **other.task_counts})
+        lightest_first = sorted(
+            [*self.task_counts.items(), *other.task_counts.items()], key=lambda item: item[1]
+        )
+        return HotKeys(dict(lightest_first))
 
     def contains(self, *id_columns: str) -> Column:
         """Whether all the columns hold hot ids, as they must for their combination to be hot."""
-        return reduce(and_, (F.col(name).isin(*self.task_counts) for name in id_columns))
+        ids = ", ".join(f"{key}L" for key in self.task_counts)
+        tests = [f"{name} IN ({ids})" for name in id_columns]
+        return F.expr(" AND ".join(tests)) if self else F.lit(False)
 
     def join(
         self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """``rows.join(table, on, how)`` with the ``rows`` of each hot key salted.
+        """``rows.join(table, on, how)``, where ``table`` has only a few rows per key.
 
-        The ``table`` rows of a hot key are copied once per salt, so ``table`` should be the
-        side with few rows per key. Only joins that keep no unmatched ``table`` row are valid.
+        A table under the session's broadcast threshold needs no help. Beyond it, the ``rows`` of
+        each hot key are salted and its ``table`` rows are copied once per salt. That rules out
+        the kinds of join that keep unmatched ``table`` rows.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
         keys = [on] if isinstance(on, str) else list(on)
-        if not self:
+        if not self or _estimated_bytes(table) <= broadcast_threshold(table.sparkSession):
             return rows.join(table, keys, how)
-        salts = self._salt_count(keys)
-        numbers = [one.name for one in rows.schema if isinstance(one.dataType, IntegralType)]
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*numbers), salts).cast("int"))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted, copied = self._salt(rows, keys, "_salt"), self._copy(table, keys, "_salt")
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def _salt_count(self, keys: Sequence[str]) -> Column:
-        ids = F.lit(list(self.task_counts)).cast("array<bigint>")
-        tasks = F.map_from_arrays(ids, F.lit(list(self.task_counts.values())))
-        fewest = F.array_min(F.array(*(tasks[F.col(key)] for key in keys)))
-        return F.when(self.contains(*keys), fewest).otherwise(1)
+    def join_many(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join in which a hot id in ``on[0]`` may have many rows on both sides.
+
+        Each side is measured, then salted by its own weights and copied by the other's.
+        """
+        if not self:
+            return left.join(right, list(on))
+        hot_left, hot_right = HotKeys.find(left, on[0]), HotKeys.find(right, on[0])
+        if not hot_right:
+            return hot_left.join(left, right, on)
+        left = hot_right._copy(hot_left._salt(left, on, "_left"), on, "_right")
+        right = hot_left._copy(hot_right._salt(right, on, "_right"), on, "_left")
+        return left.join(right, [*on, "_left", "_right"]).drop("_left", "_right")
+
+    def _salt(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Give each row one of its key's salts, by a hash that a retried task would repeat."""
+        kinds = (IntegralType, TimestampType)
+        digest = F.hash(*(one.name for one in rows.schema if isinstance(one.dataType, kinds)))
+        salt = F.pmod(digest, self._salt_count(rows, keys))
+        return rows.withColumn(name, F.coalesce(salt, F.lit(0)))
+
+    def _copy(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        salts = F.sequence(F.lit(0), self._salt_count(rows, keys) - 1)
+        return rows.withColumn(name, F.explode(F.coalesce(salts, F.array(F.lit(0)))))
+
+    def _salt_count(self, rows: DataFrame, keys: Sequence[str]) -> Column:
+        """The number of salts of a hot key, and null for any other."""
+        if not self:
+            return F.lit(None).cast("int")
+        ids = [key for key in keys if isinstance(rows.schema[key].dataType, LongType)]
+        entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.task_counts.items())
+        counts = [F.expr(f"map({entries})[{name}]") for name in ids]
+        return F.when(self.contains(*ids), F.least(*counts) if len(ids) > 1 else counts[0])
 
 
 def broadcast_if_small(frame: DataFrame, row_bound: int) -> DataFrame:
-    """Hint a broadcast of narrow rows if a measured ``row_bound`` is small; else leave a shuffle.
+    """Hint a broadcast of narrow rows if a measured ``row_bound`` fits the session's threshold.
 
     This is for a few rows filtered out of a large table, whose size the planner cannot know.
     """
-    disabled = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(frame) if row_bound <= _MAX_BROADCAST_ROWS and not disabled else frame
+    fits = row_bound * _NARROW_ROW_BYTES <= broadcast_threshold(frame.sparkSession)
+    return F.broadcast(frame) if fits else frame
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

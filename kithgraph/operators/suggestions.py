@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LINK, PAIR, both_directions, named_users
+from kithgraph.operators.edges import LINK, PAIR, both_directions, named_users, pair_of
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import Lookups
 from kithgraph.operators.ordering import top_per_group
@@ -28,14 +29,22 @@ from kithgraph.session import list_limit
 from kithgraph.sources.scratch import materialize, materialize_counted
 
 
-def _through_ordinary_friends(graph: Graph, fans: Graph, min_common: int) -> DataFrame:
-    """Exact ``common_count`` of every two users who share a friend who is not popular."""
-    ordinary = graph.attach(graph.ties, graph.popular, "friend_id", "left_anti")
-    met = co_listers(ordinary.withColumn("listers", F.lit(list_limit(graph.spark))))
-    pairs = materialize(met.groupBy(*PAIR).agg(F.count("*").alias("ordinary")))
-    common = (F.col("ordinary") + F.col("popular")).alias("common_count")
-    scored = fans.lists.overlap(pairs).counts("popular").select(*PAIR, common)
-    return both_directions(scored.where(F.col("common_count") >= min_common))
+def _through_ordinary_friends(graph: Graph, fans: Graph) -> DataFrame:
+    """A row with ``ordinary`` = 1 per pair and ordinary common friend, and ``popular`` counts.
+
+    Users bring their popular friends along as an array. The few who have too many for that get
+    their counts from further rows.
+    """
+    entries = graph.attach(graph.ties, graph.popular, "friend_id", "left_anti")
+    entries = materialize(fans.lists.with_short_list(entries, "user_id", "idols"))
+    met = co_listers(entries.withColumn("listers", F.lit(list_limit(graph.spark))))
+    popular = F.size(F.array_intersect("idols_a", "idols_b")).cast("bigint").alias("popular")
+    rows = met.select(*PAIR, F.lit(1).alias("ordinary"), popular)
+
+    overloaded = graph.attach(entries.select(*LINK), fans.lists.long_users(), how="left_semi")
+    partners = overloaded.join(entries.select(*LINK).toDF("partner", "friend_id"), "friend_id")
+    pairs = materialize(partners.select(*pair_of("user_id", "partner")).distinct())
+    return rows.unionByName(fans.lists.overlap(pairs).counts("popular"), allowMissingColumns=True)
 
 
 def _circles(graph: Graph, fans: Graph, min_common: int) -> DataFrame:
@@ -98,16 +107,22 @@ def suggest_friends(graph: Graph, k: int = 10, min_common: int = 2) -> DataFrame
     A candidate needs ``min_common`` common friends, and the smaller id wins a tie.
     """
     fans = Graph(graph.attach(graph.ties, graph.popular, "friend_id", "left_semi"), graph.hubs)
-    scores = _through_ordinary_friends(graph, fans, min_common).unionByName(
-        _through_popular_friends(graph, fans, k, min_common)
+    by_circle = _through_popular_friends(graph, fans, k, min_common)
+    # The listings go through the same grouping, which spares an anti-join of all candidates.
+    evidence = stack_rows(
+        _through_ordinary_friends(graph, fans),
+        by_circle.select(*pair_of(), F.col("common_count").alias("popular")),
+        graph.edges.select(*pair_of(), (F.col("user_id") < F.col("friend_id")).alias("ascending")),
     )
-    # A listed user arrives as a row without a score, which spares a separate anti-join.
-    rows = scores.unionByName(graph.edges, allowMissingColumns=True)
-    merged = rows.groupBy("user_id", F.col("friend_id").alias("candidate_id")).agg(
-        F.max("common_count").alias("common_count"),
-        F.bool_or(F.col("common_count").isNull()).alias("is_listed"),
+    pairs = evidence.where(F.col("user_a") < F.col("user_b")).groupBy(*PAIR)
+    pairs = pairs.agg(
+        (F.count("ordinary") + F.max("popular")).alias("common_count"),
+        F.max("ascending").alias("a_to_b"),
+        F.max(~F.col("ascending")).alias("b_to_a"),
     )
-    new = merged.where(~F.col("is_listed") & (F.col("user_id") != F.col("candidate_id")))
+    candidates = both_directions(pairs.where(F.col("common_count") >= min_common))
+    is_listed = F.when(F.col("user_id") < F.col("friend_id"), F.col("a_to_b")).otherwise(F.col("b_to_a"))
+    new = candidates.where(~is_listed.eqNullSafe(True)).withColumnRenamed("friend_id", "candidate_id")
     best = top_per_group(new, "user_id", [F.desc("common_count"), "candidate_id"], k)
     return best.select("user_id", "candidate_id", "position", "common_count")
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from kithgraph.maintenance.ages import FriendAges
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.lists import ListTable
+from kithgraph.maintenance.mutual import MutualCounts
 from kithgraph.maintenance.profiles import ProfileTable
-from kithgraph.maintenance.views import MutualCounts
 from kithgraph.operators import history
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.erasure import Erasure, deleted_users

@@ -33,13 +33,20 @@ def _judged_lines(tables: Dataset) -> DataFrame:
 
 
 def load_adjacency(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    split_long: bool = False,
 ) -> DataFrame:
-    """Parse the adjacency export into a table with one clean, ascending list per user."""
+    """Parse the adjacency export into a table with one clean, ascending list per user.
+
+    With ``split_long`` a long list takes several rows, so that no row outgrows a task.
+    """
     output = output_folder(spark, output_dir, "adjacency").require_absent()
     path = open_dataset(spark, data_dir).unpack_lines("adjacency_lines")
     graph = Graph.from_lists(materialize(exports.read_adjacency(spark, path, strict)))
-    saved = save_table(graph.adjacency(), output)
+    saved = save_table(graph.adjacency(split_long), output)
     friend_count = F.size("friends").cast("bigint").alias("friend_count")
     return saved.select("user_id", friend_count, render_ids("friends", ","))
 

@@ -73,7 +73,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def save_table(frame: DataFrame, folder: Folder) -> DataFrame:
     """Write ``frame`` as Parquet to a folder that does not exist yet, and read it back."""
     frame.write.parquet(folder.path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -81,19 +81,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save_table(frame, scratch_folder(frame.sparkSession))
 
 
-def _save_measured(
-    frame: DataFrame, folder: Folder, metrics: dict[str, Column]
+def save_measured(
+    frame: DataFrame, folder: Folder, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
+    """``save_table``, together with ``rows`` and the given aggregates, taken during the write."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
+    named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
     saved = save_table(frame.observe(observation, *named), folder)
     return saved, observation.get
 
 
+def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, together with ``rows`` and the given aggregates."""
+    return save_measured(frame, scratch_folder(frame.sparkSession), **metrics)
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, together with the number of rows, counted while they are written."""
-    folder = scratch_folder(frame.sparkSession)
-    saved, measured = _save_measured(frame, folder, {"rows": F.count("*")})
+    """``materialize``, together with the number of rows."""
+    saved, measured = materialize_measured(frame)
     return saved, measured["rows"]
 
 
@@ -109,7 +114,7 @@ class IterationState:
         Frames built on the previous state can no longer be read afterwards.
         """
         previous, self._folder = self._folder, scratch_folder(frame.sparkSession)
-        result = _save_measured(frame, self._folder, {"rows": F.count("*"), **metrics})
+        result = save_measured(frame, self._folder, **metrics)
         if previous is not None:
             previous.remove()
         return result
@@ -133,7 +138,7 @@ class Layers:
     def add(self, frame: DataFrame) -> None:
         """Compute and save the next layer."""
         folder = self._folder / f"{self._number_column}={len(self)}"
-        saved, measured = _save_measured(frame, folder, {"rows": F.count("*")})
+        saved, measured = save_measured(frame, folder)
         self._tables.append(saved)
         self.row_counts.append(measured["rows"])
 

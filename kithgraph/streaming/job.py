@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import scratch_folder, scratch_scope
+from kithgraph.sources.scratch import save_table, scratch_folder, scratch_scope
 
 
 class StreamJob(ABC):
@@ -63,9 +63,7 @@ class StreamJob(ABC):
 
         def save_and_handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
-                path = scratch_folder(spark).path
-                batch.write.parquet(path)
-                saved = spark.read.schema(batch.schema).parquet(path)
+                saved = save_table(batch, scratch_folder(spark))
                 if not saved.isEmpty():
                     handle(saved, batch_id)
 

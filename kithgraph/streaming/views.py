@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kithgraph.maintenance.ages import FriendAgeRanking
-from kithgraph.maintenance.views import FriendCounts, MutualCounts, MutualLists
+from kithgraph.maintenance.mutual import MutualCounts, MutualLists
+from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators.edges import to_edges
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import answerable_requests

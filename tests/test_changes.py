@@ -7,8 +7,8 @@ from kithgraph import Graph, mutual_friends
 from kithgraph.maintenance.ages import FriendAgeRanking
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.lists import ListTable
+from kithgraph.maintenance.mutual import MutualLists
 from kithgraph.maintenance.profiles import ProfileTable
-from kithgraph.maintenance.views import MutualLists
 from kithgraph.operators.ages import friend_age_table
 from kithgraph.operators.erasure import Erasure, ErasureError
 from kithgraph.plans import changes, changes_sql
