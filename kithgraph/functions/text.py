@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
 _SMALLEST_TIE = 0.00005
 
 
@@ -23,6 +24,15 @@ def parse_id_list(text: Column) -> Column:
     return F.when(~text.rlike("[^0-9+,-]") & F.forall(ids, lambda one: one.isNotNull()), ids)
 
 
+def for_text_file(line: str) -> Column:
+    """A line made ready for a text file, where a reader drops a byte order mark at the very start.
+
+    A leading mark is doubled, so the line is judged the same wherever in a file it lands.
+    """
+    marked = F.col(line).startswith(_BYTE_ORDER_MARK)
+    return F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(F.col(line)).alias(line)
+
+
 def join_fields(separator: str, *names: str) -> Column:
     """Text columns joined by ``separator``. A null is empty and keeps its separators."""
     return F.concat_ws(separator, *(F.coalesce(name, F.lit("")) for name in names))

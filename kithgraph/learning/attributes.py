@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_years
@@ -27,14 +27,13 @@ def _predict(
     values: DataFrame,
     holdout_every: int,
     consensus: Callable[[DataFrame], DataFrame],
-    typical: Column,
 ) -> DataFrame:
     """``user_id, value, is_held_out`` for the rows of ``values`` that are not trained on.
 
     ``consensus`` turns rows of ``user_id, value, friend_count``, one per friend, into one value
     per user. A user with no such friend gets a second chance from the friends just predicted,
-    and failing that the ``typical`` training value. Popular users do not vote, since their
-    friends have little in common with them.
+    and failing that the consensus of all training profiles. Popular users do not vote, since
+    their friends have little in common with them.
     """
     is_training = F.col("value").isNotNull() & (F.col("user_id") % holdout_every != 0)
     training = values.where(is_training)
@@ -51,20 +50,22 @@ def _predict(
         predicted = predicted.unionByName(voters)
         unanswered = unanswered.join(voters, "user_id", "left_anti")
 
-    fallback = F.lit(training.agg(typical).first()[0])
+    overall = consensus(training.withColumns({"user_id": F.lit(0), "friend_count": F.lit(1)}))
+    fallback = F.lit(overall.agg(F.first("value")).first()[0])
     return wanted.join(predicted, "user_id", "left").select(
         "user_id", F.coalesce("value", fallback).alias("value"), "is_held_out"
     )
 
 
+def _median(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("user_id").agg(F.percentile_approx("value", 0.5).alias("value"))
+
+
 def infer_ages(graph: Graph, profiles: DataFrame, as_of: date, holdout_every: int = 5) -> DataFrame:
     """``predicted_age`` where the age is unknown, implausible or held out: the friends' median."""
     age = age_years(as_of)
     ages = profiles.select("user_id", F.when(age.between(0, MAX_PLAUSIBLE_AGE), age).alias("value"))
-    median = F.percentile_approx("value", 0.5).alias("value")
-    predictions = _predict(
-        graph, ages, holdout_every, lambda votes: votes.groupBy("user_id").agg(median), median
-    )
+    predictions = _predict(graph, ages, holdout_every, _median)
     return predictions.withColumnRenamed("value", "predicted_age")
 
 
@@ -79,6 +80,5 @@ def _weighted_majority(votes: DataFrame) -> DataFrame:
 def infer_states(graph: Graph, profiles: DataFrame, holdout_every: int = 5) -> DataFrame:
     """``predicted_state`` where the state is unknown or held out: where most friends live."""
     states = profiles.select("user_id", F.when(has_known_state(), F.col("state")).alias("value"))
-    commonest = F.mode("value", deterministic=True)
-    predictions = _predict(graph, states, holdout_every, _weighted_majority, commonest)
+    predictions = _predict(graph, states, holdout_every, _weighted_majority)
     return predictions.withColumnRenamed("value", "predicted_state")

@@ -7,14 +7,18 @@ charges for a community's size and so prevents that.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
 from kithgraph.operators.components import components
 from kithgraph.operators.edges import PAIR
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.skew import HotKeys
+from kithgraph.session import list_limit
 from kithgraph.sources.scratch import IterationState, materialize
 
 # If everybody moved at once, neighbors would keep swapping places.
@@ -23,6 +27,21 @@ _MOVING_SHARE = 0.7
 _TIE_NOISE = 1e-7
 
 
+def _first_communities(graph: Graph, tie_count: int) -> DataFrame:
+    """Everybody starts with the best-connected user around them who is not a hub."""
+    hub_degree = min(list_limit(graph.spark), math.isqrt(tie_count))
+    appeal = F.when(F.col("friend_count") <= hub_degree, F.col("friend_count")).otherwise(0)
+    offers = graph.degrees.withColumn("appeal", appeal + uniform("user_id"))
+    heard = graph.confirmed_lists.send(offers.drop("friend_count"))
+    choices = stack_rows(heard, offers.withColumn("friend_id", F.col("user_id")))
+    return materialize(
+        choices.groupBy("user_id").agg(
+            F.max("friend_count").alias("friend_count"),
+            F.max_by("friend_id", "appeal").alias("community"),
+        )
+    )
+
+
 def _best_moves(graph: Graph, members: DataFrame, crowded: HotKeys, tie_count: int) -> DataFrame:
     """Add to ``user_id, friend_count, community`` the community that would suit the user best."""
     volumes = members.groupBy("community").agg(F.sum("friend_count").alias("volume"))
@@ -37,14 +56,14 @@ def _best_moves(graph: Graph, members: DataFrame, crowded: HotKeys, tie_count: i
     return options.groupBy(*members.columns).agg(F.max_by("offer", gain).alias("best"))
 
 
-def find_communities(graph: Graph, max_passes: int = 10, settled_share: float = 0.95) -> DataFrame:
+def find_communities(graph: Graph, max_passes: int = 10, settled_share: float = 0.85) -> DataFrame:
     """``community_id``, its smallest user id, and ``community_size`` of each user with a friend.
 
     Moves go on until ``settled_share`` of the users are content, for at most ``max_passes``.
     Communities that the moves have torn apart are then split into their connected parts.
     """
     user_count, tie_count = graph.degrees.agg(F.count("*"), F.sum("friend_count")).first()
-    members, steps = graph.degrees.withColumn("community", F.col("user_id")), IterationState()
+    members, steps = _first_communities(graph, tie_count or 0), IterationState()
     is_content = F.col("best") == F.col("community")
     for number in range(max_passes if user_count else 0):
         crowded = HotKeys.find(members, "community", row_count=user_count)

@@ -25,7 +25,7 @@ from kithgraph.operators.graph import Graph
 from kithgraph.operators.lists import near_and_far
 from kithgraph.operators.mutual import collect_profiles
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_measured
 
 
 class Lookups:
@@ -39,8 +39,10 @@ class Lookups:
         differ = (F.col(one) != F.col(other)).eqNullSafe(True)
         self.valid = rows.where(differ).withColumns(dict(zip(PAIR, pair_of(one, other))))
         self.invalid = rows.where(~differ)
-        self.pairs = materialize(self.valid.select(*PAIR).distinct())
-        self._often_asked = HotKeys.find(rows, one, other)
+        counted = self.valid.groupBy(*PAIR).count()
+        counted, measured = materialize_measured(counted, asked=F.zeroifnull(F.sum("count")))
+        self.pairs = counted.select(*PAIR)
+        self._often_asked = HotKeys.find(self.valid, *PAIR, row_count=measured["asked"])
 
     def prepare(self, graph: Graph) -> Graph:
         """The same graph, treating users who are asked about very often as hubs too."""

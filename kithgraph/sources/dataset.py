@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.functions.text import for_text_file
 from kithgraph.session import apply_job_defaults, shuffle_partitions
 from kithgraph.sources.scratch import scratch_folder
 
@@ -65,7 +66,7 @@ class Dataset:
             headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
             lines = lines.join(headers, "line_id", "left_anti")
         lines = lines.select("line_id", "line").repartitionByRange(file_count, "line_id")
-        lines.sortWithinPartitions("line_id").select("line").write.text(path)
+        lines.sortWithinPartitions("line_id").select(for_text_file("line")).write.text(path)
         return path
 
 

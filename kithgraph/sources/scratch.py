@@ -23,6 +23,8 @@ from kithgraph.sources.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Ids are too diverse for dictionaries, which would also hide a table's size from the planner.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 _scope_path: ContextVar[str] = ContextVar("scratch_scope")
 
 
@@ -70,30 +72,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def save_table(frame: DataFrame, folder: Folder) -> DataFrame:
+def save_table(frame: DataFrame, folder: Folder, **options: str) -> DataFrame:
     """Write ``frame`` as Parquet to a folder that does not exist yet, and read it back."""
-    frame.write.parquet(folder.path)
+    frame.write.options(**options).parquet(folder.path)
     return folder.spark.read.schema(frame.schema).parquet(folder.path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return it as a scratch table."""
-    return save_table(frame, scratch_folder(frame.sparkSession))
+    return save_table(frame, scratch_folder(frame.sparkSession), **_SCRATCH_OPTIONS)
 
 
-def save_measured(
+def _save_measured(
     frame: DataFrame, folder: Folder, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """``save_table``, together with ``rows`` and the given aggregates, taken during the write."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    saved = save_table(frame.observe(observation, *named), folder)
+    saved = save_table(frame.observe(observation, *named), folder, **_SCRATCH_OPTIONS)
     return saved, observation.get
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, together with ``rows`` and the given aggregates."""
-    return save_measured(frame, scratch_folder(frame.sparkSession), **metrics)
+    """``materialize``, together with ``rows`` and the given aggregates, taken during the write."""
+    return _save_measured(frame, scratch_folder(frame.sparkSession), **metrics)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -114,7 +115,7 @@ class IterationState:
         Frames built on the previous state can no longer be read afterwards.
         """
         previous, self._folder = self._folder, scratch_folder(frame.sparkSession)
-        result = save_measured(frame, self._folder, **metrics)
+        result = _save_measured(frame, self._folder, **metrics)
         if previous is not None:
             previous.remove()
         return result
@@ -138,7 +139,7 @@ class Layers:
     def add(self, frame: DataFrame) -> None:
         """Compute and save the next layer."""
         folder = self._folder / f"{self._number_column}={len(self)}"
-        saved, measured = save_measured(frame, folder)
+        saved, measured = _save_measured(frame, folder)
         self._tables.append(saved)
         self.row_counts.append(measured["rows"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.text import for_text_file
 from kithgraph.sources.exports import LINE_SCHEMA
 from kithgraph.streaming.job import StreamJob
 
@@ -61,5 +62,5 @@ def replay_lines(
     job: StreamJob, lines: DataFrame, batch_count: int = DEFAULT_BATCH_COUNT
 ) -> DataFrame:
     """Stream archived lines through ``job`` as text files; return the result."""
-    numbered = lines.select("line", _batch_number(lines, "line_id", batch_count).alias("batch"))
-    return _replay(job, numbered, "text", LINE_SCHEMA)
+    batch = _batch_number(lines, "line_id", batch_count).alias("batch")
+    return _replay(job, lines.select(for_text_file("line"), batch), "text", LINE_SCHEMA)

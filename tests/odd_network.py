@@ -81,8 +81,9 @@ def _lists(rng, links):
     return rows + rows[:3]
 
 
-def _numbered(rng, lines):
-    rng.shuffle(lines)
+def _numbered(rng, first, others):
+    rng.shuffle(others)
+    lines = ["\ufeff" + first, *others]
     return [(3 * index, f"file {index // 40}.txt", line) for index, line in enumerate(lines)]
 
 
@@ -92,7 +93,7 @@ def _adjacency_lines(rng):
         for owner, friends in _lists(rng, odd_links(1))
     ]
     lines = [line + rng.choice(["", "", ",", "\t", ",\t,"]) for line in lines]
-    return _numbered(rng, lines + ["600", "0601\t", "-0\t-00"] + _BAD_ADJACENCY)
+    return _numbered(rng, "0\t603", lines + ["1\t603", "600", "0601\t", "-0\t-00"] + _BAD_ADJACENCY)
 
 
 def _profile_lines(rng):
@@ -101,7 +102,7 @@ def _profile_lines(rng):
         f"{rng.choice(_CITIES) or ''},{rng.choice(_STATES) or ''},,,,{rng.choice(_BIRTH_TEXTS)}"
         for user in rng.choices(USERS, k=110)
     ]
-    return _numbered(rng, lines + _BAD_PROFILES)
+    return _numbered(rng, "603,a,b,c,d,e,f,g,h,i", lines + _BAD_PROFILES)
 
 
 def _details(rng):
