@@ -42,9 +42,9 @@ def rolled_over(text: Column, parsed: Column) -> Column:
     return (F.month(parsed) != month) | (F.dayofmonth(parsed) != day)
 
 
-def age_days(as_of: date) -> Column:
-    """Days from a row's ``dob`` to ``as_of``: negative if born later, null if unknown."""
-    return F.datediff(F.lit(as_of.isoformat()).cast("date"), "dob").cast("bigint")
+def age_days(as_of: date, born: str = "dob") -> Column:
+    """Days from a row's birth date to ``as_of``: negative if born later, null if unknown."""
+    return F.datediff(F.lit(as_of.isoformat()).cast("date"), born).cast("bigint")
 
 
 def age_years(as_of: date) -> Column:

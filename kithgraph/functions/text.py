@@ -15,13 +15,20 @@ def parse_id(text: Column) -> Column:
 
 
 def parse_id_list(text: Column) -> Column:
-    """Comma-separated ids as an array; null if any member is not an id.
+    """Comma-separated ids as an array. It is null, or holds a null, unless all members are ids.
 
     A cast forgives spaces and control characters, so these are ruled out first. Searching for
     one stray character also stays cheap on lines of any length, unlike a repeated group.
     """
-    ids = F.split(text, ",").try_cast("array<bigint>")
-    return F.when(~text.rlike("[^0-9+,-]") & F.forall(ids, lambda one: one.isNotNull()), ids)
+    return F.when(~text.rlike("[^0-9+,-]"), F.split(text, ",").try_cast("array<bigint>"))
+
+
+def lacks_an_id(ids: Column) -> Column:
+    """Whether an array of ids is null or holds a null.
+
+    Looking for an absent value gives null in just these cases and, unlike ``exists``, compiles.
+    """
+    return F.array_contains(F.array_remove(ids, 0), 0).isNull()
 
 
 def for_text_file(line: str) -> Column:
@@ -29,8 +36,8 @@ def for_text_file(line: str) -> Column:
 
     A leading mark is doubled, so the line is judged the same wherever in a file it lands.
     """
-    marked = F.col(line).startswith(_BYTE_ORDER_MARK)
-    return F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(F.col(line)).alias(line)
+    text, mark = F.col(line), F.lit(_BYTE_ORDER_MARK)
+    return F.when(text.startswith(mark), F.concat(mark, text)).otherwise(text).alias(line)
 
 
 def join_fields(separator: str, *names: str) -> Column:

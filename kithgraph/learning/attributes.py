@@ -20,6 +20,7 @@ from kithgraph.sources.scratch import materialize
 
 MAX_PLAUSIBLE_AGE = 110
 _PASSES = 2
+_MOST_FRIENDS_OF_A_VOTER = 256
 
 
 def _predict(
@@ -40,7 +41,7 @@ def _predict(
     wanted = values.where(~is_training).select(
         "user_id", F.col("value").isNotNull().alias("is_held_out")
     )
-    ordinary = graph.degrees.join(graph.popular, "user_id", "left_anti")
+    ordinary = graph.degrees.where(F.col("friend_count") <= _MOST_FRIENDS_OF_A_VOTER)
 
     voters, unanswered, predicted = training, wanted, training.limit(0)
     for _ in range(_PASSES):

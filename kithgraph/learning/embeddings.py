@@ -7,13 +7,12 @@ step is one join and one sum, and there is no vocabulary that must fit in memory
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
-from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
-from kithgraph.sources.scratch import IterationState
+from kithgraph.operators.propagation import Propagation, own
 
 
 def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
@@ -24,15 +23,16 @@ def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
     random = {axis: uniform("user_id", F.lit(axis), seed=seed) - 0.5 for axis in axes}
-    damped = {axis: (F.col(axis) / F.sqrt("friend_count")).cast("float") for axis in axes}
-    sums = [F.sum(name).alias(name) for name in ["friend_count", *axes]]
+    sums = [F.sum(axis).alias(axis) for axis in axes]
     length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-    normalized = {axis: F.col(axis) / F.col("length") for axis in axes}
 
-    vectors, steps = graph.degrees.withColumns(random), IterationState()
+    def divided(vectors: DataFrame, divisor: Column) -> DataFrame:
+        quotients = [f"{axis} / divisor AS {axis}" for axis in axes]
+        with_divisor = vectors.withColumn("divisor", divisor)
+        return with_divisor.selectExpr("user_id", "friend_count", *quotients)
+
+    propagation, vectors = Propagation(graph.confirmed_lists), graph.degrees.withColumns(random)
     for _ in range(hops):
-        offered, _ = steps.advance(vectors.withColumns(damped))
-        heard = graph.confirmed_lists.send(offered.drop("friend_count"))
-        summed = stack_rows(heard, offered).groupBy("user_id").agg(*sums)
-        vectors = summed.withColumn("length", length).withColumns(normalized).drop("length")
+        damped = divided(vectors, F.sqrt("friend_count"))
+        vectors = divided(propagation.step(damped, own("friend_count"), *sums), length)
     return vectors.select("user_id", "friend_count", F.array(*axes).alias("embedding"))

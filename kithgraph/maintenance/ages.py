@@ -7,29 +7,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.dates import age_days
+from kithgraph.functions.text import address
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.profiles import ProfileTable
-from kithgraph.operators.ages import attach_address, known_ages, lister_age_totals, with_average
+from kithgraph.operators.ages import known_ages, lister_age_totals, with_average
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import materialize
 from kithgraph.sources.versioned import IS_REMOVED, KeyedTable
 
-_TOTALS = ["user_id", "friend_count", "total_days"]
+_SCHEMA = (
+    "user_id BIGINT, address STRING, friend_count BIGINT, total_days BIGINT, avg_friend_age DOUBLE"
+)
+_TOTALS = ["friend_count", "total_days"]
+
+
+def _per_listed_user(increments: DataFrame) -> DataFrame:
+    """Sum rows of a listed id and what its ``_TOTALS`` grow by."""
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    return materialize(increments.toDF("user_id", *_TOTALS).groupBy("user_id").agg(*sums))
 
 
 class FriendAges:
-    """Every listed user's ``avg_friend_age``, with the exact count and sum behind it.
+    """Every user's ``address`` and ``avg_friend_age``, with the exact count and sum behind it.
 
-    A batch only adds differences to those totals, so a hub's listers are never summed again.
-    Links and profiles share one sequence of versions, and each version changes one of the two.
+    The address is null without a profile, and the average is null if nobody lists the user. A
+    batch only adds differences to the totals, so a hub's listers are never summed again. Links
+    and profiles share one sequence of versions, and each version changes one of the two.
     """
 
     def __init__(self, folder: Folder, as_of: date):
         self.links = LinkTable(folder)
         self.profiles = ProfileTable(folder)
-        schema = "user_id BIGINT, friend_count BIGINT, total_days BIGINT, avg_friend_age DOUBLE"
-        self.table = KeyedTable(folder / "friend_ages", schema, ["user_id"])
+        self.table = KeyedTable(folder / "friend_ages", _SCHEMA, ["user_id"])
         self._as_of = as_of
 
     def start(self, timed_edges: DataFrame, profiles: DataFrame) -> None:
@@ -44,70 +56,55 @@ class FriendAges:
         self._catch_up()
 
     def apply_updates(self, updates: DataFrame) -> None:
-        """Merge a batch of profile updates and bring the averages up to date."""
+        """Merge a batch of profile updates and bring the addresses and averages up to date."""
         self.profiles.merge_updates(updates, self._source_version + 1)
         self._catch_up()
 
+    def ranking(self) -> DataFrame:
+        """``user_id, address, avg_friend_age`` of the listed users who have a profile."""
+        return self.table.read().select("user_id", "address", "avg_friend_age").dropna()
+
     @property
     def _source_version(self) -> int:
         return max(self.links.table.version, self.profiles.table.version)
 
     def _catch_up(self) -> None:
+        is_gone = (F.col("friend_count") == 0) & F.col("address").isNull()
         for version in range(self.table.version + 1, self._source_version + 1):
             if version == 0:
-                graph, profiles = Graph(self.links.links(0)), self.profiles.profiles(0)
-                totals = lister_age_totals(graph, profiles, self._as_of)
+                rows = self._first_rows()
             elif version in self.links.table.versions:
-                totals = self._revised_totals(self._from_flipped_links(version), version)
+                rows = self._after_flipped_links(version)
             else:
-                totals = self._revised_totals(self._from_changed_ages(version), version)
-            is_unlisted = F.col("friend_count") == 0
-            self.table.commit(version, with_average(totals).withColumn(IS_REMOVED, is_unlisted))
+                rows = self._after_changed_profiles(version)
+            self.table.commit(version, with_average(rows).withColumn(IS_REMOVED, is_gone))
 
-    def _ages(self, users: DataFrame, version: int) -> DataFrame:
-        return known_ages(self.profiles.profiles(version, users), self._as_of)
+    def _first_rows(self) -> DataFrame:
+        profiles = self.profiles.profiles(0)
+        totals = lister_age_totals(Graph(self.links.links(0)), profiles, self._as_of)
+        return totals.join(profiles.select("user_id", address()), "user_id", "full").fillna(0)
 
-    def _from_flipped_links(self, version: int) -> DataFrame:
-        flips = self.links.flips(version)
-        ages = self._ages(flips.select("user_id").distinct(), version)
+    def _after_flipped_links(self, version: int) -> DataFrame:
+        flips, flip = self.links.flips(version), F.col("flip")
+        ages = known_ages(self.profiles.profiles(version, flips), self._as_of)
         aged = Graph(flips).attach(flips, ages, how="left")
-        return aged.select("friend_id", "flip", F.col("flip") * F.zeroifnull("age_days"))
-
-    def _from_changed_ages(self, version: int) -> DataFrame:
-        updated = self.profiles.table.changes(version)
-        before = self._ages(updated, version - 1).withColumn("age_days", -F.col("age_days"))
-        shifts = self._ages(updated, version).union(before).groupBy("user_id")
-        shifts = materialize(shifts.agg(F.sum("age_days").alias("shift")).where("shift != 0"))
-        graph = Graph(self.links.links(version))
-        return graph.attach(graph.edges, shifts).select("friend_id", F.lit(0), "shift")
-
-    def _revised_totals(self, differences: DataFrame, version: int) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in _TOTALS[1:]]
-        per_user = materialize(differences.toDF(*_TOTALS).groupBy("user_id").agg(*sums))
-        saved = self.table.lookup(per_user, version - 1).select(*_TOTALS)
-        return saved.unionByName(per_user).groupBy("user_id").agg(*sums)
-
-
-class FriendAgeRanking(FriendAges):
-    """``FriendAges`` with the table ``ranking``: the address and average of each living user."""
-
-    def __init__(self, folder: Folder, as_of: date):
-        super().__init__(folder, as_of)
-        schema = "user_id BIGINT, address STRING, avg_friend_age DOUBLE"
-        self.ranking = KeyedTable(folder / "ranking", schema, ["user_id"])
-
-    def _catch_up(self) -> None:
-        super()._catch_up()
-        for version in range(self.ranking.version + 1, self.table.version + 1):
-            self.ranking.commit(version, self._changed_ranking(version))
-
-    def _changed_ranking(self, version: int) -> DataFrame:
-        if version == 0:
-            return attach_address(self.table.read(0), self.profiles.profiles(0))
-        touched = self.table.changes(version).select("user_id")
-        if version in self.profiles.table.versions:
-            touched = touched.union(self.profiles.table.changes(version).select("user_id"))
-        averages = self.table.lookup(touched, version)
-        rows = attach_address(averages, self.profiles.profiles(version, touched))
-        is_gone = F.col("address").isNull()
-        return touched.distinct().join(rows, "user_id", "left").withColumn(IS_REMOVED, is_gone)
+        growth = _per_listed_user(aged.select("friend_id", flip, flip * F.zeroifnull("age_days")))
+        return self.table.plus(growth, _TOTALS).withColumnRenamed("stored_address", "address")
+
+    def _after_changed_profiles(self, version: int) -> DataFrame:
+        changed, links = self.profiles.table.changes(version), self.links.signed(version)
+        age, replaced_age = age_days(self._as_of), age_days(self._as_of, "replaced_dob")
+        shifts = changed.withColumn("shift", F.zeroifnull(age) - F.zeroifnull(replaced_age))
+        shifts = materialize(shifts.where(F.col("shift") != 0).select("user_id", "shift"))
+        shifted = Graph(links).attach(links, shifts)
+        growth = _per_listed_user(shifted.selectExpr("friend_id", "0", "after * shift"))
+
+        is_deleted = F.col("is_deleted")
+        merged = self.table.plus(
+            stack_rows(growth, changed.select("user_id", is_deleted, address())),
+            _TOTALS,
+            F.max(is_deleted).alias("is_deleted"),
+            F.max("address").alias("address"),
+        )
+        current = F.when(is_deleted, None).otherwise(F.coalesce("address", "stored_address"))
+        return merged.withColumn("address", current)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LINK, drop_self_loops, pair_of
-from kithgraph.operators.logs import is_link_change, latest_link_changes, link_changes
+from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, pair_of
+from kithgraph.operators.logs import is_link_change, link_changes
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
 from kithgraph.sources.versioned import KeyedTable
@@ -17,10 +17,16 @@ _SCHEMA = (
 )
 
 
+def _flip() -> Column:
+    """1 for a row that made its link, -1 for one that broke it, and 0 for any other."""
+    return F.when(F.col("flipped_in").isNull(), 0).when(F.col("is_listed"), 1).otherwise(-1)
+
+
 class LinkTable:
     """Links, each with the event that decided it. Version 0 holds the links it started from.
 
-    A removed link keeps its row, so an older add that arrives late cannot bring it back.
+    A removed link keeps its row, so an older add that arrives late cannot bring it back. A row
+    that makes or breaks its link, and does not just confirm it, has its version as ``flipped_in``.
     """
 
     def __init__(self, folder: Folder):
@@ -39,19 +45,18 @@ class LinkTable:
     def merge_events(self, events: DataFrame, version: int | None = None) -> None:
         """Apply each link's latest event unless the table already knows a later one."""
         version = self.table.version + 1 if version is None else version
-        changes = latest_link_changes(link_changes(events))
-        stored = self.table.lookup(changes).withColumnRenamed("is_listed", "was_listed")
-        is_newer = F.col("decided_by").isNull() | (
-            F.struct("event_at", "event_id") > F.struct("decided_at", "decided_by")
+        latest = F.max(F.struct("event_at", "event_id", "is_listed")).alias("latest")
+        merged = self.table.with_stored(link_changes(events), latest).select("*", "latest.*")
+        is_newer = F.col("stored_decided_by").isNull() | (
+            F.struct("event_at", "event_id") > F.struct("stored_decided_at", "stored_decided_by")
         )
-        flips = F.col("is_listed") != F.col("was_listed").eqNullSafe(True)
+        flips = F.col("is_listed") != F.col("stored_is_listed").eqNullSafe(True)
         decided = {
             "decided_at": F.col("event_at"),
             "decided_by": F.col("event_id"),
             "flipped_in": F.when(flips, version),
         }
-        newer = changes.join(stored, LINK, "left").where(is_newer)
-        self.table.commit(version, newer.withColumns(decided))
+        self.table.commit(version, merged.where(is_newer).withColumns(decided))
 
     def quarantine(self, events: DataFrame) -> None:
         """Set aside the events that neither add nor remove a link, once each."""
@@ -61,8 +66,7 @@ class LinkTable:
     def add_links(self, edges: DataFrame) -> None:
         """Add the undated links that the table has never held."""
         version = self.table.version + 1
-        links = edges.select(*LINK).distinct()
-        new = links.join(self.table.lookup(links), LINK, "left_anti")
+        new = self.table.with_stored(edges).where(F.col("stored_is_listed").isNull())
         undecided = {"decided_at": F.lit(None), "decided_by": F.lit(None)}
         added = {"is_listed": F.lit(True), "flipped_in": F.lit(version)}
         self.table.commit(version, new.withColumns({**added, **undecided}))
@@ -72,26 +76,30 @@ class LinkTable:
         listed = self.table.read(version).where("is_listed")
         return listed.select(*LINK, F.col("decided_at").alias("listed_at"))
 
-    def transition(self, version: int, links: DataFrame | None = None) -> DataFrame:
-        """``was_listed, is_listed`` of all or the given links, if they exist around ``version``."""
-        rows = self.table.read(version) if links is None else self.table.lookup(links, version)
-        was_listed = F.col("is_listed") != F.col("flipped_in").eqNullSafe(version)
-        rows = rows.select(*LINK, was_listed.alias("was_listed"), "is_listed")
-        return rows.where(F.col("was_listed") | F.col("is_listed"))
-
     def flips(self, version: int) -> DataFrame:
         """The links that ``version`` made or broke, with a ``flip`` of 1 or -1."""
         flipped = self.table.changes(version).where(F.col("flipped_in").isNotNull())
-        return flipped.select(*LINK, F.when(F.col("is_listed"), 1).otherwise(-1).alias("flip"))
+        return flipped.select(*LINK, _flip().alias("flip"))
+
+    def signed(self, version: int) -> DataFrame:
+        """The links around ``version`` as rows with the weights ``before`` and ``after``.
+
+        A link may have a few rows. Their weights add up to 1 if it exists and to 0 if not, so
+        sums of products over joins come out right and the table is read without any shuffle.
+        """
+        after = F.when(F.col("is_base"), F.col("is_listed").cast("int")).otherwise(_flip())
+        before = after - F.when(F.col("flipped_in") == version, _flip()).otherwise(0)
+        rows = self.table.unmerged(version).withColumns({"before": before, "after": after})
+        return rows.where("before != 0 OR after != 0").select(*LINK, "before", "after")
 
     def friendship_flips(self, version: int) -> DataFrame:
         """The pairs who became or ceased to be friends in ``version``, with their ``flip``."""
-        opposite = drop_self_loops(self.flips(version).toDF("friend_id", "user_id", "flip"))
-        joined = self.transition(version, opposite).join(opposite, LINK)
-        return joined.where(accompanies_flip()).select(*pair_of(), "flip").distinct()
+        ascending = F.col("user_id") < F.col("friend_id")
 
+        def are_friends(weight: Column) -> Column:
+            return F.sum(F.when(ascending, weight)) * F.sum(F.when(~ascending, weight))
 
-def accompanies_flip(suffix: str = "") -> Column:
-    """Whether a ``transition`` link exists on that side of a ``flip`` where the flipped one does."""
-    was_listed, is_listed = F.col(f"was_listed{suffix}"), F.col(f"is_listed{suffix}")
-    return F.when(F.col("flip") > 0, is_listed).otherwise(was_listed)
+        touched = drop_self_loops(self.flips(version)).select(*pair_of())
+        links = self.signed(version).select("*", *pair_of()).join(touched, PAIR, "left_semi")
+        flip = are_friends(F.col("after")) - are_friends(F.col("before"))
+        return links.groupBy(*PAIR).agg(flip.alias("flip")).where(F.col("flip") != 0)

@@ -6,8 +6,8 @@ Two kinds of change matter, and each comes down to intersecting two sets of user
   the *user's list* and among the *id's listers*.
 * Two users become friends. Their mutual friends are the ids on *both their lists*.
 
-The smaller set is always looked up in the larger, so a change at a hub does not fan out to all
-of the hub's pairs.
+Either is a *question* of ``user_a, user_b, flip`` and ``is_new_pair``. The smaller set is always
+looked up in the larger, so a change at a hub does not fan out to all of the hub's pairs.
 """
 
 from __future__ import annotations
@@ -17,71 +17,78 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.maintenance.links import accompanies_flip
 from kithgraph.maintenance.views import LinkView
-from kithgraph.operators.edges import LINK, PAIR, named_users, pair_of
+from kithgraph.operators.edges import LINK, PAIR, mentions, pair_ends, pair_of
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.mutual import mutual_counts, mutual_friends
 from kithgraph.operators.skew import HotKeys
+from kithgraph.session import list_limit
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import key_set, materialize
 from kithgraph.sources.versioned import IS_REMOVED
 
-_FLAGS = ["was_listed", "is_listed"]
-
-
-def _sets_around(transition: DataFrame, users: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Every ``member`` of the lists (``is_list``) and of the listers of the given users."""
-    from_each_end = F.stack(F.lit(2), *LINK, F.lit(True), *reversed(LINK), F.lit(False))
-    sets = transition.select(from_each_end.alias("user_id", "member", "is_list"), *_FLAGS)
-    return materialize(hubs.join(sets, users, "user_id", "left_semi"))
-
-
-def _intersect(questions: DataFrame, sets: DataFrame, hubs: HotKeys) -> DataFrame:
-    """For each question, every ``member`` of the list of ``user_a`` who is also in a second set.
-
-    That is the list of ``user_b`` if ``is_list``, and otherwise the listers of ``user_b``.
-    """
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        names = {"user_id": f"user{suffix}", **{flag: flag + suffix for flag in _FLAGS}}
-        return rows.withColumnsRenamed(names)
-
-    first, first_key = side(sets.where("is_list").drop("is_list"), "_a"), ["user_a"]
-    second, second_key = side(sets, "_b"), ["user_b", "is_list"]
-    for rows, key, size in ((first, first_key, "size_a"), (second, second_key, "size_b")):
-        questions = hubs.join(questions, rows.groupBy(*key).agg(F.count("*").alias(size)), key)
-    questions = materialize(questions)
-
-    first_is_smaller = F.col("size_a") <= F.col("size_b")
-    from_first = hubs.join_many(first, questions.where(first_is_smaller), first_key)
-    from_second = hubs.join_many(second, questions.where(~first_is_smaller), second_key)
-    return hubs.join(from_first, second, [*second_key, "member"]).unionByName(
-        hubs.join(from_second, first, [*first_key, "member"])
+# If a batch flips more than this share of the links, computing all pairs afresh is cheaper.
+_RECOMPUTE_SHARE = 0.25
+
+
+def _set_members(signed_links: DataFrame) -> DataFrame:
+    """Each link as a ``member`` of one user's list (``is_list``) and of the other's listers."""
+    twice = signed_links.withColumnsRenamed(dict(zip(LINK, PAIR)))
+    twice = twice.withColumn("is_list", F.explode(F.lit([True, False])))
+    owner, member = pair_ends(F.col("is_list"), "user_id", "member")
+    return twice.select(owner, "is_list", member, "before", "after")
+
+
+def _oriented(questions: DataFrame, members: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Name each question's two sets as ``near``, the one to walk through, and ``far``."""
+    asked = hubs.join(members, key_set(mentions(questions, PAIR)), "user_id", "left_semi")
+    sizes = asked.groupBy("user_id", "is_list").count()
+    long = materialize(sizes.where(F.col("count") > list_limit(members.sparkSession)))
+    of_a = long.where("is_list").drop("is_list").toDF("user_a", "size_a")
+    of_b = long.toDF("user_b", "is_new_pair", "size_b")
+    sized = hubs.join(questions, of_a, "user_a", "left")
+    sized = hubs.join(sized, of_b, ["user_b", "is_new_pair"], "left")
+    a_is_near = F.zeroifnull("size_a") <= F.zeroifnull("size_b")
+    return materialize(
+        sized.select(
+            *questions.columns,
+            *pair_ends(a_is_near, "near", "far"),
+            (F.col("is_new_pair") | a_is_near).alias("near_is_list"),
+            (F.col("is_new_pair") | ~a_is_near).alias("far_is_list"),
+        )
     )
 
 
-def _mutual_flips(transition: DataFrame, flips: DataFrame, formed: DataFrame) -> DataFrame:
+def _mutual_flips(signed_links: DataFrame, questions: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_id, flip``: the ids that pairs began or ceased to share.
 
-    Rows with ``is_list`` give all ids of the ``formed`` pairs. The others follow from ``flips``
-    and hold only for pairs who were friends before and still are.
+    As with signed links, the flips of several rows add up. Rows with ``is_new_pair`` give all ids
+    of a new pair. The others hold only for pairs who were friends before and still are.
     """
-    hubs = HotKeys.find(transition, *LINK)
-    questions = flips.withColumn("is_list", F.lit(False)).toDF(*PAIR, "flip", "is_list")
-    questions = questions.unionByName(formed.withColumn("is_list", F.lit(True)))
-    found = _intersect(questions, _sets_around(transition, named_users(flips, LINK), hubs), hubs)
-
-    is_list, user, member = F.col("is_list"), F.col("user_a"), F.col("member")
-    # When the links of both users flip together, both see the change; the smaller id reports it.
-    reports = (F.col("was_listed_b") == F.col("is_listed_b")) | (user < member)
-    matters = F.col("is_listed_a") & accompanies_flip("_b") & (is_list | reports)
-    roles = {
-        "partner": F.when(is_list, F.col("user_b")).otherwise(member),
-        "mutual_id": F.when(is_list, member).otherwise(F.col("user_b")),
-    }
-    described = found.where(matters).withColumns(roles)
-    return described.select(*pair_of("user_a", "partner"), "mutual_id", "flip", "is_list")
+    hubs, members = HotKeys.find(signed_links, *LINK), _set_members(signed_links)
+    questions = _oriented(questions, members, hubs)
+    is_new_pair, member = F.col("is_new_pair"), F.col("member")
+
+    def members_of(side: str) -> DataFrame:
+        return members.toDF(side, f"{side}_is_list", "member", f"{side}_before", f"{side}_after")
+
+    def weight(side: str) -> Column:
+        # If both users' links to an id flip, the larger user's counts as having flipped first.
+        has_flipped = F.col(f"{side}_is_list") | (member > F.col("user_a"))
+        return F.when(has_flipped, F.col(f"{side}_after")).otherwise(F.col(f"{side}_before"))
+
+    far_set = ["far", "far_is_list"]
+    near = hubs.join_many(members_of("near"), questions, ["near", "near_is_list"])
+    far = hubs.join(members_of("far"), key_set(questions.select(*far_set)), far_set, "left_semi")
+    found = hubs.join(near, far, [*far_set, "member"]).select(
+        "user_a",
+        "is_new_pair",
+        F.when(is_new_pair, F.col("user_b")).otherwise(member).alias("partner"),
+        F.when(is_new_pair, member).otherwise(F.col("user_b")).alias("mutual_id"),
+        (F.col("flip") * weight("near") * weight("far")).alias("flip"),
+    )
+    return found.select(*pair_of("user_a", "partner"), "mutual_id", "is_new_pair", "flip")
 
 
 class _MutualView(LinkView):
@@ -93,25 +100,45 @@ class _MutualView(LinkView):
         self._column = column
 
     def _changed_rows(self, version: int) -> DataFrame:
+        link_count, flip_count = self.links.signed(version).agg(
+            F.zeroifnull(F.sum("before")), F.count_if(F.col("before") != F.col("after"))
+        ).first()
+        if flip_count > _RECOMPUTE_SHARE * link_count:
+            return self._recomputed_rows(version)
+        return self._revised_rows(version)
+
+    def _recomputed_rows(self, version: int) -> DataFrame:
+        fresh, value = self._compute(Graph(self.links.links(version))), F.col(self._column)
+        compared = fresh.join(self.table.read().toDF(*PAIR, "stored"), PAIR, "full")
+        differing = compared.where(~value.eqNullSafe(F.col("stored")))
+        return differing.withColumn(IS_REMOVED, value.isNull())
+
+    def _revised_rows(self, version: int) -> DataFrame:
+        is_new_pair, flip, friendship = F.col("is_new_pair"), F.col("flip"), F.col("friendship")
         friendships = materialize(self.links.friendship_flips(version))
-        formed = friendships.where(F.col("flip") > 0)
-        flips = _mutual_flips(self.links.transition(version), self.links.flips(version), formed)
-        rows = flips.unionByName(friendships.toDF(*PAIR, "friendship"), allowMissingColumns=True)
-
-        is_list, flip, friendship = F.col("is_list"), F.col("flip"), F.col("friendship")
+        questions = stack_rows(
+            self.links.flips(version).toDF(*PAIR, "flip").withColumn("is_new_pair", F.lit(False)),
+            friendships.where(flip > 0).withColumn("is_new_pair", F.lit(True)),
+        )
+        flips = self._netted(_mutual_flips(self.links.signed(version), questions))
+        per_pair = stack_rows(flips, friendships.toDF(*PAIR, "friendship")).groupBy(*PAIR)
         touched = materialize(
-            rows.groupBy(*PAIR).agg(
+            per_pair.agg(
                 F.max(friendship).alias("friendship"),
-                self._gather(is_list).alias("fresh"),
-                self._gather(~is_list & (flip > 0)).alias("gained"),
-                self._gather(~is_list & (flip < 0)).alias("lost"),
+                self._gather(is_new_pair).alias("fresh"),
+                self._gather(~is_new_pair & (flip > 0)).alias("gained"),
+                self._gather(~is_new_pair & (flip < 0)).alias("lost"),
             )
         )
-        joined = touched.join(self.table.lookup(touched, version - 1), PAIR, "left")
-        value = F.when(friendship > 0, F.col("fresh")).otherwise(self._revised())
-        return joined.where(friendship.isNotNull() | F.col(self._column).isNotNull()).select(
-            *PAIR, value.alias(self._column), (friendship < 0).alias(IS_REMOVED)
+        lasting = touched.where(friendship.isNull()).join(self.table.lookup(touched), PAIR)
+        formed_or_ended = touched.where(friendship.isNotNull()).select(
+            *PAIR, F.col("fresh").alias(self._column), (friendship < 0).alias(IS_REMOVED)
         )
+        return stack_rows(lasting.withColumn(self._column, self._revised()), formed_or_ended)
+
+    def _netted(self, flips: DataFrame) -> DataFrame:
+        """The rows of ``_mutual_flips`` in the form that ``_gather`` needs."""
+        return flips
 
     @abstractmethod
     def _gather(self, condition: Column) -> Column:
@@ -119,7 +146,7 @@ class _MutualView(LinkView):
 
     @abstractmethod
     def _revised(self) -> Column:
-        """The pair's saved value, plus what it ``gained``, less what it ``lost``."""
+        """The pair's saved value, combined with what it ``gained`` and ``lost``."""
 
 
 class MutualCounts(_MutualView):
@@ -132,10 +159,10 @@ class MutualCounts(_MutualView):
         return mutual_counts(graph)
 
     def _gather(self, condition: Column) -> Column:
-        return F.count_if(condition)
+        return F.sum(F.when(condition, F.col("flip")).otherwise(0))
 
     def _revised(self) -> Column:
-        return F.col("mutual_count") + F.col("gained") - F.col("lost")
+        return F.col("mutual_count") + F.col("gained") - F.abs("lost")
 
 
 class MutualLists(_MutualView):
@@ -147,6 +174,10 @@ class MutualLists(_MutualView):
     def _compute(self, graph: Graph) -> DataFrame:
         return mutual_friends(graph)
 
+    def _netted(self, flips: DataFrame) -> DataFrame:
+        per_id = flips.groupBy(*PAIR, "mutual_id", "is_new_pair").agg(F.sum("flip").alias("flip"))
+        return per_id.where(F.col("flip") != 0)
+
     def _gather(self, condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col("mutual_id"))))
 

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.logs import PROFILE_FIELDS, latest_updates
+from kithgraph.operators.logs import PROFILE_FIELDS
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
 from kithgraph.sources.versioned import KeyedTable
 
-_SCHEMA = f"{SCHEMAS['profiles']}, is_deleted BOOLEAN, changed_at TIMESTAMP, update_id BIGINT"
+_SCHEMA = (
+    f"{SCHEMAS['profiles']}, is_deleted BOOLEAN, changed_at TIMESTAMP, update_id BIGINT, "
+    "replaced_dob DATE"
+)
 
 
 class ProfileTable:
     """Profiles, each with the update that decided it. Version 0 holds the stored profiles.
 
     A deleted profile keeps an empty row, so an older update that arrives late cannot revive it.
+    ``replaced_dob`` is the birth date before the update, which sums of ages must take back.
     """
 
     def __init__(self, folder: Folder):
@@ -24,17 +28,21 @@ class ProfileTable:
 
     def start(self, profiles: DataFrame) -> None:
         """Save the stored profiles, unless the table already exists."""
-        undecided = {"changed_at": F.lit(None), "update_id": F.lit(None)}
+        undecided = dict.fromkeys(["changed_at", "update_id", "replaced_dob"], F.lit(None))
         self.table.commit(0, profiles.withColumns({"is_deleted": F.lit(False), **undecided}))
 
     def merge_updates(self, updates: DataFrame, version: int | None = None) -> None:
         """Apply each user's latest update unless the table already knows a later one."""
         version = self.table.version + 1 if version is None else version
         order = F.struct("changed_at", "update_id")
-        changes = latest_updates(updates)
-        stored = self.table.lookup(changes).select("user_id", order.alias("stored"))
-        is_newer = F.col("stored.update_id").isNull() | (order > F.col("stored"))
-        self.table.commit(version, changes.join(stored, "user_id", "left").where(is_newer))
+        update = F.struct("changed_at", "update_id", "is_deleted", *PROFILE_FIELDS)
+        merged = self.table.with_stored(updates, F.max_by(update, order).alias("latest"))
+        is_newer = F.col("stored_update_id").isNull() | (
+            order > F.struct("stored_changed_at", "stored_update_id")
+        )
+        newer = merged.select("*", "latest.*").where(is_newer)
+        living = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in PROFILE_FIELDS}
+        self.table.commit(version, newer.withColumns({**living, "replaced_dob": newer.stored_dob}))
 
     def profiles(self, version: int | None = None, users: DataFrame | None = None) -> DataFrame:
         """The living profiles with ``last_update_id``: of everybody, or of ``users`` only."""

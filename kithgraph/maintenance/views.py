@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.operators.audits import reciprocity
-from kithgraph.operators.edges import LINK, PAIR, drop_self_loops
+from kithgraph.operators.edges import LINK, both_directions, drop_self_loops, mentions
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.files import Folder
 from kithgraph.sources.versioned import KeyedTable
@@ -68,15 +69,13 @@ class FriendCounts(LinkView):
         return counts.withColumn("is_active", F.lit(False))
 
     def _changed_rows(self, version: int) -> DataFrame:
-        named = self.links.table.changes(version).select(F.explode(F.array(*LINK)).alias("user_id"))
+        named = mentions(self.links.table.changes(version), LINK)
         listings = drop_self_loops(self.links.flips(version))
-        friendships = self.links.friendship_flips(version)
-        terms = [
-            self.table.lookup(named, version - 1),
+        friendships = both_directions(self.links.friendship_flips(version))
+        increments = stack_rows(
+            named,
             listings.select("user_id", F.col("flip").alias("lists_count")),
-            friendships.select(F.explode(F.array(*PAIR)), "flip").toDF("user_id", "friend_count"),
-        ]
-        for term in terms:
-            named = named.unionByName(term, allowMissingColumns=True)
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("lists_count", "friend_count")]
-        return named.groupBy("user_id").agg(*sums, F.lit(True).alias("is_active"))
+            friendships.select("user_id", F.col("flip").alias("friend_count")),
+        )
+        counts = self.table.plus(increments, ["lists_count", "friend_count"], keys=named)
+        return counts.withColumn("is_active", F.lit(True))

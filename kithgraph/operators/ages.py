@@ -16,6 +16,7 @@ from kithgraph.functions.dates import DAYS_PER_YEAR, age_days, average_age, toda
 from kithgraph.functions.text import address, has_known_state
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import top_per_group, top_rows
+from kithgraph.session import fits_broadcast
 from kithgraph.sources.reports import USER_AGE
 
 # An estimated percentile is at most 1/2000 of its group away from the true position.
@@ -28,13 +29,25 @@ def known_ages(profiles: DataFrame, as_of: date) -> DataFrame:
     return dated.select("user_id", age_days(as_of).alias("age_days"))
 
 
+def attach_age(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:
+    """One row per link: the listed ``user_id`` and the lister's ``age_days``, null if unknown.
+
+    A large graph is first packed into lists, so that an age is joined once per list.
+    """
+    ages = known_ages(profiles, as_of)
+    if fits_broadcast(graph.edges):
+        aged = graph.attach(graph.links, ages, how="left")
+        return aged.select(F.col("friend_id").alias("user_id"), "age_days")
+    return graph.lists.send(ages, "left").select("user_id", "age_days")
+
+
 def lister_age_totals(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:
     """For every listed user: ``friend_count`` listers, ``known_count`` ages and ``total_days``.
 
     Ages are summed as whole days, which is exact for any number of listers.
     """
-    aged = graph.attach(graph.links, known_ages(profiles, as_of), how="left")
-    return aged.groupBy(F.col("friend_id").alias("user_id")).agg(
+    listers = attach_age(graph, profiles, as_of).groupBy("user_id")
+    return listers.agg(
         F.count("*").alias("friend_count"),
         F.count("age_days").alias("known_count"),
         F.sum(F.zeroifnull("age_days")).alias("total_days"),

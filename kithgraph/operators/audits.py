@@ -14,7 +14,6 @@ from kithgraph.operators.edges import (
     drop_self_loops,
     is_friendship,
     link_counts,
-    named_users,
 )
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.exports import well_formed
@@ -34,7 +33,7 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def suspect_birth_dates(parsed: DataFrame, as_of: date) -> DataFrame:
-    """The valid profile lines whose date is ``unreadable``, ``rolled`` over or in the ``future``."""
+    """Valid profile lines whose date is ``unreadable``, ``rolled`` over or in the ``future``."""
     text, dob = F.col("dob_text"), F.col("dob")
     finding = (
         F.when(dob.isNull(), "unreadable")
@@ -90,7 +89,7 @@ def acquaintance_counts(graph: Graph, users: DataFrame | None = None) -> DataFra
         listings = others.lists.links().toDF(*PAIR)
     else:
         listings = materialize(others.lists_of(users).links.toDF(*PAIR))
-        others = others.lists_of(materialize(named_users(listings, PAIR)))
+        others = others.lists_of(listings, PAIR)
     per_lister = others.lists.overlap(listings).counts().groupBy(F.col("user_a").alias("user_id"))
     return per_lister.agg(F.count_if(F.col("mutual_count") > 0).alias("with_mutual_count"))
 
@@ -98,5 +97,6 @@ def acquaintance_counts(graph: Graph, users: DataFrame | None = None) -> DataFra
 def stranger_listers(graph: Graph, min_listed: int = 10) -> DataFrame:
     """Accounts that list at least ``min_listed`` others, fewer than half of whom list back."""
     listed, returned = F.col("listed_count"), F.col("returned_count")
-    flagged = materialize(reciprocity(graph).where((listed >= min_listed) & (2 * returned < listed)))
+    is_flagged = (listed >= min_listed) & (2 * returned < listed)
+    flagged = materialize(reciprocity(graph).where(is_flagged))
     return flagged.join(acquaintance_counts(graph, flagged), "user_id")

@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.frames import other_columns
+
 LINK = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
 
@@ -20,9 +22,14 @@ def select_users(rows: DataFrame, user_ids: Iterable[int]) -> DataFrame:
     return rows.where(F.col("user_id").isin(*user_ids))
 
 
+def with_friends(lists: DataFrame) -> DataFrame:
+    """The rows whose ``friends`` is neither null nor empty."""
+    return lists.where(F.size("friends") > 0)
+
+
 def to_edges(lists: DataFrame) -> DataFrame:
-    """One edge per non-null member of ``friends``. Users without friends give none."""
-    edges = lists.select("user_id", F.explode("friends").alias("friend_id"))
+    """One edge per non-null member of ``friends``."""
+    edges = with_friends(lists).select("user_id", F.explode("friends").alias("friend_id"))
     return edges.where(F.col("friend_id").isNotNull())
 
 
@@ -54,15 +61,22 @@ def is_friendship() -> Column:
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as two links, one from either side. Other columns are copied to both."""
-    forward = F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id"))
-    backward = F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
-    others = [name for name in pairs.columns if name not in PAIR]
-    return pairs.select(F.inline(F.array(forward, backward)), *others)
+    sides = pairs.withColumn("_from_a", F.explode(F.lit([True, False])))
+    return sides.select(*pair_ends(F.col("_from_a"), *LINK), *other_columns(pairs, PAIR))
+
+
+def pair_ends(a_is_first: Column, first: str, second: str) -> list[Column]:
+    """A pair's two users under the names ``first`` and ``second``, in the order of a test."""
+    user_a, user_b = F.col("user_a"), F.col("user_b")
+    return [
+        F.when(a_is_first, user_a).otherwise(user_b).alias(first),
+        F.when(a_is_first, user_b).otherwise(user_a).alias(second),
+    ]
 
 
-def named_users(rows: DataFrame, id_columns: Iterable[str]) -> DataFrame:
-    """The distinct non-null ids in any of ``id_columns``, as ``user_id``."""
-    return rows.select(F.explode(F.array(*id_columns)).alias("user_id")).dropna().distinct()
+def mentions(rows: DataFrame, id_columns: Iterable[str]) -> DataFrame:
+    """Every non-null id in any of ``id_columns`` as ``user_id``, as often as it occurs."""
+    return rows.select(F.explode(F.array(*id_columns)).alias("user_id")).dropna()
 
 
 def link_counts(links: DataFrame) -> DataFrame:

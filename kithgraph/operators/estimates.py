@@ -5,8 +5,7 @@ All randomness is derived from the ids, so the same input always gives the same
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from kithgraph.functions.text import has_known_state
 from kithgraph.operators.edges import LINK, PAIR
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import top_per_group
-from kithgraph.sources.scratch import IterationState, materialize
+from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN, Propagation, own
+from kithgraph.sources.scratch import materialize
 
 # HyperLogLog sizes as powers of two; the standard errors are 1.6% and 0.8%.
 _REACH_SKETCH_BITS = 12
@@ -83,22 +83,28 @@ def _draw_sources(graph: Graph, source_count: int) -> DataFrame:
     return materialize(drawn.select("user_id", "weight", word.alias("word"), bit.alias("bit")))
 
 
-def _sampled_pair_counts(graph: Graph, source_count: int) -> Iterator[float]:
-    """Estimates of the number of pairs within one hop, then two hops, and so on."""
+def _sampled_pair_counts(graph: Graph, source_count: int, max_hops: int) -> list[float]:
+    """Estimates of the number of pairs within two hops, three hops, and so on to ``max_hops``."""
     sources = _draw_sources(graph, source_count)
+    # A few dozen rows: one for each word of source bits and weight within it.
     groups = sorted(sources.groupBy("word", "weight").agg(F.bit_or("bit")).collect())
-    reached_by = sum(
-        F.bit_count(F.col(word).bitwiseAND(mask)) * weight for word, weight, mask in groups
-    )
+    terms = [f"bit_count({word} & {mask}L) * {weight}D" for word, weight, mask in groups]
+    reached_by = F.expr(" + ".join(terms))
     themselves = sum(mask.bit_count() * weight for _, weight, mask in groups)
 
-    own_bits = {word: F.when(F.col("word") == word, F.col("bit")).otherwise(0) for word, *_ in groups}
-    state, steps = sources.withColumns(own_bits).select("user_id", *own_bits), IterationState()
-    while True:
-        heard = graph.confirmed_lists.send(state).drop("friend_id").unionByName(state)
-        merged = heard.groupBy("user_id").agg(*(F.bit_or(word).alias(word) for word in own_bits))
-        state, measured = steps.advance(merged, reached=F.sum(reached_by.cast("decimal(28)")))
-        yield (float(measured["reached"]) - themselves) / 2
+    words = sorted({group.word for group in groups})
+    merged = [F.bit_or(word).alias(word) for word in words]
+    own_bits = [f"IF(word = '{word}', bit, 0) AS {word}" for word in words]
+    propagation, tallies = Propagation(graph.confirmed_lists), []
+    state = propagation.step(sources.selectExpr("user_id", *own_bits), *merged)
+    for hops in range(2, max_hops + 1):
+        state = propagation.step(state, *merged, *map(own, tallies))
+        tallies.append(f"within_{hops}")
+        state = state.withColumn(tallies[-1], reached_by)
+        if hops % MAX_STEPS_PER_PLAN == 0:
+            state = materialize(state)
+    totals = state.agg(*(F.sum(F.col(name).cast("decimal(28)")) for name in tallies)).first()
+    return [(float(total) - themselves) / 2 for total in totals]
 
 
 def pairs_within_hops(graph: Graph, max_hops: int = 6, source_count: int = 800) -> DataFrame:
@@ -109,8 +115,8 @@ def pairs_within_hops(graph: Graph, max_hops: int = 6, source_count: int = 800)
     The value for one hop is exact, and all are if there are few enough users to take them all.
     """
     counts = [float(graph.friendships.count())] * max_hops
-    if counts[0]:
-        counts[1:] = islice(_sampled_pair_counts(graph, source_count), 1, max_hops)
+    if counts[0] and max_hops > 1:
+        counts[1:] = _sampled_pair_counts(graph, source_count, max_hops)
     never_falling, hops = F.lit(list(accumulate(counts, max))), F.col("id").cast("int")
     return graph.spark.range(1, max_hops + 1, numPartitions=1).select(
         hops.alias("hops"), F.element_at(never_falling, hops).alias("pair_estimate")
@@ -141,8 +147,8 @@ def most_requested_users(requests: DataFrame, min_share: float = 0.001) -> DataF
     candidates = mentions.freqItems(["user_id"], min_share / 2).first()[0]
     candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")
     counts = mentions.groupBy(candidate).agg(F.count("*").alias("mention_estimate"))
-    totals = counts.withColumn("total_mentions", F.sum("mention_estimate").over(Window.partitionBy()))
-    return totals.where(
+    total = F.sum("mention_estimate").over(Window.partitionBy())
+    return counts.withColumn("total_mentions", total).where(
         F.col("user_id").isNotNull()
         & (F.col("mention_estimate") > F.col("total_mentions") * min_share)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,13 @@ from kithgraph.operators.edges import (
     both_directions,
     canonical_pairs,
     is_friendship,
-    named_users,
+    mentions,
 )
-from kithgraph.operators.lists import FriendLists
+from kithgraph.operators.frames import other_columns
+from kithgraph.operators.lists import FriendLists, find_long_lists
 from kithgraph.operators.skew import HotKeys
-from kithgraph.session import list_limit
-from kithgraph.sources.scratch import materialize
+from kithgraph.session import fits_broadcast
+from kithgraph.sources.scratch import key_set, materialize
 
 
 class Graph:
@@ -49,8 +51,9 @@ class Graph:
         graph.friendships = pairs.select(*PAIR)
         return graph
 
-    def lists_of(self, users: DataFrame) -> Graph:
-        """The part of this graph that holds the lists of the given ``user_id`` rows."""
+    def lists_of(self, rows: DataFrame, id_columns: Sequence[str] = ("user_id",)) -> Graph:
+        """The part of this graph that holds the lists of the users whom ``rows`` name."""
+        users = key_set(mentions(rows, id_columns))
         return Graph(self.attach(self.edges, users, how="left_semi"), self.hubs)
 
     @property
@@ -63,17 +66,22 @@ class Graph:
     @property
     def users(self) -> DataFrame:
         """Every id that lists or is listed, as ``user_id``."""
-        return named_users(self._rows, LINK)
+        return mentions(self._rows, LINK).distinct()
 
     @property
     def links(self) -> DataFrame:
         """The distinct ``user_id, friend_id``."""
         return self.edges.distinct()
 
+    @cached_property
+    def popular(self) -> DataFrame:
+        """The few users with more edges than the list limit; ``parts`` is how many times more."""
+        return find_long_lists(self.edges)
+
     @cached_property
     def lists(self) -> FriendLists:
         """Every user's list, one-way listings and self-listings included."""
-        return FriendLists(self.edges, self.hubs)
+        return FriendLists.build(self.edges, self.popular, self.hubs)
 
     @cached_property
     def friendships(self) -> DataFrame:
@@ -88,18 +96,13 @@ class Graph:
     @cached_property
     def confirmed_lists(self) -> FriendLists:
         """Every user's friends: the others on their list who list them back."""
-        return FriendLists(self.ties, self.hubs)
+        return FriendLists.build(self.ties, self.popular, self.hubs)
 
     @cached_property
     def degrees(self) -> DataFrame:
         """``user_id`` and ``friend_count`` of every user who has a friend."""
         return materialize(self.ties.groupBy("user_id").agg(F.count("*").alias("friend_count")))
 
-    @cached_property
-    def popular(self) -> DataFrame:
-        """The ``degrees`` of the few users who have more friends than the list limit."""
-        return materialize(self.degrees.where(F.col("friend_count") > list_limit(self.spark)))
-
     def adjacency(self, split_long: bool = False) -> DataFrame:
         """``user_id`` and the ascending set ``friends``, empty for a user with only null friends.
 
@@ -117,11 +120,12 @@ class Graph:
 
         The rows of hubs are salted, so the join is balanced even when nothing is broadcast.
         """
-        return self.hubs.join(rows, per_user.withColumnRenamed("user_id", on), on, how)
+        hubs = HotKeys() if fits_broadcast(per_user) else self.hubs
+        return hubs.join(rows, per_user.withColumnRenamed("user_id", on), on, how)
 
     def attach_both(self, pairs: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """``attach`` to both users of a pair; the new columns end in ``_a`` and ``_b``."""
-        values = [name for name in per_user.columns if name != "user_id"]
+        values = other_columns(per_user, ["user_id"])
         for side in "ab":
             renamed = per_user.withColumnsRenamed({name: f"{name}_{side}" for name in values})
             pairs = self.attach(pairs, renamed, f"user_{side}", how)

@@ -12,7 +12,7 @@ from kithgraph.operators.edges import (
     canonical_pairs,
     drop_self_loops,
     is_friendship,
-    named_users,
+    mentions,
     pair_of,
 )
 from kithgraph.operators.graph import Graph
@@ -20,7 +20,7 @@ from kithgraph.operators.logs import latest_link_changes, latest_updates, link_c
 from kithgraph.operators.lookups import Lookups
 from kithgraph.operators.ordering import OrderedGroups
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import materialize, materialize_counted
+from kithgraph.sources.scratch import key_set, materialize, materialize_counted
 
 _ADDRESS = ["street", "city", "state"]
 # A minute number below that of any timestamp, for stored rows, which precede all changes.
@@ -79,7 +79,8 @@ def daily_friendship_totals(edges: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if(F.col("flip") > 0).alias("formed_count"),
         F.count_if(F.col("flip") < 0).alias("ended_count"),
     )
-    span = changes.agg(F.sequence(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).alias("all"))
+    day_number = F.unix_date("day")
+    span = changes.agg(F.sequence(F.min(day_number), F.max(day_number)).alias("all"))
     calendar = span.select(F.explode("all").alias("day"))
     calendar = calendar.select(F.date_from_unix_date("day").alias("day"))
     growth = F.sum(F.col("formed_count") - F.col("ended_count")).over(Window.orderBy("day"))
@@ -136,7 +137,7 @@ def mutual_counts_at_time(graph: Graph, events: DataFrame, requests: DataFrame)
         graph.links.withColumn("is_listed", F.lit(True)), allowMissingColumns=True
     )
     graph = Graph(graph.edges, HotKeys.find(events, *LINK) | graph.hubs)
-    involved = materialize(named_users(lookups.pairs, PAIR))
+    involved = key_set(mentions(lookups.pairs, PAIR))
     timeline = materialize(graph.attach(timeline, involved, how="left_semi"))
     shared = _shared_at_any_time(graph, timeline, lookups.pairs)
 

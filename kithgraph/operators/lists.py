@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import PAIR, pair_of, to_edges
+from kithgraph.operators.edges import PAIR, pair_ends, pair_of, to_edges
+from kithgraph.operators.frames import other_columns, stack_rows
 from kithgraph.operators.skew import HotKeys
 from kithgraph.session import list_limit
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -56,25 +57,51 @@ class Overlap:
         return direct.unionByName(self.probed.groupBy(*self.keys).agg(of_rows.alias(name)))
 
 
+def find_long_lists(edges: DataFrame) -> DataFrame:
+    """The users with more edges than the list limit, and the ``parts`` that their lists need."""
+    parts = F.ceil(F.count("*") / list_limit(edges.sparkSession)).alias("parts")
+    long, _ = materialize_counted(edges.groupBy("user_id").agg(parts).where(F.col("parts") > 1))
+    return long
+
+
+def near_and_far(size_a: str, size_b: str) -> list[Column]:
+    """A pair's users as ``near``, the one of the smaller size, and ``far``, the other."""
+    return pair_ends(F.col(size_a) <= F.col(size_b), "near", "far")
+
+
+@dataclass(frozen=True)
 class FriendLists:
     """Every user's list as a set, saved in rows of bounded length.
 
-    ``chunks`` has ``user_id, parts, part, friends``. A list up to the session's list limit is one
-    row. A longer one is hashed into ``parts`` rows of about that length.
+    ``chunks`` has ``user_id, parts, part, friends``. A short list is one row. The list of each
+    user in ``long`` is hashed into ``parts`` rows of about the session's list limit.
 
     Within a pair, *near* is the user with the shorter list and *far* is the other.
     """
 
-    def __init__(self, edges: DataFrame, hubs: HotKeys):
-        self._hubs = hubs
-        parts = F.ceil(F.count("*") / list_limit(edges.sparkSession)).alias("parts")
-        self._long = materialize(edges.groupBy("user_id").agg(parts).where(F.col("parts") > 1))
+    chunks: DataFrame
+    long: DataFrame
+    hubs: HotKeys
+
+    @classmethod
+    def build(cls, edges: DataFrame, long: DataFrame, hubs: HotKeys) -> FriendLists:
+        """Save the lists of ``edges``, given ``find_long_lists`` of them or of any superset."""
+        sized = hubs.join(edges, long, "user_id", "left").fillna({"parts": 1})
         part = F.pmod(F.xxhash64("friend_id"), "parts").alias("part")
-        self.chunks = materialize(
-            self._with_parts(edges, "user_id", "parts")
-            .groupBy("user_id", "parts", part)
-            .agg(F.collect_set("friend_id").alias("friends"))
-        )
+        grouped = sized.groupBy("user_id", "parts", part)
+        chunks = grouped.agg(F.collect_set("friend_id").alias("friends"))
+        return cls(materialize(chunks), long, hubs)
+
+    def of(self, users: DataFrame) -> FriendLists:
+        """Only the lists of a ``key_set`` of ``user_id``."""
+        return replace(self, chunks=self.hubs.join(self.chunks, users, "user_id", "left_semi"))
+
+    def including_owners(self) -> FriendLists:
+        """Lists without self-listings, with each owner added once. They are meant for ``send``."""
+        owner = F.array("user_id")
+        extended = F.when(F.col("parts") == 1, F.concat("friends", owner))
+        chunks = self.chunks.withColumn("friends", extended.otherwise(F.col("friends")))
+        return replace(self, chunks=stack_rows(chunks, self.long.withColumn("friends", owner)))
 
     def links(self) -> DataFrame:
         """The distinct ``user_id, friend_id``, without another shuffle."""
@@ -94,47 +121,49 @@ class FriendLists:
         This is only for output formats that demand it, since a row must fit in one task. The
         chunks of a long list are deduplicated in parallel and meet only to be joined up.
         """
-        short = self.chunks.where(F.col("parts") == 1).select("user_id", "friends")
+        short = self._short_lists("user_id", "friends")
         pieces = self.chunks.where(F.col("parts") > 1).groupBy("user_id")
         joined = pieces.agg(F.flatten(F.collect_list("friends")).alias("friends"))
         return short.unionByName(joined).withColumn("friends", F.sort_array("friends"))
 
-    def long_users(self) -> DataFrame:
-        """The ``user_id`` of everybody whose list is kept in several chunks."""
-        return self._long.select("user_id")
-
     def with_short_list(self, rows: DataFrame, user: str, name: str) -> DataFrame:
-        """Add the list of each row's ``user`` as an array; it is empty for ``long_users``."""
-        short = self.chunks.where(F.col("parts") == 1).select("user_id", "friends")
-        joined = self._hubs.join(rows, short.toDF(user, name), user, "left")
+        """Add the list of each row's ``user`` as an array; it is empty if the list is long."""
+        joined = self.hubs.join(rows, self._short_lists(user, name), user, "left")
         return joined.withColumn(name, F.coalesce(name, F.array()))
 
-    def send(self, per_user: DataFrame) -> DataFrame:
+    def send(
+        self, per_user: DataFrame, how: str = "inner", row_bound: int | None = None
+    ) -> DataFrame:
         """Deliver each row of ``per_user`` to everybody on that user's list.
 
-        In the result ``user_id`` is the receiver and ``friend_id`` the sender. The join is on
-        chunks and not on single links, so it shuffles several times fewer rows.
+        In the result ``user_id`` is the receiver and ``friend_id`` the sender. With a ``left``
+        join, users who have no row send nulls. The join is on chunks and not on single links, so
+        it shuffles several times fewer rows.
         """
-        values = [name for name in per_user.columns if name != "user_id"]
-        joined = self._hubs.join(self.chunks.drop("parts"), per_user, "user_id")
-        sender = F.col("user_id").alias("friend_id")
-        return joined.select(F.explode("friends").alias("user_id"), sender, *values)
+        joined = self.hubs.join(self.chunks.drop("parts"), per_user, "user_id", how, row_bound)
+        return joined.select(
+            F.explode("friends").alias("user_id"),
+            F.col("user_id").alias("friend_id"),
+            *other_columns(per_user, ["user_id"]),
+        )
 
     def overlap_of_friends(self) -> Overlap:
         """The overlap of every two different users who list each other."""
-        listed = self.chunks.select(
-            F.col("user_id").alias("near"), "parts", "friends", F.explode("friends").alias("far")
-        )
-        listed = self._with_parts(listed, "far", "far_parts")
+        near, far = F.col("near"), F.col("far")
+        short = self._short_lists("near", "friends").withColumn("far", F.explode("friends"))
+        long_users = self.long.toDF("far", "far_parts")
+        short = self.hubs.join(short.where(near < far), long_users, "far", "left_anti")
+        short = self.with_short_list(short, "far", "far_friends")
+        short = short.where(F.array_contains("far_friends", near))
+
+        listed = self.chunks.select("user_id", "parts", F.explode("friends"))
+        long = self.hubs.join(listed.toDF("near", "parts", "far"), long_users, "far")
         parts, far_parts = F.col("parts"), F.col("far_parts")
-        listed = listed.where(
-            (parts < far_parts) | ((parts == far_parts) & (F.col("near") < F.col("far")))
-        )
-        short = listed.where(far_parts == 1).select("near", "far", "friends").toDF(*PAIR, "friends")
-        short = self.with_short_list(short, "user_b", "far_friends")
-        short = short.where(F.array_contains("far_friends", F.col("user_a")))
-        long = listed.where(far_parts > 1).join(self._long_links("near"), ["far", "near"], "left_semi")
-        return self._intersect(PAIR, short, long.select(*pair_of("near", "far"), "near", "far"))
+        long = long.where((parts < far_parts) | ((parts == far_parts) & (near < far)))
+        long = long.join(self._long_links("near"), ["far", "near"])
+
+        pair = pair_of("near", "far")
+        return self._intersect(PAIR, short.select("*", *pair), long.select("near", "far", *pair))
 
     def overlap(self, pairs: DataFrame) -> Overlap:
         """The overlap of the given distinct rows of ``user_a, user_b``, friends or not.
@@ -149,32 +178,23 @@ class FriendLists:
         short = self.with_short_list(short, "user_b", "far_friends")
         long = sized.where(~both_short).select(*pairs.columns, *near_and_far("parts_a", "parts_b"))
         found = self._intersect(pairs.columns, short, long)
-        unprobed = long.select(*pairs.columns)
-        return replace(found, probed=found.probed.unionByName(unprobed, allowMissingColumns=True))
+        # A near user without a list probes for nothing, yet the pair must have a row.
+        return replace(found, probed=stack_rows(found.probed, long.select(*pairs.columns)))
 
     def _intersect(self, keys: list[str], short: DataFrame, long: DataFrame) -> Overlap:
         common = F.array_intersect("friends", "far_friends").alias("mutual_friends")
         near_chunks = self.chunks.select(F.col("user_id").alias("near"), "part", "friends")
-        probes = self._hubs.join(near_chunks, long, "near")
+        probes = self.hubs.join(near_chunks, long, "near")
         probes = probes.select(*keys, "far", F.explode("friends").alias("probe"))
         found = self._long_links("probe").withColumn("mutual_id", F.col("probe"))
-        probed = self._hubs.join(probes, found, ["far", "probe"], "left")
+        probed = self.hubs.join(probes, found, ["far", "probe"], "left")
         return Overlap(keys, short.select(*keys, common), probed.select(*keys, "mutual_id"))
 
     def _with_parts(self, rows: DataFrame, user: str, name: str) -> DataFrame:
-        joined = self._hubs.join(rows, self._long.toDF(user, name), user, "left")
-        return joined.withColumn(name, F.coalesce(name, F.lit(1)))
-
-    def _long_links(self, member: str) -> DataFrame:
-        long = self.chunks.where(F.col("parts") > 1)
-        return long.select(F.col("user_id").alias("far"), F.explode("friends").alias(member))
+        return self.hubs.join(rows, self.long.toDF(user, name), user, "left").fillna({name: 1})
 
+    def _short_lists(self, owner: str, name: str) -> DataFrame:
+        return self.chunks.where(F.col("parts") == 1).select("user_id", "friends").toDF(owner, name)
 
-def near_and_far(size_a: str, size_b: str) -> list[Column]:
-    """A pair's users as ``near``, the one of the smaller size, and ``far``, the other."""
-    a_is_near = F.col(size_a) <= F.col(size_b)
-    user_a, user_b = F.col("user_a"), F.col("user_b")
-    return [
-        F.when(a_is_near, user_a).otherwise(user_b).alias("near"),
-        F.when(a_is_near, user_b).otherwise(user_a).alias("far"),
-    ]
+    def _long_links(self, member: str) -> DataFrame:
+        return to_edges(self.chunks.where(F.col("parts") > 1)).toDF("far", member)

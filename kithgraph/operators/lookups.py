@@ -13,19 +13,13 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_millis
 from kithgraph.functions.text import address, name_city, render_profiles
-from kithgraph.operators.edges import (
-    LINK,
-    PAIR,
-    canonical_pairs,
-    is_friendship,
-    named_users,
-    pair_of,
-)
+from kithgraph.operators.edges import LINK, PAIR, canonical_pairs, is_friendship, mentions, pair_of
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.lists import near_and_far
-from kithgraph.operators.mutual import collect_profiles
+from kithgraph.operators.lists import Overlap, near_and_far
+from kithgraph.operators.mutual import collect_profiles, lookup_profiles
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import materialize, materialize_measured
+from kithgraph.sources.scratch import key_set, materialize, materialize_measured
 
 
 class Lookups:
@@ -59,18 +53,25 @@ def _friends_among(graph: Graph, pairs: DataFrame) -> DataFrame:
     return materialize(canonical_pairs(links.drop(*PAIR)).where(is_friendship()).select(*PAIR))
 
 
-def _mutual_profiles(graph: Graph, friends: DataFrame, profiles: DataFrame) -> DataFrame:
-    involved = graph.lists_of(materialize(named_users(friends, PAIR)))
-    collected = collect_profiles(graph, involved.lists.overlap(friends).members(), profiles)
+def _mutual_profiles(graph: Graph, overlap: Overlap, profiles: DataFrame) -> DataFrame:
+    collected = collect_profiles(lookup_profiles(graph, overlap.members(), profiles))
     return collected.withColumn("profiles", render_profiles())
 
 
-def answerable_requests(graph: Graph, profiles: DataFrame, requests: DataFrame) -> DataFrame:
-    """``request_id, user_a, user_b, profiles`` of the requests for friends with a mutual friend."""
-    lookups = Lookups(requests)
-    graph = lookups.prepare(graph)
-    answers = _mutual_profiles(graph, _friends_among(graph, lookups.pairs), profiles)
-    return lookups.with_answers(answers, "inner").select("request_id", *PAIR, "profiles")
+class LookupIndex:
+    """A graph's friendships and lists, saved once to answer batch after batch of requests."""
+
+    def __init__(self, graph: Graph, profiles: DataFrame):
+        self._graph, self._profiles = graph, profiles
+        self._friendships, self._lists = graph.friendships, graph.lists
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """``request_id, user_a, user_b, profiles`` of requests for friends with a mutual friend."""
+        lookups = Lookups(requests)
+        friends = materialize(self._friendships.join(lookups.pairs, PAIR, "left_semi"))
+        overlap = self._lists.of(key_set(mentions(friends, PAIR))).overlap(friends)
+        answers = _mutual_profiles(self._graph, overlap, self._profiles)
+        return lookups.with_answers(answers, "inner").select("request_id", *PAIR, "profiles")
 
 
 def answer_requests(graph: Graph, profiles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -81,17 +82,18 @@ def answer_requests(graph: Graph, profiles: DataFrame, requests: DataFrame) -> D
     lookups = Lookups(requests)
     graph = lookups.prepare(graph)
     friends = _friends_among(graph, lookups.pairs)
-    answers = friends.join(_mutual_profiles(graph, friends, profiles), PAIR, "left")
+    overlap = graph.lists_of(friends, PAIR).lists.overlap(friends)
+    answers = friends.join(_mutual_profiles(graph, overlap, profiles), PAIR, "left")
     status = (
         F.when(F.col("mutual_count") > 0, "ok")
         .when(F.col("mutual_count") == 0, "no_mutual")
         .otherwise("not_friends")
     )
     answered = lookups.with_answers(answers.fillna({"mutual_count": 0}))
-    refused = lookups.invalid.select("request_id", F.lit("invalid").alias("status"))
-    return answered.select(
-        "request_id", status.alias("status"), "mutual_count", "profiles"
-    ).unionByName(refused, allowMissingColumns=True)
+    return stack_rows(
+        answered.select("request_id", status.alias("status"), "mutual_count", "profiles"),
+        lookups.invalid.select("request_id", F.lit("invalid").alias("status")),
+    )
 
 
 def _three_steps_apart(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -118,13 +120,12 @@ def connection_degrees(graph: Graph, requests: DataFrame) -> DataFrame:
     introduced = F.col("introducer_id").isNotNull()
     second = shared.where(introduced).withColumn("degree", F.lit(2))
     third = _three_steps_apart(graph, shared.where(~introduced)).withColumn("degree", F.lit(3))
-    answers = second.unionByName(direct.unionByName(third), allowMissingColumns=True)
+    answered = lookups.with_answers(stack_rows(direct, second, third))
 
     same_user = F.when(F.col("user_a") == F.col("user_b"), 0).alias("degree")
-    return (
-        lookups.with_answers(answers)
-        .select("request_id", "degree", "introducer_id")
-        .unionByName(lookups.invalid.select("request_id", same_user), allowMissingColumns=True)
+    return stack_rows(
+        answered.select("request_id", "degree", "introducer_id"),
+        lookups.invalid.select("request_id", same_user),
     )
 
 
@@ -136,7 +137,7 @@ def requested_lists(
     ``name_city`` and ``address`` are null for a friend without a profile, and ``age_ms`` is 0
     for a friend of unknown age.
     """
-    links = graph.lists_of(materialize(named_users(requests, PAIR))).links
+    links = graph.lists_of(requests, PAIR).links
     details = profiles.select("user_id", name_city(), address(), age_millis(as_of).alias("age_ms"))
     described = graph.attach(links, details, "friend_id", "left").fillna({"age_ms": 0})
     return described.select(*LINK, "name_city", "address", "age_ms")

@@ -36,15 +36,19 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(counts, PAIR_COUNT.order(), k)
 
 
-def collect_profiles(graph: Graph, members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Fold rows of ``user_a, user_b, mutual_id`` into one row per pair.
+def lookup_profiles(graph: Graph, members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``profile``, the id, name and city of each row's ``mutual_id``; null without one."""
+    labels = profiles.select("user_id", F.struct("user_id", "name", "city").alias("profile"))
+    return graph.attach(members, labels, "mutual_id", "left")
+
 
-    ``mutual_count`` counts all mutual friends. ``profiles`` holds the id, name and city of those
-    who have a profile, by ascending id.
+def collect_profiles(looked_up: DataFrame) -> DataFrame:
+    """Fold the rows of ``lookup_profiles`` into one row per pair.
+
+    ``mutual_count`` counts all mutual friends. ``profiles`` holds those who have a profile, by
+    ascending id.
     """
-    labels = profiles.select("user_id", F.struct("user_id", "name", "city").alias("profile"))
-    labelled = graph.attach(members, labels, "mutual_id", "left")
-    return labelled.groupBy(*PAIR).agg(
+    return looked_up.groupBy(*PAIR).agg(
         F.count("*").alias("mutual_count"),
         F.sort_array(F.collect_list("profile")).alias("profiles"),
     )
@@ -52,7 +56,8 @@ def collect_profiles(graph: Graph, members: DataFrame, profiles: DataFrame) -> D
 
 def all_mutual_profiles(graph: Graph, profiles: DataFrame) -> DataFrame:
     """``collect_profiles`` for every pair of friends who have a mutual friend."""
-    return collect_profiles(graph, graph.lists.overlap_of_friends().members(), profiles)
+    members = graph.lists.overlap_of_friends().members()
+    return collect_profiles(lookup_profiles(graph, members, profiles))
 
 
 def mutual_friend_profiles(graph: Graph, profiles: DataFrame, one: int, other: int) -> DataFrame:
@@ -99,7 +104,7 @@ def top_pairs_per_state(graph: Graph, profiles: DataFrame, k: int = 10) -> DataF
     """For each state, the ``k`` pairs of resident friends with the most mutual friends."""
     residents = profiles.where(has_known_state())
     located = graph.attach_both(mutual_counts(graph), residents.select("user_id", "state"))
-    local = located.where(F.col("state_a") == F.col("state_b"))
-    best = top_per_group(local.withColumnRenamed("state_a", "state"), "state", PAIR_COUNT.order(), k)
+    local = located.where("state_a = state_b").withColumnRenamed("state_a", "state")
+    best = top_per_group(local, "state", PAIR_COUNT.order(), k)
     named = graph.attach_both(best, residents.select("user_id", "name"))
     return named.select("state", "position", *PAIR, "name_a", "name_b", "mutual_count")

@@ -11,59 +11,45 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import drop_self_loops, link_counts
-from kithgraph.operators.frames import stack_rows
+from kithgraph.operators.edges import drop_self_loops
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lists import FriendLists
+from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN, Propagation, from_friends, own
 from kithgraph.sources.scratch import IterationState, materialize_measured
 
-_PROGRESS_STEPS = 4
-
-
-class _Momentum:
-    """Chebyshev weights, which cut the number of steps to a third on a nearly symmetric graph.
-
-    One-way cycles can defeat them. They are dropped for good as soon as the residual shrinks
-    more slowly than plain iteration would shrink it.
-    """
-
-    def __init__(self, damping: float):
-        self.weight = 1.0
-        self._damping = damping
-        self._residuals: list[float] = []
-        self._helps = True
-
-    def update(self, residual: float) -> None:
-        """Choose the next step's ``weight``, given the residual of the last."""
-        seen = self._residuals
-        seen.append(residual)
-        if len(seen) >= 2 * _PROGRESS_STEPS:
-            before = max(seen[-2 * _PROGRESS_STEPS : -_PROGRESS_STEPS])
-            self._helps &= max(seen[-_PROGRESS_STEPS:]) < before * self._damping**_PROGRESS_STEPS
-        last = 2.0 if len(seen) == 1 else self.weight
-        self.weight = 1 / (1 - self._damping**2 * last / 4) if self._helps else 1.0
-
 
 def _solve(
-    lists: FriendLists, users: DataFrame, damping: float, norm: Column, goal: float
+    lists: FriendLists, start: DataFrame, base: Column, damping: float, norm: Column, goal: float
 ) -> DataFrame:
-    """Iterate from the ``user_id, out_count, base, score`` of ``users`` until ``norm <= goal``.
+    """Iterate from the ``user_id, out_count, score`` of all list owners until ``norm <= goal``.
+
+    The state holds each user's ``previous`` and current ``score``, and ``updated``, the
+    equation's right side for the current scores. ``norm`` aggregates ``updated - score``.
 
-    ``norm`` aggregates the difference between the columns ``score`` and ``updated``.
+    Each step overshoots by a momentum ``weight`` (Golub and Varga, 1961), which cuts the number
+    of steps to a third on a nearly symmetric graph.
     """
-    steps, momentum = IterationState(), _Momentum(damping)
-    state = users.withColumn("previous", F.col("score"))
-    share = F.try_divide("score", "out_count").alias("inflow")
-    own = [F.max(name).alias(name) for name in ("out_count", "base", "score", "previous")]
-    updated = (F.max("base") + damping * F.zeroifnull(F.sum("inflow"))).alias("updated")
+    propagation, saves = Propagation(lists), IterationState()
+    previous, score, updated = F.col("previous"), F.col("score"), F.col("updated")
+    inflow = F.zeroifnull(F.sum(from_friends(score / F.col("out_count"))))
+    kept = [own(name) for name in ("out_count", "previous", "score")]
+    right_side = (base + damping * inflow).alias("updated")
+
+    state = start.withColumns({"previous": score, "updated": score})
+    weight = 2 / (1 + math.sqrt(1 - damping**2))
+    residual, step_count = math.inf, MAX_STEPS_PER_PLAN
     while True:
-        gathered = stack_rows(lists.send(state.select("user_id", share)), state).groupBy("user_id")
-        saved, measured = steps.advance(gathered.agg(*own, updated), norm=norm)
-        if not measured["rows"] or measured["norm"] <= goal:
-            return saved.select("user_id", F.col("updated").alias("score"))
-        momentum.update(measured["norm"])
-        score = F.col("previous") + momentum.weight * (F.col("updated") - F.col("previous"))
-        state = saved.withColumns({"score": score, "previous": F.col("score")}).drop("updated")
+        moved = {"score": previous + weight * (updated - previous), "previous": score}
+        for _ in range(step_count):
+            state = propagation.step(state.withColumns(moved), *kept, right_side)
+        state, measured = saves.advance(state, residual=F.zeroifnull(norm))
+        if measured["residual"] <= goal:
+            return state.select("user_id", updated.alias("score"))
+        # One-way cycles can defeat momentum. It is dropped once it does worse than plain steps.
+        if measured["residual"] > residual * damping**step_count:
+            weight = 1.0
+        residual, rate = measured["residual"], damping if weight == 1 else math.sqrt(weight - 1)
+        step_count = min(math.ceil(math.log(goal / residual, rate)), MAX_STEPS_PER_PLAN)
 
 
 def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -72,23 +58,20 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     Users who list nobody pass their score to everybody alike. That only scales the solution, so
     it is done once at the end.
     """
-    lists = FriendLists(drop_self_loops(graph.edges), graph.hubs)
-    counts = graph.users.join(link_counts(lists.links()), "user_id", "left").fillna(0)
-    counts, measured = materialize_measured(counts, mean_links=F.avg("lists_count"))
-    user_count = measured["rows"]
-    guess = 1 - damping + damping * F.col("listed_by_count") / (measured["mean_links"] or 1)
-    users = counts.select(
-        "user_id",
-        F.col("lists_count").alias("out_count"),
-        F.lit(1 - damping).alias("base"),
-        guess.alias("score"),
-    )
+    lists = FriendLists.build(drop_self_loops(graph.edges), graph.popular, graph.hubs)
+    owners, measured = materialize_measured(lists.sizes("out_count"), links=F.sum("out_count"))
+    link_count, base = measured["links"] or 1, F.lit(1 - damping)
+    # Most links are returned, so a user's own list tells about how many list the user.
+    guess = base + F.col("out_count") * (damping * measured["rows"] / link_count)
     # A relative residual grows into an error by the mean length of the walks that end at a user.
-    walk_length = math.log((user_count + 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
-    worst = F.max(F.abs(F.col("updated") - F.col("score")) / F.greatest("updated", "base"))
-    scores = _solve(lists, users, damping, worst, tolerance / walk_length)
-    mean = scores.agg(F.avg("score")).first()[0]
-    return scores.withColumn("score", F.col("score") / F.lit(mean))
+    walk_length = math.log((measured["rows"] + 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
+    worst = F.max(F.abs(F.col("updated") - F.col("score")) / F.greatest("updated", base))
+    start = owners.withColumn("score", guess)
+    linked = _solve(lists, start, base, damping, worst, tolerance / walk_length)
+
+    everybody = graph.users.join(linked, "user_id", "left").fillna({"score": 1 - damping})
+    scores, measured = materialize_measured(everybody, mean=F.avg("score"))
+    return scores.withColumn("score", F.col("score") / F.lit(measured["mean"]))
 
 
 def relevance(
@@ -101,12 +84,10 @@ def relevance(
     """
     is_source = F.col("user_id").eqNullSafe(F.lit(source))
     base = F.when(is_source, 1 - damping).otherwise(0.0)
-    users = graph.degrees.select(
-        "user_id", F.col("friend_count").alias("out_count"), base.alias("base"), base.alias("score")
-    )
+    start = graph.degrees.withColumnRenamed("friend_count", "out_count").withColumn("score", base)
     total = F.sum(F.abs(F.col("updated") - F.col("score")))
     goal = tolerance * (1 - damping) / damping
-    scores = _solve(graph.confirmed_lists, users, damping, total, goal)
+    scores = _solve(graph.confirmed_lists, start, base, damping, total, goal)
     friends = graph.ties.where(is_source).select("friend_id", F.lit(True))
     return (
         scores.where(F.col("score") > 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import shuffled
 from kithgraph.operators.edges import PAIR
+from kithgraph.operators.frames import other_columns
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import OrderedGroups, top_per_group
 from kithgraph.operators.skew import HotKeys
@@ -27,10 +28,9 @@ _SLACK = 1e-9
 _STRETCH_SHIFT = 64 - 12
 
 
-def with_popularity(graph: Graph, links: DataFrame) -> DataFrame:
-    """Add to a saved table of distinct links the number of ``listers`` of each ``friend_id``."""
-    listers = links.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listers"))
-    return graph.attach(links, listers, "friend_id")
+def lister_counts(links: DataFrame) -> DataFrame:
+    """For each ``user_id`` who is listed in distinct ``links``, the number of ``listers``."""
+    return links.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listers"))
 
 
 def co_listers(entries: DataFrame, keys: Sequence[str] = ("friend_id",)) -> DataFrame:
@@ -44,7 +44,7 @@ def co_listers(entries: DataFrame, keys: Sequence[str] = ("friend_id",)) -> Data
     blocks = F.ceil(F.col("listers") / list_limit(spark))
     own_block = F.pmod(shuffled("user_id"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    details = [name for name in entries.columns if name not in (*keys, "user_id", "listers")]
+    details = other_columns(entries, [*keys, "user_id", "listers"])
     cell = [*keys, "block_a", "block_b"]
 
     def side(own: str, other: str) -> DataFrame:
@@ -73,16 +73,29 @@ def shared_counts(graph: Graph, candidates: DataFrame) -> DataFrame:
     return graph.lists.overlap(materialize(candidates.distinct())).counts("shared_count")
 
 
-def _sized_entries(graph: Graph) -> DataFrame:
-    """Every link with its list's ``size`` and its friend's ``listers``."""
-    links = graph.lists.links()
-    return materialize(graph.attach(with_popularity(graph, links), graph.lists.sizes("size")))
+def _described_entries(graph: Graph) -> DataFrame:
+    """Every link with its friend's ``listers`` and its list's ``size`` and ``fingerprint``.
+
+    Each id on a list sets one of the fingerprint's 64 bits.
+    """
+    lists = graph.lists
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("friend_id"), 64))
+    described = lists.links().groupBy("user_id")
+    described = described.agg(F.count("*").alias("size"), F.bit_or(bit).alias("fingerprint"))
+    entries = lists.send(described).toDF("friend_id", "user_id", "size", "fingerprint")
+    return materialize(graph.attach(entries, lister_counts(lists.links()), "friend_id"))
 
 
-def _shared_needed(min_similarity: float, min_shared: int) -> Column:
-    """How many ids two lists of ``size_a`` and ``size_b`` must share to qualify."""
+def _may_qualify(most_shared: Column, min_similarity: float, min_shared: int) -> Column:
+    """Whether two lists that share at most ``most_shared`` ids can still be similar enough.
+
+    Every bit in which their fingerprints differ proves an id that is on only one list (Sandes,
+    Teodoro and Melo, 2020). That rules out most candidates before they are ever shuffled.
+    """
     sizes = F.col("size_a") + F.col("size_b")
-    return F.greatest(sizes * (min_similarity / (1 + min_similarity) - _SLACK), F.lit(min_shared))
+    unshared = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
+    needed = F.greatest(sizes * (min_similarity / (1 + min_similarity) - _SLACK), F.lit(min_shared))
+    return F.least(most_shared, (sizes - unshared) / 2) >= needed
 
 
 def _verified(graph: Graph, met: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
@@ -105,13 +118,13 @@ def similar_lists(graph: Graph, min_similarity: float = 0.5, min_shared: int = 3
         stretch=F.struct(-level, F.shiftright(shuffled("friend_id"), _STRETCH_SHIFT)),
         hot=graph.hubs,
     )
-    ranked = most_popular_first.sum_before(_sized_entries(graph), F.lit(1), "behind")
+    ranked = most_popular_first.sum_before(_described_entries(graph), F.lit(1), "behind")
     fewest_shared = F.greatest(F.col("size") * (min_similarity - _SLACK), F.lit(min_shared))
     prefixes = materialize(ranked.where(F.col("behind") + 1 >= fewest_shared))
 
     # At their rarest shared id, both lists must still have enough ids to come.
     attainable = F.least("behind_a", "behind_b") + 1
-    met = co_listers(prefixes).where(attainable >= _shared_needed(min_similarity, min_shared))
+    met = co_listers(prefixes).where(_may_qualify(attainable, min_similarity, min_shared))
     return _verified(graph, met, min_similarity, min_shared)
 
 
@@ -124,10 +137,10 @@ def most_similar_lists(
     order. A pair of long lists is missed with a chance near ``(1 - similarity) ** sketch_size``.
     Equal lists, and lists that fit the sketch, are never missed. Reported values are exact.
     """
-    telling = without_most_popular(graph, _sized_entries(graph), min_shared - 1)
+    telling = without_most_popular(graph, _described_entries(graph), min_shared - 1)
     sketches = top_per_group(telling, "user_id", [shuffled("friend_id"), "friend_id"], sketch_size)
     met = co_listers(materialize(sketches.drop("position")))
-    met = met.where(F.least("size_a", "size_b") >= _shared_needed(min_similarity, min_shared))
+    met = met.where(_may_qualify(F.least("size_a", "size_b"), min_similarity, min_shared))
     return _verified(graph, met, min_similarity, min_shared)
 
 

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, TimestampType
 
-from kithgraph.session import broadcast_threshold, hot_key_rows, shuffle_partitions
+from kithgraph.session import fits_broadcast, hot_key_rows, shuffle_partitions
 
 # An id outside the heaviest 1,000 holds under 0.1% of the rows and is left to adaptive execution.
 _MAX_HOT_KEYS = 1000
 # Sampled rows expected of an id that is just hot; enough to know its weight to within a tenth.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_NARROW_ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -30,10 +29,13 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *id_columns: str, row_count: int | None = None) -> HotKeys:
-        """Find the hot ids of ``id_columns`` in one scan. A small ``row_count`` saves the scan."""
+        """Find the hot ids of ``id_columns`` in one sampled scan.
+
+        There are none, and no scan, if a known ``row_count`` or the table's size is small.
+        """
         spark = rows.sparkSession
         threshold = hot_key_rows(spark)
-        if row_count is not None and row_count <= threshold:
+        if (row_count is not None and row_count <= threshold) or fits_broadcast(rows):
             return cls()
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         heaviest = (
@@ -66,18 +68,25 @@ class HotKeys:
         return F.expr(" AND ".join(tests)) if self else F.lit(False)
 
     def join(
-        self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        table_rows: int | None = None,
     ) -> DataFrame:
         """``rows.join(table, on, how)``, where ``table`` has only a few rows per key.
 
-        A table under the session's broadcast threshold needs no help. Beyond it, the ``rows`` of
-        each hot key are salted and its ``table`` rows are copied once per salt. That rules out
-        the kinds of join that keep unmatched ``table`` rows.
+        A table that fits a broadcast, by its size or by the measured bound ``table_rows``, needs
+        no help. Beyond that, the ``rows`` of each hot key are salted and its ``table`` rows are
+        copied once per salt. That rules out the kinds of join that keep unmatched ``table`` rows.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
         keys = [on] if isinstance(on, str) else list(on)
-        if not self or _estimated_bytes(table) <= broadcast_threshold(table.sparkSession):
+        if table_rows is not None and fits_broadcast(table, table_rows):
+            return rows.join(F.broadcast(table), keys, how)
+        if not self or fits_broadcast(table):
             return rows.join(table, keys, how)
         salted, copied = self._salt(rows, keys, "_salt"), self._copy(table, keys, "_salt")
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -87,7 +96,7 @@ class HotKeys:
 
         Each side is measured, then salted by its own weights and copied by the other's.
         """
-        if not self:
+        if not self or fits_broadcast(right):
             return left.join(right, list(on))
         hot_left, hot_right = HotKeys.find(left, on[0]), HotKeys.find(right, on[0])
         if not hot_right:
@@ -119,13 +128,5 @@ class HotKeys:
 
 
 def broadcast_if_small(frame: DataFrame, row_bound: int) -> DataFrame:
-    """Hint a broadcast of narrow rows if a measured ``row_bound`` fits the session's threshold.
-
-    This is for a few rows filtered out of a large table, whose size the planner cannot know.
-    """
-    fits = row_bound * _NARROW_ROW_BYTES <= broadcast_threshold(frame.sparkSession)
-    return F.broadcast(frame) if fits else frame
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Hint a broadcast of narrow rows if a measured ``row_bound`` fits the session's threshold."""
+    return F.broadcast(frame) if fits_broadcast(frame, row_bound) else frame

@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LINK, PAIR, both_directions, named_users, pair_of
+from kithgraph.operators.edges import LINK, PAIR, both_directions, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import Lookups
 from kithgraph.operators.ordering import top_per_group
 from kithgraph.operators.similarity import (
     co_listers,
+    lister_counts,
     shared_counts,
-    with_popularity,
     without_most_popular,
 )
 from kithgraph.operators.skew import HotKeys
@@ -41,9 +41,9 @@ def _through_ordinary_friends(graph: Graph, fans: Graph) -> DataFrame:
     popular = F.size(F.array_intersect("idols_a", "idols_b")).cast("bigint").alias("popular")
     rows = met.select(*PAIR, F.lit(1).alias("ordinary"), popular)
 
-    overloaded = graph.attach(entries.select(*LINK), fans.lists.long_users(), how="left_semi")
+    overloaded = graph.attach(entries.select(*LINK), fans.popular, how="left_semi")
     partners = overloaded.join(entries.select(*LINK).toDF("partner", "friend_id"), "friend_id")
-    pairs = materialize(partners.select(*pair_of("user_id", "partner")).distinct())
+    pairs, _ = materialize_counted(partners.select(*pair_of("user_id", "partner")).distinct())
     return rows.unionByName(fans.lists.overlap(pairs).counts("popular"), allowMissingColumns=True)
 
 
@@ -53,7 +53,7 @@ def _circles(graph: Graph, fans: Graph, min_common: int) -> DataFrame:
     A circle is named after its smallest member. A user with a long list is a circle alone.
     """
     enough = fans.lists.sizes("popular").where(F.col("popular") >= min_common)
-    sizes = graph.lists_of(materialize(enough)).links.groupBy("user_id")
+    sizes = graph.lists_of(enough).links.groupBy("user_id")
     sizes = materialize(sizes.agg(F.count("*").alias("size")))
     is_long = F.col("size") > list_limit(graph.spark)
     signed = fans.lists.bounded_rows().join(sizes.where(~is_long), "user_id")
@@ -70,7 +70,8 @@ def _related_circles(fans: Graph, members: DataFrame, min_common: int) -> DataFr
     """``circle, other, common_count`` for circles that share ``min_common`` popular friends."""
     founders = members.where(F.col("user_id") == F.col("circle")).select("user_id")
     circles = fans.lists_of(founders)
-    entries = materialize(with_popularity(circles, circles.lists.links()))
+    links = circles.lists.links()
+    entries = materialize(circles.attach(links, lister_counts(links), "friend_id"))
     met = co_listers(without_most_popular(circles, entries, min_common - 1))
     pairs = shared_counts(circles, met.select(*PAIR)).where(F.col("shared_count") >= min_common)
     own = circles.lists.sizes("size").select("user_id", "user_id", "size")
@@ -132,7 +133,7 @@ def link_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
 
     They are ``common_count``, ``jaccard``, ``adamic_adar`` and both users' ``friend_count``.
     """
-    involved = Graph(graph.ties, graph.hubs).lists_of(materialize(named_users(pairs, PAIR)))
+    involved = Graph(graph.ties, graph.hubs).lists_of(pairs, PAIR)
     common = graph.attach(involved.lists.overlap(pairs).members(), graph.degrees, "mutual_id")
     sums = common.groupBy(*PAIR).agg(
         F.count("*").alias("common_count"), F.sum(1 / F.log("friend_count")).alias("adamic_adar")

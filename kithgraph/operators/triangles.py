@@ -2,8 +2,8 @@
 
 Every friendship is turned to point at the more popular user, as in Suri and Vassilvitskii,
 "Counting Triangles and the Curse of the Last Reducer" (2011). A hub then points at next to
-nobody, and no list of pointers is longer than the list limit or the root of twice the number of
-friendships. Each triangle is found once, at its least popular corner.
+nobody, and no list of pointers is longer than the list limit or the root of the number of
+edges. Each triangle is found once, at its least popular corner.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import utc_day
 from kithgraph.functions.hashing import uniform
 from kithgraph.operators.edges import PAIR, both_directions, canonical_pairs
+from kithgraph.operators.frames import other_columns
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lists import near_and_far
 from kithgraph.sources.scratch import materialize
@@ -24,16 +25,15 @@ SIDES = [("user_a", "user_b"), ("user_a", "user_c"), ("user_b", "user_c")]
 
 def _pointers(graph: Graph, friendships: DataFrame, *aggregates: Column) -> DataFrame:
     """Per user, the array ``above`` of the friends who outrank them. Ordinary users rank by id."""
-    ranked = graph.attach_both(friendships, graph.popular, "left")
-    ranked = ranked.fillna(0, ["friend_count_a", "friend_count_b"])
-    oriented = ranked.select("*", *near_and_far("friend_count_a", "friend_count_b"))
+    ranked = graph.attach_both(friendships, graph.popular, "left").fillna(1, ["parts_a", "parts_b"])
+    oriented = ranked.select("*", *near_and_far("parts_a", "parts_b"))
     grouped = oriented.groupBy(F.col("near").alias("user_id"))
     return materialize(grouped.agg(F.collect_list("far").alias("above"), *aggregates))
 
 
 def _close(graph: Graph, corners: DataFrame, pointers: DataFrame) -> DataFrame:
     """Each pointer from ``corners`` to a ``middle`` user, with the ``tops`` above them both."""
-    values = [name for name in pointers.columns if name != "user_id"]
+    values = other_columns(pointers, ["user_id"])
     middles = pointers.withColumnsRenamed({name: f"middle_{name}" for name in values})
     paths = graph.attach(corners.withColumn("middle", F.explode("above")), middles, "middle")
     return paths.withColumn("tops", F.array_intersect("above", "middle_above"))
@@ -48,8 +48,9 @@ def triangles(graph: Graph) -> DataFrame:
     """Every triangle once, as ``user_a < user_b < user_c``."""
     pointers = _pointers(graph, graph.friendships)
     found = _each_top(_close(graph, pointers, pointers))
-    ids = F.sort_array(F.array("user_id", "middle", "top"))
-    return found.select(*(ids[index].alias(name) for index, name in enumerate(CORNERS)))
+    low, high = F.least("user_id", "middle"), F.greatest("user_id", "middle")
+    between = F.greatest(low, F.least(high, "top"))
+    return found.select(F.least(low, "top"), between, F.greatest(high, "top")).toDF(*CORNERS)
 
 
 def triangles_per_friendship(triangle_rows: DataFrame, name: str = "support") -> DataFrame:

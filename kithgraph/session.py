@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.kithgraph.hotKeyRows"
 LIST_LIMIT = "spark.kithgraph.listLimit"
@@ -14,8 +15,13 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of one join side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Ids compress well and lists fan out, so a small shuffle partition can be a lot of work.
+    # Ids compress well and lists fan out, so a small partition can be a lot of work.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The steps of an iteration are equal stages; this lets them share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A plan is printed for listeners after each of its stages, which is slow in the long format.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _STARTUP_SETTINGS = {
@@ -24,13 +30,14 @@ _STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Iterations and streams run the same plans again and again; let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording call sites and formatting plans for the web page slow down every short action.
+    # Recording the call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
 }
 
+# The size of a row of up to three ids or numbers.
+_NARROW_ROW_BYTES = 32
+
 
 def build_session(
     app_name: str = "kithgraph", settings: Mapping[str, str] | None = None
@@ -49,6 +56,22 @@ def apply_job_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block and restore the earlier values after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows beyond which one key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
@@ -64,6 +87,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(frame: DataFrame, row_bound: int | None = None) -> bool:
+    """Whether ``frame`` is within the session's broadcast threshold. No job is run.
+
+    The size is the planner's, which for a saved table is that of its files. The planner cannot
+    know how few rows a filter leaves; for narrow rows, pass a measured ``row_bound`` instead.
+    """
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    if row_bound is not None:
+        return row_bound * _NARROW_ROW_BYTES <= settings.autoBroadcastJoinThreshold()
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import parse_birth_date
-from kithgraph.functions.text import parse_id, parse_id_list, render_ids
+from kithgraph.functions.text import lacks_an_id, parse_id, parse_id_list, render_ids
 from kithgraph.sources.scratch import materialize
 
 LINE_SCHEMA = "line STRING"
@@ -63,7 +63,7 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
         F.when(fields == F.array(F.lit("")), "blank")
         .when(F.size(fields) > 2, "field_count")
         .when(F.col("user_id").isNull(), "bad_user_id")
-        .when(F.col("friends").isNull(), "bad_friend_id")
+        .when(lacks_an_id(F.col("friends")), "bad_friend_id")
     )
     return parsed.withColumn("reason", reason).drop("fields")
 

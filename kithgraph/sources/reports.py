@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.text import four_decimals, pair_key, render_ids, render_profiles
+from kithgraph.session import fits_broadcast
 from kithgraph.sources.exports import LINE_SCHEMA
 
 
@@ -66,9 +67,14 @@ def _parse_user_age(line: Column) -> list[Column]:
     ]
 
 
+def _by_pair_text() -> list[Column]:
+    """A tab sorts before digits, signs and commas, so whole lines sort as their keys do."""
+    return [F.col("line")]
+
+
 PAIR_LIST = Layout(
     fields=lambda: [pair_key(), render_ids("mutual_friends", ", ")],
-    order=lambda: [pair_key()],
+    order=_by_pair_text,
     parse=_parse_pair_list,
 )
 PAIR_COUNT = Layout(
@@ -78,7 +84,7 @@ PAIR_COUNT = Layout(
 )
 PAIR_PROFILES = Layout(
     fields=lambda: [pair_key(), render_profiles()],
-    order=lambda: [pair_key()],
+    order=_by_pair_text,
     parse=_parse_pair_profiles,
 )
 USER_AGE = Layout(
@@ -100,7 +106,9 @@ def write_report(rows: DataFrame, path: str, layout: Layout, single_file: bool =
     It reads ``rows`` twice, so pass a saved table if they are costly. ``single_file`` sends all
     lines through one task and is meant for reports that one machine will read.
     """
-    lines = rows.orderBy(*layout.order()).select(layout.line())
+    if single_file and fits_broadcast(rows):
+        rows = rows.coalesce(1)
+    lines = rows.withColumn("line", layout.line()).orderBy(*layout.order()).select("line")
     (lines.coalesce(1) if single_file else lines).write.mode("errorifexists").text(path)
 
 

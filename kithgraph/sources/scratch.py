@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kithgraph.session import fits_broadcast
 from kithgraph.sources.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -89,7 +90,9 @@ def _save_measured(
     observation = Observation()
     named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
     saved = save_table(frame.observe(observation, *named), folder, **_SCRATCH_OPTIONS)
-    return saved, observation.get
+    measured = observation.get
+    # A table that the planner knows to be empty takes its joins out of later plans.
+    return saved if measured["rows"] else saved.limit(0), measured
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -103,6 +106,15 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["rows"]
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """Make ``keys``, which may repeat, fit to filter a large table by a semi join.
+
+    Few keys are broadcast as they are. Many are deduplicated, so that none is hot, and saved, so
+    that they are still broadcast if few are left.
+    """
+    return keys if fits_broadcast(keys) else materialize(keys.distinct())
+
+
 class IterationState:
     """The state table of an iteration. Each step replaces the one before, also on storage."""
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithgraph.sources.files import Folder
+from kithgraph.sources.scratch import key_set
 
 IS_REMOVED = "is_removed"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -99,9 +100,44 @@ class KeyedTable(BatchLog):
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of ``read`` whose key is in ``keys``; only those rows are merged."""
         layers = self._layers(version)
-        found = self._scan(layers).join(keys.select(*self._keys), self._keys, "left_semi")
+        found = self._scan(layers).join(key_set(keys.select(*self._keys)), self._keys, "left_semi")
         return self._live(self._newest(found, len(layers)))
 
+    def with_stored(
+        self, rows: DataFrame, *aggregates: Column, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Group ``rows`` by key, and put the table's values beside the ``aggregates``.
+
+        They are named ``stored_<column>`` and are null for a new key. ``rows`` is read twice,
+        unless a cheaper frame of some key columns, ``keys``, names the stored rows to take part.
+        """
+        keys = rows.select(*self._keys) if keys is None else keys
+        values = [name for name in self._columns if name not in self._keys]
+        found = self._scan(self._layers(None)).join(key_set(keys), keys.columns, "left_semi")
+        live = {f"stored_{name}": F.when(~F.col(IS_REMOVED), F.col(name)) for name in values}
+        stored = found.withColumns(live).select(*self._keys, *live, "_version")
+        both = rows.unionByName(stored, allowMissingColumns=True).groupBy(*self._keys)
+        return both.agg(*aggregates, *(F.max_by(name, "_version").alias(name) for name in live))
+
+    def plus(
+        self,
+        increments: DataFrame,
+        counters: Sequence[str],
+        *aggregates: Column,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """``with_stored``, where the ``counters`` are the stored values plus all increments."""
+        sums = [F.sum(name).alias(name) for name in counters]
+        totals = {name: F.zeroifnull(f"stored_{name}") + F.zeroifnull(name) for name in counters}
+        return self.with_stored(increments, *sums, *aggregates, keys=keys).withColumns(totals)
+
+    def unmerged(self, version: int) -> DataFrame:
+        """All rows that ``read`` merges: those of the last snapshot, with ``is_base``, and later."""
+        layers = self._layers(version)
+        base, later = self._scan(layers[:1]), self._scan(layers[1:])
+        rows = base.withColumn("is_base", F.lit(True))
+        return rows.union(later.withColumn("is_base", F.lit(False))).drop("_version")
+
     def changes(self, version: int) -> DataFrame:
         """The rows that batch ``version`` committed, with ``is_removed``."""
         return self._scan([self._paths(_CHANGES)[version]]).drop("_version")

@@ -8,9 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kithgraph.session import session_settings
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import save_table, scratch_folder, scratch_scope
 
+# No result here waits for the watermark, so old state can be evicted along with the next data.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class StreamJob(ABC):
     """One or more streaming queries over one input, with their tables and checkpoints.
@@ -32,10 +36,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, for example with ``processingTime="1 minute"``."""
-        queries = []
-        for name, writer in self._writers(stream).items():
-            writer = writer.option("checkpointLocation", (self.folder / "checkpoints" / name).path)
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        queries, checkpoints = [], self.folder / "checkpoints"
+        with session_settings(self.folder.spark, _QUERY_SETTINGS):
+            for name, writer in self._writers(stream).items():
+                writer = writer.option("checkpointLocation", (checkpoints / name).path)
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -54,7 +59,7 @@ class StreamJob(ABC):
     def _for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:
-        """Hand each non-empty batch to ``handle`` as a saved table of the job's own session.
+        """Hand each batch to ``handle`` as a saved table of the job's own session.
 
         The stream's operators then run once however often the batch is read, and adaptive
         execution, which stateful streams switch off, applies to the work that follows.
@@ -63,8 +68,6 @@ class StreamJob(ABC):
 
         def save_and_handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
-                saved = save_table(batch, scratch_folder(spark))
-                if not saved.isEmpty():
-                    handle(saved, batch_id)
+                handle(save_table(batch, scratch_folder(spark)), batch_id)
 
         return stream.writeStream.foreachBatch(save_and_handle)

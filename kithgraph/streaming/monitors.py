@@ -17,7 +17,7 @@ from kithgraph.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period
 from kithgraph.operators.edges import LINK, drop_self_loops
 from kithgraph.operators.logs import is_link_change
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize_measured
 from kithgraph.sources.versioned import IS_REMOVED, BatchLog, KeyedTable
 from kithgraph.streaming.job import StreamJob
 
@@ -28,15 +28,22 @@ def _micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def _is_since(instant: str, micros: int | None) -> Column:
+    """A test against a literal, which lets a scan skip older files. ``None`` passes nothing."""
+    return F.col(instant) >= F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 class _Monitor(StreamJob):
-    """A stream over the on-time link changes, each ``event_id`` once."""
+    """A stream over the on-time link changes of some ``_KINDS``, each ``event_id`` once."""
+
+    _KINDS: tuple[str, ...] = ("add",)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         delay = _micros_between("event_at", "received_at")
         on_time = delay.between(0, MAX_DELAY_HOURS * MICROS_PER_HOUR)
         # A watermark also drops rows that are exactly on it, hence the extra second.
         changes = (
-            stream.where(on_time & is_link_change())
+            stream.where(on_time & is_link_change() & F.col("kind").isin(*self._KINDS))
             .withWatermark("event_at", f"{MAX_DELAY_HOURS} hours 1 second")
             .dropDuplicates(["event_id", "event_at"])
         )
@@ -53,44 +60,41 @@ class _Monitor(StreamJob):
 class ActivityMonitor(_Monitor):
     """Adds, removals and distinct active users per UTC hour and state.
 
-    The stream counts per hour and user, which keeps distinct users exact without holding a set.
-    Each batch's changed counts then correct the hourly table, so open hours show at once.
+    Each batch is first counted per hour and user, which keeps distinct users exact without
+    holding a set, and then added to the hourly table, so open hours show at once.
     """
 
-    _COUNTS = "add_count BIGINT, remove_count BIGINT, user_count BIGINT"
+    _KINDS = ("add", "remove")
+    _COUNTS = ("add_count", "remove_count", "user_count")
 
     def __init__(self, folder: Folder, profiles: DataFrame):
         super().__init__(folder)
         self._states = profiles.select("user_id", "state")
-        schema = f"hour_start TIMESTAMP, state STRING, {self._COUNTS}"
-        self._hours = KeyedTable(folder / "hours", schema, ["hour_start", "state"])
-        self._user_hours = KeyedTable(
-            folder / "user_hours", f"{schema}, user_id BIGINT", ["hour_start", "user_id"]
-        )
+        counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
+        per_state = f"hour_start TIMESTAMP, state STRING, {counts}"
+        per_user = f"hour_start TIMESTAMP, user_id BIGINT, {counts}"
+        self._hours = KeyedTable(folder / "hours", per_state, ["hour_start", "state"])
+        # What the last batch with events of a user and hour added to that hour.
+        self._growth = KeyedTable(folder / "growth", per_user, ["hour_start", "user_id"])
 
     def result(self) -> DataFrame:
         return self._hours.read()
 
     def _monitor(self, changes: DataFrame) -> DataStreamWriter:
-        counted = changes.groupBy(F.window("event_at", "1 hour"), "user_id").agg(
-            F.count_if(F.col("kind") == "add").alias("add_count"),
-            F.count_if(F.col("kind") == "remove").alias("remove_count"),
-        )
-        counted = counted.withColumn("hour_start", F.col("window.start")).drop("window")
-        return self._for_each_batch(counted, self._apply).outputMode("update")
-
-    def _apply(self, counted: DataFrame, batch_id: int) -> None:
-        located = counted.join(self._states.join(counted, "user_id", "left_semi"), "user_id", "left")
-        self._user_hours.commit(batch_id, located.fillna("").withColumn("user_count", F.lit(1)))
-        new = self._user_hours.changes(batch_id).drop(IS_REMOVED)
-        counts = ["add_count", "remove_count", "user_count"]
-        superseded = self._user_hours.lookup(new, batch_id - 1)
-        terms = new.unionByName(superseded.withColumns({name: -F.col(name) for name in counts}))
-        sums = [F.sum(name).alias(name) for name in counts]
-        growth = materialize(terms.groupBy("hour_start", "state").agg(*sums))
-        totals = self._hours.lookup(growth, batch_id - 1).unionByName(growth)
-        totals = totals.groupBy("hour_start", "state").agg(*sums)
-        self._hours.commit(batch_id, totals.withColumn(IS_REMOVED, F.col("user_count") == 0))
+        hour = F.timestamp_micros(period_number("event_at", MICROS_PER_HOUR) * MICROS_PER_HOUR)
+        hourly = changes.select(hour.alias("hour_start"), "user_id", "kind")
+        return self._for_each_batch(hourly, self._apply)
+
+    def _apply(self, hourly: DataFrame, batch_id: int) -> None:
+        counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in self._KINDS]
+        is_first = F.col("stored_user_count").isNull()
+        counted = self._growth.with_stored(hourly, *counts)
+        self._growth.commit(batch_id, counted.withColumn("user_count", is_first.cast("bigint")))
+
+        growth = self._growth.changes(batch_id)
+        located = growth.join(self._states.join(growth, "user_id", "left_semi"), "user_id", "left")
+        totals = self._hours.plus(located.fillna(""), self._COUNTS, keys=growth.select("hour_start"))
+        self._hours.commit(batch_id, totals)
 
 
 class ConfirmationMonitor(_Monitor):
@@ -109,7 +113,7 @@ class ConfirmationMonitor(_Monitor):
         return self.folder.spark.read.schema(self._SCHEMA).parquet((self.folder / "confirmed").path)
 
     def _monitor(self, changes: DataFrame) -> DataStreamWriter:
-        adds = drop_self_loops(changes.where(F.col("kind") == "add"))
+        adds = drop_self_loops(changes)
         first = adds.select(F.col("event_id").alias("first_event_id"), *LINK, "event_at")
         reply = adds.select("event_id", *LINK, "event_at")
         reply = reply.toDF("reply_event_id", "replier_id", "asker_id", "confirmed_at")
@@ -145,7 +149,8 @@ class BurstMonitor(_Monitor):
         self._min_adds, self._gap = min_adds, gap_minutes * MICROS_PER_MINUTE
         span = "user_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, add_count BIGINT"
         self._key = ["user_id", "first_at"]
-        self._adds = BatchLog(folder / "adds", "user_id BIGINT, friend_id BIGINT, event_at TIMESTAMP")
+        add = "user_id BIGINT, friend_id BIGINT, event_at TIMESTAMP"
+        self._adds = BatchLog(folder / "adds", add)
         self._bursts = KeyedTable(folder / "bursts", span, self._key)
         self._alerts = KeyedTable(folder / "alerts", f"{span}, target_count BIGINT", self._key)
 
@@ -153,15 +158,18 @@ class BurstMonitor(_Monitor):
         return self._alerts.read()
 
     def _monitor(self, changes: DataFrame) -> DataStreamWriter:
-        adds = changes.where(F.col("kind") == "add").select(*LINK, "event_at")
-        return self._for_each_batch(adds, self._apply)
+        return self._for_each_batch(changes.select(*LINK, "event_at"), self._apply)
 
     def _apply(self, adds: DataFrame, batch_id: int) -> None:
         self._adds.commit(batch_id, adds)
-        grown = materialize(self._grown_bursts(adds, self._bursts.read(batch_id - 1)))
-        absorbed = grown.select("user_id", F.inline("absorbed"), F.lit(True).alias(IS_REMOVED))
         is_alert = F.col("add_count") >= self._min_adds
-        alerts = self._with_target_counts(grown.where(is_alert), self._adds.read(batch_id))
+        grown, measured = materialize_measured(
+            self._grown_bursts(adds, self._bursts.read(batch_id - 1)),
+            earliest=F.min(F.when(is_alert, F.unix_micros("first_at"))),
+        )
+        absorbed = grown.select("user_id", F.inline("absorbed"), F.lit(True).alias(IS_REMOVED))
+        recent = self._adds.read(batch_id).where(_is_since("event_at", measured["earliest"]))
+        alerts = self._with_target_counts(grown.where(is_alert), recent)
         alerts = alerts.unionByName(absorbed.where(is_alert), allowMissingColumns=True)
         self._alerts.commit(batch_id, alerts)
         self._bursts.commit(batch_id, grown.unionByName(absorbed, allowMissingColumns=True))
@@ -169,11 +177,6 @@ class BurstMonitor(_Monitor):
     def _cell(self, instant: str) -> Column:
         return period_number(instant, self._gap)
 
-    def _since(self, rows: DataFrame, instant: str) -> Column:
-        """One gap before the earliest ``instant`` of ``rows``, as a literal that prunes scans."""
-        earliest = rows.agg(F.min(F.unix_micros(instant)) - self._gap).first()[0]
-        return F.timestamp_micros(F.lit(earliest).cast("bigint"))
-
     def _grown_bursts(self, adds: DataFrame, earlier: DataFrame) -> DataFrame:
         """The bursts that hold some of ``adds``, with the earlier ones whose key they supersede."""
         cells = adds.groupBy("user_id", self._cell("event_at").alias("cell")).agg(
@@ -181,14 +184,16 @@ class BurstMonitor(_Monitor):
             F.max("event_at").alias("last_at"),
             F.count("*").alias("add_count"),
         )
-        within_reach = earlier.where(F.col("last_at") >= self._since(adds, "event_at"))
+        reach = adds.agg(F.min(F.unix_micros("event_at")) - self._gap).first()[0]
+        within_reach = earlier.where(_is_since("last_at", reach))
         spans = cells.unionByName(
             within_reach.join(cells, "user_id", "left_semi"), allowMissingColumns=True
         )
         in_order = Window.partitionBy("user_id").orderBy("first_at", "cell")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = (_micros_between(reached, "first_at") <= self._gap).eqNullSafe(True)
-        spans = spans.withColumn("start", F.max(F.when(~continues, F.col("first_at"))).over(in_order))
+        start = F.max(F.when(~continues, F.col("first_at"))).over(in_order)
+        spans = spans.withColumn("start", start)
         loses_key = F.col("cell").isNull() & (F.col("first_at") != F.col("start"))
         bursts = spans.groupBy("user_id", "start").agg(
             F.max("last_at").alias("last_at"),
@@ -202,8 +207,7 @@ class BurstMonitor(_Monitor):
         """A user's adds in one cell are all in one burst, which makes this an equi-join."""
         span = ["user_id", "first_at", "last_at", "add_count"]
         cells = F.explode(F.sequence(self._cell("first_at"), self._cell("last_at"))).alias("cell")
-        recent = adds.where(F.col("event_at") >= self._since(bursts, "first_at"))
-        inside = recent.withColumn("cell", self._cell("event_at")).join(
+        inside = adds.withColumn("cell", self._cell("event_at")).join(
             bursts.select(*span, cells), ["user_id", "cell"]
         )
         return inside.groupBy(*span).agg(F.count_distinct("friend_id").alias("target_count"))

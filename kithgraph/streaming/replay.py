@@ -18,7 +18,8 @@ def _batch_number(log: DataFrame, arrival: str, batch_count: int) -> Column:
     first, last = log.agg(F.min(position), F.max(position)).first()
     if first == last:
         return F.lit(0)
-    return F.least(F.floor((position - first) / (last - first) * batch_count), F.lit(batch_count - 1))
+    progress = (position - first) / (last - first)
+    return F.least(F.floor(progress * batch_count), F.lit(batch_count - 1))
 
 
 def arrival_batches(log: DataFrame, batch_count: int = DEFAULT_BATCH_COUNT) -> list[DataFrame]:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kithgraph.maintenance.ages import FriendAgeRanking
+from kithgraph.maintenance.ages import FriendAges
 from kithgraph.maintenance.mutual import MutualCounts, MutualLists
 from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators.edges import to_edges
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.lookups import answerable_requests
+from kithgraph.operators.lookups import LookupIndex
 from kithgraph.operators.mutual import top_pairs
 from kithgraph.sources.exports import parse_adjacency_lines, rejected, well_formed
 from kithgraph.sources.files import Folder
@@ -79,7 +79,8 @@ class TopPairStream(StreamJob):
         self._publish()
 
     def result(self) -> DataFrame:
-        return self.published.read().where(F.col("edition") == self.published.version).drop("edition")
+        is_current = F.col("edition") == self.published.version
+        return self.published.read().where(is_current).drop("edition")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"top_pairs": self._for_each_batch(stream, self._apply)}
@@ -99,11 +100,11 @@ class FriendAgeStream(StreamJob):
 
     def __init__(self, folder: Folder, timed_edges: DataFrame, profiles: DataFrame, as_of: date):
         super().__init__(folder)
-        self._view = FriendAgeRanking(folder, as_of)
+        self._view = FriendAges(folder, as_of)
         self._view.start(timed_edges, profiles)
 
     def result(self) -> DataFrame:
-        return self._view.ranking.read()
+        return self._view.ranking()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"friend_ages": self._for_each_batch(stream, self._apply)}
@@ -117,7 +118,7 @@ class RequestStream(StreamJob):
 
     def __init__(self, folder: Folder, graph: Graph, profiles: DataFrame):
         super().__init__(folder)
-        self._graph, self._profiles = graph, profiles
+        self._index = LookupIndex(graph, profiles)
         schema = "request_id BIGINT, user_a BIGINT, user_b BIGINT, profiles STRING"
         self._answers = BatchLog(folder / "answers", schema)
 
@@ -128,4 +129,4 @@ class RequestStream(StreamJob):
         return {"answers": self._for_each_batch(stream, self._answer)}
 
     def _answer(self, requests: DataFrame, batch_id: int) -> None:
-        self._answers.commit(batch_id, answerable_requests(self._graph, self._profiles, requests))
+        self._answers.commit(batch_id, self._index.answers(requests))

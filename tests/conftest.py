@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, build_session
+from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, build_session, session_settings
 from tests.odd_network import odd_tables
-from tests.support import session_settings, write_dataset
+from tests.support import write_dataset
 
 
 def pytest_addoption(parser):

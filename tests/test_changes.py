@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph import Graph, mutual_friends
-from kithgraph.maintenance.ages import FriendAgeRanking
+from kithgraph.maintenance.ages import FriendAges
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.lists import ListTable
 from kithgraph.maintenance.mutual import MutualLists
@@ -83,14 +83,14 @@ def test_maintained_mutual_lists_equal_a_recomputation(spark, odd_dir, tmp_path)
 
 
 def test_maintained_friend_ages_equal_a_recomputation(spark, odd_dir, tmp_path):
-    tables, view = Dataset(spark, odd_dir), FriendAgeRanking(Folder(spark, tmp_path), SNAPSHOT_DATE)
+    tables, view = Dataset(spark, odd_dir), FriendAges(Folder(spark, tmp_path), SNAPSHOT_DATE)
     view.start(tables["friend_edges"], tables["profiles"])
     view.apply_updates(tables["profile_updates"])
     view.apply_events(tables["friend_events"])
     view.apply_updates(tables["profile_updates"])
     fresh = friend_age_table(Graph(view.links.links()), view.profiles.profiles(), SNAPSHOT_DATE)
-    assert rows_of(view.ranking.read()) == rows_of(fresh)
-    assert view.ranking.changes_since(2).isEmpty()
+    assert rows_of(view.ranking()) == rows_of(fresh)
+    assert view.table.changes_since(2).isEmpty()
 
 
 def test_erasure_changes_nothing_but_the_erased_ids(spark, odd_dir, at_scale, tmp_path):

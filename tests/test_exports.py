@@ -7,6 +7,7 @@ import pytest
 
 from kithgraph import Graph, read_adjacency, read_profiles
 from kithgraph.plans import ingest
+from kithgraph.session import session_settings
 from kithgraph.sources.exports import InvalidLineError, parse_adjacency_lines, parse_profile_lines
 from tests.brute_force import lists_of
 from tests.odd_network import odd_links
@@ -14,7 +15,6 @@ from tests.support import (
     frame,
     read_rows,
     rows_of,
-    session_settings,
     write_dataset,
     write_lines,
     written_lines,

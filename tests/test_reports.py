@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import kithgraph as kg
 from kithgraph.functions.dates import today
+from kithgraph.session import session_settings
 from tests.seven_users import ADJACENCY, AS_OF, MUTUAL_FRIENDS, PROFILES
-from tests.support import frame, part_files, rows_of, session_settings, write_lines, written_lines
+from tests.support import frame, part_files, rows_of, write_lines, written_lines
 
 
 @pytest.fixture

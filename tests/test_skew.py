@@ -12,9 +12,9 @@ from kithgraph.operators.ordering import OrderedGroups, with_position
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.suggestions import suggest_friends
 from kithgraph.operators.triangles import triangles
-from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT
+from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, session_settings
 from tests.brute_force import friends_of, lists_of, pairs_of
-from tests.support import frame, graph_of, rows_of, session_settings
+from tests.support import frame, graph_of, rows_of
 
 _EIGHT_FIXED_PARTITIONS = {
     "spark.sql.shuffle.partitions": "8",

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kithgraph.session import JOB_DEFAULTS, apply_job_defaults
+from kithgraph.session import JOB_DEFAULTS, apply_job_defaults, session_settings
 from kithgraph.sources import scratch
 from kithgraph.sources.files import Folder, OwnFolder
 from kithgraph.sources.versioned import KeyedTable
-from tests.support import frame, rows_of, session_settings
+from tests.support import frame, rows_of
 
 
 def _exist(spark, files):

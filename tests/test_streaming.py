@@ -4,13 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithgraph.plans import streams, streams_sql
+from kithgraph.session import session_settings
 from kithgraph.sources.files import Folder
 from kithgraph.streaming.views import MutualFriendStream
 from tests.support import (
     assert_matches_sql,
     at,
     rows_of,
-    session_settings,
     stop_before_finishing,
     write_dataset,
     write_lines,
