@@ -6,6 +6,7 @@ from kithgraph.operators.mutual import (
     mutual_counts,
     mutual_friend_profiles,
     mutual_friends,
+    top_mutual_pairs,
     top_pairs,
 )
 from kithgraph.session import build_session
@@ -35,6 +36,7 @@ __all__ = [
     "read_adjacency",
     "read_profiles",
     "read_report",
+    "top_mutual_pairs",
     "top_pairs",
     "write_adjacency",
     "write_report",

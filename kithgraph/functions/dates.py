@@ -12,6 +12,7 @@ MILLIS_PER_DAY = 86_400_000
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+_BEFORE_ALL_MINUTES = -(1 << 40)
 
 # month/day/year at the start of a field; whatever follows is ignored.
 _BIRTH_DATE = "^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,4})"
@@ -71,6 +72,11 @@ def period_number(instant: Column | str, micros: int) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, F.lit(micros)), F.lit(micros))
 
 
+def minute_number(instant: str) -> Column:
+    """The ``period_number`` in minutes. A null instant stands for the beginning of time."""
+    return F.coalesce(period_number(instant, MICROS_PER_MINUTE), F.lit(_BEFORE_ALL_MINUTES))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(period_number(instant, MICROS_PER_DAY).cast("int"))

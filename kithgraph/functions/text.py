@@ -70,13 +70,18 @@ def render_ids(ids: str, separator: str) -> Column:
     return F.array_join(F.col(ids).cast("array<string>"), separator).alias(ids)
 
 
+def bracketed(text: Column) -> Column:
+    """``[text]``, and ``[]`` for null."""
+    return F.concat_ws("", F.lit("["), text, F.lit("]"))
+
+
 def render_profiles(profiles: str = "profiles") -> Column:
     """An array of profile structs as ``[name:city,name:city]``, under the same name."""
     labels = F.transform(
         profiles,
         lambda one: F.concat_ws(":", F.nvl(one["name"], F.lit("")), F.nvl(one["city"], F.lit(""))),
     )
-    return F.concat(F.lit("["), F.array_join(labels, ","), F.lit("]")).alias(profiles)
+    return bracketed(F.array_join(labels, ",")).alias(profiles)
 
 
 def four_decimals(value: Column) -> Column:

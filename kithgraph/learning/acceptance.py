@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import DAYS_PER_YEAR
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import Lookups
 from kithgraph.operators.suggestions import link_scores
@@ -46,7 +47,7 @@ def _examples(graph: Graph, profiles: DataFrame, suggestions: DataFrame) -> Data
     graph = lookups.prepare(graph)
     details = profiles.select("user_id", "state", "city", "dob")
     described = graph.attach_both(link_scores(graph, lookups.pairs), details, "left")
-    rows = lookups.with_answers(described).unionByName(lookups.invalid, allowMissingColumns=True)
+    rows = stack_rows(lookups.with_answers(described), lookups.invalid)
     return materialize(rows.select(*_IDS, "shown_at", "accepted", _features().alias("features")))
 
 

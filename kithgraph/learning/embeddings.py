@@ -7,13 +7,16 @@ step is one join and one sum, and there is no vocabulary that must fit in memory
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.propagation import Propagation, own
 
+# Vectors travel as small whole numbers, which shuffle compactly and add up alike in any order.
+_FIXED_POINT_SCALE = 4096
+
 
 def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
     """``friend_count`` and an ``embedding`` of length 1 for every user who has a friend.
@@ -24,15 +27,14 @@ def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0
     axes = [f"axis_{index}" for index in range(dimensions)]
     random = {axis: uniform("user_id", F.lit(axis), seed=seed) - 0.5 for axis in axes}
     sums = [F.sum(axis).alias(axis) for axis in axes]
-    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
-
-    def divided(vectors: DataFrame, divisor: Column) -> DataFrame:
-        quotients = [f"{axis} / divisor AS {axis}" for axis in axes]
-        with_divisor = vectors.withColumn("divisor", divisor)
-        return with_divisor.selectExpr("user_id", "friend_count", *quotients)
+    length = F.sqrt(F.expr(" + ".join(f"DOUBLE({axis}) * {axis}" for axis in axes)))
+    passed_on = [f"floor({axis} * weight + 0.5D) AS {axis}" for axis in axes]
+    weight = F.try_divide(F.lit(_FIXED_POINT_SCALE), length * F.sqrt("friend_count"))
 
     propagation, vectors = Propagation(graph.confirmed_lists), graph.degrees.withColumns(random)
     for _ in range(hops):
-        damped = divided(vectors, F.sqrt("friend_count"))
-        vectors = divided(propagation.step(damped, own("friend_count"), *sums), length)
-    return vectors.select("user_id", "friend_count", F.array(*axes).alias("embedding"))
+        weighted = vectors.withColumn("weight", F.zeroifnull(weight))
+        offered = weighted.selectExpr("user_id", "friend_count", *passed_on)
+        vectors = propagation.step(offered, own("friend_count"), *sums)
+    embedding = F.array(*(F.expr(f"{axis} / length") for axis in axes)).alias("embedding")
+    return vectors.withColumn("length", length).select("user_id", "friend_count", embedding)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import MICROS_PER_HOUR, age_years, period_number
 from kithgraph.learning.attributes import MAX_PLAUSIBLE_AGE
-from kithgraph.operators.audits import acquaintance_counts, reciprocity
+from kithgraph.operators.audits import acquaintance
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.logs import PROFILE_FIELDS, link_changes
 from kithgraph.sources.scratch import materialize
@@ -40,7 +40,7 @@ def _odd_fields(profiles: DataFrame, as_of: date) -> DataFrame:
 
 def account_signs(graph: Graph, events: DataFrame, profiles: DataFrame, as_of: date) -> DataFrame:
     """The raw counts behind the score, for everybody who lists, adds or has a profile."""
-    signs = reciprocity(graph).join(acquaintance_counts(graph), "user_id")
+    signs = acquaintance(graph)
     for more in (_busiest_hours(events), _odd_fields(profiles, as_of)):
         signs = signs.join(more, "user_id", "full")
     return signs.fillna({"odd_field_count": len(PROFILE_FIELDS)}).fillna(0)
@@ -76,7 +76,6 @@ def score_accounts(graph: Graph, events: DataFrame, profiles: DataFrame, as_of:
         by_grade = [learned.get((sign, step), 0.0) for step in range(_GRADES_PER_SHARE)]
         surprises[reason] = F.lit(by_grade)[grade]
     score = sum(surprises.values())
-    strongest = F.greatest(
-        *(F.struct(value.alias("nats"), F.lit(key).alias("reason")) for key, value in surprises.items())
-    )
-    return signs.withColumns({"fake_score": score, "main_reason": F.when(score > 0, strongest.reason)})
+    named = [F.struct(nats, F.lit(reason).alias("reason")) for reason, nats in surprises.items()]
+    main_reason = F.when(score > 0, F.greatest(*named)["reason"])
+    return signs.withColumns({"fake_score": score, "main_reason": main_reason})

@@ -9,7 +9,7 @@ from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, pair_of
 from kithgraph.operators.logs import is_link_change, link_changes
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
-from kithgraph.sources.versioned import KeyedTable
+from kithgraph.sources.versioned import COMPACT_AFTER, KeyedTable
 
 _SCHEMA = (
     "user_id BIGINT, friend_id BIGINT, is_listed BOOLEAN, decided_at TIMESTAMP, "
@@ -29,8 +29,8 @@ class LinkTable:
     that makes or breaks its link, and does not just confirm it, has its version as ``flipped_in``.
     """
 
-    def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder / "links", _SCHEMA, LINK)
+    def __init__(self, folder: Folder, compact_after: int = COMPACT_AFTER):
+        self.table = KeyedTable(folder / "links", _SCHEMA, LINK, compact_after)
         self.ignored_events = KeyedTable(
             folder / "ignored_events", SCHEMAS["friend_events"], ["event_id"]
         )

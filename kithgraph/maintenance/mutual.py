@@ -23,13 +23,12 @@ from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.mutual import mutual_counts, mutual_friends
 from kithgraph.operators.skew import HotKeys
-from kithgraph.session import list_limit
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import key_set, materialize
 from kithgraph.sources.versioned import IS_REMOVED
 
 # If a batch flips more than this share of the links, computing all pairs afresh is cheaper.
-_RECOMPUTE_SHARE = 0.25
+RECOMPUTE_SHARE = 0.04
 
 
 def _set_members(signed_links: DataFrame) -> DataFrame:
@@ -43,13 +42,11 @@ def _set_members(signed_links: DataFrame) -> DataFrame:
 def _oriented(questions: DataFrame, members: DataFrame, hubs: HotKeys) -> DataFrame:
     """Name each question's two sets as ``near``, the one to walk through, and ``far``."""
     asked = hubs.join(members, key_set(mentions(questions, PAIR)), "user_id", "left_semi")
-    sizes = asked.groupBy("user_id", "is_list").count()
-    long = materialize(sizes.where(F.col("count") > list_limit(members.sparkSession)))
-    of_a = long.where("is_list").drop("is_list").toDF("user_a", "size_a")
-    of_b = long.toDF("user_b", "is_new_pair", "size_b")
-    sized = hubs.join(questions, of_a, "user_a", "left")
-    sized = hubs.join(sized, of_b, ["user_b", "is_new_pair"], "left")
-    a_is_near = F.zeroifnull("size_a") <= F.zeroifnull("size_b")
+    sizes = materialize(asked.groupBy("user_id", "is_list").count())
+    of_a = sizes.where("is_list").drop("is_list").toDF("user_a", "size_a")
+    of_b = sizes.toDF("user_b", "is_new_pair", "size_b")
+    sized = hubs.join(hubs.join(questions, of_a, "user_a"), of_b, ["user_b", "is_new_pair"])
+    a_is_near = F.col("size_a") <= F.col("size_b")
     return materialize(
         sized.select(
             *questions.columns,
@@ -71,17 +68,17 @@ def _mutual_flips(signed_links: DataFrame, questions: DataFrame) -> DataFrame:
     is_new_pair, member = F.col("is_new_pair"), F.col("member")
 
     def members_of(side: str) -> DataFrame:
-        return members.toDF(side, f"{side}_is_list", "member", f"{side}_before", f"{side}_after")
+        key = [side, f"{side}_is_list"]
+        renamed = members.toDF(*key, "member", f"{side}_before", f"{side}_after")
+        return hubs.join(renamed, key_set(questions.select(*key)), key, "left_semi")
 
     def weight(side: str) -> Column:
         # If both users' links to an id flip, the larger user's counts as having flipped first.
         has_flipped = F.col(f"{side}_is_list") | (member > F.col("user_a"))
         return F.when(has_flipped, F.col(f"{side}_after")).otherwise(F.col(f"{side}_before"))
 
-    far_set = ["far", "far_is_list"]
     near = hubs.join_many(members_of("near"), questions, ["near", "near_is_list"])
-    far = hubs.join(members_of("far"), key_set(questions.select(*far_set)), far_set, "left_semi")
-    found = hubs.join(near, far, [*far_set, "member"]).select(
+    found = hubs.join(near, members_of("far"), ["far", "far_is_list", "member"]).select(
         "user_a",
         "is_new_pair",
         F.when(is_new_pair, F.col("user_b")).otherwise(member).alias("partner"),
@@ -92,18 +89,24 @@ def _mutual_flips(signed_links: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 class _MutualView(LinkView):
-    """One value per pair of friends that follows the ids which the two gain or lose in common."""
+    """One value per pair of friends that follows the ids which the two gain or lose in common.
 
-    def __init__(self, folder: Folder, column: str, column_type: str):
-        schema = f"user_a BIGINT, user_b BIGINT, {column} {column_type}"
+    Only the pairs that a batch touches are written, whether they were revised or recomputed.
+    """
+
+    _column: str
+    _column_type: str
+
+    def __init__(self, folder: Folder, recompute_share: float = RECOMPUTE_SHARE):
+        schema = f"user_a BIGINT, user_b BIGINT, {self._column} {self._column_type}"
         super().__init__(folder, "pairs", schema, PAIR)
-        self._column = column
+        self._recompute_share = recompute_share
 
     def _changed_rows(self, version: int) -> DataFrame:
         link_count, flip_count = self.links.signed(version).agg(
             F.zeroifnull(F.sum("before")), F.count_if(F.col("before") != F.col("after"))
         ).first()
-        if flip_count > _RECOMPUTE_SHARE * link_count:
+        if flip_count > self._recompute_share * link_count:
             return self._recomputed_rows(version)
         return self._revised_rows(version)
 
@@ -152,8 +155,7 @@ class _MutualView(LinkView):
 class MutualCounts(_MutualView):
     """``mutual_count`` for every pair of friends."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, "mutual_count", "BIGINT")
+    _column, _column_type = "mutual_count", "BIGINT"
 
     def _compute(self, graph: Graph) -> DataFrame:
         return mutual_counts(graph)
@@ -168,8 +170,7 @@ class MutualCounts(_MutualView):
 class MutualLists(_MutualView):
     """The ascending array ``mutual_friends`` for every pair of friends."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, "mutual_friends", "ARRAY<BIGINT>")
+    _column, _column_type = "mutual_friends", "ARRAY<BIGINT>"
 
     def _compute(self, graph: Graph) -> DataFrame:
         return mutual_friends(graph)

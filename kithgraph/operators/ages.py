@@ -83,7 +83,7 @@ def friend_age_table(graph: Graph, profiles: DataFrame, as_of: date | None = Non
 
 def rank_by_age(table: DataFrame) -> DataFrame:
     """Sort by ``avg_friend_age``, highest first; smaller ids win a tie."""
-    return table.orderBy(*USER_AGE.order())
+    return USER_AGE.sort(table)
 
 
 def bottom_by_age(table: DataFrame, k: int = 15) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_days, parse_birth_date, rolled_over
 from kithgraph.operators.edges import (
     PAIR,
+    both_directions,
     canonical_pairs,
     drop_self_loops,
     is_friendship,
     link_counts,
+    lists_friend,
 )
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.exports import well_formed
@@ -67,36 +69,41 @@ def link_directions(timed_edges: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, direction.alias("direction"), "first_listed_at")
 
 
+def _per_lister(pairs: DataFrame, *aggregates: Column) -> DataFrame:
+    listings = both_directions(pairs).where(lists_friend()).groupBy("user_id")
+    returned = F.count_if(is_friendship()).alias("returned_count")
+    return listings.agg(F.count("*").alias("listed_count"), returned, *aggregates)
+
+
+def _with_mutual_count() -> Column:
+    return F.count_if(F.col("mutual_count") > 0).alias("with_mutual_count")
+
+
 def reciprocity(graph: Graph) -> DataFrame:
     """For each user who lists others: ``listed_count``, and ``returned_count`` who list back."""
-    from_each_side = F.stack(F.lit(2), "user_a", "a_to_b", "user_b", "b_to_a")
-    sides = canonical_pairs(graph.edges).select(
-        from_each_side.alias("user_id", "lists"), is_friendship().alias("is_returned")
-    )
-    return sides.where("lists").groupBy("user_id").agg(
-        F.count("*").alias("listed_count"), F.count_if("is_returned").alias("returned_count")
-    )
+    return _per_lister(canonical_pairs(graph.edges))
 
 
-def acquaintance_counts(graph: Graph, users: DataFrame | None = None) -> DataFrame:
-    """``with_mutual_count``: how many of the others on a user's list share an id with that list.
+def acquaintance(graph: Graph) -> DataFrame:
+    """``reciprocity`` and ``with_mutual_count``: how many of the listed share an id with the list.
 
-    It is given for everybody who lists others, or for those of the saved table ``users``.
     Self-listings are disregarded.
     """
-    others = Graph(drop_self_loops(graph.edges), graph.hubs)
-    if users is None:
-        listings = others.lists.links().toDF(*PAIR)
-    else:
-        listings = materialize(others.lists_of(users).links.toDF(*PAIR))
-        others = others.lists_of(listings, PAIR)
-    per_lister = others.lists.overlap(listings).counts().groupBy(F.col("user_a").alias("user_id"))
-    return per_lister.agg(F.count_if(F.col("mutual_count") > 0).alias("with_mutual_count"))
+    pairs = materialize(canonical_pairs(graph.edges))
+    lists = Graph(drop_self_loops(graph.edges), graph.hubs).lists
+    return _per_lister(lists.overlap(pairs).counts(), _with_mutual_count())
 
 
 def stranger_listers(graph: Graph, min_listed: int = 10) -> DataFrame:
-    """Accounts that list at least ``min_listed`` others, fewer than half of whom list back."""
+    """``acquaintance`` of those who list ``min_listed`` others, fewer than half of whom list back.
+
+    Lists are intersected only for these few accounts.
+    """
     listed, returned = F.col("listed_count"), F.col("returned_count")
     is_flagged = (listed >= min_listed) & (2 * returned < listed)
     flagged = materialize(reciprocity(graph).where(is_flagged))
-    return flagged.join(acquaintance_counts(graph, flagged), "user_id")
+    others = Graph(drop_self_loops(graph.edges), graph.hubs)
+    listings = materialize(others.lists_of(flagged).links.toDF(*PAIR))
+    counted = others.lists_of(listings, PAIR).lists.overlap(listings).counts()
+    per_lister = counted.groupBy(F.col("user_a").alias("user_id")).agg(_with_mutual_count())
+    return flagged.join(per_lister, "user_id")

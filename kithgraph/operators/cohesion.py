@@ -6,21 +6,16 @@ each pass then shuffles only what those rows touch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.propagation import Propagation, from_friends, own
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.triangles import CORNERS, SIDES, triangles, triangles_per_friendship
+from kithgraph.session import list_limit
 from kithgraph.sources.scratch import IterationState
 
-# The number of consecutive cores that one row of the iteration's state tracks.
-_BAND_WIDTH = 8
-_PLACES = range(1, _BAND_WIDTH + 1)
-_BAND = ["user_id", "floor"]
-
 
 def _core_ceiling(degrees: DataFrame) -> int:
     """The largest k such that k users have k friends; at most the root of twice the friendships."""
@@ -29,45 +24,53 @@ def _core_ceiling(degrees: DataFrame) -> int:
     return backed.toDF("k").agg(F.max("k")).first()[0] or 0
 
 
-def _first_bands(graph: Graph) -> DataFrame:
-    """The state in which everybody is in all the cores that their friend count allows."""
-    highest = F.least("friend_count", F.lit(_core_ceiling(graph.degrees)))
-    floors = F.sequence(F.lit(0), highest - 1, F.lit(_BAND_WIDTH))
-    bands = graph.degrees.withColumn("floor", F.explode(floors))
-    bands = bands.withColumn("held_before", F.least(highest - F.col("floor"), F.lit(_BAND_WIDTH)))
-    theirs = from_friends(F.col("held_before"))
-    peers = [F.count_if(theirs >= place).alias(f"peers_{place}") for place in _PLACES]
-    counted = Propagation(graph.confirmed_lists, _BAND).step(
-        bands, own("friend_count"), own("held_before"), *peers
-    )
-    return counted.where(F.col("friend_count").isNotNull())
+def _friends_moves(graph: Graph, fallen: DataFrame, fallen_count: int) -> DataFrame:
+    """Per friend of a ``fallen`` user, the array ``moves`` of the levels left and entered."""
+    told = graph.confirmed_lists.send(fallen, row_bound=fallen_count)
+    told = told.selectExpr("user_id", "stack(2, last_bound, -1, bound, 1) AS (level, change)")
+    if fallen_count > list_limit(graph.spark):
+        told = told.groupBy("user_id", "level").agg(F.sum("change").alias("change"))
+    return told.groupBy("user_id").agg(F.collect_list(F.struct("level", "change")).alias("moves"))
+
+
+def _revised_peers() -> Column:
+    """``peers`` with the ``moves`` applied, cut off where fewer than k friends reach level k."""
+
+    def revise(friends: Column, index: Column) -> Column:
+        at_or_above = F.filter("moves", lambda move: move["level"] > index)
+        return F.aggregate(at_or_above, friends, lambda total, move: total + move["change"])
+
+    revised = F.filter(F.transform("peers", revise), lambda friends, index: friends > index)
+    return F.when(F.col("moves").isNull(), F.col("peers")).otherwise(revised).alias("peers")
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """For each user, the largest k such that they are in a set where everybody has k friends.
 
-    All cores are peeled at once. A row follows one user in a band of cores, those just above
-    ``floor``. The user is still in the first ``held`` of them, and ``peers_<n>`` counts the
-    friends still in the n-th. A user with too few peers leaves a core and tells their friends, so
-    a pass sends only the changes and a hub never rereads its friends.
+    A user's ``bound`` keeps falling to the h-index of their friends' bounds (Montresor, De
+    Pellegrini and Miorandi, 2013). For each k up to the bound, the array ``peers`` counts the
+    friends whose bound is at least k. A pass thus sends only the changes, and a hub never rereads
+    its friends.
     """
-    has_left = F.col("held") < F.col("held_before")
-    message_count = F.sum(F.when(has_left, F.col("friend_count")))
-    held = F.expr(" + ".join(f"INT(peers_{n} >= floor + {n})" for n in _PLACES))
-    lost = [F.expr(f"count_if(held < {n} AND {n} <= held_before) AS lost_{n}") for n in _PLACES]
-    remaining = [f"peers_{n} - zeroifnull(lost_{n}) AS peers_{n}" for n in _PLACES]
-
-    state, saves = _first_bands(graph), IterationState()
+    ceiling = F.lit(_core_ceiling(graph.degrees))
+    peers = F.array_repeat("friend_count", F.least("friend_count", ceiling).cast("int"))
+    state = graph.degrees.withColumns({"peers": peers, "last_bound": ceiling})
+    bound, saves = F.size("peers"), IterationState()
+    has_fallen = F.col("bound") < F.col("last_bound")
+    metrics = {
+        "fallen": F.count_if(has_fallen),
+        "told": F.sum(F.when(has_fallen, F.col("friend_count"))),
+    }
+    revised = ["user_id", "friend_count", _revised_peers(), F.col("bound").alias("last_bound")]
     while True:
-        state, measured = saves.advance(state.withColumn("held", held), messages=message_count)
-        if not measured["messages"]:
+        state, measured = saves.advance(state.withColumn("bound", bound), **metrics)
+        if not measured["fallen"]:
             break
-        told = graph.confirmed_lists.send(state.where(has_left), row_bound=measured["messages"])
-        losses = broadcast_if_small(told.groupBy(*_BAND).agg(*lost), measured["messages"])
-        state = state.where("held > 0").join(losses, _BAND, "left")
-        state = state.selectExpr(*_BAND, "friend_count", "held AS held_before", *remaining)
-    core_number = F.max(F.col("floor") + F.col("held")).alias("core_number")
-    return state.where("held > 0").groupBy("user_id", "friend_count").agg(core_number)
+        fallen = state.where(has_fallen).select("user_id", "last_bound", "bound")
+        moves = _friends_moves(graph, fallen, measured["fallen"])
+        moves = broadcast_if_small(moves, 2 * measured["told"])
+        state = state.join(moves, "user_id", "left").select(*revised)
+    return state.select("user_id", "friend_count", bound.cast("bigint").alias("core_number"))
 
 
 def _mark_broken(

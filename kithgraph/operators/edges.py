@@ -59,6 +59,12 @@ def is_friendship() -> Column:
     return F.col("a_to_b") & F.col("b_to_a")
 
 
+def lists_friend() -> Column:
+    """Whether the user lists the friend, in a row of ``both_directions`` of ``canonical_pairs``."""
+    is_of_a = F.col("user_id") < F.col("friend_id")
+    return F.when(is_of_a, F.col("a_to_b")).otherwise(F.col("b_to_a")).eqNullSafe(True)
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as two links, one from either side. Other columns are copied to both."""
     sides = pairs.withColumn("_from_a", F.explode(F.lit([True, False])))

@@ -1,34 +1,20 @@
-"""The network over time: snapshots compared, logs replayed and questions about past instants."""
+"""The network over time: snapshots compared and logs replayed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import MICROS_PER_MINUTE, period_number, utc_day
-from kithgraph.operators.edges import (
-    LINK,
-    PAIR,
-    canonical_pairs,
-    drop_self_loops,
-    is_friendship,
-    mentions,
-    pair_of,
-)
+from kithgraph.functions.dates import minute_number, utc_day
+from kithgraph.operators.edges import PAIR, canonical_pairs, drop_self_loops, is_friendship, pair_of
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.logs import latest_link_changes, latest_updates, link_changes
-from kithgraph.operators.lookups import Lookups
 from kithgraph.operators.ordering import OrderedGroups
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import key_set, materialize, materialize_counted
+from kithgraph.sources.scratch import materialize, materialize_measured
 
 _ADDRESS = ["street", "city", "state"]
-# A minute number below that of any timestamp, for stored rows, which precede all changes.
-_BEFORE_ALL_MINUTES = -(1 << 40)
-
-
-def _minute(instant: str) -> Column:
-    return F.coalesce(period_number(instant, MICROS_PER_MINUTE), F.lit(_BEFORE_ALL_MINUTES))
 
 
 def friendship_changes(earlier: Graph, later: Graph) -> DataFrame:
@@ -58,7 +44,7 @@ def _daily_flips(stored: DataFrame, changes: DataFrame) -> DataFrame:
             F.max(F.when(~ascending, F.col("is_listed"))).alias("b_to_a"),
         )
     )
-    timeline = days.unionByName(stored.join(days, PAIR, "left_semi"), allowMissingColumns=True)
+    timeline = stack_rows(days, stored.join(days, PAIR, "left_semi"))
     by_day = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("day"))
     standing = {name: F.last(name, ignorenulls=True).over(by_day) for name in ("a_to_b", "b_to_a")}
     are_friends = is_friendship().eqNullSafe(True).cast("int")
@@ -73,8 +59,9 @@ def daily_friendship_totals(edges: DataFrame, events: DataFrame) -> DataFrame:
     over the calendar, hold at most one row per day.
     """
     changes = link_changes(events).withColumn("day", utc_day("event_at"))
-    stored = materialize(canonical_pairs(edges))
-    at_start = stored.where(is_friendship()).count()
+    friendships = F.count_if(is_friendship())
+    stored, measured = materialize_measured(canonical_pairs(edges), friendships=friendships)
+    at_start = measured["friendships"]
     per_day = _daily_flips(stored, changes).groupBy("day").agg(
         F.count_if(F.col("flip") > 0).alias("formed_count"),
         F.count_if(F.col("flip") < 0).alias("ended_count"),
@@ -91,78 +78,6 @@ def daily_friendship_totals(edges: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def listed_at_time(questions: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Add ``is_listed`` to rows of ``user_id, friend_id, at``: whether the link then existed.
-
-    ``timeline`` has at most one ``is_listed`` per link and instant ``at``, where null stands for
-    the beginning. This as-of join sorts questions in among the changes, so a busy link costs the
-    sum of the two and not their product.
-    """
-    rows, row_count = materialize_counted(questions.unionByName(timeline, allowMissingColumns=True))
-    is_question = F.col("is_listed").isNull()
-    in_time_order = OrderedGroups(
-        keys=LINK,
-        order=[F.asc_nulls_first("at"), is_question],
-        stretch=_minute("at"),
-        hot=HotKeys.find(rows, *LINK, row_count=row_count),
-    )
-    change = F.when(~is_question, F.struct("at", "is_listed"))
-    answered = in_time_order.max_before(rows, change, "standing").where(is_question)
-    is_listed = F.col("standing.is_listed").eqNullSafe(True).alias("is_listed")
-    return answered.select(*questions.columns, is_listed)
-
-
-def _shared_at_any_time(graph: Graph, timeline: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair, each id that both ever list, and whether one of the two links ``ever_changes``."""
-    ever_listed = Graph(timeline.where("is_listed"), graph.hubs)
-    changing = timeline.where(F.col("at").isNotNull()).select(*LINK, F.lit(True)).distinct()
-    shared = ever_listed.lists.overlap(pairs).members()
-    for user in PAIR:
-        flags = changing.toDF(user, "mutual_id", f"{user}_changes")
-        shared = graph.hubs.join(shared, flags, [user, "mutual_id"], "left")
-    ever_changes = F.coalesce("user_a_changes", "user_b_changes", F.lit(False))
-    return materialize(shared.select(*PAIR, "mutual_id", ever_changes.alias("ever_changes")))
-
-
-def mutual_counts_at_time(graph: Graph, events: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, ``were_friends`` and ``mutual_count`` as they stood at ``requested_at``.
-
-    Mutual friends whose links never change are counted once per pair. Only the others, and the
-    pair's own two links, are looked up for each request.
-    """
-    lookups = Lookups(requests.withColumnRenamed("requested_at", "at"))
-    graph = lookups.prepare(graph)
-    changes = latest_link_changes(link_changes(events), "event_at")
-    timeline = changes.select(*LINK, F.col("event_at").alias("at"), "is_listed").unionByName(
-        graph.links.withColumn("is_listed", F.lit(True)), allowMissingColumns=True
-    )
-    graph = Graph(graph.edges, HotKeys.find(events, *LINK) | graph.hubs)
-    involved = key_set(mentions(lookups.pairs, PAIR))
-    timeline = materialize(graph.attach(timeline, involved, how="left_semi"))
-    shared = _shared_at_any_time(graph, timeline, lookups.pairs)
-
-    # One row per request and changing mutual friend, and one with a null id for the pair itself.
-    subjects = lookups.with_answers(shared.where("ever_changes"), "inner").unionByName(
-        lookups.valid, allowMissingColumns=True
-    )
-    two_links = [
-        F.struct(F.col(user).alias("user_id"), F.coalesce("mutual_id", other).alias("friend_id"))
-        for user, other in (PAIR, reversed(PAIR))
-    ]
-    questions = subjects.select("request_id", "mutual_id", "at", F.inline(F.array(*two_links)))
-    per_subject = listed_at_time(questions, timeline).groupBy("request_id", "mutual_id")
-    held = per_subject.agg(F.bool_and("is_listed").alias("holds"))
-    per_request = held.groupBy("request_id").agg(
-        F.bool_or(F.col("holds") & F.col("mutual_id").isNull()).alias("were_friends"),
-        F.count_if(F.col("holds") & F.col("mutual_id").isNotNull()).alias("changing"),
-    )
-
-    steady = shared.where(~F.col("ever_changes")).groupBy(*PAIR).agg(F.count("*").alias("steady"))
-    total = (F.zeroifnull("steady") + F.col("changing")).alias("mutual_count")
-    answered = lookups.with_answers(steady).join(per_request, "request_id")
-    return answered.select("request_id", "were_friends", total)
-
-
 def address_history(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     """Each user's addresses as numbered periods from ``valid_from`` to ``valid_to``.
 
@@ -171,15 +86,15 @@ def address_history(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     """
     home = F.struct(*_ADDRESS)
     changed = latest_updates(updates.drop("name", "dob", "received_at"), "changed_at")
-    versions = changed.select(
-        "user_id",
-        F.col("changed_at").alias("valid_from"),
-        F.when(~F.col("is_deleted"), home).alias("home"),
-    ).unionByName(profiles.select("user_id", home.alias("home")), allowMissingColumns=True)
+    new_home = F.when(~F.col("is_deleted"), home).alias("home")
+    versions = stack_rows(
+        changed.select("user_id", F.col("changed_at").alias("valid_from"), new_home),
+        profiles.select("user_id", home.alias("home")),
+    )
 
     busy = HotKeys.find(updates, "user_id")
     save = materialize if busy else lambda frame: frame
-    minute = _minute("valid_from")
+    minute = minute_number("valid_from")
     forward = OrderedGroups(["user_id"], [F.asc_nulls_first("valid_from")], minute, busy)
     backward = OrderedGroups(["user_id"], [F.desc_nulls_last("valid_from")], -minute, busy)
 

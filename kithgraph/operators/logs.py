@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.frames import other_columns
+
 PROFILE_FIELDS = ["name", "street", "city", "state", "dob"]
 
 
@@ -29,7 +31,7 @@ def link_changes(events: DataFrame) -> DataFrame:
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last in ``order``. Each task reduces its rows beforehand."""
-    values = [name for name in rows.columns if name not in keys]
+    values = other_columns(rows, keys)
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 

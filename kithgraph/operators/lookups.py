@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_millis
-from kithgraph.functions.text import address, name_city, render_profiles
+from kithgraph.functions.text import address, name_city
 from kithgraph.operators.edges import LINK, PAIR, canonical_pairs, is_friendship, mentions, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.lists import Overlap, near_and_far
+from kithgraph.operators.lists import near_and_far
 from kithgraph.operators.mutual import collect_profiles, lookup_profiles
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import key_set, materialize, materialize_measured
@@ -26,16 +26,19 @@ class Lookups:
     """Rows that each ask about two users, in either order.
 
     ``valid`` has the rows with two different ids, put in order as ``user_a < user_b``, and
-    ``pairs`` their distinct pairs. ``invalid`` has the other rows, unchanged.
+    ``invalid`` the other rows, unchanged. ``pairs`` has the distinct valid pairs, and
+    ``counted_pairs`` has them with ``times_asked``.
     """
 
     def __init__(self, rows: DataFrame, one: str = "user_a", other: str = "user_b"):
         differ = (F.col(one) != F.col(other)).eqNullSafe(True)
         self.valid = rows.where(differ).withColumns(dict(zip(PAIR, pair_of(one, other))))
         self.invalid = rows.where(~differ)
-        counted = self.valid.groupBy(*PAIR).count()
-        counted, measured = materialize_measured(counted, asked=F.zeroifnull(F.sum("count")))
-        self.pairs = counted.select(*PAIR)
+        self.counted_pairs, measured = materialize_measured(
+            self.valid.groupBy(*PAIR).agg(F.count("*").alias("times_asked")),
+            asked=F.zeroifnull(F.sum("times_asked")),
+        )
+        self.pairs = self.counted_pairs.select(*PAIR)
         self._often_asked = HotKeys.find(self.valid, *PAIR, row_count=measured["asked"])
 
     def prepare(self, graph: Graph) -> Graph:
@@ -53,11 +56,6 @@ def _friends_among(graph: Graph, pairs: DataFrame) -> DataFrame:
     return materialize(canonical_pairs(links.drop(*PAIR)).where(is_friendship()).select(*PAIR))
 
 
-def _mutual_profiles(graph: Graph, overlap: Overlap, profiles: DataFrame) -> DataFrame:
-    collected = collect_profiles(lookup_profiles(graph, overlap.members(), profiles))
-    return collected.withColumn("profiles", render_profiles())
-
-
 class LookupIndex:
     """A graph's friendships and lists, saved once to answer batch after batch of requests."""
 
@@ -70,7 +68,7 @@ class LookupIndex:
         lookups = Lookups(requests)
         friends = materialize(self._friendships.join(lookups.pairs, PAIR, "left_semi"))
         overlap = self._lists.of(key_set(mentions(friends, PAIR))).overlap(friends)
-        answers = _mutual_profiles(self._graph, overlap, self._profiles)
+        answers = collect_profiles(lookup_profiles(self._graph, overlap.members(), self._profiles))
         return lookups.with_answers(answers, "inner").select("request_id", *PAIR, "profiles")
 
 
@@ -83,7 +81,8 @@ def answer_requests(graph: Graph, profiles: DataFrame, requests: DataFrame) -> D
     graph = lookups.prepare(graph)
     friends = _friends_among(graph, lookups.pairs)
     overlap = graph.lists_of(friends, PAIR).lists.overlap(friends)
-    answers = friends.join(_mutual_profiles(graph, overlap, profiles), PAIR, "left")
+    described = collect_profiles(lookup_profiles(graph, overlap.members(), profiles))
+    answers = friends.join(described, PAIR, "left")
     status = (
         F.when(F.col("mutual_count") > 0, "ok")
         .when(F.col("mutual_count") == 0, "no_mutual")

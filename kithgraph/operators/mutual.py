@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.text import has_known_state
+from kithgraph.functions.text import bracketed, has_known_state, name_city
 from kithgraph.operators.edges import LINK, PAIR, both_directions, select_users
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import top_per_group, top_rows
+from kithgraph.session import fits_broadcast
 from kithgraph.sources.reports import PAIR_COUNT
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_measured
+
+# How many of the longest lists are searched first, for each top pair that is wanted.
+_LISTS_PER_TOP_PAIR = 100
 
 
 def mutual_friends(graph: Graph) -> DataFrame:
@@ -36,21 +41,43 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(counts, PAIR_COUNT.order(), k)
 
 
+def top_mutual_pairs(graph: Graph, k: int = 10) -> DataFrame:
+    """``top_pairs`` of the graph's ``mutual_counts``, without counting for most pairs; exact.
+
+    Two users share no more ids than the shorter list has. The pairs among the longest lists
+    therefore set a bar that only few other lists, and usually none, are long enough to reach.
+    """
+    if fits_broadcast(graph.edges):
+        return top_pairs(mutual_counts(graph), k)
+    sizes = materialize(graph.edges.groupBy("user_id").agg(F.count("*").alias("size")))
+
+    def best_among_lists_from(size: int) -> DataFrame:
+        users = materialize(sizes.where(F.col("size") >= size))
+        return top_pairs(mutual_counts(graph.lists_of(users)), k)
+
+    longest = sizes.orderBy(F.desc("size")).limit(k * _LISTS_PER_TOP_PAIR)
+    cutoff = longest.agg(F.zeroifnull(F.min("size"))).first()[0]
+    best, measured = materialize_measured(best_among_lists_from(cutoff), bar=F.min("mutual_count"))
+    bar = measured["bar"] if measured["rows"] == k else 0
+    return best.orderBy("position") if bar >= cutoff else best_among_lists_from(bar)
+
+
 def lookup_profiles(graph: Graph, members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``profile``, the id, name and city of each row's ``mutual_id``; null without one."""
-    labels = profiles.select("user_id", F.struct("user_id", "name", "city").alias("profile"))
-    return graph.attach(members, labels, "mutual_id", "left")
+    """Add the ``name_city`` of each row's ``mutual_id``; it is null without a profile."""
+    return graph.attach(members, profiles.select("user_id", name_city()), "mutual_id", "left")
 
 
 def collect_profiles(looked_up: DataFrame) -> DataFrame:
     """Fold the rows of ``lookup_profiles`` into one row per pair.
 
-    ``mutual_count`` counts all mutual friends. ``profiles`` holds those who have a profile, by
-    ascending id.
+    ``mutual_count`` counts all mutual friends and ``matched_count`` those with a profile.
+    ``profiles`` is the text ``[name:city,name:city]`` of the latter, by ascending id.
     """
+    labels = F.expr("listagg(name_city, ',') WITHIN GROUP (ORDER BY mutual_id)")
     return looked_up.groupBy(*PAIR).agg(
         F.count("*").alias("mutual_count"),
-        F.sort_array(F.collect_list("profile")).alias("profiles"),
+        F.count("name_city").alias("matched_count"),
+        bracketed(labels).alias("profiles"),
     )
 
 
@@ -67,8 +94,9 @@ def mutual_friend_profiles(graph: Graph, profiles: DataFrame, one: int, other: i
     are read, and the profiles are cut down to the mutual friends before anything is gathered.
     """
     user_a, user_b = sorted((one, other))
-    both_list = (F.min("user_id") < F.max("user_id")).alias("is_mutual")
-    lists_partner = F.max(F.col("friend_id").isin(one, other) & (F.col(LINK[0]) != F.col(LINK[1])))
+    lister, listed_id = F.col("user_id"), F.col("friend_id")
+    both_list = (F.min(lister) < F.max(lister)).alias("is_mutual")
+    lists_partner = F.max(listed_id.isin(one, other) & (listed_id != lister))
     listed = materialize(
         select_users(graph.edges, [one, other])
         .groupBy("friend_id")
@@ -77,7 +105,7 @@ def mutual_friend_profiles(graph: Graph, profiles: DataFrame, one: int, other: i
     mutual = listed.where("is_mutual").select(F.col("friend_id").alias("user_id"))
     labels = profiles.join(mutual, "user_id", "left_semi")
     labels = labels.select(F.struct("user_id", "name", "city").alias("profile"))
-    answer = listed.unionByName(labels, allowMissingColumns=True).agg(
+    answer = stack_rows(listed, labels).agg(
         ((F.count_if("is_partner") == 2) & F.bool_or("is_mutual")).alias("has_answer"),
         F.sort_array(F.collect_list("profile")).alias("profiles"),
     )

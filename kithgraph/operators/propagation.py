@@ -7,8 +7,6 @@ shuffles or broadcasts the lists once and saves the state once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +27,11 @@ def from_friends(value: Column) -> Column:
 
 
 class Propagation:
-    """Steps over ``lists`` without self-listings, for a state with one row per ``keys``."""
+    """Steps over ``lists`` without self-listings, for a state with one row per ``user_id``."""
 
-    def __init__(self, lists: FriendLists, keys: Sequence[str] = ("user_id",)):
+    def __init__(self, lists: FriendLists):
         self._neighborhoods = lists.including_owners()
-        self._keys = keys
 
     def step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
         """The ``aggregates`` over each user's own row and the rows of all who list the user."""
-        return self._neighborhoods.send(state).groupBy(*self._keys).agg(*aggregates)
+        return self._neighborhoods.send(state).groupBy("user_id").agg(*aggregates)

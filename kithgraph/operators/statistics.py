@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import DAYS_PER_YEAR
 from kithgraph.functions.text import has_known_state
 from kithgraph.operators.ages import known_ages
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.triangles import possible_pairs, triangles
 
@@ -20,7 +20,7 @@ _YEARS_PER_BAND = 10
 
 def _side_by_side(*single_rows: DataFrame) -> DataFrame:
     """The columns of several one-row frames in one row."""
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), single_rows)
+    stacked = stack_rows(*single_rows)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 

@@ -6,6 +6,8 @@ Every common friend counts, however popular, yet a popular user's friends are ne
 * Users with the same set of *popular* friends form a *circle*. As far as popular friends go, the
   members of a circle are interchangeable, so circles are compared instead of users. Ties go to
   the smaller id, so only a circle's first members can reach anybody's top places that way.
+
+Throughout, ``fans`` is the graph in which each user lists only their popular friends.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LINK, PAIR, both_directions, pair_of
+from kithgraph.operators.edges import LINK, PAIR, both_directions, lists_friend, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import Lookups
@@ -36,9 +38,9 @@ def _through_ordinary_friends(graph: Graph, fans: Graph) -> DataFrame:
     their counts from further rows.
     """
     entries = graph.attach(graph.ties, graph.popular, "friend_id", "left_anti")
-    entries = materialize(fans.lists.with_short_list(entries, "user_id", "idols"))
+    entries = materialize(fans.lists.with_short_list(entries, "user_id", "popular"))
     met = co_listers(entries.withColumn("listers", F.lit(list_limit(graph.spark))))
-    popular = F.size(F.array_intersect("idols_a", "idols_b")).cast("bigint").alias("popular")
+    popular = F.size(F.array_intersect("popular_a", "popular_b")).cast("bigint").alias("popular")
     rows = met.select(*PAIR, F.lit(1).alias("ordinary"), popular)
 
     overloaded = graph.attach(entries.select(*LINK), fans.popular, how="left_semi")
@@ -122,8 +124,7 @@ def suggest_friends(graph: Graph, k: int = 10, min_common: int = 2) -> DataFrame
         F.max(~F.col("ascending")).alias("b_to_a"),
     )
     candidates = both_directions(pairs.where(F.col("common_count") >= min_common))
-    is_listed = F.when(F.col("user_id") < F.col("friend_id"), F.col("a_to_b")).otherwise(F.col("b_to_a"))
-    new = candidates.where(~is_listed.eqNullSafe(True)).withColumnRenamed("friend_id", "candidate_id")
+    new = candidates.where(~lists_friend()).withColumnRenamed("friend_id", "candidate_id")
     best = top_per_group(new, "user_id", [F.desc("common_count"), "candidate_id"], k)
     return best.select("user_id", "candidate_id", "position", "common_count")
 

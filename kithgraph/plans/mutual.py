@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kithgraph.functions.text import render_ids, render_profiles
+from kithgraph.functions.text import render_ids
 from kithgraph.operators import mutual
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
@@ -25,16 +24,13 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the pairs of friends with the most mutual friends."""
-    graph = Graph(open_dataset(spark, data_dir)["friend_edges"])
-    return mutual.top_pairs(mutual.mutual_counts(graph), k)
+    return mutual.top_mutual_pairs(Graph(open_dataset(spark, data_dir)["friend_edges"]), k)
 
 
 def all_pairs_mutual_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the names and cities of the mutual friends of every pair of friends."""
     tables = open_dataset(spark, data_dir)
-    pairs = mutual.all_mutual_profiles(Graph(tables["friend_edges"]), tables["profiles"])
-    matched_count = F.size("profiles").cast("bigint").alias("matched_count")
-    return pairs.select(*PAIR, "mutual_count", matched_count, render_profiles())
+    return mutual.all_mutual_profiles(Graph(tables["friend_edges"]), tables["profiles"])
 
 
 def closest_friends_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -123,7 +123,8 @@ def reload_pair_list_report(
     output = output_folder(spark, output_dir, "pair_list_report").require_absent()
     graph = Graph.from_lists(open_dataset(spark, data_dir)["friend_lists"])
     loaded = _save_and_reload(mutual.mutual_friends(graph), output.path, PAIR_LIST)
-    each = loaded.select(*PAIR, F.posexplode_outer("mutual_friends").alias("at", "mutual_friend_id"))
+    members = F.posexplode_outer("mutual_friends").alias("at", "mutual_friend_id")
+    each = loaded.select(*PAIR, members)
     position = F.zeroifnull(F.col("at") + 1).cast("bigint")
     return each.select(*PAIR, position.alias("position"), "mutual_friend_id")
 

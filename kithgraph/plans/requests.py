@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.operators import history, lookups
+from kithgraph.operators import lookups, point_in_time
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.dataset import SNAPSHOT_DATE, open_dataset
 
@@ -21,8 +21,8 @@ def answer_pair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_counts_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup against the graph as it stood at the moment of the request."""
     tables = open_dataset(spark, data_dir)
-    graph = Graph(tables["friend_edges"])
-    return history.mutual_counts_at_time(graph, tables["friend_events"], tables["pair_requests"])
+    graph, events = Graph(tables["friend_edges"]), tables["friend_events"]
+    return point_in_time.mutual_counts_at_time(graph, events, tables["pair_requests"])
 
 
 def request_connection_degree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def write_top_pairs(
 ) -> DataFrame:
     """Write the ``k`` pairs with the most mutual friends to one file in ``output_dir/final``."""
     output = Folder(spark, output_dir).require_absent()
-    best = mutual.top_pairs(mutual.mutual_counts(exports.graph(spark)), k)
+    best = mutual.top_mutual_pairs(exports.graph(spark), k)
     return _save(best, output / FINAL, PAIR_COUNT, single_file=True)
 
 
@@ -148,10 +148,10 @@ class ReportRun:
 
     def run(self, reports: Iterable[str] = tuple(REPORTS)) -> None:
         """Finish the named reports. The first stage that fails ends the run with its error."""
-        writers = self._writers()
         for report in reports:
-            for stage in (*REPORTS[report], report):
-                self._finish(stage, writers[stage])
+            for table in REPORTS[report]:
+                self._finish(table, partial(self._parse, table))
+            self._finish(report, partial(self._report, report))
 
     def summary(self) -> DataFrame:
         """``line_count`` and ``byte_count`` of each finished report, read from its files."""
@@ -194,28 +194,25 @@ class ReportRun:
             raise ValueError(f"{self._output.path} belongs to a run with parameters {pinned}")
         return date.fromisoformat(pinned["as_of"])
 
-    def _writers(self) -> dict[str, Callable[[Folder], object]]:
-        spark, exports = self._spark, self._exports
-        return {
-            "adjacency": lambda to: exports.lists(spark).write.parquet(to.path),
-            "profiles": lambda to: exports.profiles(spark).write.parquet(to.path),
-            "mutual_friends_report": lambda to: _save(
-                mutual.mutual_friends(self._graph), to, PAIR_LIST
-            ),
-            "top_mutual_pairs_report": lambda to: write_report(
-                mutual.top_pairs(mutual.mutual_counts(self._graph)), to.path, PAIR_COUNT, True
-            ),
-            "mutual_friend_profiles_report": lambda to: write_report(
-                mutual.mutual_friend_profiles(self._graph, self._profiles, *self._pair),
-                to.path,
-                PAIR_PROFILES,
-                True,
-            ),
-            "friend_age_ranking_report": lambda to: write_report(self._ages, to.path, USER_AGE),
-            "lowest_friend_age_report": lambda to: write_report(
-                ages.bottom_by_age(self._ages), to.path, USER_AGE, True
-            ),
-        }
+    def _parse(self, table: str, folder: Folder) -> None:
+        read = self._exports.lists if table == "adjacency" else self._exports.profiles
+        read(self._spark).write.parquet(folder.path)
+
+    def _report(self, report: str, folder: Folder) -> None:
+        match report:
+            case "mutual_friends_report":
+                _save(mutual.mutual_friends(self._graph), folder, PAIR_LIST)
+            case "top_mutual_pairs_report":
+                best = mutual.top_mutual_pairs(self._graph)
+                write_report(best, folder.path, PAIR_COUNT, single_file=True)
+            case "mutual_friend_profiles_report":
+                answer = mutual.mutual_friend_profiles(self._graph, self._profiles, *self._pair)
+                write_report(answer, folder.path, PAIR_PROFILES, single_file=True)
+            case "friend_age_ranking_report":
+                write_report(self._ages, folder.path, USER_AGE)
+            case "lowest_friend_age_report":
+                last = ages.bottom_by_age(self._ages)
+                write_report(last, folder.path, USER_AGE, single_file=True)
 
     def _saved(self, stage: str, table: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[table]).parquet((self._output / stage).path)

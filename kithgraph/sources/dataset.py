@@ -55,17 +55,19 @@ class Dataset:
     def unpack_lines(self, name: str, skip_headers: bool = False) -> str:
         """Write a table of archived lines as text files and return the folder's path.
 
-        Read in name order, the files give the lines in ``line_id`` order. They are cut by size
-        and not by the original file, so one huge file does not fall to one task. With
-        ``skip_headers``, the first line of each original file is left out.
+        Each file is in ``line_id`` order. A user's last profile line decides, so profile files
+        also follow each other by name; adjacency lines form sets and are spared that shuffle.
+        Files are cut by size and not by the original file, so a huge one does not fall to one
+        task. With ``skip_headers``, the first line of each original file is left out.
         """
         path = scratch_folder(self.spark).path
-        file_count = min(shuffle_partitions(self.spark), _MAX_ORDERED_FILES)
         lines = self[name]
         if skip_headers:
             headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
             lines = lines.join(headers, "line_id", "left_anti")
-        lines = lines.select("line_id", "line").repartitionByRange(file_count, "line_id")
+        if name == "profile_lines":
+            file_count = min(shuffle_partitions(self.spark), _MAX_ORDERED_FILES)
+            lines = lines.repartitionByRange(file_count, "line_id")
         lines.sortWithinPartitions("line_id").select(for_text_file("line")).write.text(path)
         return path
 

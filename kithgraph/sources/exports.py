@@ -53,12 +53,10 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``friends`` and ``reason``, which is null exactly for valid lines."""
     fields = F.col("fields")
     split = _with_parsed(lines, fields=F.split(F.rtrim("line", F.lit("\t,")), "\t"))
-    no_friends = F.array().cast("array<bigint>")
-    parsed = _with_parsed(
-        split,
-        user_id=parse_id(fields[0]),
-        friends=F.when(F.size(fields) == 1, no_friends).otherwise(parse_id_list(F.get(fields, 1))),
-    )
+    # The owner is parsed first, so that a filter on users spares parsing the others' lists.
+    owned = _with_parsed(split, user_id=parse_id(fields[0]))
+    no_friends = F.when(F.size(fields) == 1, F.array().cast("array<bigint>"))
+    parsed = _with_parsed(owned, friends=no_friends.otherwise(parse_id_list(F.get(fields, 1))))
     reason = (
         F.when(fields == F.array(F.lit("")), "blank")
         .when(F.size(fields) > 2, "field_count")

@@ -23,16 +23,25 @@ from kithgraph.sources.exports import LINE_SCHEMA
 
 @dataclass(frozen=True)
 class Layout:
-    """How typed rows become the ordered lines of a report, and how a line becomes a row again."""
+    """How typed rows become the ordered lines of a report, and how a line becomes a row again.
+
+    ``order`` may name ``sort_keys``. These are computed once per row, whereas an expression
+    inside a sort is computed again for every comparison.
+    """
 
     fields: Callable[[], list[Column]]
     order: Callable[[], list[Column]]
     parse: Callable[[Column], list[Column]]
+    sort_keys: Callable[[], dict[str, Column]] = dict
 
     def line(self) -> Column:
         """A row's report line."""
         return F.concat_ws("\t", *self.fields()).alias("line")
 
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the order of the report."""
+        return rows.withColumns(self.sort_keys()).orderBy(*self.order()).select(*rows.columns)
+
 
 def _parse_pair(line: Column) -> list[Column]:
     ids = F.split(F.substring_index(line, "\t", 1), ",")
@@ -67,14 +76,10 @@ def _parse_user_age(line: Column) -> list[Column]:
     ]
 
 
-def _by_pair_text() -> list[Column]:
-    """A tab sorts before digits, signs and commas, so whole lines sort as their keys do."""
-    return [F.col("line")]
-
-
 PAIR_LIST = Layout(
     fields=lambda: [pair_key(), render_ids("mutual_friends", ", ")],
-    order=_by_pair_text,
+    order=lambda: [F.col("pair")],
+    sort_keys=lambda: {"pair": pair_key()},
     parse=_parse_pair_list,
 )
 PAIR_COUNT = Layout(
@@ -84,7 +89,8 @@ PAIR_COUNT = Layout(
 )
 PAIR_PROFILES = Layout(
     fields=lambda: [pair_key(), render_profiles()],
-    order=_by_pair_text,
+    order=lambda: [F.col("pair")],
+    sort_keys=lambda: {"pair": pair_key()},
     parse=_parse_pair_profiles,
 )
 USER_AGE = Layout(
@@ -108,7 +114,7 @@ def write_report(rows: DataFrame, path: str, layout: Layout, single_file: bool =
     """
     if single_file and fits_broadcast(rows):
         rows = rows.coalesce(1)
-    lines = rows.withColumn("line", layout.line()).orderBy(*layout.order()).select("line")
+    lines = layout.sort(rows).select(layout.line())
     (lines.coalesce(1) if single_file else lines).write.mode("errorifexists").text(path)
 
 

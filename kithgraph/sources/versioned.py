@@ -19,6 +19,7 @@ from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import key_set
 
 IS_REMOVED = "is_removed"
+COMPACT_AFTER = 16
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -49,6 +50,10 @@ class BatchLog:
         """The rows of all batches, or of those up to ``version``."""
         return self._scan(self._paths(_CHANGES, version).values())
 
+    def batch(self, version: int) -> DataFrame:
+        """The rows of one committed batch."""
+        return self._scan([self._paths(_CHANGES)[version]])
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         attempt = self._folder / f"{kind}-{version:010d}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
@@ -76,7 +81,9 @@ class KeyedTable(BatchLog):
     the number of batches that a read has to merge.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+    ):
         super().__init__(folder, f"{schema}, {IS_REMOVED} BOOLEAN, _version BIGINT")
         self._keys = list(keys)
         self._columns = self._schema.names[:-2]
@@ -132,7 +139,7 @@ class KeyedTable(BatchLog):
         return self.with_stored(increments, *sums, *aggregates, keys=keys).withColumns(totals)
 
     def unmerged(self, version: int) -> DataFrame:
-        """All rows that ``read`` merges: those of the last snapshot, with ``is_base``, and later."""
+        """All rows that ``read`` merges; ``is_base`` marks those of the snapshot or first batch."""
         layers = self._layers(version)
         base, later = self._scan(layers[:1]), self._scan(layers[1:])
         rows = base.withColumn("is_base", F.lit(True))
@@ -140,7 +147,7 @@ class KeyedTable(BatchLog):
 
     def changes(self, version: int) -> DataFrame:
         """The rows that batch ``version`` committed, with ``is_removed``."""
-        return self._scan([self._paths(_CHANGES)[version]]).drop("_version")
+        return self.batch(version).drop("_version")
 
     def changes_since(self, version: int) -> DataFrame:
         """The last of the ``changes`` to each key that a batch after ``version`` touched."""

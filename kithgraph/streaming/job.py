@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,8 @@ from kithgraph.sources.scratch import save_table, scratch_folder, scratch_scope
 
 # No result here waits for the watermark, so old state can be evicted along with the next data.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A query copies the session's settings as it starts, so jobs take turns at changing them.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -37,7 +40,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries, for example with ``processingTime="1 minute"``."""
         queries, checkpoints = [], self.folder / "checkpoints"
-        with session_settings(self.folder.spark, _QUERY_SETTINGS):
+        with _STARTING, session_settings(self.folder.spark, _QUERY_SETTINGS):
             for name, writer in self._writers(stream).items():
                 writer = writer.option("checkpointLocation", (checkpoints / name).path)
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())

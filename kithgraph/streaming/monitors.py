@@ -93,8 +93,8 @@ class ActivityMonitor(_Monitor):
 
         growth = self._growth.changes(batch_id)
         located = growth.join(self._states.join(growth, "user_id", "left_semi"), "user_id", "left")
-        totals = self._hours.plus(located.fillna(""), self._COUNTS, keys=growth.select("hour_start"))
-        self._hours.commit(batch_id, totals)
+        hours = growth.select("hour_start")
+        self._hours.commit(batch_id, self._hours.plus(located.fillna(""), self._COUNTS, keys=hours))
 
 
 class ConfirmationMonitor(_Monitor):

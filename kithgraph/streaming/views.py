@@ -71,16 +71,13 @@ class TopPairStream(StreamJob):
         super().__init__(folder)
         self._k = k
         self._view = MutualCounts(folder)
-        self.published = BatchLog(
-            folder / "top_pairs",
-            "edition BIGINT, position BIGINT, user_a BIGINT, user_b BIGINT, mutual_count BIGINT",
-        )
+        schema = "position BIGINT, user_a BIGINT, user_b BIGINT, mutual_count BIGINT"
+        self.published = BatchLog(folder / "top_pairs", schema)
         self._view.start(timed_edges)
         self._publish()
 
     def result(self) -> DataFrame:
-        is_current = F.col("edition") == self.published.version
-        return self.published.read().where(is_current).drop("edition")
+        return self.published.batch(self.published.version)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"top_pairs": self._for_each_batch(stream, self._apply)}
@@ -90,9 +87,8 @@ class TopPairStream(StreamJob):
         self._publish()
 
     def _publish(self) -> None:
-        edition = self._view.table.version
-        best = top_pairs(self._view.table.read(), self._k)
-        self.published.commit(edition, best.withColumn("edition", F.lit(edition)))
+        counts = self._view.table
+        self.published.commit(counts.version, top_pairs(counts.read(), self._k))
 
 
 class FriendAgeStream(StreamJob):

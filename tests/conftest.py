@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, build_session, session_settings
+from kithgraph.session import build_session, session_settings
 from tests.odd_network import odd_tables
-from tests.support import write_dataset
+from tests.support import AT_SCALE, write_dataset
 
 
 def pytest_addoption(parser):
@@ -43,9 +43,7 @@ def spark():
 
 @pytest.fixture
 def at_scale(spark):
-    """Settings under which tiny data takes the paths of huge data: salts, chunks and shuffles."""
-    settings = {HOT_KEY_ROWS: "6", LIST_LIMIT: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AT_SCALE):
         yield
 
 

@@ -22,7 +22,15 @@ _NAMES = ["Ada", " ada ", "ADA", "Zoë", "Zoë", "ÅSA", "åsa", "[a:b]", "李"
 _STREETS = ["1 Oak St", "2 Elm St,\t\"Flat\" 3", "", None]
 _CITIES = ["Austin", "Boise", "", None]
 _STATES = ["Texas", "Texas", "Texas", "texas", "Ａ", "😀", "", None]
-_BIRTHS = [date(1990, 1, 1), date(1, 1, 1), date(2020, 1, 1), date(2020, 1, 2), date(2400, 5, 5), None]
+_REPLIES = [True, False, None]
+_BIRTHS = [
+    date(1990, 1, 1),
+    date(1, 1, 1),
+    date(2020, 1, 1),
+    date(2020, 1, 2),
+    date(2400, 5, 5),
+    None,
+]
 _BIRTH_TEXTS = [
     "1/5/1990",
     " 02/30/1990 x",
@@ -137,7 +145,8 @@ def _updates(rng):
     rows = []
     homes = [_details(rng) for _ in range(4)]
     for index in range(90):
-        user, when = rng.choice([17, 17, 1, 800, rng.choice(USERS), rng.choice(USERS)]), _instant(rng)
+        user = rng.choice([17, 17, 1, 800, rng.choice(USERS), rng.choice(USERS)])
+        when = _instant(rng)
         deleted = rng.random() < 0.3
         details = (None,) * 5 if deleted else rng.choice(homes)
         rows.append((index, user, deleted, *details, when, when + _delay(rng)))
@@ -164,7 +173,7 @@ def odd_tables(seed=0):
         "profile_updates": _updates(rng),
         "pair_requests": [(index, *pair, _instant(rng)) for index, pair in enumerate(asked)],
         "suggestion_feedback": [
-            (index, *rng.choices(anybody, k=2), at(days=index % 28), rng.choice([True, False, None]))
+            (index, *rng.choices(anybody, k=2), at(days=index % 28), rng.choice(_REPLIES))
             for index in range(150)
         ],
     }

@@ -11,9 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from kithgraph import Graph
+from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
 
+# Settings under which tiny data takes the paths of huge data: salts, chunks and shuffles.
+AT_SCALE = {HOT_KEY_ROWS: "6", LIST_LIMIT: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "DOUBLE": pa.float64(),

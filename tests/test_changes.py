@@ -3,17 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph import Graph, mutual_friends
+from kithgraph import Graph, mutual_counts, mutual_friends
 from kithgraph.maintenance.ages import FriendAges
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.lists import ListTable
-from kithgraph.maintenance.mutual import MutualLists
+from kithgraph.maintenance.mutual import MutualCounts, MutualLists
 from kithgraph.maintenance.profiles import ProfileTable
 from kithgraph.operators.ages import friend_age_table
 from kithgraph.operators.erasure import Erasure, ErasureError
 from kithgraph.plans import changes, changes_sql
 from kithgraph.sources.dataset import SNAPSHOT_DATE, Dataset
 from kithgraph.sources.files import Folder
+from tests.brute_force import friends_of, lists_of, pairs_of
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -27,7 +28,8 @@ from tests.support import (
 
 def test_a_late_older_add_never_undoes_a_removal(spark, tmp_path):
     links = LinkTable(Folder(spark, tmp_path))
-    links.start(frame(spark, [(1, 2, None), (2, 1, at(days=-2)), (2, 1, at(days=-1))], "friend_edges"))
+    stored = [(1, 2, None), (2, 1, at(days=-2)), (2, 1, at(days=-1))]
+    links.start(frame(spark, stored, "friend_edges"))
     removal = [(8, 1, 2, "remove", at(hours=2), at(hours=2)), (9, 1, 3, "mute", at(), at())]
     late = [(7, 1, 2, "add", at(hours=2), at(days=5)), (10, 1, 2, "add", at(hours=1), at(days=5))]
     for batch in (removal, late, removal):
@@ -74,12 +76,38 @@ def test_a_refresh_that_stopped_halfway_is_finished_by_the_next(spark, odd_dir,
     assert_matches_sql(refreshed, changes_sql.REFRESH_MUTUAL_COUNTS, odd_dir)
 
 
-def test_maintained_mutual_lists_equal_a_recomputation(spark, odd_dir, tmp_path):
-    tables, view = Dataset(spark, odd_dir), MutualLists(Folder(spark, tmp_path))
+@pytest.mark.parametrize(
+    ("view_type", "compute"), [(MutualLists, mutual_friends), (MutualCounts, mutual_counts)]
+)
+def test_revised_mutual_friends_equal_a_recomputation(spark, odd_dir, tmp_path, view_type, compute):
+    tables, view = Dataset(spark, odd_dir), view_type(Folder(spark, tmp_path), recompute_share=9)
     view.start(tables["friend_edges"])
-    for batch in (F.col("event_id") < 12, F.lit(True)):
+    for batch in (F.col("event_id") < 12, F.col("event_id") < 160, F.lit(True)):
         view.apply_events(tables["friend_events"].where(batch))
-        assert rows_of(view.table.read()) == rows_of(mutual_friends(Graph(view.links.links())))
+        assert rows_of(view.table.read()) == rows_of(compute(Graph(view.links.links())))
+
+
+def test_revised_counts_are_right_on_the_paths_for_huge_data(spark, odd_dir, at_scale, tmp_path):
+    tables, view = Dataset(spark, odd_dir), MutualCounts(Folder(spark, tmp_path), recompute_share=9)
+    view.start(tables["friend_edges"])
+    view.apply_events(tables["friend_events"])
+    links = [row[:2] for row in view.links.links().collect()]
+    lists, pairs = lists_of(links), pairs_of(friends_of(links))
+    assert rows_of(view.table.read()) == sorted((a, b, len(lists[a] & lists[b])) for a, b in pairs)
+
+
+def test_signed_links_add_up_to_the_links_also_across_a_snapshot(spark, tmp_path):
+    links = LinkTable(Folder(spark, tmp_path), compact_after=2)
+    links.start(frame(spark, [(1, 2, None)], "friend_edges"))
+    listed = {2}
+    for version, (added, removed) in enumerate([(3, 2), (2, 3), (2, 4), (4, 2)], 1):
+        changes_made = [(2 * version, 1, added, "add"), (2 * version + 1, 1, removed, "remove")]
+        events = [(*change, at(hours=version), at()) for change in changes_made]
+        links.merge_events(frame(spark, events, "friend_events"))
+        before, listed = listed, listed - {removed} | {added}
+        sums = rows_of(links.signed(version).groupBy("friend_id").sum("before", "after"))
+        expected = [(one, one in before, one in listed) for one in sorted(before | listed)]
+        assert [row for row in sums if any(row[1:])] == expected
 
 
 def test_maintained_friend_ages_equal_a_recomputation(spark, odd_dir, tmp_path):

@@ -29,7 +29,8 @@ def run(spark, tmp_path):
     write_lines(tmp_path / "profiles/a.txt", seven_users.PROFILES)
 
     def run_command(command, *options):
-        words = [str(tmp_path / word.lower()) if word.isupper() else word for word in command.split()]
+        words = command.split()
+        words = [str(tmp_path / word.lower()) if word.isupper() else word for word in words]
         return main([*words, *options])
 
     return run_command
@@ -111,11 +112,11 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(run, tmp_
     command, output = "all-reports 1 2 ADJACENCY PROFILES OUTPUT", tmp_path / "output"
     write_report = text_reports.write_report
 
-    def die_in_the_ranking(rows, path, *layout):
+    def die_in_the_ranking(rows, path, *layout, **options):
         if path.endswith("friend_age_ranking_report"):
-            write_report(rows.limit(1), path, *layout)
+            write_report(rows.limit(1), path, *layout, **options)
             raise OSError("the disk is full")
-        write_report(rows, path, *layout)
+        write_report(rows, path, *layout, **options)
 
     with monkeypatch.context() as patch:
         patch.setattr(text_reports, "write_report", die_in_the_ranking)

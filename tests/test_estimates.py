@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -30,7 +31,8 @@ def _triangle_count(friends):
 
 
 def _states(data_dir):
-    return {user: state for user, state in read_rows(data_dir, "profiles", "user_id", "state") if state}
+    rows = read_rows(data_dir, "profiles", "user_id", "state")
+    return {user: state for user, state in rows if state}
 
 
 def test_triangle_count(spark, data_dir):
@@ -104,13 +106,12 @@ def test_friend_age_percentiles(spark, data_dir):
         if user in states:
             averages[states[user]].append(average)
     found = rows_of(ages.approx_friend_age_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(s, p) for s in sorted(averages) for p in (10, 25, 50, 75, 90)]
+    assert [row[:2] for row in found] == list(product(sorted(averages), (10, 25, 50, 75, 90)))
     for state, percent, count, estimate in found:
         ordered = enumerate(sorted(averages[state]), 1)
         assert count == len(averages[state])
-        assert estimate in [
-            value for place, value in ordered if abs(place - count * percent / 100) <= count / 100 + 1
-        ]
+        aim, leeway = count * percent / 100, count / 100 + 1
+        assert estimate in [value for place, value in ordered if abs(place - aim) <= leeway]
 
 
 def test_most_similar_lists(spark, data_dir):
@@ -124,7 +125,8 @@ def test_most_similar_lists(spark, data_dir):
 def test_friends_are_sampled_uniformly(spark, data_dir):
     lists = {user: sorted(ids) for user, ids in brute_force.lists_of(_links(data_dir)).items()}
     found = set(rows_of(estimates.sample_friends_per_user(spark, data_dir)))
-    assert Counter(row[0] for row in found) == {user: min(len(ids), 5) for user, ids in lists.items()}
+    drawn = Counter(row[0] for row in found)
+    assert drawn == {user: min(len(ids), 5) for user, ids in lists.items()}
     places = []
     for user, friend, count, weight in found:
         assert (count, weight) == (len(lists[user]), count / min(count, 5))

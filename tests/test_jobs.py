@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kithgraph.plans.catalog import JOBS
-from tests.support import assert_matches_sql, physical_plan, run_sql
+from kithgraph.session import session_settings
+from tests.support import AT_SCALE, assert_matches_sql, physical_plan, run_sql
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 _ROWS_WITHOUT_INPUT = {"approx_triangle_count": 1, "approx_distance_distribution": 6}
@@ -22,11 +24,43 @@ def _sql_of(name):
 EXACT_JOBS = [name for name in JOBS if _sql_of(name)]
 
 
+def _check(spark, name, data_dir):
+    result = JOBS[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in _UNSCALABLE if operator in plan]
+    if name in EXACT_JOBS:
+        assert_matches_sql(result, _sql_of(name), data_dir)
+    else:
+        assert len(result.collect()) == _ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def _check_side_by_side(request, spark, data_dir):
+    """Check the jobs of all selected tests of a fixture at once; a tiny job keeps one core busy."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in reversed(tests)]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(_check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with session_settings(spark, AT_SCALE):
+        return _check_side_by_side(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, medium_dir):
+    return _check_side_by_side(request, spark, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return _check_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_odd_rows_match_sql_on_the_paths_for_huge_data(spark, odd_dir, at_scale, name):
-    result = JOBS[name](spark, odd_dir)
-    assert not [operator for operator in _UNSCALABLE if operator in physical_plan(result)]
-    assert_matches_sql(result, _sql_of(name), odd_dir)
+def test_odd_rows_match_sql_on_the_paths_for_huge_data(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 def test_odd_rows_give_every_exact_job_something_to_find(odd_dir):
@@ -35,15 +69,11 @@ def test_odd_rows_give_every_exact_job_something_to_find(odd_dir):
 
 @pytest.mark.sweep
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_data_matches_sql(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), _sql_of(name), medium_dir)
+def test_sample_data_matches_sql(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.sweep
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in EXACT_JOBS:
-        assert_matches_sql(result, _sql_of(name), empty_dir)
-    else:
-        assert len(result.collect()) == _ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -54,7 +54,8 @@ def test_inferred_states_beat_the_commonest_state(spark, medium_dir):
     trained = Counter(state for user, state in states.items() if user % 5)
     assert {row.predicted_state for row in found} <= trained.keys()
     held_out = [(states[user], predicted) for user, predicted, is_held_out in found if is_held_out]
-    gains = [(state == guess) - (state == max(trained, key=trained.get)) for state, guess in held_out]
+    commonest = max(trained, key=trained.get)
+    gains = [(state == guess) - (state == commonest) for state, guess in held_out]
     assert statistics.mean(gains) > 0.4
 
 

@@ -23,7 +23,7 @@ def load(spark, tmp_path):
 
 
 def _lines(rows, layout):
-    return [row.line for row in rows.orderBy(*layout.order()).select(layout.line()).collect()]
+    return [row.line for row in layout.sort(rows).select(layout.line()).collect()]
 
 
 def _averages(network, as_of=AS_OF):
@@ -31,7 +31,10 @@ def _averages(network, as_of=AS_OF):
 
 
 def _with_birth_date(user, text):
-    return [f"{line.rsplit(',', 1)[0]},{text}" if line.startswith(f"{user},") else line for line in PROFILES]
+    return [
+        f"{line.rsplit(',', 1)[0]},{text}" if line.startswith(f"{user},") else line
+        for line in PROFILES
+    ]
 
 
 @pytest.mark.parametrize(
@@ -80,7 +83,7 @@ def test_ages_are_as_of_today_by_default(load):
 
 
 def test_ties_at_the_bottom_keep_the_order_of_the_full_ranking(spark):
-    table = frame(spark, [(user, 1.0) for user in range(5)], "user_id BIGINT, avg_friend_age DOUBLE")
+    table = frame(spark, [(n, 1.0) for n in range(5)], "user_id BIGINT, avg_friend_age DOUBLE")
     assert kg.bottom_by_age(table, 2).collect() == [(1, 3, 1.0), (2, 4, 1.0)]
 
 

@@ -1,20 +1,22 @@
 """The building blocks that keep hot keys out of single tasks: same results, balanced work."""
 
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kithgraph import Graph, mutual_counts, mutual_friends
+from kithgraph import Graph, mutual_counts, mutual_friends, top_mutual_pairs
 from kithgraph.operators.ordering import OrderedGroups, with_position
+from kithgraph.operators.point_in_time import mutual_counts_at_time
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.suggestions import suggest_friends
 from kithgraph.operators.triangles import triangles
 from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, session_settings
 from tests.brute_force import friends_of, lists_of, pairs_of
-from tests.support import frame, graph_of, rows_of
+from tests.support import both_ways, frame, graph_of, rows_of
 
 _EIGHT_FIXED_PARTITIONS = {
     "spark.sql.shuffle.partitions": "8",
@@ -41,7 +43,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_never_changes_a_join(spark, how):
     rows = _a_third_on_one_key(spark, 30)
-    table = frame(spark, [(2**40, 1), (2**40, 2), (4, 3), (5, 4), (None, 5)], "key BIGINT, n BIGINT")
+    entries = [(2**40, 1), (2**40, 2), (4, 3), (5, 4), (None, 5)]
+    table = frame(spark, entries, "key BIGINT, n BIGINT")
     salted = HotKeys({2**40: 5, 4: 2, 7: 3}).join(rows, table, "key", how)
     assert rows_of(salted) == rows_of(rows.join(table, "key", how))
 
@@ -108,3 +111,24 @@ def test_three_hubs_do_not_make_the_work_quadratic(spark):
         assert triangles(graph).count() == 3 * fans + 1
         suggested = suggest_friends(graph).agg(F.count("*"), F.max("candidate_id"))
         assert suggested.first() == (10 * fans, 10)
+
+
+@pytest.mark.parametrize("clique_size", [3, 12], ids=["short_lists_win", "long_lists_win"])
+def test_the_top_pair_is_found_among_long_and_short_lists(spark, at_scale, clique_size):
+    unreturned = [(lister, -lister * 10 - n) for lister in range(100, 250) for n in range(6)]
+    links = unreturned + both_ways([(100, 101), *combinations(range(clique_size), 2)])
+    assert rows_of(top_mutual_pairs(graph_of(spark, links), k=1)) == [(1, 0, 1, clique_size - 2)]
+
+
+def test_a_much_asked_pair_does_not_cost_requests_times_changes(spark):
+    """Looking up 30,000 changing mutual friends for each of 30,000 requests would never finish."""
+    seconds = spark.range(30_000).withColumn("second", F.timestamp_seconds("id"))
+    graph = Graph(seconds.selectExpr("-1L AS user_id", "id AS friend_id"))
+    events = seconds.selectExpr(
+        "id AS event_id", "-2L AS user_id", "id AS friend_id", "'add' AS kind", "second AS event_at"
+    )
+    requests = seconds.selectExpr(
+        "id AS request_id", "-1L AS user_a", "-2L AS user_b", "second AS requested_at"
+    )
+    answers = rows_of(mutual_counts_at_time(graph, events, requests))
+    assert answers == [(second, False, second + 1) for second in range(30_000)]
