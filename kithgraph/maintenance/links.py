@@ -13,20 +13,15 @@ from kithgraph.sources.versioned import COMPACT_AFTER, KeyedTable
 
 _SCHEMA = (
     "user_id BIGINT, friend_id BIGINT, is_listed BOOLEAN, decided_at TIMESTAMP, "
-    "decided_by BIGINT, flipped_in BIGINT"
+    "decided_by BIGINT, flip INT"
 )
 
 
-def _flip() -> Column:
-    """1 for a row that made its link, -1 for one that broke it, and 0 for any other."""
-    return F.when(F.col("flipped_in").isNull(), 0).when(F.col("is_listed"), 1).otherwise(-1)
-
-
 class LinkTable:
     """Links, each with the event that decided it. Version 0 holds the links it started from.
 
-    A removed link keeps its row, so an older add that arrives late cannot bring it back. A row
-    that makes or breaks its link, and does not just confirm it, has its version as ``flipped_in``.
+    A removed link keeps its row, so an older add that arrives late cannot bring it back. A row's
+    ``flip`` is 1 if it made the link, -1 if it broke it, and 0 if it changed nothing.
     """
 
     def __init__(self, folder: Folder, compact_after: int = COMPACT_AFTER):
@@ -39,7 +34,7 @@ class LinkTable:
         """Save the stored links, each with its earliest time, unless the table already exists."""
         links = timed_edges.where(F.col("friend_id").isNotNull()).groupBy(*LINK)
         rows = links.agg(F.min("listed_at").alias("decided_at"))
-        undecided = {"decided_by": F.lit(None), "flipped_in": F.lit(None)}
+        undecided = {"decided_by": F.lit(None), "flip": F.lit(1)}
         self.table.commit(0, rows.withColumns({"is_listed": F.lit(True), **undecided}))
 
     def merge_events(self, events: DataFrame, version: int | None = None) -> None:
@@ -50,11 +45,10 @@ class LinkTable:
         is_newer = F.col("stored_decided_by").isNull() | (
             F.struct("event_at", "event_id") > F.struct("stored_decided_at", "stored_decided_by")
         )
-        flips = F.col("is_listed") != F.col("stored_is_listed").eqNullSafe(True)
         decided = {
             "decided_at": F.col("event_at"),
             "decided_by": F.col("event_id"),
-            "flipped_in": F.when(flips, version),
+            "flip": F.expr("INT(is_listed) - zeroifnull(INT(stored_is_listed))"),
         }
         self.table.commit(version, merged.where(is_newer).withColumns(decided))
 
@@ -66,9 +60,9 @@ class LinkTable:
     def add_links(self, edges: DataFrame) -> None:
         """Add the undated links that the table has never held."""
         version = self.table.version + 1
-        new = self.table.with_stored(edges).where(F.col("stored_is_listed").isNull())
+        new = edges.select(*LINK).distinct().join(self.table.unmerged(version), LINK, "left_anti")
         undecided = {"decided_at": F.lit(None), "decided_by": F.lit(None)}
-        added = {"is_listed": F.lit(True), "flipped_in": F.lit(version)}
+        added = {"is_listed": F.lit(True), "flip": F.lit(1)}
         self.table.commit(version, new.withColumns({**added, **undecided}))
 
     def links(self, version: int | None = None) -> DataFrame:
@@ -78,19 +72,23 @@ class LinkTable:
 
     def flips(self, version: int) -> DataFrame:
         """The links that ``version`` made or broke, with a ``flip`` of 1 or -1."""
-        flipped = self.table.changes(version).where(F.col("flipped_in").isNotNull())
-        return flipped.select(*LINK, _flip().alias("flip"))
+        return self.table.changes(version).where(F.col("flip") != 0).select(*LINK, "flip")
 
-    def signed(self, version: int) -> DataFrame:
-        """The links around ``version`` as rows with the weights ``before`` and ``after``.
+    def weighted(self, version: int) -> DataFrame:
+        """The links after ``version`` as rows with a ``weight``, read without any shuffle.
 
         A link may have a few rows. Their weights add up to 1 if it exists and to 0 if not, so
-        sums of products over joins come out right and the table is read without any shuffle.
+        sums of products of weights over joins come out right.
         """
-        after = F.when(F.col("is_base"), F.col("is_listed").cast("int")).otherwise(_flip())
-        before = after - F.when(F.col("flipped_in") == version, _flip()).otherwise(0)
-        rows = self.table.unmerged(version).withColumns({"before": before, "after": after})
-        return rows.where("before != 0 OR after != 0").select(*LINK, "before", "after")
+        weight = F.when(F.col("is_base"), F.col("is_listed").cast("int")).otherwise(F.col("flip"))
+        rows = self.table.unmerged(version).select(*LINK, weight.alias("weight"))
+        return rows.where(F.col("weight") != 0)
+
+    def signed(self, version: int) -> DataFrame:
+        """Like ``weighted``, with one weight for ``before`` the version and one for ``after``."""
+        earlier = self.weighted(version - 1).select(*LINK, "weight", "weight")
+        flips = self.flips(version).select(*LINK, F.lit(0), "flip")
+        return earlier.union(flips).toDF(*LINK, "before", "after")
 
     def friendship_flips(self, version: int) -> DataFrame:
         """The pairs who became or ceased to be friends in ``version``, with their ``flip``."""

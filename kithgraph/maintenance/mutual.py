@@ -111,7 +111,8 @@ class _MutualView(LinkView):
         return self._revised_rows(version)
 
     def _recomputed_rows(self, version: int) -> DataFrame:
-        fresh, value = self._compute(Graph(self.links.links(version))), F.col(self._column)
+        fresh = self._compute(Graph(materialize(self.links.links(version).select(*LINK))))
+        value = F.col(self._column)
         compared = fresh.join(self.table.read().toDF(*PAIR, "stored"), PAIR, "full")
         differing = compared.where(~value.eqNullSafe(F.col("stored")))
         return differing.withColumn(IS_REMOVED, value.isNull())

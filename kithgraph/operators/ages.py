@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import DAYS_PER_YEAR, age_days, average_age, today
@@ -143,10 +143,16 @@ def friend_age_spread(graph: Graph, profiles: DataFrame, as_of: date) -> DataFra
     per_day = aged.groupBy("user_id", "age_days").agg(
         F.count("*").alias("friends"), F.min("friend_id").alias("first_id")
     )
-    return per_day.groupBy("user_id").agg(
+    of_user = Window.partitionBy("user_id")
+    up_to_day = of_user.orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)
+    past_half = 2 * F.sum("friends").over(up_to_day) - F.sum("friends").over(of_user)
+    ranked, age = per_day.withColumn("past_half", past_half), F.col("age_days") / DAYS_PER_YEAR
+    lower_middle = F.min(F.when(F.col("past_half") >= 0, age))
+    upper_middle = F.min(F.when(F.col("past_half") > 0, age))
+    return ranked.groupBy("user_id").agg(
         F.sum("friends").alias("known_count"),
-        (F.min("age_days") / DAYS_PER_YEAR).alias("min_age"),
-        (F.percentile("age_days", 0.5, F.col("friends")) / DAYS_PER_YEAR).alias("median_age"),
-        (F.max("age_days") / DAYS_PER_YEAR).alias("max_age"),
+        F.min(age).alias("min_age"),
+        ((lower_middle + upper_middle) / 2).alias("median_age"),
+        F.max(age).alias("max_age"),
         F.max_by("first_id", "age_days").alias("oldest_friend_id"),
     )

@@ -118,10 +118,12 @@ class Graph:
     ) -> DataFrame:
         """Join a table keyed by ``user_id`` to the ``on`` column of rows derived from the graph.
 
-        The rows of hubs are salted, so the join is balanced even when nothing is broadcast.
+        Unless the table fits a broadcast, the hubs are looked for and their rows are salted.
         """
-        hubs = HotKeys() if fits_broadcast(per_user) else self.hubs
-        return hubs.join(rows, per_user.withColumnRenamed("user_id", on), on, how)
+        table = per_user.withColumnRenamed("user_id", on)
+        if self._hubs is None and fits_broadcast(table):
+            return rows.join(F.broadcast(table), on, how)
+        return self.hubs.join(rows, table, on, how)
 
     def attach_both(self, pairs: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """``attach`` to both users of a pair; the new columns end in ``_a`` and ``_b``."""

@@ -35,7 +35,9 @@ class Overlap:
 
     def counts(self, name: str = "mutual_count") -> DataFrame:
         """One row per pair with the number of ids on both lists, 0 included."""
-        return self._per_pair(F.size("mutual_friends").cast("bigint"), F.count("mutual_id"), name)
+        # Behind a one-row generator, a filter on the count does not intersect the lists again.
+        size = F.explode(F.array(F.size("mutual_friends").cast("bigint")))
+        return self._per_pair(size, F.count("mutual_id"), name)
 
     def smallest(self, name: str) -> DataFrame:
         """One row per pair with the smallest id on both lists, null if there is none."""

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import shuffled
-from kithgraph.operators.edges import PAIR
+from kithgraph.operators.edges import PAIR, pair_of
 from kithgraph.operators.frames import other_columns
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import OrderedGroups, top_per_group
 from kithgraph.operators.skew import HotKeys
 from kithgraph.session import list_limit, shuffle_partitions
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_counted
 
 # Keeps a bound such as 0.3 * 10 from being taken for a little more than 3.
 _SLACK = 1e-9
@@ -33,34 +33,40 @@ def lister_counts(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("friend_id").alias("user_id")).agg(F.count("*").alias("listers"))
 
 
-def co_listers(entries: DataFrame, keys: Sequence[str] = ("friend_id",)) -> DataFrame:
-    """One row of ``user_a < user_b`` for every two ``entries`` that agree on ``keys``.
+def co_listers(
+    entries: DataFrame, keys: Sequence[str] = ("friend_id",), may_lead: Column | None = None
+) -> DataFrame:
+    """One row of ``user_a, user_b`` for every ordered two of saved ``entries`` with equal ``keys``.
 
-    ``entries`` must already be filtered down to the ids worth meeting on. Their ``listers``
-    column bounds the size of a key's group, which is cut into blocks so that a task pairs at most
-    about a list limit of users with as many others. Further columns get ``_a`` and ``_b``.
+    ``entries`` must already be filtered down to the ids worth meeting on. Only those that pass
+    ``may_lead`` become ``user_a``. Further columns get ``_a`` and ``_b``. A large group is cut
+    into blocks, so that a task pairs at most about a list limit of users with as many others.
     """
     spark = entries.sparkSession
-    blocks = F.ceil(F.col("listers") / list_limit(spark))
-    own_block = F.pmod(shuffled("user_id"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    details = other_columns(entries, [*keys, "user_id", "listers"])
+    takes_part = {"a": F.lit(True) if may_lead is None else may_lead, "b": F.lit(True)}
+    block_counts = [
+        F.ceil(F.count_if(test) / list_limit(spark)).alias(f"blocks_{side}")
+        for side, test in takes_part.items()
+    ]
+    large, _ = materialize_counted(entries.groupBy(*keys).agg(*block_counts).where("blocks_b > 1"))
+    sized = entries.join(large, list(keys), "left").fillna(1, ["blocks_a", "blocks_b"])
+    details = other_columns(entries, [*keys, "user_id"])
     cell = [*keys, "block_a", "block_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        return entries.select(
+        rows = sized.where(takes_part[own] & (F.col("blocks_a") > 0)).select(
             *keys,
-            own_block.alias(f"block_{own}"),
-            every_block.alias(f"block_{other}"),
+            F.pmod(shuffled("user_id"), f"blocks_{own}").alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}"),
             F.col("user_id").alias(f"user_{own}"),
             *(F.col(name).alias(f"{name}_{own}") for name in details),
-        ).repartition(shuffle_partitions(spark), *cell)
+        )
+        return rows.repartition(shuffle_partitions(spark), *cell)
 
-    met = side("a", "b").join(side("b", "a"), cell)
-    return met.where(F.col("user_a") < F.col("user_b")).drop("block_a", "block_b")
+    return side("a", "b").join(side("b", "a"), cell).drop("block_a", "block_b")
 
 
-def without_most_popular(graph: Graph, entries: DataFrame, count: int) -> DataFrame:
+def _without_most_popular(graph: Graph, entries: DataFrame, count: int) -> DataFrame:
     """Drop from each user's ``entries`` the ``count`` ids with the most ``listers``."""
     last = top_per_group(entries, "user_id", [F.desc("listers"), "friend_id"], count)
     dropped = last.groupBy("user_id").agg(F.collect_list("friend_id").alias("dropped"))
@@ -68,11 +74,24 @@ def without_most_popular(graph: Graph, entries: DataFrame, count: int) -> DataFr
     return graph.attach(entries, dropped, how="left").where(~is_dropped).drop("dropped")
 
 
-def shared_counts(graph: Graph, candidates: DataFrame) -> DataFrame:
+def _shared_counts(graph: Graph, candidates: DataFrame) -> DataFrame:
     """The distinct ``candidates`` with the exact ``shared_count`` of their two lists."""
     return graph.lists.overlap(materialize(candidates.distinct())).counts("shared_count")
 
 
+def pairs_sharing(
+    graph: Graph, entries: DataFrame, min_shared: int, keys: Sequence[str] = ("friend_id",)
+) -> DataFrame:
+    """``user_a < user_b`` and ``shared_count`` of the users whose lists share ``min_shared`` ids.
+
+    ``entries`` is a saved table of the graph's links with the number of ``listers`` of their
+    ``keys``. Further keys beside ``friend_id`` confine the pairs to groups of users.
+    """
+    telling = materialize(_without_most_popular(graph, entries, min_shared - 1))
+    candidates = co_listers(telling, keys).where("user_a < user_b").select(*PAIR)
+    return _shared_counts(graph, candidates).where(F.col("shared_count") >= min_shared)
+
+
 def _described_entries(graph: Graph) -> DataFrame:
     """Every link with its friend's ``listers`` and its list's ``size`` and ``fingerprint``.
 
@@ -86,62 +105,73 @@ def _described_entries(graph: Graph) -> DataFrame:
     return materialize(graph.attach(entries, lister_counts(lists.links()), "friend_id"))
 
 
-def _may_qualify(most_shared: Column, min_similarity: float, min_shared: int) -> Column:
-    """Whether two lists that share at most ``most_shared`` ids can still be similar enough.
+def _prefixes(graph: Graph, min_similarity: float, min_shared: int) -> DataFrame:
+    """The entries that can be the rarest id which their list shares with a similar one.
 
-    Every bit in which their fingerprints differ proves an id that is on only one list (Sandes,
-    Teodoro and Melo, 2020). That rules out most candidates before they are ever shuffled.
+    ``remaining`` counts the entry and the more popular ids of its list.
     """
-    sizes = F.col("size_a") + F.col("size_b")
-    unshared = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
-    needed = F.greatest(sizes * (min_similarity / (1 + min_similarity) - _SLACK), F.lit(min_shared))
-    return F.least(most_shared, (sizes - unshared) / 2) >= needed
-
-
-def _verified(graph: Graph, met: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    counted = shared_counts(graph, met.select(*PAIR, "size_a", "size_b"))
-    on_either = F.col("size_a") + F.col("size_b") - F.col("shared_count")
-    scored = counted.select(
-        *PAIR, "shared_count", (F.col("shared_count") / on_either).alias("similarity")
-    )
-    return scored.where(
-        (F.col("shared_count") >= min_shared) & (F.col("similarity") >= min_similarity)
-    )
-
-
-def similar_lists(graph: Graph, min_similarity: float = 0.5, min_shared: int = 3) -> DataFrame:
-    """All pairs whose lists share ``min_shared`` ids and reach a Jaccard ``min_similarity``."""
     level = F.floor(4 * F.log2("listers"))
     most_popular_first = OrderedGroups(
         keys=["user_id"],
-        order=[-level, shuffled("friend_id"), "friend_id"],
-        stretch=F.struct(-level, F.shiftright(shuffled("friend_id"), _STRETCH_SHIFT)),
+        order=[F.desc("level"), "draw", "friend_id"],
+        stretch=F.struct(-F.col("level"), F.shiftright("draw", _STRETCH_SHIFT)),
         hot=graph.hubs,
     )
-    ranked = most_popular_first.sum_before(_described_entries(graph), F.lit(1), "behind")
+    entries = _described_entries(graph).where((F.col("size") >= min_shared) & (level > 0))
+    entries = entries.withColumns({"level": level, "draw": shuffled("friend_id")})
+    ranked = most_popular_first.sum_before(entries, F.lit(1), "more_popular")
+    remaining = (F.col("more_popular") + 1).alias("remaining")
     fewest_shared = F.greatest(F.col("size") * (min_similarity - _SLACK), F.lit(min_shared))
-    prefixes = materialize(ranked.where(F.col("behind") + 1 >= fewest_shared))
+    placed = ranked.select("user_id", "friend_id", "size", "fingerprint", remaining)
+    return placed.where(F.col("remaining") >= fewest_shared)
+
+
+def _similar_pairs(
+    graph: Graph, prefixes: DataFrame, min_similarity: float, min_shared: int
+) -> DataFrame:
+    """The qualifying pairs among the users who meet on ``prefixes``, with their exact values.
+
+    The shorter list of a pair leads. It must share a larger part of itself, so fewer of its
+    entries take part (Xiao, Wang, Lin and Yu, 2008). Every bit in which two fingerprints differ
+    proves an id that is on only one list (Sandes, Teodoro and Melo, 2020). These bounds rule out
+    most candidates before they are ever shuffled.
+    """
+
+    def needed(sizes: Column) -> Column:
+        share = min_similarity / (1 + min_similarity) - _SLACK
+        return F.greatest(sizes * share, F.lit(min_shared))
 
-    # At their rarest shared id, both lists must still have enough ids to come.
-    attainable = F.least("behind_a", "behind_b") + 1
-    met = co_listers(prefixes).where(_may_qualify(attainable, min_similarity, min_shared))
-    return _verified(graph, met, min_similarity, min_shared)
+    may_lead = F.col("remaining") >= needed(2 * F.col("size"))
+    met = co_listers(materialize(prefixes), may_lead=may_lead)
+    met = met.where("size_a < size_b OR (size_a = size_b AND user_a < user_b)")
+    sizes, shared = F.col("size_a") + F.col("size_b"), F.col("shared_count")
+    unshared = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
+    most_shared = F.least("remaining_a", "remaining_b", (sizes - unshared) / 2)
+    candidates = met.where(most_shared >= needed(sizes)).select(*PAIR, "size_a", "size_b")
+
+    similarity = (shared / (sizes - shared)).alias("similarity")
+    scored = _shared_counts(graph, candidates).select(*pair_of(*PAIR), shared, similarity)
+    return scored.where((shared >= min_shared) & (F.col("similarity") >= min_similarity))
+
+
+def similar_lists(graph: Graph, min_similarity: float = 0.5, min_shared: int = 3) -> DataFrame:
+    """All pairs whose lists share ``min_shared`` ids and reach a Jaccard ``min_similarity``."""
+    prefixes = _prefixes(graph, min_similarity, min_shared)
+    return _similar_pairs(graph, prefixes, min_similarity, min_shared)
 
 
 def most_similar_lists(
     graph: Graph, min_similarity: float = 0.3, min_shared: int = 3, sketch_size: int = 12
 ) -> DataFrame:
-    """Most of the pairs of ``similar_lists``, at a cost that does not grow with list length.
+    """Most of the pairs of ``similar_lists``, from candidates that do not grow with list length.
 
-    Users meet only on a bottom-k sketch: the first ``sketch_size`` ids of their list in a random
-    order. A pair of long lists is missed with a chance near ``(1 - similarity) ** sketch_size``.
-    Equal lists, and lists that fit the sketch, are never missed. Reported values are exact.
+    A low threshold makes prefixes nearly as long as lists. Here users meet only on a bottom-k
+    sketch: the ``sketch_size`` rarest ids of their prefix that somebody else lists too. Equal
+    lists, and lists whose prefixes fit the sketch, are never missed. Reported values are exact.
     """
-    telling = without_most_popular(graph, _described_entries(graph), min_shared - 1)
-    sketches = top_per_group(telling, "user_id", [shuffled("friend_id"), "friend_id"], sketch_size)
-    met = co_listers(materialize(sketches.drop("position")))
-    met = met.where(_may_qualify(F.least("size_a", "size_b"), min_similarity, min_shared))
-    return _verified(graph, met, min_similarity, min_shared)
+    prefixes = _prefixes(graph, min_similarity, min_shared)
+    sketches = top_per_group(prefixes, "user_id", [F.desc("remaining")], sketch_size)
+    return _similar_pairs(graph, sketches.drop("position"), min_similarity, min_shared)
 
 
 def _namesakes(profiles: DataFrame) -> tuple[DataFrame, HotKeys]:
@@ -166,8 +196,7 @@ def duplicate_accounts(graph: Graph, profiles: DataFrame, min_shared: int = 2) -
     listers = entries.groupBy(*keys).agg(F.count("*").alias("listers"))
     entries = materialize((crowded | graph.hubs).join(entries, listers, keys))
 
-    met = co_listers(without_most_popular(graph, entries, min_shared - 1), keys)
-    pairs = shared_counts(suspects, met.select(*PAIR)).where(F.col("shared_count") >= min_shared)
+    pairs = pairs_sharing(suspects, entries, min_shared, keys)
     same_person = (F.col("name_a") == F.col("name_b")) & (F.col("dob_a") == F.col("dob_b"))
     return (
         graph.attach_both(pairs, accounts)

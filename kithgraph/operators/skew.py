@@ -84,9 +84,10 @@ class HotKeys:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be salted")
         keys = [on] if isinstance(on, str) else list(on)
-        if table_rows is not None and fits_broadcast(table, table_rows):
+        # With hot keys a small table is hinted, or adaptive planning might shuffle it unsalted.
+        if (self or table_rows is not None) and fits_broadcast(table, table_rows):
             return rows.join(F.broadcast(table), keys, how)
-        if not self or fits_broadcast(table):
+        if not self:
             return rows.join(table, keys, how)
         salted, copied = self._salt(rows, keys, "_salt"), self._copy(table, keys, "_salt")
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -20,14 +20,9 @@ from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import Lookups
 from kithgraph.operators.ordering import top_per_group
-from kithgraph.operators.similarity import (
-    co_listers,
-    lister_counts,
-    shared_counts,
-    without_most_popular,
-)
+from kithgraph.operators.similarity import lister_counts, pairs_sharing
 from kithgraph.operators.skew import HotKeys
-from kithgraph.session import list_limit
+from kithgraph.session import list_limit, shuffle_partitions
 from kithgraph.sources.scratch import materialize, materialize_counted
 
 
@@ -39,14 +34,17 @@ def _through_ordinary_friends(graph: Graph, fans: Graph) -> DataFrame:
     """
     entries = graph.attach(graph.ties, graph.popular, "friend_id", "left_anti")
     entries = materialize(fans.lists.with_short_list(entries, "user_id", "popular"))
-    met = co_listers(entries.withColumn("listers", F.lit(list_limit(graph.spark))))
+    # The join multiplies its rows, so its partitions must not be merged for being small.
+    spread = entries.select(*LINK, "popular").repartition(shuffle_partitions(graph.spark), LINK[1])
+    one, other = (spread.toDF(f"user_{side}", "friend_id", f"popular_{side}") for side in "ab")
+    met = one.join(other, "friend_id").where("user_a < user_b")
     popular = F.size(F.array_intersect("popular_a", "popular_b")).cast("bigint").alias("popular")
     rows = met.select(*PAIR, F.lit(1).alias("ordinary"), popular)
 
     overloaded = graph.attach(entries.select(*LINK), fans.popular, how="left_semi")
     partners = overloaded.join(entries.select(*LINK).toDF("partner", "friend_id"), "friend_id")
     pairs, _ = materialize_counted(partners.select(*pair_of("user_id", "partner")).distinct())
-    return rows.unionByName(fans.lists.overlap(pairs).counts("popular"), allowMissingColumns=True)
+    return stack_rows(rows, fans.lists.overlap(pairs).counts("popular"))
 
 
 def _circles(graph: Graph, fans: Graph, min_common: int) -> DataFrame:
@@ -74,8 +72,7 @@ def _related_circles(fans: Graph, members: DataFrame, min_common: int) -> DataFr
     circles = fans.lists_of(founders)
     links = circles.lists.links()
     entries = materialize(circles.attach(links, lister_counts(links), "friend_id"))
-    met = co_listers(without_most_popular(circles, entries, min_common - 1))
-    pairs = shared_counts(circles, met.select(*PAIR)).where(F.col("shared_count") >= min_common)
+    pairs = pairs_sharing(circles, entries, min_common)
     own = circles.lists.sizes("size").select("user_id", "user_id", "size")
     return materialize(both_directions(pairs).union(own).toDF("circle", "other", "common_count"))
 

@@ -8,6 +8,7 @@ threshold and shuffles it beyond that.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from kithgraph.session import fits_broadcast
 from kithgraph.sources.files import Folder, OwnFolder
 
+_LOG = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Ids are too diverse for dictionaries, which would also hide a table's size from the planner.
@@ -127,10 +130,11 @@ class IterationState:
         Frames built on the previous state can no longer be read afterwards.
         """
         previous, self._folder = self._folder, scratch_folder(frame.sparkSession)
-        result = _save_measured(frame, self._folder, **metrics)
+        state, measured = _save_measured(frame, self._folder, **metrics)
+        _LOG.info("saved an iteration's state: %s", measured)
         if previous is not None:
             previous.remove()
-        return result
+        return state, measured
 
 
 class Layers:

@@ -8,6 +8,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import key_set
 
+_LOG = logging.getLogger(__name__)
+
 IS_REMOVED = "is_removed"
 COMPACT_AFTER = 16
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -59,6 +62,7 @@ class BatchLog:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         typed.write.parquet(attempt.path)
         attempt.mark_finished()
+        _LOG.info("committed %s", attempt.path)
 
     def _paths(self, kind: str, up_to: int | None = None) -> dict[int, str]:
         paths = {}

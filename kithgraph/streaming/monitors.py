@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kithgraph.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_number
 from kithgraph.operators.edges import LINK, drop_self_loops
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.logs import is_link_change
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import materialize_measured
@@ -170,9 +171,8 @@ class BurstMonitor(_Monitor):
         absorbed = grown.select("user_id", F.inline("absorbed"), F.lit(True).alias(IS_REMOVED))
         recent = self._adds.read(batch_id).where(_is_since("event_at", measured["earliest"]))
         alerts = self._with_target_counts(grown.where(is_alert), recent)
-        alerts = alerts.unionByName(absorbed.where(is_alert), allowMissingColumns=True)
-        self._alerts.commit(batch_id, alerts)
-        self._bursts.commit(batch_id, grown.unionByName(absorbed, allowMissingColumns=True))
+        self._alerts.commit(batch_id, stack_rows(alerts, absorbed.where(is_alert)))
+        self._bursts.commit(batch_id, stack_rows(grown, absorbed))
 
     def _cell(self, instant: str) -> Column:
         return period_number(instant, self._gap)

@@ -14,6 +14,8 @@ DEFAULT_BATCH_COUNT = 3
 
 def _batch_number(log: DataFrame, arrival: str, batch_count: int) -> Column:
     """Numbers from 0 that cut the span of the ``arrival`` column into equal, ordered parts."""
+    if batch_count < 1:
+        raise ValueError("batch_count must be at least 1")
     position = F.col(arrival).cast("double")
     first, last = log.agg(F.min(position), F.max(position)).first()
     if first == last:

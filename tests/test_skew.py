@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kithgraph import Graph, mutual_counts, mutual_friends, top_mutual_pairs
 from kithgraph.operators.ordering import OrderedGroups, with_position
 from kithgraph.operators.point_in_time import mutual_counts_at_time
+from kithgraph.operators.similarity import most_similar_lists
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.suggestions import suggest_friends
 from kithgraph.operators.triangles import triangles
@@ -132,3 +133,11 @@ def test_a_much_asked_pair_does_not_cost_requests_times_changes(spark):
     )
     answers = rows_of(mutual_counts_at_time(graph, events, requests))
     assert answers == [(second, False, second + 1) for second in range(30_000)]
+
+
+def test_lists_that_share_only_three_hubs_are_never_compared(spark):
+    """Each two of these 100,000 users share the hubs, but only twins share their other ids."""
+    own_ids = "sequence(id DIV 2 * 7, id DIV 2 * 7 + 6)"
+    lists = spark.range(100_000).selectExpr("id", f"concat(array(-1L, -2L, -3L), {own_ids})")
+    found = most_similar_lists(Graph.from_lists(lists.toDF("user_id", "friends")))
+    assert rows_of(found) == [(user, user + 1, 10, 1.0) for user in range(0, 100_000, 2)]
