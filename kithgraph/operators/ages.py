@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import DAYS_PER_YEAR, age_days, average_age, today
 from kithgraph.functions.text import address, has_known_state
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.ordering import top_per_group, top_rows
+from kithgraph.operators.ordering import top_per_group, top_rows, with_position
 from kithgraph.session import fits_broadcast
 from kithgraph.sources.reports import USER_AGE
+from kithgraph.sources.scratch import materialize
 
 # An estimated percentile is at most 1/2000 of its group away from the true position.
 _PERCENTILE_ACCURACY = 2000
@@ -92,6 +93,17 @@ def bottom_by_age(table: DataFrame, k: int = 15) -> DataFrame:
     return top_rows(last, USER_AGE.order(), k)
 
 
+def rank_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each user's position and average in two rankings; null in one that lacks the user."""
+
+    def placed(table: DataFrame, label: str) -> DataFrame:
+        averages = materialize(table.select("user_id", "avg_friend_age"))
+        numbered = with_position(averages, USER_AGE.order())
+        return numbered.toDF(f"{label}_position", "user_id", f"{label}_avg")
+
+    return placed(earlier, "earlier").join(placed(later, "later"), "user_id", "full")
+
+
 def bottom_per_state(averages: DataFrame, profiles: DataFrame, k: int = 15) -> DataFrame:
     """``bottom_by_age`` among the residents of each known state."""
     residents = averages.join(profiles.where(has_known_state()), "user_id")

@@ -84,7 +84,6 @@ def _looked_up(shared: DataFrame, timeline: DataFrame, lookups: Lookups) -> Data
 
 def _replayed(shared: DataFrame, timeline: DataFrame, lookups: Lookups, hubs: HotKeys) -> DataFrame:
     """Rows of ``request_id`` and ``term``, the number of ``shared`` ids that both then list."""
-    shared, _ = materialize_counted(shared)
     is_of_a, is_request = F.col("is_of_a"), F.col("request_id").isNotNull()
     changes = hubs.join_many(timeline, _two_links(shared), LINK)
     changes, by_id = _in_time_order(changes, [*PAIR, "mutual_id"], is_of_a)
@@ -116,11 +115,12 @@ def mutual_counts_at_time(graph: Graph, events: DataFrame, requests: DataFrame)
     change_count = F.col("change_count")
     is_much_asked = F.col("times_asked") > F.greatest(change_count, F.lit(list_limit(graph.spark)))
     steady = shared.where(change_count == 0).groupBy(*PAIR).agg(F.count("*").alias("term"))
-    terms = stack_rows(
-        lookups.with_answers(steady, "inner"),
-        _replayed(shared.where((change_count > 0) & is_much_asked), timeline, lookups, hubs),
-        _looked_up(shared.where((change_count > 0) & ~is_much_asked), timeline, lookups),
-    )
+    changing = shared.where(change_count > 0)
+    looked_up = _looked_up(changing.where(~is_much_asked), timeline, lookups)
+    terms = stack_rows(looked_up, lookups.with_answers(steady, "inner"))
+    to_replay, replay_count = materialize_counted(changing.where(is_much_asked))
+    if replay_count:
+        terms = stack_rows(terms, _replayed(to_replay, timeline, lookups, hubs))
     return terms.groupBy("request_id").agg(
         F.bool_or("were_friends").alias("were_friends"), F.sum("term").alias("mutual_count")
     )

@@ -12,6 +12,7 @@ from kithgraph.functions.text import has_known_state
 from kithgraph.operators.ages import known_ages
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.triangles import possible_pairs, triangles
 
 UNKNOWN_AGE_BAND = -1
@@ -112,3 +113,19 @@ def state_connections(graph: Graph, profiles: DataFrame) -> DataFrame:
     possible = F.when(F.col("state_a") == F.col("state_b"), within).otherwise(across)
     connectedness = (F.col("friendship_count") / possible).alias("connectedness")
     return matrix.select(*ends, "friendship_count", connectedness)
+
+
+def closeness_by_mutual_count(graph: Graph, profiles: DataFrame) -> DataFrame:
+    """Per number of mutual friends: how many pairs have it, and how alike the two users are.
+
+    ``same_city_share`` is over the pairs who both name a city and state, and ``mean_age_gap``, in
+    years, over those who both have a birth date. Either is null without such pairs.
+    """
+    place = F.when(has_known_state() & (F.col("city") != ""), F.struct("state", "city"))
+    details = profiles.select("user_id", place.alias("place"), "dob")
+    pairs = graph.attach_both(mutual_counts(graph), details, "left")
+    return pairs.groupBy("mutual_count").agg(
+        F.count("*").alias("pair_count"),
+        F.avg((F.col("place_a") == F.col("place_b")).cast("int")).alias("same_city_share"),
+        (F.avg(F.abs(F.datediff("dob_a", "dob_b"))) / DAYS_PER_YEAR).alias("mean_age_gap"),
+    )

@@ -145,3 +145,16 @@ def score_suggestions(graph: Graph, suggestions: DataFrame) -> DataFrame:
     """Add ``link_scores`` to the rows whose ``user_id`` and ``candidate_id`` differ."""
     lookups = Lookups(suggestions, "user_id", "candidate_id")
     return lookups.with_answers(link_scores(lookups.prepare(graph), lookups.pairs))
+
+
+def acceptance_rates(scored: DataFrame) -> DataFrame:
+    """Per ``common_count`` of scored suggestions: how many were shown, answered and accepted.
+
+    ``acceptance_rate`` is the share of the answered ones, and null if there are none.
+    """
+    counts = scored.groupBy("common_count").agg(
+        F.count("*").alias("shown_count"),
+        F.count("accepted").alias("answered_count"),
+        F.count_if("accepted").alias("accepted_count"),
+    )
+    return counts.withColumn("acceptance_rate", F.try_divide("accepted_count", "answered_count"))

@@ -37,6 +37,19 @@ def lowest_friend_age(
     return ages.bottom_by_age(ages.friend_age_table(*_network(spark, data_dir), as_of), k)
 
 
+def friend_age_rank_changes(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Show how each user moved in the friend-age ranking between the two stored graphs.
+
+    Both rankings use the same profiles and date, so every move is due to changed friends.
+    """
+    tables = open_dataset(spark, data_dir)
+    graphs = Graph.from_lists(tables["friend_lists"]), Graph(tables["friend_edges"])
+    earlier, later = (ages.friend_age_table(graph, tables["profiles"], as_of) for graph in graphs)
+    return ages.rank_changes(earlier, later)
+
+
 def lowest_friend_age_per_state(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, k: int = 15
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from kithgraph.plans.shared_sql import (
     AVERAGE_AGES,
     FRIENDS,
     LAST_FIFTEEN,
+    LISTED_LINKS,
     STORED_LINKS,
     STORED_PEOPLE,
 )
@@ -27,6 +28,16 @@ LOWEST_FRIEND_AGE = f"""
 WITH {STORED_LINKS}, {STORED_PEOPLE}, {LAST_FIFTEEN} SELECT * FROM last_fifteen
 """
 
+_POSITIONS = f"""{STORED_PEOPLE}, {AVERAGE_AGES}
+SELECT *, row_number() OVER (ORDER BY avg_friend_age DESC, user_id) AS place FROM ranking"""
+
+FRIEND_AGE_RANK_CHANGES = f"""
+SELECT user_id, earlier.place AS earlier_position, earlier.avg_friend_age AS earlier_avg,
+       later.place AS later_position, later.avg_friend_age AS later_avg
+FROM (WITH {LISTED_LINKS}, {_POSITIONS}) earlier
+FULL JOIN (WITH {STORED_LINKS}, {_POSITIONS}) later USING (user_id)
+"""
+
 LOWEST_FRIEND_AGE_PER_STATE = f"""
 WITH {_STORED_AVERAGES}, placed AS (
   SELECT *, row_number() OVER (PARTITION BY state ORDER BY avg_friend_age DESC, user_id)

@@ -24,6 +24,13 @@ def score_suggested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("suggestion_id", "common_count", "jaccard", "adamic_adar", product)
 
 
+def acceptance_by_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often suggestions are accepted at each number of friends in common."""
+    tables = open_dataset(spark, data_dir)
+    graph, feedback = Graph(tables["friend_edges"]), tables["suggestion_feedback"]
+    return suggestions.acceptance_rates(suggestions.score_suggestions(graph, feedback))
+
+
 def similar_friend_lists(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5
 ) -> DataFrame:

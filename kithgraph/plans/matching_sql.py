@@ -43,6 +43,13 @@ SELECT suggestion_id, common_count,
 FROM sized
 """
 
+ACCEPTANCE_BY_COMMON_FRIENDS = f"""
+SELECT common_count, count(*) AS shown_count, count(accepted) AS answered_count,
+       count(*) FILTER (accepted) AS accepted_count, avg(CAST(accepted AS INT)) AS acceptance_rate
+FROM ({SCORE_SUGGESTED_PAIRS}) JOIN suggestion_feedback USING (suggestion_id)
+GROUP BY common_count
+"""
+
 LIST_SIMILARITIES = f"""
 WITH {STORED_LINKS}, sized AS (
   SELECT *, count(*) OVER (PARTITION BY user_id) AS size FROM links

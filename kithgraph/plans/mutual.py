@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.functions.text import render_ids
-from kithgraph.operators import mutual
+from kithgraph.operators import mutual, statistics
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.dataset import open_dataset
@@ -42,3 +42,9 @@ def top_mutual_pairs_per_state(spark: SparkSession, data_dir: str, k: int = 10)
     """Find in every state the pairs of resident friends with the most mutual friends."""
     tables = open_dataset(spark, data_dir)
     return mutual.top_pairs_per_state(Graph(tables["friend_edges"]), tables["profiles"], k)
+
+
+def closeness_by_mutual_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether friends with more mutual friends are closer in place and age."""
+    tables = open_dataset(spark, data_dir)
+    return statistics.closeness_by_mutual_count(Graph(tables["friend_edges"]), tables["profiles"])

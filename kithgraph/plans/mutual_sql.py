@@ -43,3 +43,15 @@ FROM mutual_pairs JOIN profiles a ON a.user_id = user_a JOIN profiles b ON b.use
 WHERE a.state = b.state AND a.state <> ''
 QUALIFY position <= 10
 """
+
+CLOSENESS_BY_MUTUAL_COUNT = f"""
+WITH {STORED_LINKS}, {MUTUAL}
+SELECT mutual_count, count(*) AS pair_count,
+       avg(CAST(a.state = b.state AND a.city = b.city AS INT))
+         FILTER ('' NOT IN (a.state, a.city, b.state, b.city)) AS same_city_share,
+       avg(abs(a.dob - b.dob)) / 365 AS mean_age_gap
+FROM mutual_pairs
+LEFT JOIN profiles a ON a.user_id = user_a
+LEFT JOIN profiles b ON b.user_id = user_b
+GROUP BY mutual_count
+"""
