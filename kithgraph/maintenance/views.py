@@ -47,13 +47,27 @@ class LinkView(ABC):
 
     @abstractmethod
     def _compute(self, graph: Graph) -> DataFrame:
-        """The whole result for ``graph``."""
+        """The whole result for ``graph``, whose edges are distinct."""
 
     @abstractmethod
     def _changed_rows(self, version: int) -> DataFrame:
         """The rows to upsert or remove because of one version of the links."""
 
 
+class ListSizes(LinkView):
+    """The ``size`` of every user's list."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, "list_sizes", "user_id BIGINT, size BIGINT", ["user_id"])
+
+    def _compute(self, graph: Graph) -> DataFrame:
+        return graph.edges.groupBy("user_id").agg(F.count("*").alias("size"))
+
+    def _changed_rows(self, version: int) -> DataFrame:
+        growth = self.links.flips(version).select("user_id", F.col("flip").alias("size"))
+        return self.table.plus(growth, ["size"])
+
+
 class FriendCounts(LinkView):
     """Per user, how many others they list and how many of those list them back.
 

@@ -33,10 +33,10 @@ def known_ages(profiles: DataFrame, as_of: date) -> DataFrame:
 def attach_age(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:
     """One row per link: the listed ``user_id`` and the lister's ``age_days``, null if unknown.
 
-    A large graph is first packed into lists, so that an age is joined once per list.
+    If the ages are too many to broadcast, they are joined to whole lists instead of single links.
     """
     ages = known_ages(profiles, as_of)
-    if fits_broadcast(graph.edges):
+    if fits_broadcast(ages):
         aged = graph.attach(graph.links, ages, how="left")
         return aged.select(F.col("friend_id").alias("user_id"), "age_days")
     return graph.lists.send(ages, "left").select("user_id", "age_days")

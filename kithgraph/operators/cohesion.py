@@ -13,9 +13,12 @@ from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.triangles import CORNERS, SIDES, triangles, triangles_per_friendship
-from kithgraph.session import list_limit
+from kithgraph.session import fits_broadcast, list_limit
 from kithgraph.sources.scratch import IterationState
 
+# The triangles are rewritten without the broken ones once this share of friendships is dropped.
+_CLEAN_UP_SHARE = 0.05
+
 
 def _core_ceiling(degrees: DataFrame) -> int:
     """The largest k such that k users have k friends; at most the root of twice the friendships."""
@@ -74,14 +77,15 @@ def core_numbers(graph: Graph) -> DataFrame:
 
 
 def _mark_broken(
-    hubs: HotKeys, triangle_rows: DataFrame, weak: DataFrame, weak_count: int
+    hubs: HotKeys, triangle_rows: DataFrame, dropped: DataFrame, dropped_count: int
 ) -> DataFrame:
-    """Add ``is_broken``: whether one of a triangle's sides is among the ``weak`` pairs."""
-    marked = triangle_rows.select(*CORNERS, F.lit(False).alias("is_broken"))
+    """Add ``broke_earlier``: false if a triangle breaks in this pass, and null if it is intact."""
+    marked = triangle_rows.select(*CORNERS, F.lit(None).cast("boolean").alias("broke_earlier"))
     for side in SIDES:
-        flags = weak.select(*PAIR, F.lit(True)).toDF(*side, "is_weak")
-        marked = hubs.join(marked, flags, side, "left", weak_count)
-        marked = marked.select(*CORNERS, F.coalesce("is_weak", "is_broken").alias("is_broken"))
+        flags = dropped.select(*PAIR, F.col("support").isNull()).toDF(*side, "went_earlier")
+        marked = hubs.join(marked, flags, side, "left", dropped_count)
+        either = F.greatest("broke_earlier", "went_earlier").alias("broke_earlier")
+        marked = marked.select(*CORNERS, either)
     return marked
 
 
@@ -89,24 +93,29 @@ def truss(graph: Graph, min_support: int = 3) -> DataFrame:
     """The largest set of friendships in which each is a side of ``min_support`` triangles.
 
     Triangles are listed once. Each pass drops the weak friendships and takes the triangles that
-    break with them off the ``support`` of the others.
+    break with them off the ``support`` of the others. While the dropped friendships are few, they
+    stay in the state with a null support, and the triangles are only scanned.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
-    triangle_steps, support_steps = IterationState(), IterationState()
-    is_weak = F.col("support") < min_support
-    intact, _ = triangle_steps.advance(triangles(graph))
-    supports = triangles_per_friendship(intact)
+    support, broke_earlier = F.col("support"), F.col("broke_earlier")
+    is_strong = (support >= min_support).eqNullSafe(True)
+    metrics = {"dropped": F.count_if(~is_strong), "breaking": F.sum(F.when(~is_strong, support))}
+    remaining = F.when(is_strong, support - F.zeroifnull("lost")).alias("support")
+
+    triangle_saves, support_saves = IterationState(), IterationState()
+    listed, _ = triangle_saves.advance(triangles(graph))
+    supports = triangles_per_friendship(listed)
     while True:
-        supports, measured = support_steps.advance(
-            supports, weak=F.count_if(is_weak), breaking=F.sum(F.when(is_weak, F.col("support")))
-        )
+        supports, measured = support_saves.advance(supports, **metrics)
         if not measured["breaking"]:
-            return supports.where(~is_weak)
-        marked = _mark_broken(graph.hubs, intact, supports.where(is_weak), measured["weak"])
-        marked, _ = triangle_steps.advance(marked)
-        intact = marked.where(~F.col("is_broken"))
-        losses = triangles_per_friendship(marked.where("is_broken"), "lost")
+            return supports.where(is_strong)
+        dropped, dropped_count = supports.where(~is_strong), measured["dropped"]
+        marked = _mark_broken(graph.hubs, listed, dropped, dropped_count)
+        are_few = dropped_count <= _CLEAN_UP_SHARE * measured["rows"]
+        if not (are_few and fits_broadcast(dropped, dropped_count)):
+            marked, _ = triangle_saves.advance(marked)
+            listed, supports = marked.where(broke_earlier.isNull()), supports.where(is_strong)
+        losses = triangles_per_friendship(marked.where(~broke_earlier), "lost")
         losses = broadcast_if_small(losses, len(SIDES) * measured["breaking"])
-        remaining = (F.col("support") - F.zeroifnull("lost")).alias("support")
-        supports = supports.where(~is_weak).join(losses, PAIR, "left").select(*PAIR, remaining)
+        supports = supports.join(losses, PAIR, "left").select(*PAIR, remaining)

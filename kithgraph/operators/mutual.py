@@ -42,18 +42,25 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_mutual_pairs(graph: Graph, k: int = 10) -> DataFrame:
-    """``top_pairs`` of the graph's ``mutual_counts``, without counting for most pairs; exact.
+    """``top_pairs`` of the graph's ``mutual_counts``. In a large graph few pairs are counted."""
+    if fits_broadcast(graph.edges):
+        return top_pairs(mutual_counts(graph), k)
+    sizes = graph.edges.groupBy("user_id").agg(F.count("*").alias("size"))
+    return top_pairs_by_list_size(graph, sizes, k)
+
+
+def top_pairs_by_list_size(graph: Graph, sizes: DataFrame, k: int) -> DataFrame:
+    """The exact ``top_mutual_pairs``, given each ``user_id`` and an upper bound on list ``size``.
 
     Two users share no more ids than the shorter list has. The pairs among the longest lists
     therefore set a bar that only few other lists, and usually none, are long enough to reach.
     """
-    if fits_broadcast(graph.edges):
-        return top_pairs(mutual_counts(graph), k)
-    sizes = materialize(graph.edges.groupBy("user_id").agg(F.count("*").alias("size")))
+    sizes = materialize(sizes)
 
     def best_among_lists_from(size: int) -> DataFrame:
         users = materialize(sizes.where(F.col("size") >= size))
-        return top_pairs(mutual_counts(graph.lists_of(users)), k)
+        edges = materialize(graph.attach(graph.edges, users, how="left_semi"))
+        return top_pairs(mutual_counts(Graph(edges)), k)
 
     longest = sizes.orderBy(F.desc("size")).limit(k * _LISTS_PER_TOP_PAIR)
     cutoff = longest.agg(F.zeroifnull(F.min("size"))).first()[0]

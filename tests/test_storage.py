@@ -90,3 +90,13 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     assert (table.version, rows_of(table.read())) == (0, [(1, "first")])
     table.commit(1, _batch(spark, (1, None, False)))
     assert rows_of(table.read()) == [(1, None)]
+
+
+def test_counters_grow_from_their_stored_values_and_start_anew_after_a_removal(spark, tmp_path):
+    schema = "key BIGINT, total BIGINT"
+    table = KeyedTable(Folder(spark, tmp_path), schema, ["key"])
+    table.commit(0, frame(spark, [(1, 10), (2, 20), (3, 30)], schema))
+    table.commit(1, frame(spark, [(1, 11, False), (2, 20, True)], f"{schema}, is_removed BOOLEAN"))
+    increments = frame(spark, [(1, 1), (1, 2), (2, 5), (4, None)], schema)
+    table.commit(2, table.plus(increments, ["total"]))
+    assert rows_of(table.read()) == [(1, 14), (2, 5), (3, 30), (4, 0)]

@@ -1,7 +1,7 @@
 """The iterative graph algorithms against brute force."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -35,6 +35,13 @@ def test_truss(graph, min_support):
     assert rows_of(cohesion.truss(graph, min_support)) == brute_force.truss(FRIENDS, min_support)
 
 
+def test_a_cascade_of_weak_friendships_runs_out_beside_a_large_clique(spark):
+    ladder = [(rung, rung + step) for rung in range(100, 108) for step in (1, 2)]
+    links = both_ways([*combinations(range(30), 2), *ladder, (0, 100), (1, 100), (0, 101)])
+    expected = brute_force.truss(brute_force.friends_of(links), 2)
+    assert rows_of(cohesion.truss(graph_of(spark, links), 2)) == expected
+
+
 def test_long_chains_are_single_components(spark):
     shuffled = random.Random(0).sample(range(3000, 6000), 3000)
     links = both_ways([*pairwise(range(3000)), *pairwise(shuffled)])
