@@ -16,7 +16,7 @@ from kithgraph.operators.edges import LINK, PAIR
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import top_per_group
 from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN, Propagation, own
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_measured
 
 # HyperLogLog sizes as powers of two; the standard errors are 1.6% and 0.8%.
 _REACH_SKETCH_BITS = 12
@@ -65,27 +65,35 @@ def two_hop_reach(graph: Graph) -> DataFrame:
     return bounds.join(sketched, "user_id", "left").select("user_id", "friend_count", estimate)
 
 
-def _draw_sources(graph: Graph, source_count: int) -> DataFrame:
+def _draw_sources(graph: Graph, source_count: int) -> tuple[DataFrame, float]:
     """From ``source_count`` to twice as many users, each with a ``bit`` of its own in a ``word``.
 
     Half of a user's chance is uniform and half follows their two-step reach, so that a small but
     well-connected part of the network is not missed. ``weight``, the number of users whom a
     source stands for, is lowered to a power of two, so that there are only a few weights.
+
+    Also returned is the share of the network that the weighted sources add up to. It is near 1,
+    and dividing by it takes the luck of drawing many or few out of an estimate.
     """
-    bounds = _reach_bounds(graph)
-    user_count, total_reach = bounds.agg(F.count("*"), F.sum(F.col("most").cast("double"))).first()
-    chance = (1 / user_count + F.col("most") / total_reach) * (source_count / 2)
+    bounds, reach = _reach_bounds(graph), F.col("most").cast("double")
+    user_count, total_reach = bounds.agg(F.count("*"), F.sum(reach)).first()
+    chance = (1 / user_count + reach / total_reach) * (source_count / 2)
     weight = F.pow(F.lit(2), F.greatest(F.floor(-F.log2(chance)), F.lit(0)))
     drawn = bounds.withColumn("weight", weight).where(uniform("user_id") * F.col("weight") < 1)
     place = F.row_number().over(Window.orderBy("weight", "user_id")) - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % _WORD_BITS)
     word = F.concat(F.lit("word_"), F.floor(place / _WORD_BITS))
-    return materialize(drawn.select("user_id", "weight", word.alias("word"), bit.alias("bit")))
+    sources, measured = materialize_measured(
+        drawn.withColumns({"word": word, "bit": bit}),
+        users=F.sum("weight"),
+        reach=F.sum(F.col("weight") * reach),
+    )
+    return sources, (measured["users"] / user_count + measured["reach"] / total_reach) / 2
 
 
 def _sampled_pair_counts(graph: Graph, source_count: int, max_hops: int) -> list[float]:
     """Estimates of the number of pairs within two hops, three hops, and so on to ``max_hops``."""
-    sources = _draw_sources(graph, source_count)
+    sources, coverage = _draw_sources(graph, source_count)
     # A few dozen rows: one for each word of source bits and weight within it.
     groups = sorted(sources.groupBy("word", "weight").agg(F.bit_or("bit")).collect())
     terms = [f"bit_count({word} & {mask}L) * {weight}D" for word, weight, mask in groups]
@@ -104,7 +112,7 @@ def _sampled_pair_counts(graph: Graph, source_count: int, max_hops: int) -> list
         if hops % MAX_STEPS_PER_PLAN == 0:
             state = materialize(state)
     totals = state.agg(*(F.sum(F.col(name).cast("decimal(28)")) for name in tallies)).first()
-    return [(float(total) - themselves) / 2 for total in totals]
+    return [(float(total) - themselves) / 2 / coverage for total in totals]
 
 
 def pairs_within_hops(graph: Graph, max_hops: int = 6, source_count: int = 800) -> DataFrame:

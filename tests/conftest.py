@@ -15,6 +15,8 @@ def pytest_addoption(parser):
 
 
 def pytest_collection_modifyitems(config, items):
+    # The whole jobs run side by side, which is the quickest way to warm up the JVM.
+    items.sort(key=lambda item: item.path.name != "test_jobs.py")
     if not config.getoption("--sweeps"):
         config.hook.pytest_deselected(items=[item for item in items if "sweep" in item.keywords])
         items[:] = [item for item in items if "sweep" not in item.keywords]
