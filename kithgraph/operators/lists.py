@@ -98,11 +98,6 @@ class FriendLists:
         """Only the lists of a ``key_set`` of ``user_id``."""
         return replace(self, chunks=self.hubs.join(self.chunks, users, "user_id", "left_semi"))
 
-    def saved_without(self, users: DataFrame) -> FriendLists:
-        """Save a smaller copy that lacks the lists of the distinct ``user_id`` rows."""
-        others = self.hubs.join(self.chunks, users.select("user_id"), "user_id", "left_anti")
-        return replace(self, chunks=materialize(others))
-
     def including_owners(self) -> FriendLists:
         """Lists without self-listings, with each owner added once. They are meant for ``send``."""
         owner = F.array("user_id")
