@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full path, with its file system."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._system.exists(self._location)
