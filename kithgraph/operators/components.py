@@ -30,8 +30,8 @@ def _two_step_labels(graph: Graph, seed: int) -> DataFrame:
     return offered.groupBy("user_id").agg(first_of_user_and("label"))
 
 
-def _component_labels(graph: Graph) -> DataFrame:
-    """``user_id`` and an arbitrary ``label`` that is equal exactly within a component."""
+def component_labels(graph: Graph) -> DataFrame:
+    """For every ``user_id`` with a friend, a ``label``: the id of one user of its component."""
     passes = []
     while True:
         labels, user_count = materialize_counted(_two_step_labels(graph, seed=len(passes)))
@@ -56,7 +56,7 @@ def components(graph: Graph, name: str = "component", users: DataFrame | None =
 
     If ``users`` is given, the friendless among them are added, each as a group of one.
     """
-    labels = _component_labels(graph)
+    labels = component_labels(graph)
     if users is not None:
         labels = users.select("user_id").join(labels, "user_id", "full")
         labels = labels.withColumn("label", F.coalesce("label", "user_id"))
