@@ -74,10 +74,9 @@ class Erasure:
             DataFrame.union,
             (rows.select("user_id", F.lit(name).alias("kind")) for name, rows in mentions.items()),
         )
-        found = self._hot.join(tagged.dropna(), self._users, "user_id", "left_semi")
         counts = [F.count_if(F.col("kind") == name).alias(name) for name in mentions]
-        everybody = found.unionByName(self._users, allowMissingColumns=True)
-        return everybody.groupBy("user_id").agg(*counts)
+        # Counting first reduces a hub's rows within each task, so the join has no hot key.
+        return self._users.join(tagged.groupBy("user_id").agg(*counts), "user_id", "left").fillna(0)
 
     def verify(self, profiles: DataFrame, edges: DataFrame, lists: DataFrame) -> None:
         """Raise ``ErasureError`` if the tables, as they were written, still name an erased user."""
@@ -87,8 +86,8 @@ class Erasure:
             .union(lists.select("user_id"))
             .union(lists.select(F.explode("friends")))
         )
-        remaining = self._hot.join(named.dropna(), self._users, "user_id", "left_semi").count()
-        if remaining:
+        found = named.groupBy("user_id").count().join(self._users, "user_id", "left_semi")
+        if remaining := found.agg(F.sum("count")).first()[0]:
             raise ErasureError(f"erased users are still named {remaining} times")
 
     def _without(self, rows: DataFrame, id_column: str) -> DataFrame:

@@ -18,6 +18,11 @@ _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
+def id_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Those of ``keys`` that hold ids, and so can be hot."""
+    return [key for key in keys if isinstance(rows.schema[key].dataType, LongType)]
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The ids that are too frequent for one task, each with the number of tasks it needs.
@@ -107,9 +112,15 @@ class HotKeys:
         return left.join(right, [*on, "_left", "_right"]).drop("_left", "_right")
 
     def _salt(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """Give each row one of its key's salts, by a hash that a retried task would repeat."""
-        kinds = (IntegralType, TimestampType)
-        digest = F.hash(*(one.name for one in rows.schema if isinstance(one.dataType, kinds)))
+        """Give each row one of its key's salts, by a hash that a retried task would repeat.
+
+        It is taken from the numbers beside the key, or else from any other column. Rows that are
+        nothing but their key differ only in the partition that holds them, so that decides.
+        """
+        others = [one for one in rows.schema if one.name not in {*keys, "_left", "_right"}]
+        numbers = [one for one in others if isinstance(one.dataType, IntegralType | TimestampType)]
+        names = [one.name for one in numbers or others]
+        digest = F.hash(*keys, *names) if names else F.spark_partition_id()
         salt = F.pmod(digest, self._salt_count(rows, keys))
         return rows.withColumn(name, F.coalesce(salt, F.lit(0)))
 
@@ -122,7 +133,7 @@ class HotKeys:
         """The number of salts of a hot key, and null for any other."""
         if not self:
             return F.lit(None).cast("int")
-        ids = [key for key in keys if isinstance(rows.schema[key].dataType, LongType)]
+        ids = id_keys(rows, keys)
         entries = ", ".join(f"{key}L, {tasks}" for key, tasks in self.task_counts.items())
         counts = [F.expr(f"map({entries})[{name}]") for name in ids]
         return F.when(self.contains(*ids), F.least(*counts) if len(ids) > 1 else counts[0])
