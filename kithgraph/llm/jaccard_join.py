@@ -1,103 +1,40 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Documents with the same shingles become one node, named by a 64-bit hash of them.
+1. Documents with the same shingles become one *node*, named by a 64-bit hash of them.
 2. The chosen-path search finds groups of nodes that may be similar.
-3. Those nodes are dealt into bounded blocks. Two blocks that share a group form a tile, in which
-   all pairs are compared exactly. A pair lies in one tile only, so it is counted once.
-4. A tile returns a row per node, never its pairs: the number of links, and one node that it is
+3. Each candidate joins the *family* of its first group, and families are cut into bounded blocks.
+   Two blocks that share a group form a *tile*, whose pairs are compared exactly. A pair lies in one
+   tile only, so it is counted once however many runs found it.
+4. In a crowded family, the texts close to its centre are all provably similar to each other. They
+   become a family of their own, a *core*, whose inner links are counted without any comparison.
+5. A tile returns a row per node, never its pairs: the number of links, and one node that it is
    connected to. The classes are the connected components of these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import cached_property
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import column_function, list_offsets, lists_of, offsets_of, whole_text
-from kithgraph.llm.chosen_path import ChosenPath, leaders, signatures
+from kithgraph.llm.batches import column_function, whole_text
+from kithgraph.llm.chosen_path import ChosenPath
 from kithgraph.llm.joins import kept_rows, lookup
-from kithgraph.llm.words import Words, shingles
-from kithgraph.operators.components import components
-from kithgraph.operators.edges import PAIR, pair_of
+from kithgraph.llm.set_overlap import ShingleSets
+from kithgraph.operators.components import component_labels
+from kithgraph.operators.edges import pair_of
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.ordering import top_per_group
 from kithgraph.sources.scratch import materialize, materialize_counted
 
 _BLOCK_SHINGLES = 1 << 19
-_COLUMNS_AT_ONCE = 2048
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(texts)
-    return shingles(words.hashes(), words.offsets, width)
-
-
-def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact Jaccard similarity of each ``left`` set to each other ``right`` set.
-
-    Intersections are products of incidence matrices over the shingles that occur twice or more.
-    """
-    sizes = np.array([len(members) for members in sets])
-    _, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = (uses > 1)[columns]
-    rows = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    chunks, columns = np.divmod((np.cumsum(uses > 1) - 1)[columns[is_shared]], _COLUMNS_AT_ONCE)
-    common = np.zeros((len(left), len(right)))
-    for chunk in range(chunks.max(initial=-1) + 1):
-        incidence = np.zeros((len(sets), _COLUMNS_AT_ONCE), np.float32)
-        incidence[rows[chunks == chunk], columns[chunks == chunk]] = 1
-        common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
-
-
-class _TileComparer:
-    """Compares the members of tiles, given as lists of ``node, copies, is_left, text``."""
-
-    def __init__(self, width: int, threshold: float):
-        self._width, self._threshold = width, threshold
-
-    def _links(self, tiles: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Each tile's range of members, and their similarities where linked; 0 elsewhere."""
-        members = tiles.flatten()
-        hashes, offsets = _shingle_sets(members.field("text"), self._width)
-        sets = [np.unique_counts(hashes[start:end]).values for start, end in pairwise(offsets)]
-        is_left = members.field("is_left").to_numpy(zero_copy_only=False)
-        for tile in (slice(*bounds) for bounds in pairwise(list_offsets(tiles))):
-            left, right = np.flatnonzero(is_left[tile]), np.flatnonzero(~is_left[tile])
-            right = right if len(right) else left
-            exact = _similarities(sets[tile], left, right)
-            links = np.zeros((tile.stop - tile.start,) * 2)
-            links[np.ix_(left, right)] = np.where(exact >= self._threshold, exact, 0)
-            np.fill_diagonal(links, 0)
-            yield tile, np.maximum(links, links.T)
-
-    def summaries(self, tiles: pa.ListArray) -> pa.ListArray:
-        """Per member: its ``node``, the ``leader`` of its group, and its linked documents."""
-        nodes, copies = (tiles.flatten().field(name).to_numpy() for name in ("node", "copies"))
-        leader, linked = np.empty_like(nodes), np.empty_like(copies)
-        for tile, links in self._links(tiles):
-            leader[tile], linked[tile] = nodes[tile][leaders(links > 0)], (links > 0) @ copies[tile]
-        rows = pa.StructArray.from_arrays([nodes, leader, linked], ["node", "leader", "linked"])
-        return lists_of(list_offsets(tiles), rows)
-
-    def pairs(self, tiles: pa.ListArray) -> pa.ListArray:
-        """Per tile: ``set_a, set_b, similarity`` of its links."""
-        nodes, found = tiles.flatten().field("node").to_numpy(), []
-        for tile, links in self._links(tiles):
-            first, second = np.nonzero(links * (nodes[tile, None] < nodes[tile]))
-            columns = [nodes[tile][first], nodes[tile][second], links[first, second]]
-            found.append(pa.StructArray.from_arrays(columns, ["set_a", "set_b", "similarity"]))
-        return lists_of(offsets_of([len(pairs) for pairs in found]), pa.concat_arrays(found))
+_CENTRE_SAMPLE = 15
 
 
 def _mark() -> Column:
-    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("mark")
 
 
 class JaccardJoin:
@@ -108,8 +45,8 @@ class JaccardJoin:
     other. A tie with the threshold is a link. Repeated rows and rows without an id are documents
     like any other. Other columns are ignored, and an empty table gives empty results.
 
-    No link is false. Copies cost nothing extra, while ``n`` different near copies of one text
-    take about ``(n / block_size) ** 2 / 2`` tiles, spread over the cluster.
+    Every link is verified. Copies and cores take linear time. A family of ``n`` looser near copies
+    takes about ``(n / block_size) ** 2 / 2`` tiles, which are spread over the cluster.
     """
 
     def __init__(
@@ -119,11 +56,11 @@ class JaccardJoin:
         width: int = 5,
         block_size: int = 512,
     ):
-        self._docs, self._search, self._width, self._block_size = docs, search, width, block_size
-        self._comparer = _TileComparer(width, search.threshold)
+        self._docs, self._search, self._block_size = docs, search, block_size
+        self._sets = ShingleSets(width, search.threshold)
 
     def classes(self) -> DataFrame:
-        """``doc_id, class_id, class_size, n_links, kept, set_id`` for every row.
+        """``doc_id, class_id, n_links, class_size, kept, set_id`` for every row.
 
         A class is a group connected by links, named by its smallest ``doc_id``. Exactly one row of
         it, with that id, is ``kept``. ``n_links`` counts the other rows similar to this one, its
@@ -134,31 +71,22 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """``set_a, set_b, similarity`` of every link between documents that are not copies."""
         result = "array<struct<set_a: bigint, set_b: bigint, similarity: double>>"
-        pairs = column_function(self._docs.sparkSession, self._comparer.pairs, result)
-        return self._tiles.select(F.inline(pairs("members")))
+        pairs = self._function(self._sets.pairs, result)
+        return self._tiles(within_cores=True).select(F.inline(pairs("members")))
 
     def deduplicated(self) -> DataFrame:
         """The kept row of each class, with all its columns."""
         return kept_rows(self._docs, self._verdicts, _mark())
 
+    def _function(self, compute: Callable, result_type: str) -> Callable[..., Column]:
+        return column_function(self._docs.sparkSession, compute, result_type)
+
     @cached_property
     def _rows(self) -> DataFrame:
         """``doc_id, mark, row, node, size, signature`` for every document, from one scan."""
-        width = self._width
-
-        def sketch(texts: pa.Array) -> pa.StructArray:
-            hashes, offsets = _shingle_sets(texts, width)
-            nodes = np.add.reduceat(hashes, offsets[:-1]).view(np.int64)
-            signed = pa.array(tokens.tobytes() for tokens in signatures(hashes, offsets))
-            names = ["node", "size", "signature"]
-            return pa.StructArray.from_arrays([nodes, np.diff(offsets), signed], names)
-
         result = "struct<node: bigint, size: bigint, signature: binary>"
-        rows = self._docs.select(
-            F.col("doc_id").cast("bigint"),
-            _mark().alias("mark"),
-            column_function(self._docs.sparkSession, sketch, result)(whole_text()).alias("sketch"),
-        )
+        sketch = self._function(self._sets.sketches, result)(whole_text()).alias("sketch")
+        rows = self._docs.select(F.col("doc_id").cast("bigint"), _mark(), sketch)
         row = F.monotonically_increasing_id().alias("row")
         return materialize(rows.select("doc_id", "mark", row, "sketch.*"))
 
@@ -171,68 +99,100 @@ class JaccardJoin:
         )
         return materialize(nodes)
 
-    def _blocks(self, groups: DataFrame) -> DataFrame:
-        """Give each candidate one ``block``. Nodes with the same first leader share few blocks."""
-        homes = groups.groupBy("node").agg(F.min("leader").alias("home"))
-        homes = materialize(homes.join(self._nodes.drop("signature"), "node"))
+    @cached_property
+    def _groups(self) -> DataFrame:
+        return self._search.candidates(self._nodes)
+
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """``node, home, size, copies, text`` of the nodes in some group; ``home`` is the first."""
+        homes = self._groups.groupBy("node").agg(F.min("leader").alias("home"))
+        wanted = homes.join(self._nodes, "node").select(
+            "node", "home", "size", "copies", F.struct("first.doc_id", "first.mark").alias("source")
+        )
+        source = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _mark())
+        texts = self._docs.select(source.alias("source"), "text")
+        fetched = texts.join(materialize(wanted), "source").drop("source")
+        return materialize(fetched.withColumn("text", whole_text()).distinct())
+
+    def _blocks_needed(self) -> Column:
         load = F.greatest(F.count("*") / self._block_size, F.sum("size") / _BLOCK_SHINGLES)
-        sizes = materialize(homes.groupBy("home").agg(F.ceil(load).alias("blocks")))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        return lookup(homes, sizes, "home").select(
-            "node", "copies", "first.doc_id", "first.mark", block.alias("block")
+        return F.ceil(load).alias("blocks")
+
+    def _cores(self) -> DataFrame:
+        """The ``node`` of each text that is close to the centre of its crowded family."""
+        crowded, _ = materialize_counted(
+            self._candidates.groupBy("home").agg(self._blocks_needed()).where("blocks > 1")
         )
+        members = lookup(self._candidates, crowded, "home")
+        samples = top_per_group(members, "home", ["node"], _CENTRE_SAMPLE).groupBy("home")
+        centre = self._function(self._sets.centres, "array<bigint>")(F.collect_list("text"))
+        centres, _ = materialize_counted(samples.agg(centre.alias("centre")))
+        is_central = self._function(self._sets.are_central, "boolean")("centre", "text")
+        central = lookup(self._candidates, centres, "home").withColumn("is_core", is_central)
+        return materialize_counted(central.select("node", "is_core"))[0]
 
     @cached_property
-    def _tiles(self) -> DataFrame:
+    def _placed(self) -> DataFrame:
+        """Each candidate's ``family``, the family's totals, and which of its ``blocks`` is own."""
+        flagged = self._candidates.drop("text").join(self._cores(), "node", "left")
+        family = F.struct("home", F.coalesce("is_core", F.lit(False)).alias("is_core"))
+        members = flagged.select("node", "size", "copies", family.alias("family"))
+        totals = members.groupBy("family").agg(
+            self._blocks_needed(), F.min("node").alias("eldest"), F.sum("copies").alias("documents")
+        )
+        placed = lookup(members, materialize(totals), "family")
+        return materialize(placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+
+    def _tiles(self, within_cores: bool) -> DataFrame:
         """One row of ``members`` for every two blocks that hold candidates of each other."""
-        groups = self._search.candidates(self._nodes)
-        blocks = self._blocks(groups)
-        spans = groups.join(blocks, "node").select("leader", F.col("block").alias("other"))
-        meetings = lookup(groups, materialize(spans.distinct()), "leader")
-        others = meetings.groupBy("node").agg(F.collect_set("other").alias("others"))
-        identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "mark")
-        wanted = materialize(blocks.join(others, "node").withColumn("identity", identity))
-
-        texts = self._docs.select("doc_id", _mark().alias("mark"), whole_text().alias("text"))
-        visits = texts.select(identity.alias("identity"), "text").join(wanted, "identity")
-        is_left = (F.col("block") <= F.col("other")).alias("is_left")
-        members = F.collect_set(F.struct("node", "copies", is_left, "text")).alias("members")
-        tile = [F.least("block", "other"), F.greatest("block", "other")]
-        return visits.withColumn("other", F.explode("others")).groupBy(*tile).agg(members)
+        spans = self._groups.join(self._placed, "node").select(
+            "leader", F.struct("family", "blocks").alias("other")
+        )
+        meetings = lookup(self._groups, materialize(spans.distinct()), "leader").groupBy("node")
+        visits = (
+            meetings.agg(F.collect_set("other").alias("others"))
+            .join(self._placed, "node")
+            .join(self._candidates.select("node", "text"), "node")
+            .withColumn("other", F.explode("others"))
+            .where(F.lit(within_cores) | F.expr("family != other.family OR NOT family.is_core"))
+            .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
+        )
+        own = F.struct("family", F.col("own").alias("number"))
+        visited = F.struct("other.family", "number")
+        sides = [(own <= visited).alias("is_left"), (own >= visited).alias("is_right")]
+        members = F.collect_list(F.struct("node", "copies", *sides, "text")).alias("members")
+        return visits.groupBy(F.least(own, visited), F.greatest(own, visited)).agg(members)
+
+    def _linked(self) -> DataFrame:
+        """``node``, its ``linked`` documents and its component's ``label``, if it has any link."""
+        result = "array<struct<node: bigint, leader: bigint, linked: bigint>>"
+        summarize = self._function(self._sets.summaries, result)
+        compared = self._tiles(within_cores=False).select(F.inline(summarize("members")))
+        in_cores = self._placed.where("family.is_core")
+        proven = in_cores.select("node", "eldest", F.col("documents") - F.col("copies"))
+        summaries = materialize(compared.union(proven).where("linked > 0"))
+        spanning = summaries.where("node != leader").select(*pair_of("node", "leader"))
+        labels = component_labels(Graph.from_friendships(materialize(spanning.distinct())))
+        totals = summaries.groupBy("node").agg(F.sum("linked").alias("linked"))
+        return totals.join(labels.withColumnRenamed("user_id", "node"), "node")
 
     @cached_property
     def _verdicts(self) -> DataFrame:
-        result = "array<struct<node: bigint, leader: bigint, linked: bigint>>"
-        summarize = column_function(self._docs.sparkSession, self._comparer.summaries, result)
-        summaries = self._tiles.select(F.inline(summarize("members")))
-        summaries = materialize(summaries.where("linked > 0"))
-        spanning, edge_count = materialize_counted(
-            summaries.where("node != leader").select(*pair_of("node", "leader")).distinct()
+        n_links = (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links")
+        nodes = self._nodes.join(self._linked(), "node", "left").select(
+            "node", "copies", "first", F.coalesce("label", "node").alias("label"), n_links
         )
-        graph = Graph.from_friendships(spanning, HotKeys.find(spanning, *PAIR, row_count=edge_count))
-        connected = components(graph).select(F.col("user_id").alias("node"), "component_id")
-        linked = summaries.groupBy("node").agg(F.sum("linked").alias("linked")).join(connected, "node")
-
-        accompanied = materialize(
-            self._nodes.join(linked, "node", "left")
-            .select(
-                "node",
-                "copies",
-                "first",
-                F.coalesce("component_id", "node").alias("component"),
-                (F.zeroifnull("linked") + F.col("copies") - 1).alias("n_links"),
-            )
-            .where("n_links > 0")
-        )
-        classes = accompanied.groupBy("component").agg(
+        accompanied = materialize(nodes.where("n_links > 0"))
+        classes = accompanied.groupBy("label").agg(
             F.min("first").alias("head"), F.sum("copies").alias("class_size")
         )
-        by_node = lookup(accompanied.drop("first"), materialize(classes), "component")
+        by_node = lookup(accompanied.drop("first"), materialize(classes), "label")
         return lookup(self._rows.drop("size"), materialize(by_node), "node", "left").select(
             "doc_id",
             F.coalesce("head.doc_id", "doc_id").alias("class_id"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
             F.zeroifnull("n_links").alias("n_links"),
+            F.coalesce("class_size", F.lit(1)).alias("class_size"),
             F.coalesce(F.col("head.row") == F.col("row"), F.lit(True)).alias("kept"),
             F.col("node").alias("set_id"),
             "mark",
