@@ -23,7 +23,7 @@ from kithgraph.llm.tree_model import TreeModel, Trees
 _STATES = _BOILERPLATE, _CONTENT, _FRAME = range(3)
 
 _VALUES_PER_FEATURE = 256
-_FEATURES = 14
+_FEATURES, _EDGE_KINDS = 16, 10
 # Elements that by their meaning are not the article, and those that hold a paragraph of it.
 _APART = [TAG_NUMBERS[tag] for tag in ("aside", "dialog", "footer", "form", "header", "menu", "nav")]
 _ARTICLES = [TAG_NUMBERS[tag] for tag in ("article", "main")]
@@ -70,6 +70,8 @@ def _describe(forest: Forest) -> Trees:
     link_share = np.digitize(links / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
     length = np.digitize(chars, [1, 12, 30, 80, 200, 600])
     page_share = np.digitize(prose / np.maximum(of_page(np.maximum, prose), 1), [0.1, 0.3, 0.6, 0.9])
+    free = _subtree_sums(forest, levels, prose * (is_text & ~is_aside))
+    free_share = np.digitize(free / np.maximum(of_page(np.maximum, free), 1), [1e-9, 0.2, 0.6, 1])
     role = np.where(is_apart, 2, (forest.hints == ARTICLE_HINT) | np.isin(tags, _ARTICLES))
     has_headline, holds_best = headlines > 0, _subtree_sums(forest, levels, weight == 4) > 0
     headline_at = of_page(np.maximum, np.where(tags == TAG_NUMBERS["h1"], number, -1))
@@ -84,15 +86,20 @@ def _describe(forest: Forest) -> Trees:
         length * 2 + is_text,
         np.digitize(blocks, [1, 2, 4, 8]) * 2 + is_text,
         page_share * 2 + is_text,
+        free_share * 3 + np.where(forest.depths == 0, 2, is_text),
         weight * 3 + role,
         (role * 2 + has_headline) * 2 + holds_best,
         (place * 2 + holds_best) * 2 + is_text,
         (marked * 2 + holds_best) * 2 + is_text,
         (weight[parents] == 4) * 2 + np.isin(tags, _PARAGRAPHS),
         np.where(is_text, tags[parents], 0),
+        (role * 2 + is_aside) * 2 + is_text,
     ]
     ids = np.array(features) + _VALUES_PER_FEATURE * np.arange(_FEATURES)[:, None]
-    return Trees(parents, levels, ids, is_text.astype(np.int64))
+    # How closely a node follows its parent depends on what it is: a header may belong to an article.
+    special = [is_text, (role == 0) & (link_share > 2), (role == 0) & np.isin(tags, _PARAGRAPHS)]
+    edge_kinds = np.select([*special, tags == TAG_NUMBERS["header"]], range(4), 4 + role * 2 + holds_best)
+    return Trees(parents, levels, ids, edge_kinds)
 
 
 def _labelled_states(forest: Forest, levels: list[np.ndarray], texts: list[str]) -> np.ndarray:
@@ -110,7 +117,7 @@ def _labelled_states(forest: Forest, levels: list[np.ndarray], texts: list[str])
 
 
 def fit_extractor(
-    labelled: DataFrame, bound: SampleBound = SampleBound(1000, 16 << 20), steps: int = 120
+    labelled: DataFrame, bound: SampleBound = SampleBound(2000, 16 << 20), steps: int = 120
 ) -> TreeModel:
     """Train on a sample, within ``bound``, of pages with their main text: ``page_id, html, text``.
 
@@ -124,7 +131,8 @@ def fit_extractor(
         raise ValueError("there are no labelled pages")
     forest = Forest.parse(python_strings(sample["html"]))
     trees, count = _describe(forest), len(_STATES)
-    model = TreeModel(np.zeros((count, _FEATURES * _VALUES_PER_FEATURE)), np.zeros((count, count, 2)))
+    weights = np.zeros((count, _FEATURES * _VALUES_PER_FEATURE))
+    model = TreeModel(weights, np.zeros((count, count, _EDGE_KINDS)))
     states = _labelled_states(forest, trees.levels, python_strings(sample["text"]))
     model.train(trees, states, steps, penalty=0.3)
     return model

@@ -31,18 +31,19 @@ class _Composer:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._style = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
-        self._line_words = self._random.choice([4, 15, 40, 40, 90])
+        self._line_words = self._random.choice([2, 5, 15, 40, 40, 90])
         if self._style == "bare":
             self._line_words += 40
-        self._in_article = False
+        self._marks_all = False
         self.lines: list[str] = []
 
     def page(self) -> str:
         """The page's html."""
-        if self._chance(0.04):
-            return self._some([self._headline], 0.5) + self._body()
+        if self._chance(0.14):
+            return self._small_page()
+        has_article = self._style == "bare" or self._chance(0.96)
+        self._marks_all = not has_article
         before = self._some([self._notice, self._header, self._menu, self._advert, self._sidebar])
-        has_article = self._style == "bare" or self._chance(0.95)
         column = self._some([self._menu, self._advert], 0.15)
         column += self._article() if has_article else ""
         column += self._some([self._comments, self._sidebar, self._advert, self._form], 0.3)
@@ -57,6 +58,14 @@ class _Composer:
         name = self._name(self._random.choice(list(HINT_WORDS))) if self._chance(0.2) else ""
         return f"<html><body{name}>{body}</body></html>"
 
+    def _small_page(self) -> str:
+        """A page with little or nothing around its text."""
+        self._line_words = self._random.choice([3, 12, 40])
+        text = self._article() if self._chance(0.4) else self._some([self._headline]) + self._body()
+        self._style, self._marks_all = self._random.choice(["semantic", "named"]), True
+        page = self._some([self._menu]) + text + self._some([self._footer])
+        return f"<body>{page}</body>" if self._chance(0.7) else page
+
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
 
@@ -74,7 +83,7 @@ class _Composer:
         return f' class="{self._random.choice(HINT_WORDS[hint].split())}"'
 
     def _part(self, hint: str, inner: str) -> str:
-        if self._style == "bare" or (not self._in_article and self._chance(0.04)):
+        if self._style == "bare" or (not self._marks_all and self._chance(0.04)):
             return f"<div>{inner}</div>"
         if self._style == "semantic" and hint in _SEMANTIC_TAGS:
             tag = self._random.choice(_SEMANTIC_TAGS[hint])
@@ -196,11 +205,11 @@ class _Composer:
             text = shape.format(self._line(self._line_words)) + self._some([self._feature], 0.15)
             return text + self._some([self._random.choice(insets)], 0.08)
 
-        return self._several(passage, self._random.choice([3, 6, 14]), 1 + (self._style == "bare"))
+        return self._several(passage, self._random.choice([2, 6, 14]), 1 + (self._style == "bare"))
 
     def _article(self) -> str:
-        self._in_article = True
-        head = self._some([self._headline], 0.88)
+        self._marks_all = True
+        head = self._some([self._headline], 0.8)
         if head and self._style != "bare" and self._chance(0.25):
             tag = "header" if self._style == "semantic" else "div"
             name = self._name("article") if self._chance(0.5) else ""
@@ -210,7 +219,7 @@ class _Composer:
             body = f"<div{self._name('article') if self._style != 'bare' else ''}>{body}</div>"
         tail = [self._extras, self._footer, self._comments] if self._style != "bare" else []
         inner = head + body + self._some(tail, 0.15)
-        self._in_article = False
+        self._marks_all = False
         return self._part("article", inner)
 
 
@@ -220,7 +229,7 @@ def starter_page(seed: int) -> tuple[str, str]:
     return composer.page(), "\n".join(composer.lines)
 
 
-def starter_pages(spark: SparkSession, count: int = 700) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1000) -> DataFrame:
     """``page_id, html, text`` with negative ids, ready to be stacked with a team's own pages."""
     html, text = zip(*map(starter_page, range(count)))
     return spark.createDataFrame(pa.table({"page_id": range(-count, 0), "html": html, "text": text}))

@@ -13,6 +13,8 @@ import numpy as np
 
 from kithgraph.llm.training import Adam
 
+_RULED_OUT = -200.0
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -58,7 +60,10 @@ class TreeModel:
         return chances, pair_chances
 
     def train(self, trees: Trees, states: np.ndarray, steps: int, penalty: float) -> None:
-        """Raise the likelihood of the labelled states, less ``penalty`` times squared weights."""
+        """Raise the likelihood of the labelled states, less ``penalty`` times squared weights.
+
+        Two states that are never labelled as parent and child are ruled out as such.
+        """
         truth = np.arange(len(self.weights))[:, None] == states
         has_parent = trees.parents != np.arange(len(states))
         true_pairs = truth[:, None, trees.parents] & truth & has_parent
@@ -75,3 +80,4 @@ class TreeModel:
             ]
             weights.step(np.array(slopes) + penalty * self.weights)
             coupling.step((pair_chances - true_pairs) @ kinds + penalty * self.coupling)
+            self.coupling[~true_pairs.any(axis=2)] = _RULED_OUT
