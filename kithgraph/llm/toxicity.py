@@ -41,7 +41,8 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     histogram = (
-        scores.join(clean_labels(labels), "doc_id")
+        scores.select("doc_id", "lang", "score")
+        .join(clean_labels(labels), "doc_id")
         .groupBy("lang", step.alias("step"))
         .agg(F.sum(2 * F.col("label") - 1).alias("harm_if_kept"))
     )
