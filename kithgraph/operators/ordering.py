@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, id_keys
 from kithgraph.sources.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -34,12 +34,17 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFram
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 as ``position``.
+    """Number all rows from 1 as ``position``."""
+    return number_sorted(rows.orderBy(*order))
+
+
+def number_sorted(rows: DataFrame) -> DataFrame:
+    """Number rows that are already sorted from 1 as ``position``.
 
     Each partition of a distributed sort numbers its own rows. Only the partitions' sizes, one
     row for each, meet in one place to be turned into offsets.
     """
-    numbered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_partition", F.shiftright("_id", _ROW_BITS))
     through_here = F.sum("count").over(Window.orderBy("_partition"))
     sizes = numbered.groupBy("_partition").count()
@@ -89,7 +94,7 @@ class OrderedGroups:
         if not self.hot:
             return rows.withColumn(name, aggregate(value).over(in_group))
 
-        is_hot = self.hot.contains(*self.keys)
+        is_hot = self.hot.contains(*id_keys(rows, self.keys))
         plain = rows.where(~is_hot).withColumn(name, aggregate(value).over(in_group))
         stretch_keys = [*self.keys, "_stretch"]
         cut = rows.where(is_hot).withColumn("_stretch", self.stretch)

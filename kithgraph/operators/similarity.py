@@ -74,7 +74,7 @@ def _without_most_popular(graph: Graph, entries: DataFrame, count: int) -> DataF
     return graph.attach(entries, dropped, how="left").where(~is_dropped).drop("dropped")
 
 
-def _shared_counts(graph: Graph, candidates: DataFrame) -> DataFrame:
+def shared_counts(graph: Graph, candidates: DataFrame) -> DataFrame:
     """The distinct ``candidates`` with the exact ``shared_count`` of their two lists."""
     return graph.lists.overlap(materialize(candidates.distinct())).counts("shared_count")
 
@@ -89,7 +89,7 @@ def pairs_sharing(
     """
     telling = materialize(_without_most_popular(graph, entries, min_shared - 1))
     candidates = co_listers(telling, keys).where("user_a < user_b").select(*PAIR)
-    return _shared_counts(graph, candidates).where(F.col("shared_count") >= min_shared)
+    return shared_counts(graph, candidates).where(F.col("shared_count") >= min_shared)
 
 
 def _described_entries(graph: Graph) -> DataFrame:
@@ -150,7 +150,7 @@ def _similar_pairs(
     candidates = met.where(most_shared >= needed(sizes)).select(*PAIR, "size_a", "size_b")
 
     similarity = (shared / (sizes - shared)).alias("similarity")
-    scored = _shared_counts(graph, candidates).select(*pair_of(*PAIR), shared, similarity)
+    scored = shared_counts(graph, candidates).select(*pair_of(*PAIR), shared, similarity)
     return scored.where((shared >= min_shared) & (F.col("similarity") >= min_similarity))
 
 
@@ -160,20 +160,6 @@ def similar_lists(graph: Graph, min_similarity: float = 0.5, min_shared: int = 3
     return _similar_pairs(graph, prefixes, min_similarity, min_shared)
 
 
-def most_similar_lists(
-    graph: Graph, min_similarity: float = 0.3, min_shared: int = 3, sketch_size: int = 12
-) -> DataFrame:
-    """Most of the pairs of ``similar_lists``, from candidates that do not grow with list length.
-
-    A low threshold makes prefixes nearly as long as lists. Here users meet only on a bottom-k
-    sketch: the ``sketch_size`` rarest ids of their prefix that somebody else lists too. Equal
-    lists, and lists whose prefixes fit the sketch, are never missed. Reported values are exact.
-    """
-    prefixes = _prefixes(graph, min_similarity, min_shared)
-    sketches = top_per_group(prefixes, "user_id", [F.desc("remaining")], sketch_size)
-    return _similar_pairs(graph, sketches.drop("position"), min_similarity, min_shared)
-
-
 def _namesakes(profiles: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The accounts whose hashed name and birth date, ``person``, occurs more than once."""
     named = profiles.select("user_id", F.lower(F.trim("name")).alias("name"), "dob")

@@ -1,30 +1,35 @@
 """People whom a user may know, and link scores for suggested pairs.
 
-Every common friend counts, however popular, yet a popular user's friends are never paired up:
+Every common friend counts, however popular, and the work stays near linear with several hubs:
 
 * Friends of an *ordinary* user are paired directly; the list limit bounds that group.
-* Users with the same set of *popular* friends form a *circle*. As far as popular friends go, the
-  members of a circle are interchangeable, so circles are compared instead of users. Ties go to
-  the smaller id, so only a circle's first members can reach anybody's top places that way.
+* Users with the same set of *popular* friends form a *circle*, and are handled together.
+* Two circles meet at the least popular of the friends that they share. If a circle has only a few
+  friends more popular than that one, it looks up each subset of them. Candidates who share the
+  same subset tie, and ties go to the smaller id, so it takes just the first few of each.
+* Only where there would be more such subsets than circles to meet are the circles compared.
 
 Throughout, ``fans`` is the graph in which each user lists only their popular friends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LINK, PAIR, both_directions, lists_friend, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import Lookups
-from kithgraph.operators.ordering import top_per_group
-from kithgraph.operators.similarity import lister_counts, pairs_sharing
+from kithgraph.operators.ordering import OrderedGroups, top_per_group
+from kithgraph.operators.similarity import co_listers, lister_counts, shared_counts
 from kithgraph.operators.skew import HotKeys
 from kithgraph.session import list_limit, shuffle_partitions
 from kithgraph.sources.scratch import materialize, materialize_counted
 
+# Keeps the subsets of one link within one small array. Beyond it, circles are compared.
+_MOST_SUBSET_BITS = 16
+
 
 def _through_ordinary_friends(graph: Graph, fans: Graph) -> DataFrame:
     """A row with ``ordinary`` = 1 per pair and ordinary common friend, and ``popular`` counts.
@@ -51,6 +56,7 @@ def _circles(graph: Graph, fans: Graph, min_common: int) -> DataFrame:
     """``user_id``, list ``size`` and ``circle`` of users with ``min_common`` popular friends.
 
     A circle is named after its smallest member. A user with a long list is a circle alone.
+    ``stretch`` cuts the users into ascending ranges of ids that are about equally full.
     """
     enough = fans.lists.sizes("popular").where(F.col("popular") >= min_common)
     sizes = graph.lists_of(enough).links.groupBy("user_id")
@@ -63,42 +69,98 @@ def _circles(graph: Graph, fans: Graph, min_common: int) -> DataFrame:
     joined = HotKeys.find(signed, "digest", row_count=count).join(signed, names, "digest")
     grouped = joined.where(F.col("friends") == F.col("circle_friends"))
     alone = sizes.where(is_long).withColumn("circle", F.col("user_id"))
-    return materialize(grouped.select(*alone.columns).unionByName(alone))
+    members = materialize(grouped.select(*alone.columns).unionByName(alone))
+    in_ranges = members.repartitionByRange("user_id")
+    return materialize(in_ranges.withColumn("stretch", F.spark_partition_id()))
+
 
+def _meeting_points(circles: Graph, min_common: int) -> DataFrame:
+    """The links of each circle at which it can share ``min_common`` popular friends with another.
 
-def _related_circles(fans: Graph, members: DataFrame, min_common: int) -> DataFrame:
-    """``circle, other, common_count`` for circles that share ``min_common`` popular friends."""
-    founders = members.where(F.col("user_id") == F.col("circle")).select("user_id")
-    circles = fans.lists_of(founders)
+    ``above`` has the circle's friends who are more popular than this one. It is null if they have
+    more subsets than there are circles to meet here.
+    """
     links = circles.lists.links()
-    entries = materialize(circles.attach(links, lister_counts(links), "friend_id"))
-    pairs = pairs_sharing(circles, entries, min_common)
+    entries = circles.attach(links, lister_counts(links), "friend_id")
+    order = [F.desc("listers"), F.asc("friend_id")]
+    before = Window.partitionBy("user_id").orderBy(*order).rowsBetween(-_MOST_SUBSET_BITS, -1)
+    foremost = top_per_group(entries, "user_id", order, _MOST_SUBSET_BITS + 1)
+    foremost = foremost.withColumn("above", F.collect_list("friend_id").over(before))
+    has_few_subsets = F.pow(F.lit(2), F.size("above")) <= F.col("listers")
+    points = links.join(foremost, LINK, "left")
+    points = points.where(F.col("position").isNull() | (F.col("position") >= min_common))
+    return materialize(points.select(*LINK, F.when(has_few_subsets, F.col("above")).alias("above")))
+
+
+def _by_subsets(
+    points: DataFrame, candidates: DataFrame, depths: DataFrame, crowded: HotKeys, min_common: int
+) -> DataFrame:
+    """``circle, friend_id, common_count``: each subset's first holders, to a circle's depth."""
+    choice = F.explode(F.expr("sequence(0, shiftleft(1, size(above)) - 1)"))
+    shared = F.expr("filter(above, (one, place) -> bit_get(choice, place) = 1) || array(friend_id)")
+    subsets = points.dropna().withColumn("choice", choice).withColumn("shared", shared)
+    subsets, subset_count = materialize_counted(
+        subsets.where(F.bit_count("choice") + 1 >= min_common).select(
+            F.col("user_id").alias("circle"), "shared", F.xxhash64("shared").alias("digest")
+        )
+    )
+    key = ["digest", "shared"]
+    holders, holder_count = materialize_counted(
+        crowded.join_many(candidates, subsets.withColumnRenamed("circle", "other"), ["other"])
+    )
+    widely_held = HotKeys.find(holders, "digest", row_count=holder_count)
+    by_id = OrderedGroups(key, ["friend_id"], F.col("stretch"), widely_held)
+    asks = subsets.join(depths, "circle")
+    deepest = materialize(asks.groupBy(*key).agg(F.max("depth").alias("deepest")))
+    lists = widely_held.join(by_id.sum_before(holders, F.lit(1), "place"), deepest, key)
+
+    # A list is read in pages of doubling length, so that nobody gets much more than they ask for.
+    page = F.floor(F.log2(F.col("place") + 1)).alias("page")
+    pages = F.explode(F.sequence(F.lit(0), F.floor(F.log2("depth")))).alias("page")
+    lists = materialize(lists.where("place < deepest").select(*key, page, "place", "friend_id"))
+    hot = widely_held | HotKeys.find(subsets, "digest", row_count=subset_count)
+    read = hot.join_many(asks.select("*", pages), lists, [*key, "page"]).where("place < depth")
+    return read.select("circle", "friend_id", F.size("shared").cast("bigint").alias("common_count"))
+
+
+def _by_comparison(circles: Graph, points: DataFrame, min_common: int) -> DataFrame:
+    """``circle, other, common_count`` for the circles that meet where one has too many subsets."""
+    marked = points.select(*LINK, F.col("above").isNull().alias("leads"))
+    met = co_listers(marked, may_lead=F.col("leads")).where("user_a != user_b")
+    pairs = shared_counts(circles, met.select(*pair_of(*PAIR)))
+    related = both_directions(pairs.where(F.col("shared_count") >= min_common))
     own = circles.lists.sizes("size").select("user_id", "user_id", "size")
-    return materialize(both_directions(pairs).union(own).toDF("circle", "other", "common_count"))
+    return materialize(related.union(own).toDF("circle", "other", "common_count"))
 
 
 def _through_popular_friends(graph: Graph, fans: Graph, k: int, min_common: int) -> DataFrame:
     """Candidates scored by popular friends alone, among them all that can make a top ``k``.
 
-    A user passes over at most themselves and the ids on their list, which bounds how far down
-    their circle's ranking they can get. Users with long lists get all their candidates.
+    A user passes over at most themselves and the ids on their list, which bounds the ``depth`` to
+    which they can get in any list of equally good candidates.
     """
-    limit = list_limit(graph.spark)
+    limit, depth = list_limit(graph.spark), F.col("size") + k + 1
     members = _circles(graph, fans, min_common)
-    related = _related_circles(fans, members, min_common)
-    crowded = HotKeys.find(members, "circle")
-    candidates = members.select(F.col("circle").alias("other"), F.col("user_id").alias("friend_id"))
+    circles = fans.lists_of(members.where(F.col("user_id") == F.col("circle")))
+    points, crowded = _meeting_points(circles, min_common), HotKeys.find(members, "circle")
+    candidates = members.selectExpr("circle AS other", "user_id AS friend_id", "stretch")
+    depths = members.groupBy("circle").agg(F.max(depth).alias("depth"))
+    looked_up = _by_subsets(points, candidates, depths, crowded, min_common)
+    related = _by_comparison(circles, points, min_common)
 
     deepest = k + 1 + limit
-    first_members = top_per_group(candidates, "other", ["friend_id"], deepest).drop("position")
-    best_first = [F.desc("common_count"), "friend_id"]
-    rankings = top_per_group(related.join(first_members, "other"), "circle", best_first, deepest)
+    first_members = top_per_group(candidates, "other", ["friend_id"], deepest)
+    offers = stack_rows(looked_up, related.join(first_members, "other"))
+    scored = offers.groupBy("circle", "friend_id").agg(F.max("common_count").alias("common_count"))
+    rankings = top_per_group(scored, "circle", [F.desc("common_count"), "friend_id"], deepest)
     for_short = crowded.join(members.where(F.col("size") <= limit), rankings, "circle")
-    for_short = for_short.where(F.col("position") <= k + 1 + F.col("size"))
 
-    of_long = related.join(members.where(F.col("size") > limit), "circle")
-    for_long = crowded.join(candidates, of_long, "other")
-    return for_short.select(*LINK, "common_count").union(for_long.select(*LINK, "common_count"))
+    long = members.where(F.col("size") > limit).select("user_id", "circle")
+    return stack_rows(
+        for_short.where(F.col("position") <= depth),
+        looked_up.join(long, "circle"),
+        crowded.join(candidates, related.join(long, "circle"), "other"),
+    ).select(*LINK, "common_count")
 
 
 def suggest_friends(graph: Graph, k: int = 10, min_common: int = 2) -> DataFrame:

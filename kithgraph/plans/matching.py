@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators import audits, similarity, suggestions
 from kithgraph.operators.graph import Graph
-from kithgraph.sources.dataset import open_dataset
+from kithgraph.sources.dataset import Dataset
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Suggest to every user people they may know, ranked by friends in common."""
-    return suggestions.suggest_friends(Graph(open_dataset(spark, data_dir)["friend_edges"]), k)
+    return suggestions.suggest_friends(Graph(Dataset(spark, data_dir)["friend_edges"]), k)
 
 
 def score_suggested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the common-friend link scores of every suggestion that was shown."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     graph = Graph(tables["friend_edges"])
     scored = suggestions.score_suggestions(graph, tables["suggestion_feedback"])
     product = (F.col("friend_count_a") * F.col("friend_count_b")).alias("degree_product")
@@ -26,7 +26,7 @@ def score_suggested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acceptance_by_common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often suggestions are accepted at each number of friends in common."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     graph, feedback = Graph(tables["friend_edges"]), tables["suggestion_feedback"]
     return suggestions.acceptance_rates(suggestions.score_suggestions(graph, feedback))
 
@@ -35,24 +35,28 @@ def similar_friend_lists(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5
 ) -> DataFrame:
     """Find all pairs of users whose friend lists are largely the same."""
-    graph = Graph(open_dataset(spark, data_dir)["friend_edges"])
+    graph = Graph(Dataset(spark, data_dir)["friend_edges"])
     return similarity.similar_lists(graph, min_similarity)
 
 
 def approx_similar_friend_lists(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.3
 ) -> DataFrame:
-    """Find most pairs of users whose friend lists are fairly similar, from short sketches."""
-    graph = Graph(open_dataset(spark, data_dir)["friend_edges"])
-    return similarity.most_similar_lists(graph, min_similarity)
+    """Find the pairs of users whose friend lists are fairly similar.
+
+    Misses would be tolerable at so low a threshold, but the filters keep even the complete search
+    affordable, so no pair is missed.
+    """
+    graph = Graph(Dataset(spark, data_dir)["friend_edges"])
+    return similarity.similar_lists(graph, min_similarity)
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of accounts with the same name and birth date and with shared friends."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return similarity.duplicate_accounts(Graph(tables["friend_edges"]), tables["profiles"])
 
 
 def stranger_listers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag accounts that list many users who do not list them back."""
-    return audits.stranger_listers(Graph(open_dataset(spark, data_dir)["friend_edges"]))
+    return audits.stranger_listers(Graph(Dataset(spark, data_dir)["friend_edges"]))
