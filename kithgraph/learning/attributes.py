@@ -10,56 +10,72 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_years
 from kithgraph.functions.text import has_known_state
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.sources.scratch import materialize
 
 MAX_PLAUSIBLE_AGE = 110
-_PASSES = 2
-_MOST_FRIENDS_OF_A_VOTER = 256
+# How far a predicted value is believed at best, next to a known one.
+_TRUST_IN_PREDICTIONS = 0.25
+# The weight of the consensus of all profiles: that of one friend who has 400 friends.
+_PRIOR_WEIGHT = 0.05
+
+
+def _weight(value: Column) -> Column:
+    """Decimal weights add up the same in any order, so ties break the same way every time."""
+    return value.cast("decimal(12, 10)").alias("weight")
 
 
 def _predict(
     graph: Graph,
     values: DataFrame,
     holdout_every: int,
-    consensus: Callable[[DataFrame], DataFrame],
+    choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """``user_id, value, is_held_out`` for the rows of ``values`` that are not trained on.
 
-    ``consensus`` turns rows of ``user_id, value, friend_count``, one per friend, into one value
-    per user. A user with no such friend gets a second chance from the friends just predicted,
-    and failing that the consensus of all training profiles. Popular users do not vote, since
-    their friends have little in common with them.
+    Every friend with a known value votes, with a weight that falls with their own number of
+    friends. In a second pass the friends just predicted vote too, as far as they had support, and
+    so does the consensus of all training profiles. ``choose`` turns the tallies of ``user_id,
+    value, weight`` into one ``value`` per user, with the total weight as ``support``.
     """
     is_training = F.col("value").isNotNull() & (F.col("user_id") % holdout_every != 0)
-    training = values.where(is_training)
+    training = values.where(is_training).withColumn("trust", F.lit(1.0))
     wanted = values.where(~is_training).select(
         "user_id", F.col("value").isNotNull().alias("is_held_out")
     )
-    ordinary = graph.degrees.where(F.col("friend_count") <= _MOST_FRIENDS_OF_A_VOTER)
-
-    voters, unanswered, predicted = training, wanted, training.limit(0)
-    for _ in range(_PASSES):
-        asking = graph.attach(graph.ties, unanswered, how="left_semi")
-        votes = graph.attach(asking, voters.join(ordinary, "user_id"), "friend_id")
-        voters = materialize(consensus(votes))
-        predicted = predicted.unionByName(voters)
-        unanswered = unanswered.join(voters, "user_id", "left_anti")
-
-    overall = consensus(training.withColumns({"user_id": F.lit(0), "friend_count": F.lit(1)}))
-    fallback = F.lit(overall.agg(F.first("value")).first()[0])
-    return wanted.join(predicted, "user_id", "left").select(
-        "user_id", F.coalesce("value", fallback).alias("value"), "is_held_out"
+    asking = materialize(graph.attach(graph.ties, wanted, how="left_semi"))
+
+    def votes_of(voters: DataFrame) -> DataFrame:
+        weight = _weight(F.col("trust") / F.sqrt("friend_count"))
+        weighted = voters.join(graph.degrees, "user_id").select("user_id", "value", weight)
+        return graph.attach(asking, weighted, "friend_id")
+
+    def consensus(votes: DataFrame) -> DataFrame:
+        return choose(votes.groupBy("user_id", "value").agg(F.sum("weight").alias("weight")))
+
+    everybody = training.select(F.lit(0).alias("user_id"), "value", _weight(F.col("trust")))
+    overall = F.lit(consensus(everybody).agg(F.first("value")).first()[0]).alias("value")
+    prior = wanted.select("user_id", overall, _weight(F.lit(_PRIOR_WEIGHT)))
+    trust = F.least("support", F.lit(1)) * _TRUST_IN_PREDICTIONS
+    guessed = materialize(consensus(votes_of(training)).withColumn("trust", trust))
+    predicted = consensus(stack_rows(votes_of(stack_rows(training, guessed)), prior))
+    return wanted.join(predicted, "user_id").select("user_id", "value", "is_held_out")
+
+
+def _median(tallies: DataFrame) -> DataFrame:
+    """The weighted median. A user has at most one tally for each day of a plausible life."""
+    own = Window.partitionBy("user_id")
+    running = tallies.withColumns(
+        {"support": F.sum("weight").over(own), "so_far": F.sum("weight").over(own.orderBy("value"))}
     )
-
-
-def _median(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("user_id").agg(F.percentile_approx("value", 0.5).alias("value"))
+    upper_half = running.where(2 * F.col("so_far") >= F.col("support"))
+    return upper_half.groupBy("user_id", "support").agg(F.min("value").alias("value"))
 
 
 def infer_ages(graph: Graph, profiles: DataFrame, as_of: date, holdout_every: int = 5) -> DataFrame:
@@ -70,12 +86,9 @@ def infer_ages(graph: Graph, profiles: DataFrame, as_of: date, holdout_every: in
     return predictions.withColumnRenamed("value", "predicted_age")
 
 
-def _weighted_majority(votes: DataFrame) -> DataFrame:
-    """A friend with few friends weighs more. Decimal sums break ties the same way every time."""
-    weight = (1 / F.log1p("friend_count")).cast("decimal(8, 6)")
-    tallies = votes.groupBy("user_id", "value").agg(F.sum(weight).alias("weight"))
+def _weighted_majority(tallies: DataFrame) -> DataFrame:
     winner = F.max(F.struct("weight", "value"))["value"]
-    return tallies.groupBy("user_id").agg(winner.alias("value"))
+    return tallies.groupBy("user_id").agg(winner.alias("value"), F.sum("weight").alias("support"))
 
 
 def infer_states(graph: Graph, profiles: DataFrame, holdout_every: int = 5) -> DataFrame:

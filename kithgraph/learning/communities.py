@@ -8,6 +8,7 @@ charges for a community's size and so prevents that.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from kithgraph.operators.edges import PAIR
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.skew import HotKeys
-from kithgraph.session import list_limit
 from kithgraph.sources.scratch import IterationState, materialize
 
+MIN_GAIN = 0.002
+
 # If everybody moved at once, neighbors would keep swapping places.
 _MOVING_SHARE = 0.7
 # Added at random to the gains to break ties; far smaller than any gain that matters.
@@ -28,8 +30,11 @@ _TIE_NOISE = 1e-7
 
 
 def _first_communities(graph: Graph, tie_count: int) -> DataFrame:
-    """Everybody starts with the best-connected user around them who is not a hub."""
-    hub_degree = min(list_limit(graph.spark), math.isqrt(tie_count))
+    """Everybody starts with the best-connected user around them who is not a hub.
+
+    Hubs have so many friends that two of them are expected to be friends by chance alone.
+    """
+    hub_degree = math.isqrt(tie_count)
     appeal = F.when(F.col("friend_count") <= hub_degree, F.col("friend_count")).otherwise(0)
     offers = graph.degrees.withColumn("appeal", appeal + uniform("user_id"))
     heard = graph.confirmed_lists.send(offers.drop("friend_count"))
@@ -43,38 +48,60 @@ def _first_communities(graph: Graph, tie_count: int) -> DataFrame:
 
 
 def _best_moves(graph: Graph, members: DataFrame, crowded: HotKeys, tie_count: int) -> DataFrame:
-    """Add to ``user_id, friend_count, community`` the community that would suit the user best."""
-    volumes = members.groupBy("community").agg(F.sum("friend_count").alias("volume"))
-    offers = crowded.join(members, volumes, "community")
-    offers = offers.select("user_id", F.col("community").alias("offer"), "volume")
+    """Add to each member the community that would suit them ``best``.
+
+    Also added are the ``own_volume`` of their present one, and their ``own_friends`` in it.
+    """
+    volumes = members.groupBy("community").agg(F.sum("friend_count").alias("own_volume"))
+    members = crowded.join(members, volumes, "community")
+    offers = members.select("user_id", "community", "own_volume").toDF("user_id", "offer", "volume")
     options = graph.confirmed_lists.send(offers).groupBy("user_id", "offer", "volume")
     options = graph.attach(options.agg(F.count("*").alias("friends_inside")), members)
 
-    own_volume = F.when(F.col("offer") == F.col("community"), F.col("friend_count")).otherwise(0)
-    expected = F.col("friend_count") / tie_count * (F.col("volume") - own_volume)
+    is_own = (F.col("offer") == F.col("community")).cast("int")
+    others_volume = F.col("volume") - is_own * F.col("friend_count")
+    expected = F.col("friend_count") / tie_count * others_volume
     gain = F.col("friends_inside") - expected + uniform("offer") * _TIE_NOISE
-    return options.groupBy(*members.columns).agg(F.max_by("offer", gain).alias("best"))
+    return options.groupBy(*members.columns).agg(
+        F.max(F.struct(gain, "offer"))["offer"].alias("best"),
+        F.sum(is_own * F.col("friends_inside")).alias("own_friends"),
+    )
 
 
-def find_communities(graph: Graph, max_passes: int = 10, settled_share: float = 0.85) -> DataFrame:
-    """``community_id``, its smallest user id, and ``community_size`` of each user with a friend.
+def community_labels(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
+    """``user_id, community`` of each user with a friend.
 
-    Moves go on until ``settled_share`` of the users are content, for at most ``max_passes``.
-    Communities that the moves have torn apart are then split into their connected parts.
+    Passes go on while each raises modularity by ``min_gain``. One that lowers it is undone.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     user_count, tie_count = graph.degrees.agg(F.count("*"), F.sum("friend_count")).first()
-    members, steps = _first_communities(graph, tie_count or 0), IterationState()
-    is_content = F.col("best") == F.col("community")
-    for number in range(max_passes if user_count else 0):
+    members, steps, reached = _first_communities(graph, tie_count or 0), IterationState(), -math.inf
+    if not user_count:
+        return members.select("user_id", "community")
+    for number in count(1):
         crowded = HotKeys.find(members, "community", row_count=user_count)
-        moves = _best_moves(graph, members, crowded, tie_count)
-        moves, measured = steps.advance(moves, content=F.count_if(is_content))
-        may_move = uniform("user_id", seed=number + 1) < _MOVING_SHARE
-        community = F.when(may_move, F.col("best")).otherwise(F.col("community"))
-        members = moves.withColumn("community", community).drop("best")
-        if measured["content"] >= settled_share * user_count:
-            break
-
-    placed = graph.attach_both(graph.friendships, members.select("user_id", "community"))
+        moves, sums = steps.advance(
+            _best_moves(graph, members, crowded, tie_count),
+            inside=F.sum("own_friends"),
+            squares=F.sum(F.col("friend_count").cast("decimal(18)") * F.col("own_volume")),
+        )
+        modularity = sums["inside"] / tie_count - int(sums["squares"]) / tie_count**2
+        if modularity - reached < min_gain:
+            better = F.col("community" if modularity >= reached else "earlier")
+            return moves.select("user_id", better.alias("community"))
+        may_move = uniform("user_id", seed=number) < _MOVING_SHARE
+        community = F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community")
+        earlier = F.col("community").alias("earlier")
+        members, reached = moves.select("user_id", "friend_count", earlier, community), modularity
+
+
+def find_communities(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
+    """``community_id``, its smallest user id, and ``community_size`` of each user with a friend.
+
+    Communities that the moves have torn apart are split into their connected parts, which can only
+    raise modularity.
+    """
+    placed = graph.attach_both(graph.friendships, community_labels(graph, min_gain))
     inside = materialize(placed.where(F.col("community_a") == F.col("community_b")).select(*PAIR))
     return components(Graph.from_friendships(inside, graph.hubs), "community", graph.degrees)
