@@ -92,10 +92,11 @@ class FriendAges:
         return self.table.plus(growth, _TOTALS).withColumnRenamed("stored_address", "address")
 
     def _after_changed_profiles(self, version: int) -> DataFrame:
-        changed, links = self.profiles.table.changes(version), self.links.weighted(version)
+        changed = self.profiles.table.changes(version)
         age, replaced_age = age_days(self._as_of), age_days(self._as_of, "replaced_dob")
         shifts = changed.withColumn("shift", F.zeroifnull(age) - F.zeroifnull(replaced_age))
         shifts = materialize(shifts.where(F.col("shift") != 0).select("user_id", "shift"))
+        links = self.links.weighted(version, shifts.select("user_id"))
         shifted = Graph(links).attach(links, shifts)
         growth = _per_listed_user(shifted.selectExpr("friend_id", "0", "weight * shift"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, pair_of
+from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, mentions, pair_of
 from kithgraph.operators.logs import is_link_change, link_changes
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
@@ -26,6 +26,8 @@ class LinkTable:
 
     def __init__(self, folder: Folder, compact_after: int = COMPACT_AFTER):
         self.table = KeyedTable(folder / "links", _SCHEMA, LINK, compact_after)
+        # The same rows, partitioned by the listed user. Only ``index_listers`` writes it.
+        self._listers = KeyedTable(folder / "listers", _SCHEMA, LINK[::-1], compact_after)
         self.ignored_events = KeyedTable(
             folder / "ignored_events", SCHEMAS["friend_events"], ["event_id"]
         )
@@ -60,33 +62,44 @@ class LinkTable:
     def add_links(self, edges: DataFrame) -> None:
         """Add the undated links that the table has never held."""
         version = self.table.version + 1
-        new = edges.select(*LINK).distinct().join(self.table.unmerged(version), LINK, "left_anti")
+        held = self.table.unmerged(version, edges.select("user_id"))
+        new = edges.select(*LINK).distinct().join(held, LINK, "left_anti")
         undecided = {"decided_at": F.lit(None), "decided_by": F.lit(None)}
         added = {"is_listed": F.lit(True), "flip": F.lit(1)}
         self.table.commit(version, new.withColumns({**added, **undecided}))
 
-    def links(self, version: int | None = None) -> DataFrame:
-        """``user_id, friend_id, listed_at`` of the links that exist now, or after ``version``."""
-        listed = self.table.read(version).where("is_listed")
-        return listed.select(*LINK, F.col("decided_at").alias("listed_at"))
+    def index_listers(self) -> None:
+        """Bring up to date the copy of the links in which they are found by the listed user."""
+        for version in sorted({*self.table.versions} - {*self._listers.versions}):
+            self._listers.commit(version, self.table.changes(version))
+
+    def links(self, version: int | None = None, users: DataFrame | None = None) -> DataFrame:
+        """``user_id, friend_id, listed_at`` of the links now, or after ``version``.
+
+        With ``users``, only their lists are read.
+        """
+        rows = self.table.read(version) if users is None else self.table.lookup(users, version)
+        return rows.where("is_listed").select(*LINK, F.col("decided_at").alias("listed_at"))
 
     def flips(self, version: int) -> DataFrame:
         """The links that ``version`` made or broke, with a ``flip`` of 1 or -1."""
         return self.table.changes(version).where(F.col("flip") != 0).select(*LINK, "flip")
 
-    def weighted(self, version: int) -> DataFrame:
+    def weighted(self, version: int, near: DataFrame | None = None) -> DataFrame:
         """The links after ``version`` as rows with a ``weight``, read without any shuffle.
 
         A link may have a few rows. Their weights add up to 1 if it exists and to 0 if not, so
-        sums of products of weights over joins come out right.
+        sums of products of weights over joins come out right. ``near`` is one column, ``user_id``
+        or ``friend_id``; then only the links that match it are sure to be there in full.
         """
+        table = self._listers if near is not None and near.columns == ["friend_id"] else self.table
         weight = F.when(F.col("is_base"), F.col("is_listed").cast("int")).otherwise(F.col("flip"))
-        rows = self.table.unmerged(version).select(*LINK, weight.alias("weight"))
+        rows = table.unmerged(version, near).select(*LINK, weight.alias("weight"))
         return rows.where(F.col("weight") != 0)
 
-    def signed(self, version: int) -> DataFrame:
+    def signed(self, version: int, near: DataFrame | None = None) -> DataFrame:
         """Like ``weighted``, with one weight for ``before`` the version and one for ``after``."""
-        earlier = self.weighted(version - 1).select(*LINK, "weight", "weight")
+        earlier = self.weighted(version - 1, near).select(*LINK, "weight", "weight")
         flips = self.flips(version).select(*LINK, F.lit(0), "flip")
         return earlier.union(flips).toDF(*LINK, "before", "after")
 
@@ -98,6 +111,7 @@ class LinkTable:
             return F.sum(F.when(ascending, weight)) * F.sum(F.when(~ascending, weight))
 
         touched = drop_self_loops(self.flips(version)).select(*pair_of())
-        links = self.signed(version).select("*", *pair_of()).join(touched, PAIR, "left_semi")
+        links = self.signed(version, mentions(touched, PAIR)).select("*", *pair_of())
+        links = links.join(touched, PAIR, "left_semi")
         flip = are_friends(F.col("after")) - are_friends(F.col("before"))
         return links.groupBy(*PAIR).agg(flip.alias("flip")).where(F.col("flip") != 0)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.maintenance.views import LinkView
-from kithgraph.operators.edges import LINK, PAIR, mentions, pair_ends, pair_of
+from kithgraph.operators.edges import PAIR, mentions, pair_ends, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.mutual import mutual_counts, mutual_friends
@@ -27,16 +27,16 @@ from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import key_set, materialize
 from kithgraph.sources.versioned import IS_REMOVED
 
-# If a batch flips more than this share of the links, computing all pairs afresh is cheaper.
-RECOMPUTE_SHARE = 0.04
 
-
-def _set_members(signed_links: DataFrame) -> DataFrame:
-    """Each link as a ``member`` of one user's list (``is_list``) and of the other's listers."""
-    twice = signed_links.withColumnsRenamed(dict(zip(LINK, PAIR)))
-    twice = twice.withColumn("is_list", F.explode(F.lit([True, False])))
-    owner, member = pair_ends(F.col("is_list"), "user_id", "member")
-    return twice.select(owner, "is_list", member, "before", "after")
+def _set_members(links: LinkTable, version: int, questions: DataFrame) -> DataFrame:
+    """Each ``member`` of the lists (``is_list``) and of the listers that the questions concern."""
+    owners = F.expr("IF(is_new_pair, array(user_a, user_b), array(user_a))")
+    lists = links.signed(version, questions.select(F.explode(owners).alias("user_id")))
+    listers = links.signed(version, links.flips(version).select("friend_id"))
+    both = lists.select("user_id", F.lit(True), "friend_id", "before", "after").union(
+        listers.select("friend_id", F.lit(False), "user_id", "before", "after")
+    )
+    return both.toDF("user_id", "is_list", "member", "before", "after")
 
 
 def _oriented(questions: DataFrame, members: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -57,13 +57,13 @@ def _oriented(questions: DataFrame, members: DataFrame, hubs: HotKeys) -> DataFr
     )
 
 
-def _mutual_flips(signed_links: DataFrame, questions: DataFrame) -> DataFrame:
+def _mutual_flips(members: DataFrame, questions: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_id, flip``: the ids that pairs began or ceased to share.
 
     As with signed links, the flips of several rows add up. Rows with ``is_new_pair`` give all ids
     of a new pair. The others hold only for pairs who were friends before and still are.
     """
-    hubs, members = HotKeys.find(signed_links, *LINK), _set_members(signed_links)
+    hubs = HotKeys.find(members, "user_id")
     questions = _oriented(questions, members, hubs)
     is_new_pair, member = F.col("is_new_pair"), F.col("member")
 
@@ -91,40 +91,28 @@ def _mutual_flips(signed_links: DataFrame, questions: DataFrame) -> DataFrame:
 class _MutualView(LinkView):
     """One value per pair of friends that follows the ids which the two gain or lose in common.
 
-    Only the pairs that a batch touches are written, whether they were revised or recomputed.
+    A batch reads the lists and listers of the users whom it names, and writes the pairs it touches.
     """
 
     _column: str
     _column_type: str
 
-    def __init__(self, folder: Folder, recompute_share: float = RECOMPUTE_SHARE):
+    def __init__(self, folder: Folder):
         schema = f"user_a BIGINT, user_b BIGINT, {self._column} {self._column_type}"
         super().__init__(folder, "pairs", schema, PAIR)
-        self._recompute_share = recompute_share
+
+    def _catch_up(self) -> None:
+        self.links.index_listers()
+        super()._catch_up()
 
     def _changed_rows(self, version: int) -> DataFrame:
-        link_count, flip_count = self.links.signed(version).agg(
-            F.zeroifnull(F.sum("before")), F.count_if(F.col("before") != F.col("after"))
-        ).first()
-        if flip_count > self._recompute_share * link_count:
-            return self._recomputed_rows(version)
-        return self._revised_rows(version)
-
-    def _recomputed_rows(self, version: int) -> DataFrame:
-        fresh = self._compute(Graph(materialize(self.links.links(version).select(*LINK))))
-        value = F.col(self._column)
-        compared = fresh.join(self.table.read().toDF(*PAIR, "stored"), PAIR, "full")
-        differing = compared.where(~value.eqNullSafe(F.col("stored")))
-        return differing.withColumn(IS_REMOVED, value.isNull())
-
-    def _revised_rows(self, version: int) -> DataFrame:
         is_new_pair, flip, friendship = F.col("is_new_pair"), F.col("flip"), F.col("friendship")
         friendships = materialize(self.links.friendship_flips(version))
         questions = stack_rows(
             self.links.flips(version).toDF(*PAIR, "flip").withColumn("is_new_pair", F.lit(False)),
             friendships.where(flip > 0).withColumn("is_new_pair", F.lit(True)),
         )
-        flips = self._netted(_mutual_flips(self.links.signed(version), questions))
+        flips = self._netted(_mutual_flips(_set_members(self.links, version, questions), questions))
         per_pair = stack_rows(flips, friendships.toDF(*PAIR, "friendship")).groupBy(*PAIR)
         touched = materialize(
             per_pair.agg(

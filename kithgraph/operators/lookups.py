@@ -19,7 +19,9 @@ from kithgraph.operators.graph import Graph
 from kithgraph.operators.lists import near_and_far
 from kithgraph.operators.mutual import collect_profiles, lookup_profiles
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import key_set, materialize, materialize_measured
+from kithgraph.sources.files import Folder
+from kithgraph.sources.scratch import materialize, materialize_measured
+from kithgraph.sources.versioned import KeyedTable
 
 
 class Lookups:
@@ -57,18 +59,26 @@ def _friends_among(graph: Graph, pairs: DataFrame) -> DataFrame:
 
 
 class LookupIndex:
-    """A graph's friendships and lists, saved once to answer batch after batch of requests."""
+    """A graph's links and profiles, saved by user to answer batch after batch of requests.
 
-    def __init__(self, graph: Graph, profiles: DataFrame):
-        self._graph, self._profiles = graph, profiles
-        self._friendships, self._lists = graph.friendships, graph.lists
+    They are saved once; an index that is opened again on the same ``folder`` finds them there.
+    """
+
+    def __init__(self, folder: Folder, graph: Graph, profiles: DataFrame):
+        self._links = KeyedTable(folder / "links", "user_id BIGINT, friend_id BIGINT", LINK)
+        labels = "user_id BIGINT, name STRING, city STRING"
+        self._profiles = KeyedTable(folder / "profiles", labels, ["user_id"])
+        self._links.commit(0, graph.links)
+        self._profiles.commit(0, profiles)
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """``request_id, user_a, user_b, profiles`` of requests for friends with a mutual friend."""
         lookups = Lookups(requests)
-        friends = materialize(self._friendships.join(lookups.pairs, PAIR, "left_semi"))
-        overlap = self._lists.of(key_set(mentions(friends, PAIR))).overlap(friends)
-        answers = collect_profiles(lookup_profiles(self._graph, overlap.members(), self._profiles))
+        graph = lookups.prepare(Graph(self._links.lookup(mentions(lookups.pairs, PAIR))))
+        friends = _friends_among(graph, lookups.pairs)
+        members = materialize(graph.lists_of(friends, PAIR).lists.overlap(friends).members())
+        profiles = self._profiles.lookup(mentions(members, ["mutual_id"]))
+        answers = collect_profiles(lookup_profiles(graph, members, profiles))
         return lookups.with_answers(answers, "inner").select("request_id", *PAIR, "profiles")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.kithgraph.hotKeyRows"
 LIST_LIMIT = "spark.kithgraph.listLimit"
+SHARD_ROWS = "spark.kithgraph.shardRows"
 
 JOB_DEFAULTS = {
     # Split a skewed join even if the aggregate after it then needs a shuffle of its own.
@@ -82,6 +83,11 @@ def list_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(LIST_LIMIT, "256"))
 
 
+def shard_rows(spark: SparkSession) -> int:
+    """Rows beyond which a saved table is cut into shards that can be read singly."""
+    return int(spark.conf.get(SHARD_ROWS, "250000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

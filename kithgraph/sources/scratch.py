@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,17 +31,20 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Ids are too diverse for dictionaries, which would also hide a table's size from the planner.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 _scope_path: ContextVar[str] = ContextVar("scratch_scope")
+_CLAIMING = Lock()
 
 
 def shared_path(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session falls back on a temporary one."""
+    """The session's checkpoint folder.
+
+    Only a local session falls back on a temporary one, which goes when the application ends.
+    """
     path = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kithgraph-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _own_path(spark, f"file:{tempfile.gettempdir()}")
 
 
 def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
@@ -53,11 +57,18 @@ def _run_path(shared: str, application_id: str) -> str:
     return f"{shared}/kithgraph-{application_id}-{uuid.uuid4().hex}"
 
 
+def _own_path(spark: SparkSession, parent: str) -> str:
+    """This application's folder inside ``parent``; it is removed when the application ends."""
+    with _CLAIMING:
+        path = _run_path(parent, spark.sparkContext.applicationId)
+        if not Folder(spark, path).exists():
+            OwnFolder(spark, path).remove_at_exit()
+    return path
+
+
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """An unused folder on shared storage, which lasts until its scope or the application ends."""
-    run_path = _run_path(shared_path(spark), spark.sparkContext.applicationId)
-    if not Folder(spark, run_path).exists():
-        OwnFolder(spark, run_path).remove_at_exit()
+    run_path = _own_path(spark, shared_path(spark))
     return OwnFolder(spark, f"{_scope_path.get(run_path)}/{uuid.uuid4().hex}")
 
 
@@ -87,9 +98,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save_table(frame, scratch_folder(frame.sparkSession), **_SCRATCH_OPTIONS)
 
 
-def _save_measured(
+def save_measured(
     frame: DataFrame, folder: Folder, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
+    """``save_table``, together with ``rows`` and the given aggregates, taken during the write."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
     saved = save_table(frame.observe(observation, *named), folder, **_SCRATCH_OPTIONS)
@@ -100,7 +112,7 @@ def _save_measured(
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with ``rows`` and the given aggregates, taken during the write."""
-    return _save_measured(frame, scratch_folder(frame.sparkSession), **metrics)
+    return save_measured(frame, scratch_folder(frame.sparkSession), **metrics)
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -130,7 +142,7 @@ class IterationState:
         Frames built on the previous state can no longer be read afterwards.
         """
         previous, self._folder = self._folder, scratch_folder(frame.sparkSession)
-        state, measured = _save_measured(frame, self._folder, **metrics)
+        state, measured = save_measured(frame, self._folder, **metrics)
         _LOG.info("saved an iteration's state: %s", measured)
         if previous is not None:
             previous.remove()
@@ -155,7 +167,7 @@ class Layers:
     def add(self, frame: DataFrame) -> None:
         """Compute and save the next layer."""
         folder = self._folder / f"{self._number_column}={len(self)}"
-        saved, measured = _save_measured(frame, folder)
+        saved, measured = save_measured(frame, folder)
         self._tables.append(saved)
         self.row_counts.append(measured["rows"])
 

@@ -1,29 +1,56 @@
 """Parquet tables that change batch by batch and are never seen half-written.
 
-Each batch is written to a folder of its own, which counts only once it is marked finished.
-Nothing is overwritten, renamed or deleted, so a stop at any moment leaves the table at its last
-whole version. A batch costs what it changes and not the size of the table. A table must have
-one writer at a time.
+Each batch is written to a folder of its own, which counts only once it is marked finished. Nothing
+that counts is ever overwritten, renamed or deleted, so a stop at any moment leaves the table at its
+last whole version. A table must have one writer at a time.
+
+The large folders of a keyed table are partitioned by a hash of the first key column. Whoever names
+the keys that they want reads only those partitions.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import key_set
+from kithgraph.session import shard_rows
+from kithgraph.sources.files import Folder, OwnFolder
+from kithgraph.sources.scratch import key_set, save_measured
 
 _LOG = logging.getLogger(__name__)
 
 IS_REMOVED = "is_removed"
 COMPACT_AFTER = 16
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# One batch; all batches since the last snapshot in one folder; the whole table.
+_CHANGES, _BUNDLE, _SNAPSHOT = "changes", "bundle", "snapshot"
+_LAYOUT = "_layout.json"
+_MOST_SHARDS = 1 << 16
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """A finished folder. Of its ``shard_count`` partitions, a power of two, ``filled`` exist."""
+
+    kind: str
+    version: int
+    path: str
+    rows: int
+    shard_count: int = 1
+    filled: Sequence[int] = ()
+
+    def paths(self, shards: Collection[int] | None) -> list[str]:
+        """What must be read for the given shards of an equal or finer partitioning, or for all."""
+        if shards is None or self.shard_count == 1:
+            return [self.path]
+        wanted = {shard % self.shard_count for shard in shards}.intersection(self.filled)
+        return [f"{self.path}/shard={shard}" for shard in sorted(wanted)]
 
 
 class BatchLog:
@@ -32,12 +59,13 @@ class BatchLog:
     def __init__(self, folder: Folder, schema: str):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
-        self._finished: set[str] = set()
+        self._known: dict[str, _Layer] = {}
+        self._is_writer = False
 
     @property
     def versions(self) -> list[int]:
         """The committed batch numbers, ascending."""
-        return list(self._paths(_CHANGES))
+        return [layer.version for layer in self._listed(_CHANGES)]
 
     @property
     def version(self) -> int:
@@ -51,38 +79,50 @@ class BatchLog:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to ``version``."""
-        return self._scan(self._paths(_CHANGES, version).values())
+        return self._scan(self._listed(_CHANGES, version))
 
     def batch(self, version: int) -> DataFrame:
         """The rows of one committed batch."""
-        return self._scan([self._paths(_CHANGES)[version]])
+        return self._scan([{layer.version: layer for layer in self._listed(_CHANGES)}[version]])
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        attempt = self._folder / f"{kind}-{version:010d}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.write.parquet(attempt.path)
+        attempt, layout = self._save(typed, f"{kind}-{version:010d}")
+        attempt.write_note(_LAYOUT, json.dumps(layout))
         attempt.mark_finished()
+        self._known[attempt.path] = _Layer(kind, version, attempt.path, **layout)
+        self._is_writer = True
         _LOG.info("committed %s", attempt.path)
 
-    def _paths(self, kind: str, up_to: int | None = None) -> dict[int, str]:
-        paths = {}
-        for name in self._folder.names():
-            if not name.startswith(f"{kind}-"):
-                continue
-            if name in self._finished or (self._folder / name).is_finished():
-                self._finished.add(name)
-                paths[int(name.split("-")[1])] = f"{self._folder.path}/{name}"
-        return {number: path for number, path in paths.items() if up_to is None or number <= up_to}
+    def _attempt(self, name: str) -> OwnFolder:
+        return OwnFolder(self._folder.spark, (self._folder / f"{name}-{uuid.uuid4().hex}").path)
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+    def _save(self, rows: DataFrame, name: str) -> tuple[OwnFolder, dict]:
+        attempt = self._attempt(name)
+        return attempt, save_measured(rows, attempt)[1]
+
+    def _listed(self, kind: str, up_to: int | None = None) -> list[_Layer]:
+        """The layers of one kind, oldest first. The writer knows them all and need not look."""
+        for name in [] if self._is_writer else self._folder.names():
+            if (folder := self._folder / name).path not in self._known and folder.is_finished():
+                found_kind, version, _ = name.split("-")
+                layout = json.loads(folder.read_note(_LAYOUT))
+                self._known[folder.path] = _Layer(found_kind, int(version), folder.path, **layout)
+        layers = (layer for layer in self._known.values() if layer.kind == kind)
+        wanted = (layer for layer in layers if up_to is None or layer.version <= up_to)
+        return sorted(wanted, key=lambda layer: layer.version)
+
+    def _scan(self, layers: Sequence[_Layer], shards: Collection[int] | None = None) -> DataFrame:
+        paths = [path for layer in layers for path in layer.paths(shards)]
+        reader = self._folder.spark.read.schema(self._schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(BatchLog):
     """A table with one row per key, in which each batch upserts or removes some keys.
 
-    Keys must not be null. After ``compact_after`` batches a full snapshot is added, which bounds
-    the number of batches that a read has to merge.
+    Keys must not be null. Batches are gathered into fewer folders whenever a read would otherwise
+    have to merge more than ``compact_after``.
     """
 
     def __init__(
@@ -96,36 +136,43 @@ class KeyedTable(BatchLog):
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert ``rows``, one per key. Those with a true ``is_removed`` delete their key."""
         super().commit(version, self._stamped(rows, version))
-        if len(self._layers(version)) > self._compact_after:
+        base, *later = self._layers(version)
+        if len(later) < self._compact_after or later[-1].kind == _BUNDLE:
+            return
+        # The table is rewritten only once bundling the changes again and again has cost as much.
+        recent = sum(layer.rows for layer in later if layer.kind == _CHANGES)
+        if sum(layer.rows for layer in later) ** 2 >= 2 * base.rows * max(recent, 1):
             self._write(_SNAPSHOT, version, self._stamped(self.read(version), version))
+        else:
+            self._write(_BUNDLE, version, self._scan(later))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``version``."""
         layers = self._layers(version)
-        rows = self._scan(layers[:1])
+        rows, later = self._scan(layers[:1]), self._scan(layers[1:])
         if len(layers) > 1:
-            untouched = rows.join(self._scan(layers[1:]), self._keys, "left_anti")
-            rows = untouched.unionByName(self._newest(self._scan(layers[1:]), len(layers) - 1))
+            untouched = rows.join(later, self._keys, "left_anti")
+            rows = untouched.unionByName(self._newest(later, layers[1:]))
         return self._live(rows)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of ``read`` whose key is in ``keys``; only those rows are merged."""
+        """The rows of ``read`` that match ``keys``, which has the first key column and any more."""
         layers = self._layers(version)
-        found = self._scan(layers).join(key_set(keys.select(*self._keys)), self._keys, "left_semi")
-        return self._live(self._newest(found, len(layers)))
+        keys = keys.select(*(name for name in self._keys if name in keys.columns))
+        return self._live(self._newest(self._matching(layers, keys), layers))
 
     def with_stored(
         self, rows: DataFrame, *aggregates: Column, keys: DataFrame | None = None
     ) -> DataFrame:
         """Group ``rows`` by key, and put the table's values beside the ``aggregates``.
 
-        They are named ``stored_<column>`` and are null for a new key. ``rows`` is read twice,
-        unless a cheaper frame of some key columns, ``keys``, names the stored rows to take part.
+        They are named ``stored_<column>`` and are null for a new key. ``rows`` is read again,
+        unless a cheaper frame of the first key columns, ``keys``, names the stored rows to take.
         """
         keys = rows.select(*self._keys) if keys is None else keys
         values = [name for name in self._columns if name not in self._keys]
-        found = self._scan(self._layers(None)).join(key_set(keys), keys.columns, "left_semi")
         live = {f"stored_{name}": F.when(~F.col(IS_REMOVED), F.col(name)) for name in values}
+        found = self._matching(self._layers(None), keys)
         stored = found.withColumns(live).select(*self._keys, *live, "_version")
         both = rows.unionByName(stored, allowMissingColumns=True).groupBy(*self._keys)
         return both.agg(*aggregates, *(F.max_by(name, "_version").alias(name) for name in live))
@@ -142,12 +189,15 @@ class KeyedTable(BatchLog):
         totals = {name: F.zeroifnull(f"stored_{name}") + F.zeroifnull(name) for name in counters}
         return self.with_stored(increments, *sums, *aggregates, keys=keys).withColumns(totals)
 
-    def unmerged(self, version: int) -> DataFrame:
-        """All rows that ``read`` merges; ``is_base`` marks those of the snapshot or first batch."""
+    def unmerged(self, version: int, owners: DataFrame | None = None) -> DataFrame:
+        """The rows that ``read`` merges; ``is_base`` marks those of the snapshot or first batch.
+
+        ``owners``, one column of values of the first key, lets the partitions without them go.
+        """
         layers = self._layers(version)
-        base, later = self._scan(layers[:1]), self._scan(layers[1:])
-        rows = base.withColumn("is_base", F.lit(True))
-        return rows.union(later.withColumn("is_base", F.lit(False))).drop("_version")
+        rows = self._scan(layers, None if owners is None else self._shards_of(owners, layers))
+        is_base = F.col("_version") == (layers[0].version if layers else -1)
+        return rows.withColumn("is_base", is_base).drop("_version")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that batch ``version`` committed, with ``is_removed``."""
@@ -155,18 +205,52 @@ class KeyedTable(BatchLog):
 
     def changes_since(self, version: int) -> DataFrame:
         """The last of the ``changes`` to each key that a batch after ``version`` touched."""
-        later = [path for number, path in self._paths(_CHANGES).items() if number > version]
-        return self._newest(self._scan(later), len(later)).drop("_version")
-
-    def _layers(self, version: int | None) -> list[str]:
-        """The newest snapshot, if any, followed by the batches after it."""
-        snapshots = self._paths(_SNAPSHOT, version)
-        base = max(snapshots, default=-1)
-        later = [path for number, path in self._paths(_CHANGES, version).items() if number > base]
-        return [snapshots[base], *later] if snapshots else later
-
-    def _newest(self, rows: DataFrame, layer_count: int) -> DataFrame:
-        if layer_count <= 1:
+        later = [layer for layer in self._listed(_CHANGES) if layer.version > version]
+        return self._newest(self._scan(later), later).drop("_version")
+
+    def _save(self, rows: DataFrame, name: str) -> tuple[OwnFolder, dict]:
+        """Write the rows, and if they turn out to be many, write them again in partitions."""
+        plain, layout = super()._save(rows, name)
+        needed = -(-layout["rows"] // shard_rows(plain.spark))
+        if needed <= 1:
+            return plain, layout
+        count, attempt = min(1 << (needed - 1).bit_length(), _MOST_SHARDS), self._attempt(name)
+        saved = plain.spark.read.schema(self._schema).parquet(plain.path)
+        sharded = saved.withColumn("shard", self._shard(self._keys[0], count))
+        # Rebalancing splits the partition of a hot key over several tasks.
+        dealt = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", *self._keys)
+        dealt.write.partitionBy("shard").parquet(attempt.path)
+        plain.remove()
+        filled = [int(one[len("shard=") :]) for one in attempt.names() if one.startswith("shard=")]
+        return attempt, {**layout, "shard_count": count, "filled": filled}
+
+    def _shard(self, column: str, count: int) -> Column:
+        key = F.col(column).cast(self._schema[self._keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(count))
+
+    def _shards_of(self, owners: DataFrame, layers: Sequence[_Layer]) -> list[int] | None:
+        """The shards, at most ``_MOST_SHARDS``, of the values in the first column of ``owners``."""
+        finest = max((layer.shard_count for layer in layers), default=1)
+        if finest == 1:
+            return None
+        shards = owners.select(self._shard(owners.columns[0], finest).alias("shard"))
+        return shards.agg(F.collect_set("shard")).first()[0]
+
+    def _matching(self, layers: Sequence[_Layer], keys: DataFrame) -> DataFrame:
+        keys = key_set(keys)
+        rows = self._scan(layers, self._shards_of(keys.select(self._keys[0]), layers))
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def _layers(self, version: int | None) -> list[_Layer]:
+        """The newest snapshot or else the first batch, followed by what came after it."""
+        batches = self._listed(_CHANGES, version)
+        layers = self._listed(_SNAPSHOT, version)[-1:] or batches[:1]
+        for later in (self._listed(_BUNDLE, version)[-1:], batches):
+            layers += [layer for layer in later if layer.version > layers[-1].version]
+        return layers
+
+    def _newest(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
+        if len(layers) <= 1 and all(layer.kind != _BUNDLE for layer in layers):
             return rows
         values = [name for name in rows.columns if name not in self._keys]
         newest = [F.max_by(name, "_version").alias(name) for name in values]

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kithgraph.maintenance.ages import FriendAges
 from kithgraph.maintenance.mutual import MutualLists
-from kithgraph.maintenance.views import FriendCounts, ListSizes
+from kithgraph.maintenance.top_pairs import TopPairs
+from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators.edges import to_edges
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lookups import LookupIndex
-from kithgraph.operators.mutual import top_pairs_by_list_size
 from kithgraph.sources.exports import parse_adjacency_lines, rejected, well_formed
 from kithgraph.sources.files import Folder
 from kithgraph.sources.versioned import BatchLog
@@ -65,34 +65,25 @@ class FriendCountStream(StreamJob):
 
 
 class TopPairStream(StreamJob):
-    """The ``k`` pairs with the most mutual friends, ``published`` after each batch of events.
-
-    Only the links and the list sizes are kept current. The sizes tell which few pairs can be on
-    top, so no count is stored or revised for all the others.
-    """
+    """The ``k`` pairs with the most mutual friends, ``published`` after each batch of events."""
 
     def __init__(self, folder: Folder, timed_edges: DataFrame, k: int = 10):
         super().__init__(folder)
-        self._k = k
-        self._view = ListSizes(folder)
+        self._view = TopPairs(folder, k)
         self._view.start(timed_edges)
         schema = "position BIGINT, user_a BIGINT, user_b BIGINT, mutual_count BIGINT"
         self.published = BatchLog(folder / "top_pairs", schema)
 
     def result(self) -> DataFrame:
         latest = self.published.version
-        return self.published.batch(latest) if latest >= 0 else self._current_top()
+        return self.published.batch(latest) if latest >= 0 else self._view.best()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"top_pairs": self._for_each_batch(stream, self._apply)}
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         self._view.apply_events(events)
-        self.published.commit(batch_id, self._current_top())
-
-    def _current_top(self) -> DataFrame:
-        graph = Graph(self._view.links.links())
-        return top_pairs_by_list_size(graph, self._view.table.read(), self._k)
+        self.published.commit(batch_id, self._view.best())
 
 
 class FriendAgeStream(StreamJob):
@@ -118,7 +109,7 @@ class RequestStream(StreamJob):
 
     def __init__(self, folder: Folder, graph: Graph, profiles: DataFrame):
         super().__init__(folder)
-        self._index = LookupIndex(graph, profiles)
+        self._index = LookupIndex(folder / "index", graph, profiles)
         schema = "request_id BIGINT, user_a BIGINT, user_b BIGINT, profiles STRING"
         self._answers = BatchLog(folder / "answers", schema)
 
