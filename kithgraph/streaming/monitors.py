@@ -24,6 +24,9 @@ from kithgraph.streaming.job import StreamJob
 
 MAX_DELAY_HOURS = 48
 
+# Spark's watermark starts at 1970, so it follows a ``clock`` that is some 10,000 years ahead.
+_CLOCK_LEAD = 10_000 * 365 * 24 * MICROS_PER_HOUR
+
 
 def _micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
@@ -41,12 +44,15 @@ class _Monitor(StreamJob):
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         delay = _micros_between("event_at", "received_at")
-        on_time = delay.between(0, MAX_DELAY_HOURS * MICROS_PER_HOUR)
+        clock = F.try_add(F.unix_micros("event_at"), F.lit(_CLOCK_LEAD))
+        is_on_clock = (clock >= MICROS_PER_HOUR).eqNullSafe(True)
+        on_time = delay.between(0, MAX_DELAY_HOURS * MICROS_PER_HOUR) & is_on_clock
         # A watermark also drops rows that are exactly on it, hence the extra second.
         changes = (
             stream.where(on_time & is_link_change() & F.col("kind").isin(*self._KINDS))
-            .withWatermark("event_at", f"{MAX_DELAY_HOURS} hours 1 second")
-            .dropDuplicates(["event_id", "event_at"])
+            .withColumn("clock", F.timestamp_micros(clock))
+            .withWatermark("clock", f"{MAX_DELAY_HOURS} hours 1 second")
+            .dropDuplicates(["event_id", "clock"])
         )
         return {
             "monitor": self._monitor(changes),
@@ -115,17 +121,17 @@ class ConfirmationMonitor(_Monitor):
 
     def _monitor(self, changes: DataFrame) -> DataStreamWriter:
         adds = drop_self_loops(changes)
-        first = adds.select(F.col("event_id").alias("first_event_id"), *LINK, "event_at")
-        reply = adds.select("event_id", *LINK, "event_at")
-        reply = reply.toDF("reply_event_id", "replier_id", "asker_id", "confirmed_at")
+        first = adds.select(F.col("event_id").alias("first_event_id"), *LINK, "event_at", "clock")
+        reply = adds.select("event_id", *LINK, "event_at", "clock")
+        reply = reply.toDF("reply_event_id", "replier_id", "asker_id", "confirmed_at", "replied")
         # This range only lets Spark evict state. Interval arithmetic follows the session zone's
         # clock changes, so the range is generous and the exact test comes after the join.
-        horizon = F.col("event_at") + F.expr(f"INTERVAL {self._within_hours + 2} HOURS")
+        horizon = F.col("clock") + F.expr(f"INTERVAL {self._within_hours + 2} HOURS")
         joined = first.join(
             reply,
             (F.col("user_id") == F.col("asker_id"))
             & (F.col("friend_id") == F.col("replier_id"))
-            & F.col("confirmed_at").between(F.col("event_at"), horizon),
+            & F.col("replied").between(F.col("clock"), horizon),
         )
         wait = _micros_between("event_at", "confirmed_at")
         in_time = F.when(wait == 0, F.col("first_event_id") < F.col("reply_event_id")).otherwise(
