@@ -16,7 +16,6 @@ from kithgraph.functions.dates import DAYS_PER_YEAR, age_days, average_age, toda
 from kithgraph.functions.text import address, has_known_state
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import top_per_group, top_rows, with_position
-from kithgraph.session import fits_broadcast
 from kithgraph.sources.reports import USER_AGE
 from kithgraph.sources.scratch import materialize
 
@@ -33,13 +32,9 @@ def known_ages(profiles: DataFrame, as_of: date) -> DataFrame:
 def attach_age(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:
     """One row per link: the listed ``user_id`` and the lister's ``age_days``, null if unknown.
 
-    If the ages are too many to broadcast, they are joined to whole lists instead of single links.
+    The ages are joined to whole lists, which are far fewer rows than single links.
     """
-    ages = known_ages(profiles, as_of)
-    if fits_broadcast(ages):
-        aged = graph.attach(graph.links, ages, how="left")
-        return aged.select(F.col("friend_id").alias("user_id"), "age_days")
-    return graph.lists.send(ages, "left").select("user_id", "age_days")
+    return graph.lists.send(known_ages(profiles, as_of), "left").select("user_id", "age_days")
 
 
 def lister_age_totals(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:

@@ -10,7 +10,6 @@ from kithgraph.operators.edges import LINK, PAIR, both_directions, select_users
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import top_per_group, top_rows
-from kithgraph.session import fits_broadcast
 from kithgraph.sources.reports import PAIR_COUNT
 from kithgraph.sources.scratch import materialize, materialize_measured
 
@@ -42,9 +41,7 @@ def top_pairs(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_mutual_pairs(graph: Graph, k: int = 10) -> DataFrame:
-    """``top_pairs`` of the graph's ``mutual_counts``. In a large graph few pairs are counted."""
-    if fits_broadcast(graph.edges):
-        return top_pairs(mutual_counts(graph), k)
+    """``top_pairs`` of the graph's ``mutual_counts``, of which only a few are computed."""
     sizes = graph.edges.groupBy("user_id").agg(F.count("*").alias("size"))
     return top_pairs_by_list_size(graph, sizes, k)
 
@@ -66,7 +63,7 @@ def top_pairs_by_list_size(graph: Graph, sizes: DataFrame, k: int) -> DataFrame:
     cutoff = longest.agg(F.zeroifnull(F.min("size"))).first()[0]
     best, measured = materialize_measured(best_among_lists_from(cutoff), bar=F.min("mutual_count"))
     bar = measured["bar"] if measured["rows"] == k else 0
-    return best.orderBy("position") if bar >= cutoff else best_among_lists_from(bar)
+    return best.orderBy("position").limit(k) if bar >= cutoff else best_among_lists_from(bar)
 
 
 def lookup_profiles(graph: Graph, members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -138,8 +135,9 @@ def closest_friends(graph: Graph, k: int = 3) -> DataFrame:
 def top_pairs_per_state(graph: Graph, profiles: DataFrame, k: int = 10) -> DataFrame:
     """For each state, the ``k`` pairs of resident friends with the most mutual friends."""
     residents = profiles.where(has_known_state())
-    located = graph.attach_both(mutual_counts(graph), residents.select("user_id", "state"))
-    local = located.where("state_a = state_b").withColumnRenamed("state_a", "state")
-    best = top_per_group(local, "state", PAIR_COUNT.order(), k)
+    located = graph.attach_both(graph.friendships, residents.select("user_id", "state"))
+    local = located.where("state_a = state_b").select(*PAIR, F.col("state_a").alias("state"))
+    counts = graph.lists.overlap(materialize(local)).counts()
+    best = top_per_group(counts, "state", PAIR_COUNT.order(), k)
     named = graph.attach_both(best, residents.select("user_id", "name"))
     return named.select("state", "position", *PAIR, "name_a", "name_b", "mutual_count")

@@ -11,10 +11,9 @@ from kithgraph.functions.text import render_ids, render_profiles
 from kithgraph.operators import ages, mutual
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.ordering import with_position
 from kithgraph.plans import text_reports
 from kithgraph.plans.text_reports import REPORTS, Exports, ReportRun
-from kithgraph.sources.dataset import SNAPSHOT_DATE, open_dataset
+from kithgraph.sources.dataset import SNAPSHOT_DATE, Dataset
 from kithgraph.sources.reports import (
     PAIR_COUNT,
     PAIR_LIST,
@@ -29,7 +28,7 @@ from kithgraph.sources.scratch import materialize, output_folder
 
 
 def _unpack(spark: SparkSession, data_dir: str, with_profiles: bool) -> Exports:
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     profiles_path = tables.unpack_lines("profile_lines") if with_profiles else None
     return Exports(tables.unpack_lines("adjacency_lines"), profiles_path)
 
@@ -71,7 +70,7 @@ def friend_age_ranking_report(
     output = output_folder(spark, output_dir, "friend_age_ranking_report")
     exports = _unpack(spark, data_dir, with_profiles=True)
     rows = text_reports.write_age_ranking(spark, exports, output.path, as_of)
-    return with_position(rows, USER_AGE.order()).select("*", USER_AGE.line())
+    return rows.select("*", USER_AGE.line())
 
 
 def lowest_friend_age_report(
@@ -121,7 +120,7 @@ def reload_pair_list_report(
     ``position`` is the id's place on its line. A pair without any gets a null at position 0.
     """
     output = output_folder(spark, output_dir, "pair_list_report").require_absent()
-    graph = Graph.from_lists(open_dataset(spark, data_dir)["friend_lists"])
+    graph = Graph.from_lists(Dataset(spark, data_dir)["friend_lists"])
     loaded = _save_and_reload(mutual.mutual_friends(graph), output.path, PAIR_LIST)
     members = F.posexplode_outer("mutual_friends").alias("at", "mutual_friend_id")
     each = loaded.select(*PAIR, members)
@@ -134,7 +133,7 @@ def reload_pair_count_report(
 ) -> DataFrame:
     """Save the stored lists' mutual-friend counts as a report and load it back as typed rows."""
     output = output_folder(spark, output_dir, "pair_count_report").require_absent()
-    graph = Graph.from_lists(open_dataset(spark, data_dir)["friend_lists"])
+    graph = Graph.from_lists(Dataset(spark, data_dir)["friend_lists"])
     return _save_and_reload(mutual.mutual_counts(graph), output.path, PAIR_COUNT)
 
 
@@ -143,7 +142,7 @@ def reload_user_age_report(
 ) -> DataFrame:
     """Save the stored lists' friend-age ranking as a report and load it back as typed rows."""
     output = output_folder(spark, output_dir, "user_age_report").require_absent()
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     graph = Graph.from_lists(tables["friend_lists"])
     ranking = ages.friend_age_table(graph, tables["profiles"], as_of)
     ranking = ranking.withColumn("address", single_field("address"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import today
 from kithgraph.operators import ages, mutual
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.ordering import number_sorted
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.exports import LINE_SCHEMA, read_adjacency, read_profiles
 from kithgraph.sources.files import Folder
@@ -28,6 +29,7 @@ from kithgraph.sources.reports import (
     USER_AGE,
     Layout,
     write_report,
+    write_sorted,
 )
 from kithgraph.sources.scratch import materialize
 
@@ -112,7 +114,13 @@ def write_age_ranking(
 ) -> DataFrame:
     """Write all users by the average age of their friends, highest first, to ``final``."""
     output = Folder(spark, output_dir).require_absent()
-    return _save(_age_table(spark, exports, as_of), output / FINAL, USER_AGE, single_file)
+    # The text and the returned rows with their positions both come from this one sort.
+    ranking = USER_AGE.sort(materialize(_age_table(spark, exports, as_of)), single_file).persist()
+    try:
+        write_sorted(ranking, (output / FINAL).path, USER_AGE)
+        return number_sorted(ranking)
+    finally:
+        ranking.unpersist()
 
 
 def write_lowest_ages(
@@ -183,6 +191,7 @@ class ReportRun:
             "adjacency_path": self._exports.adjacency_path,
             "profiles_path": self._exports.profiles_path,
             "header": self._exports.header,
+            "strict": self._exports.strict,
             "pair": sorted(self._pair),
             "as_of": (as_of or today()).isoformat(),
         }

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.text import four_decimals, pair_key, render_ids, render_profiles
-from kithgraph.session import fits_broadcast
 from kithgraph.sources.exports import LINE_SCHEMA
 
 
@@ -38,9 +37,11 @@ class Layout:
         """A row's report line."""
         return F.concat_ws("\t", *self.fields()).alias("line")
 
-    def sort(self, rows: DataFrame) -> DataFrame:
+    def sort(self, rows: DataFrame, in_one_task: bool = False) -> DataFrame:
         """``rows`` in the order of the report."""
-        return rows.withColumns(self.sort_keys()).orderBy(*self.order()).select(*rows.columns)
+        keyed = rows.withColumns(self.sort_keys())
+        sort = keyed.repartition(1).sortWithinPartitions if in_one_task else keyed.orderBy
+        return sort(*self.order()).select(*rows.columns)
 
 
 def _parse_pair(line: Column) -> list[Column]:
@@ -112,10 +113,12 @@ def write_report(rows: DataFrame, path: str, layout: Layout, single_file: bool =
     It reads ``rows`` twice, so pass a saved table if they are costly. ``single_file`` sends all
     lines through one task and is meant for reports that one machine will read.
     """
-    if single_file and fits_broadcast(rows):
-        rows = rows.coalesce(1)
-    lines = layout.sort(rows).select(layout.line())
-    (lines.coalesce(1) if single_file else lines).write.mode("errorifexists").text(path)
+    write_sorted(layout.sort(rows, single_file), path, layout)
+
+
+def write_sorted(rows: DataFrame, path: str, layout: Layout) -> None:
+    """``write_report`` for rows that ``layout.sort`` has already put in order."""
+    rows.select(layout.line()).write.mode("errorifexists").text(path)
 
 
 def read_report(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
