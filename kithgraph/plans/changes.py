@@ -15,12 +15,13 @@ from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.lists import ListTable
 from kithgraph.maintenance.mutual import MutualCounts
 from kithgraph.maintenance.profiles import ProfileTable
-from kithgraph.operators import history
+from kithgraph.operators import history, merging
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.erasure import Erasure, deleted_users
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.similarity import duplicate_accounts
 from kithgraph.sources import exports
-from kithgraph.sources.dataset import SCHEMAS, SNAPSHOT_DATE, open_dataset
+from kithgraph.sources.dataset import SCHEMAS, SNAPSHOT_DATE, Dataset
 from kithgraph.sources.scratch import output_folder, save_table
 from kithgraph.sources.versioned import IS_REMOVED, KeyedTable
 from kithgraph.streaming.replay import DEFAULT_BATCH_COUNT, arrival_batches
@@ -33,7 +34,7 @@ def apply_friend_events(
     batch_count: int = DEFAULT_BATCH_COUNT,
 ) -> DataFrame:
     """Merge the log of added and removed friends into the link table, batch by batch."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     links = LinkTable(output_folder(spark, output_dir, "merged_links"))
     links.start(tables["friend_edges"])
     links.quarantine(tables["friend_events"])
@@ -49,7 +50,7 @@ def upsert_profiles(
     batch_count: int = DEFAULT_BATCH_COUNT,
 ) -> DataFrame:
     """Merge the log of profile changes into the profile table, batch by batch."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     profiles = ProfileTable(output_folder(spark, output_dir, "merged_profiles"))
     profiles.start(tables["profiles"])
     for batch in arrival_batches(tables["profile_updates"], batch_count):
@@ -61,7 +62,7 @@ def merge_adjacency_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the adjacency export into the stored lists, and report each user's change."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     output = output_folder(spark, output_dir, "merged_lists")
     parsed = exports.parse_adjacency_lines(tables["adjacency_lines"])
     schema = f"{SCHEMAS['adjacency_lines']}, reason STRING"
@@ -86,7 +87,7 @@ def refresh_mutual_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring saved mutual-friend counts up to date with the log; return the changed pairs."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     counts = MutualCounts(output_folder(spark, output_dir, "mutual_counts"))
     counts.start(tables["friend_edges"])
     counts.apply_events(tables["friend_events"])
@@ -97,7 +98,7 @@ def refresh_friend_ages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Bring saved average friend ages up to date with both logs; return the changed users."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     averages = FriendAges(output_folder(spark, output_dir, "friend_ages"), as_of)
     averages.start(tables["friend_edges"], tables["profiles"])
     averages.apply_events(tables["friend_events"])
@@ -109,7 +110,7 @@ def erase_deleted_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write copies of the stored tables without deleted accounts; return a receipt for each."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     output = output_folder(spark, output_dir, "erased").require_absent()
     erasure = Erasure(
         deleted_users(tables["profile_updates"]),
@@ -125,23 +126,39 @@ def erase_deleted_users(
     return save_table(erasure.receipts(), output / "receipts")
 
 
+def merge_duplicate_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fold each person's duplicate accounts into the one with the smallest id.
+
+    Writes which id replaced which, the remaining profiles, and the merged links, which it returns.
+    """
+    tables = Dataset(spark, data_dir)
+    output = output_folder(spark, output_dir, "merged_accounts").require_absent()
+    edges, profiles = tables["friend_edges"], tables["profiles"]
+    matches = duplicate_accounts(Graph(edges), profiles)
+    replaced = save_table(merging.replacements(matches), output / "replacements")
+    save_table(profiles.join(replaced, "user_id", "left_anti"), output / "profiles.parquet")
+    return save_table(merging.merged_links(edges, replaced), output / "friend_edges.parquet")
+
+
 def profile_address_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and save each user's address history, with periods of validity."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     periods = history.address_history(tables["profiles"], tables["profile_updates"])
     return save_table(periods, output_folder(spark, output_dir, "address_history"))
 
 
 def friendship_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored lists with the later link table: which friendships formed or ended."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     earlier, later = Graph.from_lists(tables["friend_lists"]), Graph(tables["friend_edges"])
     return history.friendship_changes(earlier, later)
 
 
 def daily_friendship_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the friend log to get each day's number of friendships, gains and losses."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return history.daily_friendship_totals(tables["friend_edges"], tables["friend_events"])

@@ -1,5 +1,6 @@
 """The results of the jobs in ``changes``, as DuckDB SQL."""
 
+from kithgraph.plans.matching_sql import DUPLICATE_ACCOUNTS
 from kithgraph.plans.shared_sql import (
     AVERAGE_AGES,
     COUNTED_EVENTS,
@@ -145,3 +146,23 @@ SELECT day, count(*) FILTER (is_now) AS friendship_count,
 FROM calendar LEFT JOIN compared USING (day)
 GROUP BY day
 """
+
+MERGE_DUPLICATE_ACCOUNTS = f"""
+WITH RECURSIVE matches AS ({DUPLICATE_ACCOUNTS}), steps AS (
+  SELECT user_a, user_b FROM matches UNION SELECT user_b, user_a FROM matches
+), chains AS (
+  SELECT * FROM steps
+  UNION
+  SELECT chains.user_a, steps.user_b FROM chains JOIN steps ON steps.user_a = chains.user_b
+), survivors AS (
+  SELECT user_a AS id, min(user_b) AS survivor FROM chains GROUP BY ALL
+), renamed AS (
+  SELECT coalesce(a.survivor, user_id) AS lister, coalesce(b.survivor, friend_id) AS listed, e.*
+  FROM friend_edges e
+  LEFT JOIN survivors a ON a.id = user_id LEFT JOIN survivors b ON b.id = friend_id
+)
+SELECT lister AS user_id, listed AS friend_id, timezone('UTC', min(listed_at)) AS listed_at,
+       count(DISTINCT (renamed.user_id, renamed.friend_id)) AS source_count
+FROM renamed WHERE lister <> listed OR renamed.user_id = renamed.friend_id
+GROUP BY lister, listed
+"""

@@ -12,7 +12,7 @@ from kithgraph.operators import audits
 from kithgraph.operators.edges import LINK, both_directions, drop_self_loops, to_edges
 from kithgraph.operators.graph import Graph
 from kithgraph.sources import exports
-from kithgraph.sources.dataset import SNAPSHOT_DATE, Dataset, open_dataset
+from kithgraph.sources.dataset import SNAPSHOT_DATE, Dataset
 from kithgraph.sources.scratch import materialize, output_folder, save_table
 
 _PARSERS = {
@@ -44,7 +44,7 @@ def load_adjacency(
     With ``split_long`` a long list takes several rows, so that no row outgrows a task.
     """
     output = output_folder(spark, output_dir, "adjacency").require_absent()
-    path = open_dataset(spark, data_dir).unpack_lines("adjacency_lines")
+    path = Dataset(spark, data_dir).unpack_lines("adjacency_lines")
     graph = Graph.from_lists(materialize(exports.read_adjacency(spark, path, strict)))
     saved = save_table(graph.adjacency(split_long), output)
     friend_count = F.size("friends").cast("bigint").alias("friend_count")
@@ -60,7 +60,7 @@ def load_profiles(
 ) -> DataFrame:
     """Parse the profile export into a typed table with one row per user."""
     output = output_folder(spark, output_dir, "profiles").require_absent()
-    path = open_dataset(spark, data_dir).unpack_lines("profile_lines", skip_headers=header)
+    path = Dataset(spark, data_dir).unpack_lines("profile_lines", skip_headers=header)
     return save_table(exports.read_profiles(spark, path, strict=strict), output)
 
 
@@ -72,7 +72,7 @@ def quarantine_bad_lines(
     The job fails unless the two folders together hold as many lines as the input.
     """
     output = output_folder(spark, output_dir, "checked_lines").require_absent()
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     judged = _judged_lines(tables).drop("user_id")
     rejects = save_table(exports.rejected(judged), output / "quarantine")
     valid = save_table(exports.well_formed(judged), output / "valid")
@@ -84,18 +84,18 @@ def quarantine_bad_lines(
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file and tell which ones strict reading would refuse."""
-    return audits.file_verdicts(_judged_lines(open_dataset(spark, data_dir)))
+    return audits.file_verdicts(_judged_lines(Dataset(spark, data_dir)))
 
 
 def birth_date_audit(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """List the profile lines whose birth date is unreadable, rolled over or in the future."""
-    lines = open_dataset(spark, data_dir)["profile_lines"]
+    lines = Dataset(spark, data_dir)["profile_lines"]
     return audits.suspect_birth_dates(exports.parse_profile_lines(lines), as_of)
 
 
 def profile_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that the reports would drop or count as age zero."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return audits.profile_coverage(Graph(tables["friend_edges"]), tables["profiles"])
 
 
@@ -108,7 +108,7 @@ def export_adjacency_text(
     the way to export a user whose list is too long for one line.
     """
     output = output_folder(spark, output_dir, "adjacency_text").require_absent()
-    lists = Graph(open_dataset(spark, data_dir)["friend_edges"]).adjacency(split_long)
+    lists = Graph(Dataset(spark, data_dir)["friend_edges"]).adjacency(split_long)
     exports.write_adjacency(lists, output.path)
     written = exports.parse_adjacency_lines(exports.read_lines(spark, output.path))
     return written.select("user_id", F.size("friends").cast("bigint").alias("friend_count"), "line")
@@ -119,7 +119,7 @@ def lists_to_edge_table(
 ) -> DataFrame:
     """Flatten the stored lists into a table of distinct links between different users."""
     output = output_folder(spark, output_dir, "links")
-    edges = drop_self_loops(to_edges(open_dataset(spark, data_dir)["friend_lists"]))
+    edges = drop_self_loops(to_edges(Dataset(spark, data_dir)["friend_lists"]))
     return save_table(edges.groupBy(*LINK).agg(F.count("*").alias("times_listed")), output)
 
 
@@ -128,7 +128,7 @@ def symmetrize_friend_pairs(
 ) -> DataFrame:
     """Tell which ways each pair is linked; write the ``one_way`` pairs and a ``repaired`` graph."""
     output = output_folder(spark, output_dir, "symmetrized").require_absent()
-    pairs = materialize(audits.link_directions(open_dataset(spark, data_dir)["friend_edges"]))
+    pairs = materialize(audits.link_directions(Dataset(spark, data_dir)["friend_edges"]))
     save_table(pairs.where(F.col("direction") != "both"), output / "one_way")
     repaired = both_directions(pairs).select(*LINK, F.col("first_listed_at").alias("listed_at"))
     save_table(repaired, output / "repaired")

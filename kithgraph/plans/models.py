@@ -7,8 +7,10 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.learning import acceptance, attributes, communities, embeddings, fakes, segments
+from kithgraph.learning.sharding import assign_shards
 from kithgraph.operators.graph import Graph
-from kithgraph.sources.dataset import SNAPSHOT_DATE, open_dataset
+from kithgraph.sources.dataset import SNAPSHOT_DATE, Dataset
+from kithgraph.sources.scratch import output_folder, save_table
 
 # The logs cover four weeks from the snapshot; the first three are trained on.
 _FIRST_PREDICTED_DAY = date(2020, 1, 22)
@@ -18,7 +20,7 @@ def predict_suggestion_acceptance(
     spark: SparkSession, data_dir: str, first_day: date = _FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """Predict from earlier replies how likely each recent suggestion is to be accepted."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     cutoff = datetime.combine(first_day, time.min, UTC)
     return acceptance.predict_acceptance(
         Graph(tables["friend_edges"]), tables["profiles"], tables["suggestion_feedback"], cutoff
@@ -27,36 +29,52 @@ def predict_suggestion_acceptance(
 
 def infer_user_age(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Predict unknown ages from friends' ages, as a better stand-in than zero."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return attributes.infer_ages(Graph(tables["friend_edges"]), tables["profiles"], as_of)
 
 
 def infer_home_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict missing states from where users' friends live."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return attributes.infer_states(Graph(tables["friend_edges"]), tables["profiles"])
 
 
-def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def friend_communities(
+    spark: SparkSession, data_dir: str, min_gain: float = communities.MIN_GAIN
+) -> DataFrame:
     """Partition the network into communities with many friendships inside and few between."""
-    return communities.find_communities(Graph(open_dataset(spark, data_dir)["friend_edges"]))
+    return communities.find_communities(Graph(Dataset(spark, data_dir)["friend_edges"]), min_gain)
+
+
+def assign_users_to_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shard_count: int = 16
+) -> DataFrame:
+    """Split the users into even shards that keep friends together, and write the links by shard."""
+    output = output_folder(spark, output_dir, "shards").require_absent()
+    edges = Dataset(spark, data_dir)["friend_edges"]
+    graph = Graph(edges)
+    users = save_table(assign_shards(graph, shard_count), output / "users")
+    # Rebalancing gives each shard files of an even size, and a large shard many tasks.
+    links = graph.attach(edges, users.select("user_id", "shard")).hint("rebalance", "shard")
+    links.write.partitionBy("shard").parquet((output / "links").path)
+    return users
 
 
 def segment_users(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Cluster users by how many friends they have, and how close-knit and old those are."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return segments.segment_users(Graph(tables["friend_edges"]), tables["profiles"], as_of)
 
 
 def embed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a short vector per user, so that socially close users can be found by similarity."""
-    return embeddings.embed_users(Graph(open_dataset(spark, data_dir)["friend_edges"]))
+    return embeddings.embed_users(Graph(Dataset(spark, data_dir)["friend_edges"]))
 
 
 def score_fake_accounts(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Learn without labels which accounts look fake, and why."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     graph = Graph(tables["friend_edges"])
     return fakes.score_accounts(graph, tables["friend_events"], tables["profiles"], as_of)

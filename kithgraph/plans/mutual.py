@@ -8,43 +8,43 @@ from kithgraph.functions.text import render_ids
 from kithgraph.operators import mutual, statistics
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
-from kithgraph.sources.dataset import open_dataset
+from kithgraph.sources.dataset import Dataset
 
 
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mutual friends of every pair of friends."""
-    pairs = mutual.mutual_friends(Graph(open_dataset(spark, data_dir)["friend_edges"]))
+    pairs = mutual.mutual_friends(Graph(Dataset(spark, data_dir)["friend_edges"]))
     return pairs.select(*PAIR, render_ids("mutual_friends", ", "))
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the mutual friends of every pair of friends, and how far their lists overlap."""
-    return mutual.list_overlaps(Graph(open_dataset(spark, data_dir)["friend_edges"]))
+    return mutual.list_overlaps(Graph(Dataset(spark, data_dir)["friend_edges"]))
 
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the pairs of friends with the most mutual friends."""
-    return mutual.top_mutual_pairs(Graph(open_dataset(spark, data_dir)["friend_edges"]), k)
+    return mutual.top_mutual_pairs(Graph(Dataset(spark, data_dir)["friend_edges"]), k)
 
 
 def all_pairs_mutual_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the names and cities of the mutual friends of every pair of friends."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return mutual.all_mutual_profiles(Graph(tables["friend_edges"]), tables["profiles"])
 
 
 def closest_friends_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Find for every user the friends with whom they share the most mutual friends."""
-    return mutual.closest_friends(Graph(open_dataset(spark, data_dir)["friend_edges"]), k)
+    return mutual.closest_friends(Graph(Dataset(spark, data_dir)["friend_edges"]), k)
 
 
 def top_mutual_pairs_per_state(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find in every state the pairs of resident friends with the most mutual friends."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return mutual.top_pairs_per_state(Graph(tables["friend_edges"]), tables["profiles"], k)
 
 
 def closeness_by_mutual_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether friends with more mutual friends are closer in place and age."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return statistics.closeness_by_mutual_count(Graph(tables["friend_edges"]), tables["profiles"])

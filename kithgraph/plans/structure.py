@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.operators import cohesion, components, pagerank, paths, statistics, triangles
+from kithgraph.operators.circles import friend_circles
 from kithgraph.operators.graph import Graph
-from kithgraph.sources.dataset import open_dataset
+from kithgraph.operators.seeding import pick_seeds
+from kithgraph.sources.dataset import Dataset
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
-    return Graph(open_dataset(spark, data_dir)["friend_edges"])
+    return Graph(Dataset(spark, data_dir)["friend_edges"])
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def friend_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_friendship_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly every two states are connected, relative to their populations."""
-    tables = open_dataset(spark, data_dir)
+    tables = Dataset(spark, data_dir)
     return statistics.state_connections(Graph(tables["friend_edges"]), tables["profiles"])
 
 
@@ -41,7 +43,7 @@ def user_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triadic_closure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how many new friendships joined users who already shared a friend."""
-    return triangles.closures_by_month(open_dataset(spark, data_dir)["friend_edges"])
+    return triangles.closures_by_month(Dataset(spark, data_dir)["friend_edges"])
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,13 @@ def personal_relevance_rank(
     graph = _graph(spark, data_dir)
     source = graph.first_user_with_friends() if source is None else source
     return pagerank.relevance(graph, source)
+
+
+def split_friends_into_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort every user's friends into separate circles by which of them know each other."""
+    return friend_circles(_graph(spark, data_dir))
+
+
+def pick_seed_users(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+    """Choose the users to start an announcement with, so that it reaches many different people."""
+    return pick_seeds(_graph(spark, data_dir), count)

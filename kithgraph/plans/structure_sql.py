@@ -132,3 +132,23 @@ WITH RECURSIVE {STORED_LINKS}, {FRIENDS}, reached(user_id, hops, via_id) USING K
 )
 SELECT * FROM reached
 """
+
+SPLIT_FRIENDS_INTO_CIRCLES = f"""
+WITH RECURSIVE {STORED_LINKS}, {FRIENDS}, acquainted AS (
+  SELECT own.user_id, own.friend_id, theirs.friend_id AS other_id
+  FROM ties own JOIN ties theirs ON theirs.user_id = own.friend_id
+  SEMI JOIN ties third ON third.user_id = own.user_id AND third.friend_id = theirs.friend_id
+), circles(user_id, friend_id, circle_id) USING KEY (user_id, friend_id) AS (
+  SELECT user_id, friend_id, friend_id FROM ties
+  UNION ALL
+  SELECT step.user_id, step.other_id, min(offer.circle_id)
+  FROM circles offer
+  JOIN acquainted step ON step.user_id = offer.user_id AND step.friend_id = offer.friend_id
+  JOIN recurring.circles held ON held.user_id = step.user_id AND held.friend_id = step.other_id
+  WHERE offer.circle_id < held.circle_id
+  GROUP BY step.user_id, step.other_id
+)
+SELECT *, count(*) OVER (PARTITION BY user_id, circle_id) AS circle_size,
+       count(DISTINCT circle_id) OVER (PARTITION BY user_id) AS circle_count
+FROM circles
+"""
