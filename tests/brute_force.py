@@ -65,6 +65,18 @@ def betweenness(friends):
     return scores
 
 
+def betweenness_by_dependencies(friends):
+    """The same scores in the way of Brandes, for graphs too large to go through all triples."""
+    scores = dict.fromkeys(friends, 0.0)
+    for source in friends:
+        (hops, chains), load = shortest_chains(friends, source), Counter()
+        for user in reversed(list(hops)[1:]):
+            scores[user] += load[user] / 2
+            for nearer in (other for other in friends[user] if hops[other] < hops[user]):
+                load[nearer] += chains[nearer] / chains[user] * (1 + load[user])
+    return scores
+
+
 def core_numbers(friends):
     left = {user: set(others) for user, others in friends.items()}
     cores, level = {}, 0

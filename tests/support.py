@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,14 +10,20 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from kithgraph import Graph
-from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT
+from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, SHARD_ROWS
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
 
-# Settings under which tiny data takes the paths of huge data: salts, chunks and shuffles.
-AT_SCALE = {HOT_KEY_ROWS: "6", LIST_LIMIT: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Settings under which tiny data takes the paths of huge data: salts, chunks, shards and shuffles.
+AT_SCALE = {
+    HOT_KEY_ROWS: "6",
+    LIST_LIMIT: "8",
+    SHARD_ROWS: "120",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -123,17 +130,52 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def on_every_write(inspect):
+    """Show ``inspect`` each DataFrame that is about to be written, working tables included."""
+    write = DataFrame.write.fget
+
+    def inspect_and_write(frame):
+        inspect(frame)
+        return write(frame)
+
+    with mock.patch.object(DataFrame, "write", property(inspect_and_write)):
+        yield
+
+
+@contextmanager
+def task_totals(spark):
+    """Fill in, after the block, how many rows its tasks ``read`` from files and ``shuffled``."""
+    context, totals = spark.sparkContext, {}
+
+    def stages():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        numbers = {number for job in jobs for number in job.stageIds}
+        return [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+
+    context.setJobGroup(group := uuid.uuid4().hex, "measured")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    done = stages()
+    totals["read"] = sum(stage.inputRecords() for stage in done)
+    totals["shuffled"] = sum(stage.shuffleWriteRecords() for stage in done)
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 
 
 @contextmanager
-def stop_before_finishing(path_part):
-    """Raise ``Stopped`` once a folder with this in its path is written but not yet marked."""
+def stop_before_finishing(*path_parts):
+    """Raise ``Stopped`` once a folder with one of these in its path is written but unmarked."""
     mark_finished = Folder.mark_finished
 
     def mark_or_stop(folder):
-        if path_part in folder.path:
+        if any(part in folder.path for part in path_parts):
             raise Stopped(folder.path)
         mark_finished(folder)
 

@@ -80,7 +80,7 @@ def test_a_refresh_that_stopped_halfway_is_finished_by_the_next(spark, odd_dir,
     ("view_type", "compute"), [(MutualLists, mutual_friends), (MutualCounts, mutual_counts)]
 )
 def test_revised_mutual_friends_equal_a_recomputation(spark, odd_dir, tmp_path, view_type, compute):
-    tables, view = Dataset(spark, odd_dir), view_type(Folder(spark, tmp_path), recompute_share=9)
+    tables, view = Dataset(spark, odd_dir), view_type(Folder(spark, tmp_path))
     view.start(tables["friend_edges"])
     for batch in (F.col("event_id") < 12, F.col("event_id") < 160, F.lit(True)):
         view.apply_events(tables["friend_events"].where(batch))
@@ -88,7 +88,7 @@ def test_revised_mutual_friends_equal_a_recomputation(spark, odd_dir, tmp_path,
 
 
 def test_revised_counts_are_right_on_the_paths_for_huge_data(spark, odd_dir, at_scale, tmp_path):
-    tables, view = Dataset(spark, odd_dir), MutualCounts(Folder(spark, tmp_path), recompute_share=9)
+    tables, view = Dataset(spark, odd_dir), MutualCounts(Folder(spark, tmp_path))
     view.start(tables["friend_edges"])
     view.apply_events(tables["friend_events"])
     links = [row[:2] for row in view.links.links().collect()]

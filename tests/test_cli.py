@@ -131,6 +131,7 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(run, tmp_
     assert {report: written_lines(output / report) for report in _ALL_REPORTS} == _ALL_REPORTS
     assert run(command, "--as-of", "2021-01-01") == 1
     assert run(command.replace("1 2", "1 3")) == 1
+    assert run(command, "--strict") == 1
 
 
 def test_no_report_starts_after_a_stage_that_it_needs_has_failed(run, tmp_path):

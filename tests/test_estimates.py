@@ -1,13 +1,15 @@
 """Every estimate against the exact answer, on odd rows and on the sample data."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
 from kithgraph import Graph
 from kithgraph.operators import estimates as operators
+from kithgraph.operators.similarity import similar_lists
 from kithgraph.operators.triangles import estimate_triangles
 from kithgraph.plans import ages, ages_sql, estimates, matching, matching_sql
 from kithgraph.sources.dataset import Dataset
@@ -66,18 +68,15 @@ def test_distance_distribution(spark, data_dir):
     assert list(found) == sorted(found) == pytest.approx(exact, rel=0.1, abs=10)
 
 
-def test_sampled_betweenness_finds_the_hub(spark, small_dir):
-    friends = brute_force.friends_of(_links(small_dir))
-    found = estimates.approx_broker_scores(spark, small_dir).select("user_id", "betweenness")
-    scores = dict(found.collect())
-    inner_steps = sum(
-        max(hops - 1, 0)
-        for user in friends
-        for hops in brute_force.shortest_chains(friends, user)[0].values()
-    )
-    assert scores.keys() == friends.keys()
+def test_sampled_betweenness_keeps_to_its_error_target(spark, small_dir):
+    friends, error = brute_force.friends_of(_links(small_dir)), 0.125
+    assert error**-2 < len(friends) / 5
+    found = estimates.approx_broker_scores(spark, small_dir, error).select("user_id", "betweenness")
+    scores, exact = dict(found.collect()), brute_force.betweenness_by_dependencies(friends)
+    assert scores != pytest.approx(exact)
+    assert scores == pytest.approx(exact, abs=error * math.comb(len(friends), 2))
     assert max(scores, key=scores.get) == max(friends, key=lambda user: len(friends[user]))
-    assert sum(scores.values()) == pytest.approx(inner_steps / 2, rel=0.3)
+    assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
 
 
 def test_state_audience(spark, data_dir):
@@ -122,6 +121,19 @@ def test_most_similar_lists(spark, data_dir):
     assert {row for row in qualifying if row[-1] == 1} <= set(found)
 
 
+def test_long_lists_whose_rarest_ids_differ_are_all_found(spark):
+    rng, lists = random.Random(0), {}
+    for user in range(120):
+        group = user % 10
+        common = range(1000 * group, 1000 * group + 30 * (group + 1))
+        lists[user] = {*common, *rng.sample(range(-9000, 0), 20 * (group + 1))}
+    shared = {(a, b): len(lists[a] & lists[b]) for a, b in combinations(lists, 2)}
+    scored = [(a, b, count, count / len(lists[a] | lists[b])) for (a, b), count in shared.items()]
+    graph = graph_of(spark, [(user, one) for user, ids in lists.items() for one in ids])
+    expected = [row for row in scored if row[-1] >= 0.3]
+    assert len(expected) == 660 and rows_of(similar_lists(graph, 0.3)) == expected
+
+
 def test_friends_are_sampled_uniformly(spark, data_dir):
     lists = {user: sorted(ids) for user, ids in brute_force.lists_of(_links(data_dir)).items()}
     found = set(rows_of(estimates.sample_friends_per_user(spark, data_dir)))

@@ -8,7 +8,7 @@ import pytest
 
 from kithgraph.plans.catalog import JOBS
 from kithgraph.session import session_settings
-from tests.support import AT_SCALE, assert_matches_sql, physical_plan, run_sql
+from tests.support import AT_SCALE, assert_matches_sql, on_every_write, physical_plan, run_sql
 
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 _ROWS_WITHOUT_INPUT = {"approx_triangle_count": 1, "approx_distance_distribution": 6}
@@ -24,10 +24,14 @@ def _sql_of(name):
 EXACT_JOBS = [name for name in JOBS if _sql_of(name)]
 
 
+def _assert_scalable(frame):
+    plan = physical_plan(frame)
+    assert not [operator for operator in _UNSCALABLE if operator in plan]
+
+
 def _check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in _UNSCALABLE if operator in plan]
+    _assert_scalable(result)
     if name in EXACT_JOBS:
         assert_matches_sql(result, _sql_of(name), data_dir)
     else:
@@ -38,7 +42,7 @@ def _check_side_by_side(request, spark, data_dir):
     """Check the jobs of all selected tests of a fixture at once; a tiny job keeps one core busy."""
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = [item.callspec.params["name"] for item in reversed(tests)]
-    with ThreadPoolExecutor(6) as pool:
+    with on_every_write(_assert_scalable), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(_check, spark, name, data_dir) for name in names}
 
 

@@ -11,10 +11,11 @@ import pytest
 
 from kithgraph.learning import acceptance, attributes, communities, segments
 from kithgraph.plans import models, structure_sql
+from kithgraph.session import session_settings
 from kithgraph.sources.dataset import SNAPSHOT_DATE
 from tests import brute_force
 from tests.odd_network import SPAMMER, odd_links, odd_tables
-from tests.support import at, both_ways, frame, graph_of, read_rows, rows_of, run_sql
+from tests.support import AT_SCALE, at, both_ways, frame, graph_of, read_rows, rows_of, run_sql
 
 
 def _friends(data_dir):
@@ -75,6 +76,17 @@ def test_held_out_values_never_influence_a_prediction(spark, at_scale):
     assert predictions(altered) == predictions(profiles)
 
 
+def test_popular_friends_vote_too(spark):
+    homes = {0: ("Ohio", date(1990, 1, 1)), 1: ("Utah", date(1950, 1, 1))}
+    pairs = [(a, b) for a, b in combinations(range(520), 2) if a % 2 == b % 2]
+    graph = graph_of(spark, both_ways(pairs))
+    profiles = frame(spark, [(n, "x", "x", "x", *homes[n % 2]) for n in range(520)], "profiles")
+    states = rows_of(attributes.infer_states(graph, profiles))
+    assert states == [(n, homes[n % 2][0], True) for n in range(0, 520, 5)]
+    ages = rows_of(attributes.infer_ages(graph, profiles, SNAPSHOT_DATE))
+    assert [round(age) for _, age, _ in ages] == [30, 70] * 52
+
+
 def test_nothing_is_inferred_without_training_profiles(spark):
     graph = graph_of(spark, both_ways([(5, 10)]))
     profiles = frame(spark, [(5, "x", "x", "x", "Ohio", date(1990, 1, 1))], "profiles")
@@ -132,6 +144,31 @@ def test_a_hub_does_not_merge_separate_cliques(spark, at_scale):
     assert [row[:2] for row in rows_of(found)[:-1]] == [(user, c[0]) for c in cliques for user in c]
 
 
+def test_tuning_settings_do_not_change_the_communities(spark):
+    def found():
+        return rows_of(communities.community_labels(graph_of(spark, odd_links())))
+
+    with session_settings(spark, AT_SCALE):
+        with_short_lists = found()
+    assert found() == with_short_lists
+
+
+def test_shards_are_even_and_keep_friends_together(spark, medium_dir, tmp_path):
+    links = read_rows(medium_dir, "friend_edges", "user_id", "friend_id")
+    friends = brute_force.friends_of(links)
+    found = rows_of(models.assign_users_to_shards(spark, medium_dir, str(tmp_path / "shards")))
+    shards = {user: shard for user, shard, *_ in found}
+    assert [row[0] for row in found] == sorted({user for link in links for user in link} - {None})
+    sizes = Counter(shards.values())
+    assert sizes.keys() == set(range(16)) and max(sizes.values()) < 1.05 * len(shards) / 16 + 1
+    for user, shard, friend_count, local_count in found:
+        around = [shards[other] for other in friends.get(user, ())]
+        assert (friend_count, local_count) == (len(around), around.count(shard))
+    assert sum(row[3] for row in found) > 0.55 * sum(row[2] for row in found)
+    written = spark.read.parquet(str(tmp_path / "shards/links")).drop("listed_at").collect()
+    assert Counter(map(tuple, written)) == Counter((*link, shards[link[0]]) for link in links)
+
+
 def test_segments_are_tight_and_their_features_exact(spark, medium_dir):
     friends, ages = _friends(medium_dir), _ages(medium_dir)
     expected = [

@@ -4,16 +4,34 @@ import re
 
 from kithgraph import Graph
 from kithgraph.operators.edges import select_users
-from kithgraph.plans import ages, mutual
+from kithgraph.plans import ages, mutual, reports
 from kithgraph.sources.dataset import Dataset
-from tests.support import physical_plan
+from tests.support import on_every_write, physical_plan
+
+
+def _plans_of(job, spark, data_dir):
+    """The plans of all that a job writes, followed by that of its result."""
+    plans = []
+    with on_every_write(lambda frame: plans.append(physical_plan(frame))):
+        plans.append(physical_plan(job(spark, data_dir)))
+    return "".join(plans)
 
 
 def test_the_top_and_bottom_of_a_ranking_need_no_full_sort(spark, small_dir):
     for job in (mutual.top_mutual_pairs, ages.lowest_friend_age):
-        plan = physical_plan(job(spark, small_dir))
-        assert "TakeOrderedAndProject" in plan
-        assert "rangepartitioning" not in plan
+        plans = _plans_of(job, spark, small_dir)
+        assert "TakeOrderedAndProject" in plans
+        assert "rangepartitioning" not in plans
+
+
+def test_only_pairs_within_a_state_are_intersected(spark, small_dir):
+    plans = _plans_of(mutual.top_mutual_pairs_per_state, spark, small_dir)
+    assert plans.rindex("state_b") < plans.index("array_intersect")
+
+
+def test_the_text_and_the_positions_of_the_ranking_share_one_sort(spark, small_dir):
+    plans = _plans_of(reports.friend_age_ranking_report, spark, small_dir)
+    assert plans.count("InMemoryTableScan") == 2
 
 
 def test_a_limit_per_group_is_applied_before_the_shuffle(spark, small_dir):
@@ -28,8 +46,8 @@ def test_the_full_ranking_is_sorted_in_parallel(spark, small_dir):
 
 
 def test_scans_read_only_the_columns_in_use(spark, small_dir):
-    plan = physical_plan(ages.average_friend_age(spark, small_dir))
-    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
+    plans = _plans_of(ages.average_friend_age, spark, small_dir)
+    assert set(re.findall(r"\w\.parquet.*ReadSchema: struct<(.*)>", plans)) == {
         "user_id:bigint,friend_id:bigint",
         "user_id:bigint,dob:date",
     }

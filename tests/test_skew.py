@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys out of single tasks: same results, balanced work."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from kithgraph import Graph, mutual_counts, mutual_friends, top_mutual_pairs
 from kithgraph.operators.ordering import OrderedGroups, with_position
 from kithgraph.operators.point_in_time import mutual_counts_at_time
-from kithgraph.operators.similarity import most_similar_lists
+from kithgraph.operators.similarity import similar_lists
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.suggestions import suggest_friends
 from kithgraph.operators.triangles import triangles
 from kithgraph.session import HOT_KEY_ROWS, LIST_LIMIT, session_settings
 from tests.brute_force import friends_of, lists_of, pairs_of
-from tests.support import both_ways, frame, graph_of, rows_of
+from tests.support import both_ways, frame, graph_of, rows_of, task_totals
 
 _EIGHT_FIXED_PARTITIONS = {
     "spark.sql.shuffle.partitions": "8",
@@ -28,11 +29,14 @@ _EIGHT_FIXED_PARTITIONS = {
 
 def _a_third_on_one_key(spark, row_count):
     key = F.when(F.col("id") % 3 == 0, 2**40).when(F.col("id") > 1, F.col("id"))
-    return spark.range(row_count).withColumn("key", key)
+    return spark.range(row_count, numPartitions=30).withColumn("key", key)
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
-    rows = _a_third_on_one_key(spark, 90_000)
+@pytest.mark.parametrize(
+    "beside", [["id"], ["array(id) AS friends"], []], ids=["numbers", "lists", "key_only"]
+)
+def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, beside):
+    rows = _a_third_on_one_key(spark, 90_000).selectExpr("key", *beside)
     with session_settings(spark, {**_EIGHT_FIXED_PARTITIONS, HOT_KEY_ROWS: "1000"}):
         hot = HotKeys.find(rows, "key")
         joined = hot.join(rows, rows.select("key").distinct(), "key")
@@ -114,6 +118,32 @@ def test_three_hubs_do_not_make_the_work_quadratic(spark):
         assert suggested.first() == (10 * fans, 10)
 
 
+def _around_two_hubs(user_count):
+    """Everybody is a friend of two hubs, and of two of the users with about 300 friends."""
+    rng, well_known = random.Random(0), range(-3, -3 - user_count // 150, -1)
+    known = {user: [-1, -2, *rng.sample(well_known, 2)] for user in range(user_count)}
+    pairs = [(user, other) for user, others in known.items() for other in others]
+    return both_ways(pairs + [(hub, user) for hub in (-1, -2) for user in well_known])
+
+
+def test_suggestions_around_two_hubs_are_exact(spark):
+    friends, expected = friends_of(_around_two_hubs(1500)), []
+    for user, own in friends.items():
+        common = Counter(other for friend in own for other in friends[friend] - own - {user})
+        best = sorted((-count, other) for other, count in common.items() if count > 1)[:10]
+        expected += [(user, other, place, -count) for place, (count, other) in enumerate(best, 1)]
+    assert rows_of(suggest_friends(graph_of(spark, _around_two_hubs(1500)))) == sorted(expected)
+
+
+def test_twice_the_users_around_two_hubs_are_about_twice_the_work(spark):
+    def shuffled_rows(user_count):
+        with task_totals(spark) as totals:
+            suggest_friends(graph_of(spark, _around_two_hubs(user_count))).count()
+        return totals["shuffled"]
+
+    assert shuffled_rows(8000) < 2.6 * shuffled_rows(4000)
+
+
 @pytest.mark.parametrize("clique_size", [3, 12], ids=["short_lists_win", "long_lists_win"])
 def test_the_top_pair_is_found_among_long_and_short_lists(spark, at_scale, clique_size):
     unreturned = [(lister, -lister * 10 - n) for lister in range(100, 250) for n in range(6)]
@@ -139,5 +169,5 @@ def test_lists_that_share_only_three_hubs_are_never_compared(spark):
     """Each two of these 100,000 users share the hubs, but only twins share their other ids."""
     own_ids = "sequence(id DIV 2 * 7, id DIV 2 * 7 + 6)"
     lists = spark.range(100_000).selectExpr("id", f"concat(array(-1L, -2L, -3L), {own_ids})")
-    found = most_similar_lists(Graph.from_lists(lists.toDF("user_id", "friends")))
+    found = similar_lists(Graph.from_lists(lists.toDF("user_id", "friends")), 0.3)
     assert rows_of(found) == [(user, user + 1, 10, 1.0) for user in range(0, 100_000, 2)]

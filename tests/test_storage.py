@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from kithgraph.plans.mutual import top_mutual_pairs
 from kithgraph.session import JOB_DEFAULTS, apply_job_defaults, session_settings
 from kithgraph.sources import scratch
 from kithgraph.sources.files import Folder, OwnFolder
@@ -100,3 +101,25 @@ def test_counters_grow_from_their_stored_values_and_start_anew_after_a_removal(s
     increments = frame(spark, [(1, 1), (1, 2), (2, 5), (4, None)], schema)
     table.commit(2, table.plus(increments, ["total"]))
     assert rows_of(table.read()) == [(1, 14), (2, 5), (3, 30), (4, 0)]
+
+
+def test_small_batches_are_bundled_and_leave_a_large_table_alone(spark, tmp_path, at_scale):
+    table = _table(spark, tmp_path)
+    table.commit(0, spark.range(1000).selectExpr("id AS key", "'first' AS value"))
+    for version in range(1, 7):
+        upsert, removal = (version % 2, str(version), False), (version + 1, "", True)
+        table.commit(version, _batch(spark, upsert, removal))
+    kinds = {path.name.split("-")[0] for path in tmp_path.iterdir()}
+    assert kinds == {"changes", "bundle"}
+    for reader in (table, _table(spark, tmp_path)):
+        assert rows_of(reader.read())[:3] == [(0, "6"), (1, "5"), (8, "first")]
+        assert rows_of(reader.read(3))[:3] == [(0, "2"), (1, "3"), (5, "first")]
+        found = reader.lookup(frame(spark, [(1,), (2,), (999,)], "key BIGINT"), 5)
+        assert rows_of(found) == [(1, "5"), (999, "first")]
+
+
+def test_a_job_leaves_the_callers_session_as_it_was(spark, small_dir):
+    session = spark.newSession()
+    before = session.conf.getAll, session.sparkContext.getCheckpointDir()
+    top_mutual_pairs(session, small_dir)
+    assert (session.conf.getAll, session.sparkContext.getCheckpointDir()) == before

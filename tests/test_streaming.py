@@ -1,5 +1,7 @@
 """The streams: crashes inside a batch, exact time limits and side outputs."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,26 +19,52 @@ from tests.support import (
 )
 
 _SECOND_BATCH = "changes-0000000001"
+# For each stream that writes tables, the last one that a batch commits.
+_LAST_WRITES = {
+    "stream_mutual_friends": f"pairs/{_SECOND_BATCH}",
+    "stream_top_mutual_pairs": f"top_pairs/{_SECOND_BATCH}",
+    "stream_pair_requests": f"answers/{_SECOND_BATCH}",
+    "stream_friend_ages": f"friend_ages/{_SECOND_BATCH}",
+    "stream_friend_counts": f"friend_counts/{_SECOND_BATCH}",
+    "stream_friend_activity": "hours/changes",
+    "stream_add_bursts": "bursts/changes",
+}
 
 
-@pytest.mark.parametrize(
-    ("name", "last_write"),
-    [
-        ("stream_friend_counts", f"friend_counts/{_SECOND_BATCH}"),
-        ("stream_friend_activity", "/hours/changes"),
-        ("stream_add_bursts", "/bursts/changes"),
-        pytest.param("stream_pair_requests", f"answers/{_SECOND_BATCH}", marks=pytest.mark.sweep),
-        pytest.param("stream_friend_ages", f"ranking/{_SECOND_BATCH}", marks=pytest.mark.sweep),
-        pytest.param("stream_mutual_friends", f"/pairs/{_SECOND_BATCH}", marks=pytest.mark.sweep),
-        pytest.param("stream_top_mutual_pairs", f"/pairs/{_SECOND_BATCH}", marks=pytest.mark.sweep),
-    ],
-)
-def test_a_stream_killed_inside_a_batch_resumes_exactly(spark, odd_dir, tmp_path, name, last_write):
-    job = getattr(streams, name)
-    with stop_before_finishing(last_write), pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, odd_dir, str(tmp_path), batch_count=2)
-    result = job(spark, odd_dir, str(tmp_path), batch_count=2)
-    assert_matches_sql(result, getattr(streams_sql, name.upper()), odd_dir)
+@pytest.fixture(scope="module")
+def killed_and_resumed(spark, odd_dir, tmp_path_factory):
+    """The outcomes of two runs of each stream, side by side; the first is stopped in a batch."""
+    home = tmp_path_factory.mktemp("streams")
+
+    def run_all():
+        with ThreadPoolExecutor(len(_LAST_WRITES)) as pool:
+            return {
+                name: pool.submit(getattr(streams, name), spark, odd_dir, str(home / name), 2)
+                for name in _LAST_WRITES
+            }
+
+    with stop_before_finishing(*(f"{name}/{table}" for name, table in _LAST_WRITES.items())):
+        killed = run_all()
+    return killed, run_all()
+
+
+@pytest.mark.parametrize("name", _LAST_WRITES)
+def test_a_stream_killed_inside_a_batch_resumes_exactly(killed_and_resumed, odd_dir, name):
+    killed, resumed = killed_and_resumed
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        killed[name].result()
+    assert_matches_sql(resumed[name].result(), getattr(streams_sql, name.upper()), odd_dir)
+
+
+def test_confirmations_killed_before_their_checkpoint_resume_exactly(spark, odd_dir, tmp_path):
+    """Without its commit record, Spark takes the last batch for interrupted and runs it again."""
+    streams.stream_confirmed_friendships(spark, odd_dir, str(tmp_path), batch_count=2)
+    commits = tmp_path / "checkpoints/monitor/commits"
+    for record in ("1", ".1.crc"):
+        (commits / record).unlink()
+    result = streams.stream_confirmed_friendships(spark, odd_dir, str(tmp_path), batch_count=2)
+    assert (commits / "1").exists()
+    assert_matches_sql(result, streams_sql.STREAM_CONFIRMED_FRIENDSHIPS, odd_dir)
 
 
 def _adds(rows):
@@ -59,6 +87,20 @@ def test_a_delayed_add_joins_two_bursts(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "job/untimely"))) == [_adds(rows)[-2]]
 
 
+def test_events_from_before_1970_count_in_every_monitor(spark, tmp_path):
+    times = [at(days=-18_400, minutes=minute) for minute in range(13)]
+    links = [*((1, friend) for friend in range(2, 14)), (2, 1)]
+    rows = [(*link, time, time) for link, time in zip(links, times)]
+    data_dir = write_dataset(tmp_path, friend_events=_adds(rows))
+    expected = {
+        streams.stream_add_bursts: [(1, times[0], times[11], 12, 12)],
+        streams.stream_friend_activity: [(times[0], "", 13, 0, 2)],
+        streams.stream_confirmed_friendships: [(0, 12, 1, 2, times[12])],
+    }
+    assert times[0].year == 1969
+    assert {job: rows_of(job(spark, data_dir, batch_count=2)) for job in expected} == expected
+
+
 @pytest.mark.parametrize("day", [67, 305], ids=["clocks_forward", "clocks_back"])
 def test_a_reply_counts_for_exactly_24_hours_even_if_it_arrives_first(spark, tmp_path, day):
     deadline, too_late = at(days=day + 1), at(days=day + 1, microseconds=1)

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from kithgraph.operators import cohesion, components, pagerank, paths
+from kithgraph.operators import cohesion, components, pagerank, paths, seeding
 from tests import brute_force
 from tests.odd_network import CHAIN, odd_links
 from tests.support import both_ways, graph_of, rows_of
@@ -60,7 +60,7 @@ def test_shortest_chains_from_a_chosen_source(graph):
 
 
 def test_betweenness_is_exact_when_everybody_is_a_source(graph):
-    found = paths.betweenness(graph, source_count=len(FRIENDS)).select("user_id", "betweenness")
+    found = paths.betweenness(graph, standard_error=0.1).select("user_id", "betweenness")
     assert dict(found.collect()) == pytest.approx(brute_force.betweenness(FRIENDS))
 
 
@@ -84,3 +84,13 @@ def test_relevance_is_within_its_tolerance(graph):
     assert scores.keys() <= brute_force.shortest_chains(FRIENDS, source)[0].keys()
     assert min(scores.values()) > 0
     assert {row.user_id for row in found if row.is_friend} == FRIENDS[source]
+
+
+@pytest.mark.parametrize(("count", "shortlist_size"), [(50, 3), (4, 500)])
+def test_seed_users_are_the_greedy_picks(graph, count, shortlist_size):
+    reach, reached, expected = {user: own | {user} for user, own in FRIENDS.items()}, set(), []
+    while len(expected) < count and reached != reach.keys():
+        user = min(reach, key=lambda one: (-len(reach[one] - reached), one))
+        new_count, reached = len(reach[user] - reached), reached | reach[user]
+        expected.append((len(expected) + 1, user, new_count, len(reached)))
+    assert rows_of(seeding.pick_seeds(graph, count, shortlist_size)) == expected
