@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from typing import Any
@@ -111,19 +111,24 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     run = commands.add_parser("run", help="Run a job over a folder of stored tables.")
-    jobs = run.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = jobs.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+    add_job_commands(run, JOBS)
+    return parser
+
+
+def add_job_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> None:
+    """Give ``parser`` one command for each job of ``(spark, data_dir)``."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         command.set_defaults(action=_run_job, job=job)
         command.add_argument("data_dir", metavar="TABLES", help="folder of the stored tables")
         command.add_argument("result_dir", metavar="RESULT", help="folder for the Parquet result")
         _add_job_options(command, job)
-    return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command and return its exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     action = options.pop("action")
     spark = SparkSession.getActiveSession() or build_session()
     try:
