@@ -51,7 +51,8 @@ def audit_chats(formatted: DataFrame, chat_format: ChatFormat) -> DataFrame:
 
     def transcripts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Transcript]]:
         for batch in batches:
-            for rows in (batch[part] for part in slices(byte_sizes(batch["input_ids"]), SLICE_BYTES)):
+            for part in slices(byte_sizes(batch["input_ids"]), SLICE_BYTES):
+                rows = batch[part]
                 read = shipped.value.read(rows["input_ids"], rows["loss_mask"])
                 yield from zip(rows["conv_id"].to_pylist(), read)
 

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -79,7 +80,8 @@ def _read_attributes(attributes: dict[str, str | None]) -> tuple[int, bool]:
     if ARTICLE_HINT in hints and "main" not in names.lower():
         hints.discard(HINTS.index("header"))
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return max(hints, default=0), hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    styled_away = bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return max(hints, default=0), hidden or styled_away
 
 
 class _PageReader(HTMLParser):
@@ -181,7 +183,31 @@ class Forest:
             sizes.append(len(nodes) - before)
         return cls(*np.array(nodes, np.int64).reshape(-1, 5).T.copy(), texts, offsets_of(sizes))
 
+    @cached_property
     def levels(self) -> list[np.ndarray]:
         """The nodes at each depth, from just below the roots downward."""
         by_depth = np.argsort(self.depths, kind="stable")
         return np.split(by_depth, np.cumsum(np.bincount(self.depths)))[1:-1]
+
+    @property
+    def is_text(self) -> np.ndarray:
+        """Whether each node is a leaf of text."""
+        return self.tags == TAG_NUMBERS["#text"]
+
+    def subtree_sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of whole numbers or flags over each node and all below it."""
+        sums = values.astype(np.int64)
+        for level in reversed(self.levels):
+            np.add.at(sums, self.parents[level], sums[level])
+        return sums
+
+    def inherited(self, flags: np.ndarray) -> np.ndarray:
+        """Whether each node, or any above it, is flagged."""
+        flags = flags.copy()
+        for level in self.levels:
+            flags[level] |= flags[self.parents[level]]
+        return flags
+
+    def page_maxima(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the greatest value on its page."""
+        return np.repeat(np.maximum.reduceat(values, self.offsets[:-1]), np.diff(self.offsets))

@@ -24,92 +24,87 @@ _STATES = _BOILERPLATE, _CONTENT, _FRAME = range(3)
 
 _VALUES_PER_FEATURE = 256
 _FEATURES, _EDGE_KINDS = 16, 10
+_MOST = 4
 # Elements that by their meaning are not the article, and those that hold a paragraph of it.
-_APART = [TAG_NUMBERS[tag] for tag in ("aside", "dialog", "footer", "form", "header", "menu", "nav")]
+_APART = [TAG_NUMBERS[tag] for tag in "aside dialog footer form header menu nav".split()]
 _ARTICLES = [TAG_NUMBERS[tag] for tag in ("article", "main")]
 _PARAGRAPHS = [TAG_NUMBERS[tag] for tag in ("#text", "p", "pre", "blockquote", "h2", "h3")]
 
 
-def _subtree_sums(forest: Forest, levels: list[np.ndarray], values: np.ndarray) -> np.ndarray:
-    sums = values.astype(np.int64)
-    for level in reversed(levels):
-        np.add.at(sums, forest.parents[level], sums[level])
-    return sums
+def _share_of_page(forest: Forest, values: np.ndarray, cuts: list[float]) -> np.ndarray:
+    """Which of the ``cuts`` each node's value reaches, as a share of the greatest on its page."""
+    return np.digitize(values / np.maximum(forest.page_maxima(values), 1e-9), cuts)
+
+
+def _prose_weights(
+    forest: Forest, prose: np.ndarray, is_aside: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two measures of where a page's text lies, from 0 up to ``_MOST``.
+
+    The first is the prose that a node holds directly as paragraphs, and the second all prose below
+    it. Text in parts that are set aside hardly counts.
+    """
+    is_paragraph, cuts = np.isin(forest.tags, _PARAGRAPHS), [1e-9, 0.2, 0.6, 1]
+    held = np.bincount(forest.parents, prose * is_paragraph, len(prose))
+    held *= np.where(is_aside, 0.01, 1) * ~is_paragraph
+    free = forest.subtree_sums(prose * (forest.is_text & ~is_aside))
+    return _share_of_page(forest, held, cuts), _share_of_page(forest, free, cuts)
 
 
 def _describe(forest: Forest) -> Trees:
     """The features of every node. Each is a small number, or a combination of a few."""
-    levels, parents, tags, roots = forest.levels(), forest.parents, forest.tags, forest.offsets[:-1]
-    sizes, number = np.diff(forest.offsets), np.arange(len(parents))
-    is_text = tags == TAG_NUMBERS["#text"]
-    own_chars = np.fromiter(map(len, forest.texts), np.int64, len(parents))
-    chars, links, blocks, headlines, articles = (
-        _subtree_sums(forest, levels, values)
-        for values in (
-            own_chars,
-            forest.link_chars,
-            is_text,
-            tags == TAG_NUMBERS["h1"],
-            np.isin(tags, _ARTICLES),
-        )
-    )
-
-    def of_page(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(reduce.reduceat(values, roots), sizes)
+    parents, tags, is_text = forest.parents, forest.tags, forest.is_text
+    is_headline, is_article = tags == TAG_NUMBERS["h1"], np.isin(tags, _ARTICLES)
+    own_chars = np.fromiter(map(len, forest.texts), np.int64, len(tags))
+    counted = (own_chars, forest.link_chars, is_text, is_headline, is_article)
+    chars, links, blocks, headlines, articles = map(forest.subtree_sums, counted)
+    link_share = np.digitize(links / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
 
-    # The prose that a node holds directly as paragraphs, unless it lies in something set apart.
+    has_headline, is_paragraph = headlines > 0, np.isin(tags, _PARAGRAPHS)
     is_apart = (forest.hints > ARTICLE_HINT) | np.isin(tags, _APART)
-    is_aside = is_apart & (headlines == 0) & (tags != TAG_NUMBERS["body"])
-    for level in levels:
-        is_aside[level] |= is_aside[parents[level]]
-    prose = chars - links
-    mass = np.bincount(parents, prose * np.isin(tags, _PARAGRAPHS), len(parents))
-    mass *= np.where(is_aside, 0.01, 1) * ~np.isin(tags, _PARAGRAPHS)
-    weight = np.digitize(mass / np.maximum(of_page(np.maximum, mass), 1e-9), [1e-9, 0.2, 0.6, 1])
+    is_aside = forest.inherited(is_apart & ~has_headline & (tags != TAG_NUMBERS["body"]))
+    role = np.where(is_apart, 2, (forest.hints == ARTICLE_HINT) | is_article)
+    held, free = _prose_weights(forest, chars - links, is_aside)
+    holds_best = forest.subtree_sums(held == _MOST) > 0
 
-    link_share = np.digitize(links / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8])
-    length = np.digitize(chars, [1, 12, 30, 80, 200, 600])
-    page_share = np.digitize(prose / np.maximum(of_page(np.maximum, prose), 1), [0.1, 0.3, 0.6, 0.9])
-    free = _subtree_sums(forest, levels, prose * (is_text & ~is_aside))
-    free_share = np.digitize(free / np.maximum(of_page(np.maximum, free), 1), [1e-9, 0.2, 0.6, 1])
-    role = np.where(is_apart, 2, (forest.hints == ARTICLE_HINT) | np.isin(tags, _ARTICLES))
-    has_headline, holds_best = headlines > 0, _subtree_sums(forest, levels, weight == 4) > 0
-    headline_at = of_page(np.maximum, np.where(tags == TAG_NUMBERS["h1"], number, -1))
+    number = np.arange(len(tags))
+    headline_at = forest.page_maxima(np.where(is_headline, number, -1))
     place = np.select([has_headline, headline_at < 0, number < headline_at], [0, 1, 2], 3)
-    marked = np.where(articles > 0, 2, of_page(np.maximum, articles) > 0)
+    marked = np.where(articles > 0, 2, forest.page_maxima(articles) > 0)
     features = [
         tags,
         tags * 2 + has_headline,
         tags * 5 + link_share,
         forest.hints * 2 + has_headline,
         link_share * 2 + is_text,
-        length * 2 + is_text,
+        np.digitize(chars, [1, 12, 30, 80, 200, 600]) * 2 + is_text,
         np.digitize(blocks, [1, 2, 4, 8]) * 2 + is_text,
-        page_share * 2 + is_text,
-        free_share * 3 + np.where(forest.depths == 0, 2, is_text),
-        weight * 3 + role,
+        _share_of_page(forest, chars - links, [0.1, 0.3, 0.6, 0.9]) * 2 + is_text,
+        free * 3 + np.where(forest.depths == 0, 2, is_text),
+        held * 3 + role,
         (role * 2 + has_headline) * 2 + holds_best,
         (place * 2 + holds_best) * 2 + is_text,
         (marked * 2 + holds_best) * 2 + is_text,
-        (weight[parents] == 4) * 2 + np.isin(tags, _PARAGRAPHS),
+        (held[parents] == _MOST) * 2 + is_paragraph,
         np.where(is_text, tags[parents], 0),
         (role * 2 + is_aside) * 2 + is_text,
     ]
     ids = np.array(features) + _VALUES_PER_FEATURE * np.arange(_FEATURES)[:, None]
-    # How closely a node follows its parent depends on what it is: a header may belong to an article.
-    special = [is_text, (role == 0) & (link_share > 2), (role == 0) & np.isin(tags, _PARAGRAPHS)]
-    edge_kinds = np.select([*special, tags == TAG_NUMBERS["header"]], range(4), 4 + role * 2 + holds_best)
-    return Trees(parents, levels, ids, edge_kinds)
+
+    # How closely a node follows its parent depends on its kind: a header may belong to an article.
+    is_header = tags == TAG_NUMBERS["header"]
+    kinds = [is_text, (role == 0) & (link_share > 2), (role == 0) & is_paragraph, is_header]
+    return Trees(parents, forest.levels, ids, np.select(kinds, range(4), 4 + role * 2 + holds_best))
 
 
-def _labelled_states(forest: Forest, levels: list[np.ndarray], texts: list[str]) -> np.ndarray:
-    """Content is what leads to a line of the page's text, from the last node that holds them all."""
+def _labelled_states(forest: Forest, texts: list[str]) -> np.ndarray:
+    """Content is what leads to a line of the text, from the last node that holds all lines."""
     is_line = np.zeros(len(forest.texts), bool)
     for (start, end), text in zip(pairwise(forest.offsets), texts):
         lines = {" ".join(line.split()) for line in text.split("\n")} - {""}
         is_line[start:end] = [block in lines for block in forest.texts[start:end]]
-    lines_below = _subtree_sums(forest, levels, is_line)
-    holds_all = lines_below == np.repeat(lines_below[forest.offsets[:-1]], np.diff(forest.offsets))
+    lines_below = forest.subtree_sums(is_line)
+    holds_all = lines_below == forest.page_maxima(lines_below)
     states = np.where(lines_below > 0, _CONTENT, _BOILERPLATE)
     inner = holds_all & (lines_below > 0) & (forest.depths > 0) & ~np.isin(forest.tags, _PARAGRAPHS)
     states[forest.parents[inner]] = _FRAME
@@ -124,7 +119,9 @@ def fit_extractor(
     The text has one line per block. Raises ``ValueError`` if there is no page to learn from.
     """
     pages = labelled.select(
-        F.col("page_id").alias("doc_id"), whole_text("html").alias("html"), whole_text().alias("text")
+        F.col("page_id").alias("doc_id"),
+        whole_text("html").alias("html"),
+        whole_text().alias("text"),
     )
     sample = draw_sample(pages, pages.select("doc_id").distinct(), bound)
     if not len(sample):
@@ -133,7 +130,7 @@ def fit_extractor(
     trees, count = _describe(forest), len(_STATES)
     weights = np.zeros((count, _FEATURES * _VALUES_PER_FEATURE))
     model = TreeModel(weights, np.zeros((count, count, _EDGE_KINDS)))
-    states = _labelled_states(forest, trees.levels, python_strings(sample["text"]))
+    states = _labelled_states(forest, python_strings(sample["text"]))
     model.train(trees, states, steps, penalty=0.3)
     return model
 
@@ -142,7 +139,7 @@ def main_texts(model: TreeModel, pages: pa.Array) -> pa.Array:
     """The main text of each page of a batch."""
     forest = Forest.parse(python_strings(pages))
     chances, _ = model.marginals(_describe(forest))
-    keep = ((chances[_CONTENT] > 0.5) & (forest.tags == TAG_NUMBERS["#text"])).tolist()
+    keep = ((chances[_CONTENT] > 0.5) & forest.is_text).tolist()
     spans = (slice(start, end) for start, end in pairwise(forest.offsets))
     return pa.array(["\n".join(compress(forest.texts[span], keep[span])) for span in spans])
 

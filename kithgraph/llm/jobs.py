@@ -52,6 +52,10 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *more)
 
 
+def _chat_format(tokenizer_dir: str | None) -> ChatFormat:
+    return ChatFormat(load_vocabulary(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 0.8 of their five-word shingles, and count links."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
@@ -59,7 +63,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and judge it by its language's threshold."""
-    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic")
+    docs = read_table(spark, data_dir, "documents")
+    labels = training_labels(spark, data_dir, "toxic")
     return _predictions(score_toxicity(docs, fit_toxicity(docs, labels), labels), DEFAULT_THRESHOLD)
 
 
@@ -70,9 +75,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, model), QUALITY_THRESHOLD)
 
 
+def formatted_chats(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Turn every conversation into token ids with a mask over the assistant's texts."""
+    return format_chats(read_table(spark, data_dir, "conversations"), _chat_format(tokenizer_dir))
+
+
 def format_and_audit(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations for training, and summarize what each reads back as."""
-    chat_format = ChatFormat(load_vocabulary(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)))
+    chat_format = _chat_format(tokenizer_dir)
     return audit_chats(format_chats(turns, chat_format), chat_format)
 
 

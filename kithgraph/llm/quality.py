@@ -41,7 +41,8 @@ def _character_shares(texts: pa.Array) -> list[np.ndarray]:
     points, offsets = code_points(texts)
     classes = CLASSES[points]
     masks = [*(classes == kind for kind in range(CAPITAL + 1)), points == ord("\n")]
-    return [np.add.reduceat(mask, offsets[:-1], dtype=np.int32) / np.diff(offsets) for mask in masks]
+    counts = (np.add.reduceat(mask, offsets[:-1], dtype=np.int32) for mask in masks)
+    return [count / np.diff(offsets) for count in counts]
 
 
 def text_features(texts: pa.Array, metadata: pa.ListArray) -> Features:

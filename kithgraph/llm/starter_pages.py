@@ -232,4 +232,5 @@ def starter_page(seed: int) -> tuple[str, str]:
 def starter_pages(spark: SparkSession, count: int = 1000) -> DataFrame:
     """``page_id, html, text`` with negative ids, ready to be stacked with a team's own pages."""
     html, text = zip(*map(starter_page, range(count)))
-    return spark.createDataFrame(pa.table({"page_id": range(-count, 0), "html": html, "text": text}))
+    pages = pa.table({"page_id": range(-count, 0), "html": html, "text": text})
+    return spark.createDataFrame(pages)

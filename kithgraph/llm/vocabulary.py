@@ -219,16 +219,18 @@ class ByteVocabulary(Vocabulary):
 
     def strings(self) -> list[str]:
         entries = (entry.decode(errors="replace") for entry in python_strings(self.spellings))
-        return [entry for entry in entries if "�" not in entry]
+        return [entry for entry in entries if "\ufffd" not in entry]
 
     def merge(self, words: list[str]) -> list[list[int]]:
-        merge_only, encode = self._library.model.tokenize, self._library.encode
-        return [
-            [token.id for token in merge_only(word.encode().decode("latin-1").translate(self._signs))]
-            if _PLAIN_WORD.fullmatch(word)
-            else encode(word, add_special_tokens=False).ids
-            for word in words
-        ]
+        model, encode = self._library.model, self._library.encode
+
+        def ids_of(word: str) -> list[int]:
+            if not _PLAIN_WORD.fullmatch(word):
+                return encode(word, add_special_tokens=False).ids
+            signs = word.encode().decode("latin-1").translate(self._signs)
+            return [token.id for token in model.tokenize(signs)]
+
+        return list(map(ids_of, words))
 
     def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
         pairs = _byte_pairs(data)
