@@ -8,18 +8,20 @@ slide over the whole text, each keeps its strongest response, and a logistic lay
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.llm.batches import SLICE_BYTES, byte_sizes, offsets_of, slices
-from kithgraph.llm.training import Adam, minibatches, sigmoid, sum_by_row
+from kithgraph.llm.batches import byte_sizes, offsets_of, slices
+from kithgraph.llm.training import TRAINING_SLICE_BYTES, Adam, minibatches, sigmoid, sum_by_row
 from kithgraph.llm.words import DIGIT, Words, mix, shingles
 
 _STEM_LETTERS = 5
 _WINDOWS_AT_ONCE = 1 << 13
+_COUNTED_AT_ONCE = 512
 _BATCH_TEXTS = 32
 _LEAST_STEPS = 400
 # What is assumed of a word that gives texts away: how often it is right, and how rare such are.
@@ -46,54 +48,61 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), mix(words.hashes(_STEM_LETTERS))], axis=1), words.offsets
 
 
-def _unrelated_examples(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def _unrelated_examples(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """The word keys and label of one text per family of near copies.
 
     Many copies of one positive text would make all its rare words look telling.
     """
-    examples = {}
-    for part in slices(byte_sizes(texts), SLICE_BYTES):
+    seen = set()
+    for part in slices(byte_sizes(texts), TRAINING_SLICE_BYTES):
         keys, offsets = _word_keys(texts[part])
         phrases, phrase_offsets = shingles(keys[:, 0], offsets, 5)
         least = [np.minimum.reduceat(one, phrase_offsets[:-1]) for one in (phrases, mix(phrases))]
         for family, (start, end) in zip(zip(labels[part], *least), pairwise(offsets)):
-            examples.setdefault(family, keys[start:end])
-    return list(examples.values()), np.array([family[0] for family in examples], np.int64)
+            if family not in seen:
+                seen.add(family)
+                yield keys[start:end], family[0]
 
 
-class _Evidence:
-    """How surely each word or stem gives a text away, from the training texts that have it.
+def _own_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's keys with counts: 1 for a word, and for a stem its number of different words."""
+    return np.unique_counts(keys[np.unique(keys[:, 0], return_index=True)[1]])
 
-    A word counts once per text, and a stem once for each different word.
-    """
 
-    def __init__(self, examples: list[np.ndarray], labels: np.ndarray):
-        self._own = [np.unique_counts(self._distinct(keys)) for keys in examples]
-        self.keys = np.unique_counts(np.concatenate([own.values for own in self._own])).values
-        self._counts = np.zeros((2, len(self.keys)), np.int64)
-        for (keys, counts), label in zip(self._own, labels):
-            self._counts[label, np.searchsorted(self.keys, keys)] += counts
-        base_rates = (self._counts.sum(axis=1) + 1) / (self._counts.sum() + 2)
+class _Evidence:
+    """How surely each word or stem gives a text away, from running counts over the examples."""
+
+    def __init__(self, examples: Iterator[tuple[np.ndarray, int]]):
+        self.keys, self._counts = np.empty(0, np.uint64), np.empty((0, 2))
+        for chunk in batched(examples, _COUNTED_AT_ONCE):
+            own = [(*_own_counts(keys), label) for keys, label in chunk]
+            keys, counts = sum_by_row(
+                np.concatenate([keys for keys, _, _ in own]),
+                np.vstack([np.outer(counts, [1 - label, label]) for _, counts, label in own]),
+            )
+            new = keys[~np.isin(keys, self.keys, assume_unique=True)]
+            places = np.searchsorted(self.keys, new)
+            self.keys = np.insert(self.keys, places, new)
+            self._counts = np.insert(self._counts, places, 0, axis=0)
+            self._counts[np.searchsorted(self.keys, keys)] += counts
+        base_rates = (self._counts.sum(axis=0) + 1) / (self._counts.sum() + 2)
         self._weights = np.log([1 - _TELLING_PRECISION, _TELLING_PRECISION] / base_rates)
-        self.is_repeated = self._counts.sum(axis=0) > 1
-        self.chances = self._chances(self._counts)
-
-    def own_share(self, number: int, keys: np.ndarray, label: int) -> np.ndarray:
-        """For each word of a training text, how much of its evidence comes from that very text."""
-        own = self._own[number]
-        places = np.searchsorted(self.keys, own.values)
-        others = self._counts[:, places]
-        others[label] -= own.counts
-        share = (self.chances[places] - self._chances(others)) * self.is_repeated[places]
-        return share[np.searchsorted(own.values, keys)].astype(np.float32)
 
-    def _chances(self, counts: np.ndarray) -> np.ndarray:
-        log_odds = math.log(_TELLING_SHARE) + self._weights @ counts
-        return sigmoid(log_odds / _TEMPERING) * (counts.sum(axis=0) > 1)
+    def of_repeated_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that were counted more than once, and the chance that each is telling."""
+        repeated = self._counts.sum(axis=1) > 1
+        return self.keys[repeated], self._chances(self._counts[repeated])
+
+    def own_share(self, keys: np.ndarray, label: int) -> np.ndarray:
+        """For each key of a training text, how much of its evidence comes from that very text."""
+        distinct, own = _own_counts(keys)
+        counts = self._counts[np.searchsorted(self.keys, distinct)]
+        share = self._chances(counts) - self._chances(counts - np.outer(own, [1 - label, label]))
+        return share[np.searchsorted(distinct, keys)].astype(np.float32)
 
-    @staticmethod
-    def _distinct(keys: np.ndarray) -> np.ndarray:
-        return keys[np.unique(keys[:, 0], return_index=True)[1]]
+    def _chances(self, counts: np.ndarray) -> np.ndarray:
+        log_odds = math.log(_TELLING_SHARE) + counts @ self._weights
+        return sigmoid(log_odds / _TEMPERING) * (counts.sum(axis=1) > 1)
 
 
 class TextNetwork:
@@ -119,27 +128,24 @@ class TextNetwork:
     def fit(cls, texts: pa.Array, labels: np.ndarray, shape: NetworkShape) -> TextNetwork:
         """Train by minibatches on the logistic loss. Without both labels, all scores are equal."""
         network, rng = cls(shape), np.random.default_rng(shape.seed)
-        examples, labels = _unrelated_examples(texts, labels)
         network.output[-1] = math.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9))
         if len(set(labels)) < 2:
             return network
-        evidence = _Evidence(examples, labels)
-        repeated = evidence.is_repeated
-        network._start_from(evidence.keys[repeated], evidence.chances[repeated])
-        discounts = []
-        for number, (keys, label) in enumerate(zip(examples, labels)):
-            examples[number] = rows = network._rows(keys)
-            share = evidence.own_share(number, keys, label)
-            discounts.append((share * (rows < shape.buckets)).sum(axis=1))
+        evidence, examples = _Evidence(_unrelated_examples(texts, labels)), []
+        network._start_from(*evidence.of_repeated_keys())
+        for keys, label in _unrelated_examples(texts, labels):
+            rows = network._rows(keys)
+            discount = (evidence.own_share(keys, label) * (rows < shape.buckets)).sum(axis=1)
+            examples.append((rows, label, discount))
+
         dense = [Adam(one, 0.02) for one in (network.filters, network.biases, network.output)]
         sparse = Adam(network.embeddings, 0.0003, floor=0.1)
         steps = max(_LEAST_STEPS, shape.epochs * len(examples) // _BATCH_TEXTS)
         for batch in minibatches(len(examples), _BATCH_TEXTS, steps, rng):
-            chosen = [examples[number] for number in batch]
+            chosen, targets, discounts = zip(*(examples[number] for number in batch))
             offsets = offsets_of([len(rows) for rows in chosen])
-            discount = np.concatenate([discounts[number] for number in batch])
             *slopes, (rows, row_slopes) = network.gradients(
-                np.vstack(chosen), offsets, labels[batch], discount
+                np.vstack(chosen), offsets, np.array(targets), np.concatenate(discounts)
             )
             for optimiser, slope in zip(dense, slopes):
                 optimiser.step(slope)

@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A sample is turned into features in slices of this size.
+TRAINING_SLICE_BYTES = 1 << 19
+
 # No single row may take more than this share of a sample's bytes.
 _LARGEST_ROW_SHARE = 1 / 8
 
