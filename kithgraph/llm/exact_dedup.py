@@ -59,7 +59,8 @@ class DigestIndex:
 
         Adding the same rows again changes nothing, and so completes an interrupted append.
         """
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Saved first, or Spark would move the join below the grouping and gather all copies there.
+        groups = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         self.match(groups, "left_anti").write.insertInto(self._table)
 
 
@@ -74,17 +75,19 @@ def find_copies(docs: DataFrame, index: DigestIndex, steps: int = 2) -> DataFram
     Whole texts are compared byte by byte, and null equals empty. Of repeated rows exactly one is
     kept, and a null id ranks below all others. Other columns are ignored; no rows give no rows.
     """
-    shares = [step / steps for step in range(steps - 1, -1, -1)]
     digests, measured = materialize_measured(
         docs.select(
             F.col("doc_id").cast("bigint"),
             _digest().alias("digest"),
             F.monotonically_increasing_id().alias("row"),
         ),
-        cuts=F.percentile_approx("doc_id", shares),
+        low=F.zeroifnull(F.min("doc_id")),
+        high=F.zeroifnull(F.max("doc_id")),
     )
-    above = [F.col("doc_id").isNotNull() & (F.col("doc_id") > cut) for cut in measured["cuts"] or []]
-    for done, reached in pairwise([F.lit(False), *above[:-1], F.lit(True)]):
+    span = measured["high"] - measured["low"]
+    cuts = (measured["high"] - span * step // steps for step in range(1, steps))
+    above = (F.col("doc_id").isNotNull() & (F.col("doc_id") > cut) for cut in cuts)
+    for done, reached in pairwise([F.lit(False), *above, F.lit(True)]):
         index.add(digests.where(reached & ~done))
 
     groups = digests.groupBy("digest").agg(
