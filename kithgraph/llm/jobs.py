@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether a document is in the fifth whose labels no model sees, so it can judge them."""
+    """Whether a document is in the fifth whose labels no model sees, so that it can test them."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -58,11 +58,12 @@ def _chat_format(tokenizer_dir: str | None) -> ChatFormat:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 0.8 of their five-word shingles, and count links."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+    classes = JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, and judge it by its language's threshold."""
+    """Score every document for toxicity, and hold it to its language's threshold."""
     docs = read_table(spark, data_dir, "documents")
     labels = training_labels(spark, data_dir, "toxic")
     return _predictions(score_toxicity(docs, fit_toxicity(docs, labels), labels), DEFAULT_THRESHOLD)

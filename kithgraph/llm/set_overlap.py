@@ -21,15 +21,16 @@ def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
 
     Intersections are products of incidence matrices over the shingles that occur twice or more.
     """
-    sizes = np.array([len(members) for members in sets])
-    _, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = (uses > 1)[columns]
-    rows = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    chunks, columns = np.divmod((np.cumsum(uses > 1) - 1)[columns[is_shared]], _COLUMNS_AT_ONCE)
+    sizes, members = np.array([len(one) for one in sets]), np.concatenate(sets)
+    order = np.argsort(members)
+    repeats = np.r_[False, np.diff(members[order]) == 0, False]
+    is_shared = repeats[:-1] | repeats[1:]
+    rows = np.repeat(np.arange(len(sets)), sizes)[order][is_shared]
+    chunks, columns = np.divmod(np.cumsum(~repeats[:-1][is_shared]) - 1, _COLUMNS_AT_ONCE)
     common = np.zeros((len(left), len(right)))
-    for chunk in range(chunks.max(initial=-1) + 1):
+    for start, end in pairwise(offsets_of(np.bincount(chunks))):
         incidence = np.zeros((len(sets), _COLUMNS_AT_ONCE), np.float32)
-        incidence[rows[chunks == chunk], columns[chunks == chunk]] = 1
+        incidence[rows[start:end], columns[start:end]] = 1
         common += incidence[left] @ incidence[right].T
     return common / (sizes[left, None] + sizes[right] - common)
 
