@@ -2,7 +2,7 @@
 
 Each batch is written to a folder of its own, which counts only once it is marked finished. Nothing
 that counts is ever overwritten, renamed or deleted, so a stop at any moment leaves the table at its
-last whole version. A table must have one writer at a time.
+last whole version. Once an object has written to a table, it must stay its only writer.
 
 The large folders of a keyed table are partitioned by a hash of the first key column. Whoever names
 the keys that they want reads only those partitions.

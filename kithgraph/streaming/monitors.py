@@ -76,7 +76,8 @@ class ActivityMonitor(_Monitor):
 
     def __init__(self, folder: Folder, profiles: DataFrame):
         super().__init__(folder)
-        self._states = profiles.select("user_id", "state")
+        self._states = KeyedTable(folder / "states", "user_id BIGINT, state STRING", ["user_id"])
+        self._states.commit(0, profiles)
         counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
         per_state = f"hour_start TIMESTAMP, state STRING, {counts}"
         per_user = f"hour_start TIMESTAMP, user_id BIGINT, {counts}"
@@ -99,7 +100,7 @@ class ActivityMonitor(_Monitor):
         self._growth.commit(batch_id, counted.withColumn("user_count", is_first.cast("bigint")))
 
         growth = self._growth.changes(batch_id)
-        located = growth.join(self._states.join(growth, "user_id", "left_semi"), "user_id", "left")
+        located = growth.join(self._states.lookup(growth), "user_id", "left")
         hours = growth.select("hour_start")
         self._hours.commit(batch_id, self._hours.plus(located.fillna(""), self._COUNTS, keys=hours))
 
