@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import column_function, whole_text
 from kithgraph.llm.chosen_path import ChosenPath
-from kithgraph.llm.joins import kept_rows, lookup
+from kithgraph.llm.joins import kept_rows, lookup, matching
 from kithgraph.llm.set_overlap import ShingleSets
 from kithgraph.operators.components import component_labels
 from kithgraph.operators.edges import pair_of
@@ -112,7 +112,7 @@ class JaccardJoin:
         )
         source = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _mark())
         texts = self._docs.select(source.alias("source"), "text")
-        fetched = texts.join(materialize(wanted), "source").drop("source")
+        fetched = matching(texts, wanted, "source").drop("source")
         return materialize(fetched.withColumn("text", whole_text()).distinct())
 
     def _blocks_needed(self) -> Column:

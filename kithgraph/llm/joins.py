@@ -1,4 +1,4 @@
-"""Joins that carry per-group results back to the documents."""
+"""Joins that carry results back to the documents without moving more texts than they must."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from kithgraph.operators.ordering import top_per_group
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import materialize_counted
 
+# The Bloom filter has at most this many 64-bit words, and is of no use beyond 16 keys for each.
+_FILTER_WORDS = 1 << 20
+_FILTER_KEYS = 16 * _FILTER_WORDS
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a saved table with few rows per ``key``: broadcast if it is small, salted if not."""
@@ -16,24 +20,45 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return HotKeys.find(rows, "_key").join(rows, table, ["_key", key], how).drop("_key")
 
 
+def _sifted(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a null ``key`` where a Bloom filter proves it absent, and ``table`` saved."""
+    table, key_count = materialize_counted(table)
+    if key_count > _FILTER_KEYS:
+        return rows, table
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS)).alias("_word")
+    places = (f"INT(xxhash64({key}) >> {shift} & 63)" for shift in (40, 46, 52))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = F.broadcast(table.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    if_present = F.when(F.col("_bits").bitwiseAND(bits) == bits, F.col(key))
+    tested = rows.select("*", word).join(words, "_word", "left").withColumn(key, if_present)
+    return tested.select(*rows.columns), table
+
+
+def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join on a ``key`` that is never null, for wide ``rows`` of which few match."""
+    rows, table = _sifted(rows, table, key)
+    return rows.where(F.col(key).isNotNull()).join(table, key)
+
+
+def without(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows that ``matching`` leaves out, less the ``key``. Most bypass the join."""
+    rows, table = _sifted(rows, table, key)
+    doubtful = rows.where(F.col(key).isNotNull()).join(table, key, "left_anti")
+    return rows.where(F.col(key).isNull()).unionByName(doubtful).drop(key)
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame, mark: Column) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``verdicts`` of ``doc_id, mark, kept`` keep.
 
-    Only the ids that lose a row are joined, so the texts stay put while those are few. Rows that
-    share an id are told apart by ``mark``, a hash of their text, and come out once each.
+    Rows that share an id are told apart by ``mark``, a hash of their text, and come out once each.
     """
-    losing, _ = materialize_counted(
-        verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("id")).distinct()
-    )
-    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
-    spared, _ = materialize_counted(
-        verdicts.where("kept")
-        .join(losing, same_id, "left_semi")
-        .select(F.struct("doc_id", "mark").alias("identity"))
-    )
+    keys = {"id": F.struct("doc_id"), "identity": F.struct("doc_id", "mark")}
+    verdicts = verdicts.withColumns(keys)
     rows = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), mark.alias("mark")
-    )
-    shared = rows.withColumn("identity", F.struct("doc_id", "mark")).join(spared, "identity")
-    once = top_per_group(shared, "identity", [F.xxhash64(F.col("row").cast("string"))], 1)
-    return rows.join(losing, same_id, "left_anti").select("row.*").union(once.select("row.*"))
+    ).withColumns(keys)
+    losing = verdicts.where(~F.col("kept")).select("id").distinct()
+    spared = verdicts.where("kept").join(losing, "id", "left_semi").select("identity")
+    any_order = [F.xxhash64(F.col("row").cast("string"))]
+    once = top_per_group(matching(rows, spared, "identity"), "identity", any_order, 1)
+    return without(rows, losing, "id").select("row.*").union(once.select("row.*"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import column_function, whole_text
 from kithgraph.llm.convolution import NetworkShape, TextNetwork
-from kithgraph.llm.joins import lookup
+from kithgraph.llm.joins import lookup, without
 from kithgraph.llm.training import SampleBound, clean_labels, draw_sample
-from kithgraph.sources.scratch import materialize, materialize_counted
+from kithgraph.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -59,13 +59,18 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return options.where("step > 0").groupBy("lang").agg(best)
 
 
+def _mark() -> Column:
+    """Tells apart rows that share an id, as far as their verdicts can differ."""
+    return F.xxhash64(whole_text("lang"), "text").alias("mark")
+
+
 def _verdicts(docs: DataFrame, network: TextNetwork, labels: DataFrame) -> DataFrame:
     score = column_function(docs.sparkSession, network, "double")
     scores = materialize(
         docs.select(
             "doc_id",
             whole_text("lang").alias("lang"),
-            F.xxhash64(whole_text("lang"), whole_text()).alias("mark"),
+            _mark(),
             score(whole_text()).alias("score"),
         )
     )
@@ -89,11 +94,7 @@ def score_toxicity(docs: DataFrame, network: TextNetwork, labels: DataFrame) ->
 
 def drop_toxic(docs: DataFrame, network: TextNetwork, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``score_toxicity`` does not reject, with all their columns."""
-    rejected, _ = materialize_counted(
-        _verdicts(docs, network, labels)
-        .where("rejected")
-        .select(F.struct("doc_id", "mark").alias("identity"))
-    )
-    mark = F.xxhash64(whole_text("lang"), whole_text()).alias("mark")
-    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", mark).alias("identity"))
-    return rows.join(rejected, "identity", "left_anti").select("row.*")
+    rejected = _verdicts(docs, network, labels).where("rejected")
+    identities = rejected.select(F.struct("doc_id", "mark").alias("identity")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", _mark()).alias("identity"))
+    return without(rows, identities, "identity").select("row.*")

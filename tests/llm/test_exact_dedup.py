@@ -5,11 +5,11 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from kithgraph.llm import jobs, jobs_sql
+from kithgraph.llm import jobs, jobs_sql, joins
 from kithgraph.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from kithgraph.sources.files import Folder
 from tests.llm.support import documents, prose, run_sql
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, task_totals
 
 LONG = prose(0, 300_000)
 ODD_ROWS = [
@@ -92,3 +92,17 @@ def test_an_empty_table_has_no_copies(spark, index):
 def test_the_job_matches_its_sql(spark, medium_dir):
     found = jobs.exact_copies(spark, medium_dir)
     assert (found.columns, rows_of(found)) == run_sql(jobs_sql.EXACT_COPIES, medium_dir)
+
+
+def test_removing_a_few_copies_shuffles_few_texts(spark, index, at_scale):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(greatest(id, 50)) AS text")
+    kept = drop_copies(docs, index)
+    with task_totals(spark) as totals:
+        assert kept.count() == 4950
+    assert totals["shuffled"] < 500
+
+
+def test_too_many_copies_for_the_filter_are_removed_all_the_same(spark, index, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_KEYS", 10)
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 2) AS text")
+    assert rows_of(drop_copies(docs, index)) == [(98, "0"), (99, "1")]
