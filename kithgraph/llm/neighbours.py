@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from kithgraph.llm.batches import column_function, list_offsets, offsets_of, ship
 from kithgraph.llm.kmeans_tree import KMeansTree
 from kithgraph.operators.ordering import top_per_group
+from kithgraph.session import shuffle_partitions
 from kithgraph.sources.scratch import materialize, materialize_measured
 
 _LOG = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ _LOG = logging.getLogger(__name__)
 _SCORED = "query_id BIGINT, vec_id BIGINT, leaf INT, score DOUBLE"
 _SAMPLE_VALUES = 1 << 23
 _LEAST_SAMPLED_PER_LEAF = 4
-_TILE_VECTORS, _TILE_QUERIES = 4096, 512
+_TILE_VECTORS, _TILE_QUERIES, _QUERIES_AT_ONCE = 4096, 4096, 256
 _ROUTED_BYTES = 1 << 17
 _WIDENING = 1.1
 
@@ -159,9 +160,10 @@ class NeighbourIndex:
         asked, measured = materialize_measured(
             usable_vectors(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
         )
-        calibration = self.calibrate(_drawn(asked, max(measured["rows"], 1), probes), k, recall)
+        index = self._without_surplus_copies(k)
+        calibration = index.calibrate(_drawn(asked, max(measured["rows"], 1), probes), k, recall)
         _LOG.info("calibrated the search: %s", calibration)
-        ranked = _ranked(self._scored(self._routed(asked, calibration.visits, k), k), k)
+        ranked = _ranked(index._scored(index._routed(asked, calibration.visits, k), k), k)
         return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
     def calibrate(self, probes: pa.Table, k: int, recall: float) -> Calibration:
@@ -184,6 +186,12 @@ class NeighbourIndex:
                 return Calibration(visits, float(found.mean()))
             visits = math.ceil(visits * _WIDENING)
 
+    def _without_surplus_copies(self, k: int) -> NeighbourIndex:
+        """Equal vectors tie, so only the ``k + 1`` smallest of their ids can ever be an answer."""
+        first = top_per_group(self.entries, "vector", ["vec_id"], k + 1)
+        entries = materialize(first.drop("position"))
+        return NeighbourIndex(self.tree, entries, _counts(entries, "leaf", len(self.leaf_rows)))
+
     def _brute_force(self, probes: pa.Table, k: int) -> pa.Table:
         """The true neighbours of a few queries, from one scan of all entries."""
         shipped, dimensions = ship(self.entries.sparkSession, probes), self.tree.centres.shape[1]
@@ -223,7 +231,9 @@ class NeighbourIndex:
 
         result = "array<struct<cell: int, leaves: array<int>>>"
         stops = column_function(asked.sparkSession, route, result, _ROUTED_BYTES)
-        routed = materialize(asked.withColumn("stops", stops("vector")))
+        # Routing is much work for few bytes, so the queries are spread over all tasks first.
+        spread = asked.repartition(shuffle_partitions(asked.sparkSession), "vec_id")
+        routed = materialize(spread.withColumn("stops", stops("vector")))
         return routed.select("vec_id", "vector", F.inline("stops"))
 
     def _scored(self, visits: DataFrame, k: int) -> DataFrame:
@@ -248,7 +258,9 @@ class NeighbourIndex:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
         def score(queries: pa.Table, entries: pa.Table) -> pa.Table:
-            return _best_in_tile(queries, entries, dimensions, k)
+            starts = range(0, max(len(queries), 1), _QUERIES_AT_ONCE)
+            blocks = (queries.slice(start, _QUERIES_AT_ONCE) for start in starts)
+            return pa.concat_tables(_best_in_tile(one, entries, dimensions, k) for one in blocks)
 
         queries = visits.join(F.broadcast(grid.drop("leaf").distinct()), "cell").select(
             *visits.columns, one_of("rows").alias("row"), each_of("columns").alias("column")
