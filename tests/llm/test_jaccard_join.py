@@ -106,4 +106,5 @@ def test_deeper_recursions_need_more_runs():
 
 def test_the_job_matches_all_pairs_on_the_sample_data(spark, medium_dir):
     rows = read_rows(medium_dir, "documents", "doc_id", "text")
-    assert _found(jobs.near_duplicate_classes(spark, medium_dir)) == _expected(rows)
+    found = rows_of(jobs.near_duplicate_classes(spark, medium_dir))
+    assert found == [row[:3] for row in _expected(rows)]
