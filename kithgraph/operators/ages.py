@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import DAYS_PER_YEAR, age_days, average_age, today
 from kithgraph.functions.text import address, has_known_state
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.lists import FriendLists
 from kithgraph.operators.ordering import top_per_group, top_rows, with_position
 from kithgraph.sources.reports import USER_AGE
 from kithgraph.sources.scratch import materialize
@@ -34,7 +35,8 @@ def attach_age(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:
 
     The ages are joined to whole lists, which are far fewer rows than single links.
     """
-    return graph.lists.send(known_ages(profiles, as_of), "left").select("user_id", "age_days")
+    lists = FriendLists.build(graph.edges, graph.popular, graph.hubs)
+    return lists.send(known_ages(profiles, as_of), "left").select("user_id", "age_days")
 
 
 def lister_age_totals(graph: Graph, profiles: DataFrame, as_of: date) -> DataFrame:

@@ -81,7 +81,7 @@ class Graph:
     @cached_property
     def lists(self) -> FriendLists:
         """Every user's list, one-way listings and self-listings included."""
-        return FriendLists.build(self.edges, self.popular, self.hubs)
+        return FriendLists.build(self.edges, self.popular, self.hubs).saved()
 
     @cached_property
     def friendships(self) -> DataFrame:
@@ -96,7 +96,7 @@ class Graph:
     @cached_property
     def confirmed_lists(self) -> FriendLists:
         """Every user's friends: the others on their list who list them back."""
-        return FriendLists.build(self.ties, self.popular, self.hubs)
+        return FriendLists.build(self.ties, self.popular, self.hubs).saved()
 
     @cached_property
     def degrees(self) -> DataFrame:

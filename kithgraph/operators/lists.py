@@ -73,7 +73,7 @@ def near_and_far(size_a: str, size_b: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class FriendLists:
-    """Every user's list as a set, saved in rows of bounded length.
+    """Every user's list as a set, in rows of bounded length.
 
     ``chunks`` has ``user_id, parts, part, friends``. A short list is one row. The list of each
     user in ``long`` is hashed into ``parts`` rows of about the session's list limit.
@@ -87,16 +87,16 @@ class FriendLists:
 
     @classmethod
     def build(cls, edges: DataFrame, long: DataFrame, hubs: HotKeys) -> FriendLists:
-        """Save the lists of ``edges``, given ``find_long_lists`` of them or of any superset."""
+        """The lists of ``edges``, given ``find_long_lists`` of them or of any superset."""
         sized = hubs.join(edges, long, "user_id", "left").fillna({"parts": 1})
         part = F.pmod(F.xxhash64("friend_id"), "parts").alias("part")
         grouped = sized.groupBy("user_id", "parts", part)
         chunks = grouped.agg(F.collect_set("friend_id").alias("friends"))
-        return cls(materialize(chunks), long, hubs)
+        return cls(chunks, long, hubs)
 
-    def of(self, users: DataFrame) -> FriendLists:
-        """Only the lists of a ``key_set`` of ``user_id``."""
-        return replace(self, chunks=self.hubs.join(self.chunks, users, "user_id", "left_semi"))
+    def saved(self) -> FriendLists:
+        """The same lists as a saved table, for whoever reads them more than once."""
+        return replace(self, chunks=materialize(self.chunks))
 
     def including_owners(self) -> FriendLists:
         """Lists without self-listings, with each owner added once. They are meant for ``send``."""

@@ -58,7 +58,7 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     Users who list nobody pass their score to everybody alike. That only scales the solution, so
     it is done once at the end.
     """
-    lists = FriendLists.build(drop_self_loops(graph.edges), graph.popular, graph.hubs)
+    lists = FriendLists.build(drop_self_loops(graph.edges), graph.popular, graph.hubs).saved()
     owners, measured = materialize_measured(lists.sizes("out_count"), links=F.sum("out_count"))
     link_count, base = measured["links"] or 1, F.lit(1 - damping)
     # Most links are returned, so a user's own list tells about how many list the user.

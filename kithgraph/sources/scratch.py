@@ -29,7 +29,11 @@ _LOG = logging.getLogger(__name__)
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Ids are too diverse for dictionaries, which would also hide a table's size from the planner.
-_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+# A working table is read only after its write has returned, so it needs no marker of success.
+_SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 _scope_path: ContextVar[str] = ContextVar("scratch_scope")
 _CLAIMING = Lock()
 
