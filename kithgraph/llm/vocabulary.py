@@ -13,7 +13,7 @@ import string
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,7 @@ from kithgraph.llm.batches import bytes_of, list_offsets, lists_of, python_strin
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
 _MERGED_AT_ONCE = 4096
 
@@ -61,7 +61,8 @@ class WordEncoder:
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # Common words are met early, so the older half is the better one to keep.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
         packed = list(map(self._known.get, words))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         for start in range(0, len(unknown), _MERGED_AT_ONCE):
