@@ -15,8 +15,8 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.llm.batches import byte_sizes, offsets_of, slices
-from kithgraph.llm.training import TRAINING_SLICE_BYTES, Adam, minibatches, sigmoid, sum_by_row
+from kithgraph.llm.batches import offsets_of
+from kithgraph.llm.training import Adam, minibatches, sample_slices, sigmoid, sum_by_row
 from kithgraph.llm.words import DIGIT, Words, mix, shingles
 
 _STEM_LETTERS = 5
@@ -48,17 +48,17 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), mix(words.hashes(_STEM_LETTERS))], axis=1), words.offsets
 
 
-def _unrelated_examples(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+def _unrelated_examples(sample: pa.Table) -> Iterator[tuple[np.ndarray, int]]:
     """The word keys and label of one text per family of near copies.
 
     Many copies of one positive text would make all its rare words look telling.
     """
     seen = set()
-    for part in slices(byte_sizes(texts), TRAINING_SLICE_BYTES):
-        keys, offsets = _word_keys(texts[part])
+    for rows in sample_slices(sample):
+        keys, offsets = _word_keys(rows["text"])
         phrases, phrase_offsets = shingles(keys[:, 0], offsets, 5)
         least = [np.minimum.reduceat(one, phrase_offsets[:-1]) for one in (phrases, mix(phrases))]
-        for family, (start, end) in zip(zip(labels[part], *least), pairwise(offsets)):
+        for family, (start, end) in zip(zip(rows["label"].to_numpy(), *least), pairwise(offsets)):
             if family not in seen:
                 seen.add(family)
                 yield keys[start:end], family[0]
@@ -125,19 +125,14 @@ class TextNetwork:
         self.output = np.zeros(len(widths) + 1)
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, shape: NetworkShape) -> TextNetwork:
-        """Train by minibatches on the logistic loss. Without both labels, all scores are equal."""
+    def fit(cls, sample: pa.Table, shape: NetworkShape) -> TextNetwork:
+        """Lower the logistic loss on ``text, label``. Without both labels, all scores are equal."""
         network, rng = cls(shape), np.random.default_rng(shape.seed)
+        labels = sample["label"].to_numpy()
         network.output[-1] = math.log((labels.sum() + 0.1) / ((1 - labels).sum() + 0.9))
         if len(set(labels)) < 2:
             return network
-        evidence, examples = _Evidence(_unrelated_examples(texts, labels)), []
-        network._start_from(*evidence.of_repeated_keys())
-        for keys, label in _unrelated_examples(texts, labels):
-            rows = network._rows(keys)
-            discount = (evidence.own_share(keys, label) * (rows < shape.buckets)).sum(axis=1)
-            examples.append((rows, label, discount))
-
+        examples = list(network._prepare(sample))
         dense = [Adam(one, 0.02) for one in (network.filters, network.biases, network.output)]
         sparse = Adam(network.embeddings, 0.0003, floor=0.1)
         steps = max(_LEAST_STEPS, shape.epochs * len(examples) // _BATCH_TEXTS)
@@ -194,6 +189,15 @@ class TextNetwork:
         by_row = sum_by_row(peak_rows, np.repeat(by_word, 2, axis=0))
         return by_filter, by_response.sum(axis=0), errors @ hidden, by_row
 
+    def _prepare(self, sample: pa.Table) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Set the first weights from a sample; give each example's rows, label and discount."""
+        evidence = _Evidence(_unrelated_examples(sample))
+        self._start_from(*evidence.of_repeated_keys())
+        for keys, label in _unrelated_examples(sample):
+            rows = self._rows(keys)
+            shares = evidence.own_share(keys, label) * (rows < self._shape.buckets)
+            yield rows, label, shares.sum(axis=1).astype(np.float16)
+
     def _start_from(self, keys: np.ndarray, evidence: np.ndarray) -> None:
         """Give each bucket to its most telling key, with that evidence as first coordinate.
 

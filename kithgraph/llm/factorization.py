@@ -8,7 +8,7 @@ less the sum of their squares, so a row costs time in proportion to its features
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ class Features:
     offsets: np.ndarray
 
     @classmethod
-    def stacked(cls, parts: Sequence[Features]) -> Features:
+    def stacked(cls, parts: Iterable[Features]) -> Features:
         """The rows of all parts, one after another."""
         columns = zip(*((part.ids, part.values, np.diff(part.offsets)) for part in parts))
         ids, values, sizes = map(np.concatenate, columns)

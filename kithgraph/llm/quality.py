@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import SLICE_BYTES, byte_sizes, column_function, slices, whole_text
+from kithgraph.llm.batches import column_function, whole_text
 from kithgraph.llm.factorization import FactorizationMachine, Features
-from kithgraph.llm.training import SampleBound, clean_labels, draw_sample
+from kithgraph.llm.training import SampleBound, clean_labels, draw_sample, sample_slices
 from kithgraph.llm.words import CAPITAL, CLASSES, Words, code_points, shingles
 
 # Facts about a document that every corpus has: its size class, and whether it is plain ASCII.
@@ -113,13 +113,11 @@ def fit_quality(
     """
     rows = docs.select("doc_id", whole_text().alias("text"), _hashed(metadata).alias("metadata"))
     sample = draw_sample(rows, clean_labels(labels), bound)
-    texts, facts = sample["text"].combine_chunks(), sample["metadata"].combine_chunks()
     targets = sample["label"].to_numpy()
     machine = FactorizationMachine.untrained(_FEATURE_COUNT, rank, targets)
     if len(set(targets)) > 1:
-        parts = slices(byte_sizes(texts), SLICE_BYTES)
-        features = Features.stacked([text_features(texts[part], facts[part]) for part in parts])
-        machine.train(features, targets, epochs, seed)
+        parts = (text_features(one["text"], one["metadata"]) for one in sample_slices(sample))
+        machine.train(Features.stacked(parts), targets, epochs, seed)
     return QualityModel(machine, metadata)
 
 

@@ -29,8 +29,7 @@ def fit_toxicity(
     Null labels are ignored. Without any label every text scores 0.1, so nothing is rejected.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sample = draw_sample(texts, clean_labels(labels), bound)
-    return TextNetwork.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), shape)
+    return TextNetwork.fit(draw_sample(texts, clean_labels(labels), bound), shape)
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A sample is turned into features in slices of this size.
-TRAINING_SLICE_BYTES = 1 << 19
+from kithgraph.llm.batches import byte_sizes, slices
 
+_SLICE_BYTES = 1 << 18
 # No single row may take more than this share of a sample's bytes.
 _LARGEST_ROW_SHARE = 1 / 8
 
@@ -52,6 +52,12 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Ta
     return rows.where(F.col("bytes_so_far") <= bound.text_bytes).toArrow()
 
 
+def sample_slices(sample: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of a sample, a little ``text`` at a time and without copying any."""
+    for batch in sample.to_batches():
+        yield from (batch[part] for part in slices(byte_sizes(batch["text"]), _SLICE_BYTES))
+
+
 def minibatches(rows: int, size: int, steps: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
     """``steps`` batches of row numbers, going through all rows in a new order each time."""
     order = np.empty(0, np.int64)
