@@ -148,6 +148,18 @@ class TextNetwork:
             network.embeddings[-1] = 0
         return network
 
+    @classmethod
+    def from_weights(cls, weights: list[np.ndarray], shape: NetworkShape) -> TextNetwork:
+        """The network whose ``weights`` these are."""
+        network = cls(shape)
+        network._owners, network.embeddings, *dense = weights
+        network.filters, network.biases, network.output = dense
+        return network
+
+    def weights(self) -> list[np.ndarray]:
+        """All that training has set."""
+        return [self._owners, self.embeddings, self.filters, self.biases, self.output]
+
     def __call__(self, texts: pa.Array) -> np.ndarray:
         keys, offsets = _word_keys(texts)
         return self.score(self._rows(keys), offsets)

@@ -123,7 +123,7 @@ def fit_extractor(
         whole_text("html").alias("html"),
         whole_text().alias("text"),
     )
-    sample = draw_sample(pages, pages.select("doc_id").distinct(), bound)
+    sample = draw_sample(pages, pages.select("doc_id").distinct(), bound).toArrow()
     if not len(sample):
         raise ValueError("there are no labelled pages")
     forest = Forest.parse(python_strings(sample["html"]))

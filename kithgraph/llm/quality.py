@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import column_function, whole_text
 from kithgraph.llm.factorization import FactorizationMachine, Features
-from kithgraph.llm.training import SampleBound, clean_labels, draw_sample, sample_slices
+from kithgraph.llm.training import (
+    SampleBound,
+    clean_labels,
+    draw_sample,
+    fit_weights,
+    sample_slices,
+)
 from kithgraph.llm.words import CAPITAL, CLASSES, Words, code_points, shingles
 
 # Facts about a document that every corpus has: its size class, and whether it is plain ASCII.
@@ -111,14 +117,18 @@ def fit_quality(
     ``metadata`` names columns or SQL expressions of ``docs``; each value, null too, is a category.
     Null labels are ignored. Without any label every text scores 0.9, so nothing is rejected.
     """
+
+    def fit(sample: pa.Table) -> list[np.ndarray]:
+        targets = sample["label"].to_numpy()
+        machine = FactorizationMachine.untrained(_FEATURE_COUNT, rank, targets)
+        if len(set(targets)) > 1:
+            parts = (text_features(one["text"], one["metadata"]) for one in sample_slices(sample))
+            machine.train(Features.stacked(parts), targets, epochs, seed)
+        return [machine.bias, machine.table]
+
     rows = docs.select("doc_id", whole_text().alias("text"), _hashed(metadata).alias("metadata"))
-    sample = draw_sample(rows, clean_labels(labels), bound)
-    targets = sample["label"].to_numpy()
-    machine = FactorizationMachine.untrained(_FEATURE_COUNT, rank, targets)
-    if len(set(targets)) > 1:
-        parts = (text_features(one["text"], one["metadata"]) for one in sample_slices(sample))
-        machine.train(Features.stacked(parts), targets, epochs, seed)
-    return QualityModel(machine, metadata)
+    weights = fit_weights(draw_sample(rows, clean_labels(labels), bound), fit)
+    return QualityModel(FactorizationMachine(*weights), metadata)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

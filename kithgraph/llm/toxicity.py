@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.llm.batches import column_function, whole_text
 from kithgraph.llm.convolution import NetworkShape, TextNetwork
 from kithgraph.llm.joins import lookup, without
-from kithgraph.llm.training import SampleBound, clean_labels, draw_sample
+from kithgraph.llm.training import SampleBound, clean_labels, draw_sample, fit_weights
 from kithgraph.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -29,7 +29,9 @@ def fit_toxicity(
     Null labels are ignored. Without any label every text scores 0.1, so nothing is rejected.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return TextNetwork.fit(draw_sample(texts, clean_labels(labels), bound), shape)
+    sample = draw_sample(texts, clean_labels(labels), bound)
+    weights = fit_weights(sample, lambda rows: TextNetwork.fit(rows, shape).weights())
+    return TextNetwork.from_weights(weights, shape)
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from types import EllipsisType
 
@@ -32,8 +33,8 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """Fetch a random sample of ``docs``, one row per ``doc_id``, with their ``labels`` row.
+def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """A random sample of ``docs``, one row per ``doc_id``, with their ``labels`` row.
 
     The ids are drawn first, by their hash, so no text outside the sample is ever moved and the
     sample does not depend on how the tables are partitioned.
@@ -49,7 +50,21 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Ta
         .select("row.*")
         .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*order)))
     )
-    return rows.where(F.col("bytes_so_far") <= bound.text_bytes).toArrow()
+    return rows.where(F.col("bytes_so_far") <= bound.text_bytes)
+
+
+def fit_weights(sample: DataFrame, fit: Callable[[pa.Table], list[np.ndarray]]) -> list[np.ndarray]:
+    """Run ``fit`` on a bounded sample in the task that holds it, and fetch only the weights."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            np.savez_compressed(packed := io.BytesIO(), *fit(pa.Table.from_batches(rows)))
+            yield pa.record_batch({"weights": [packed.getvalue()]})
+
+    trained = sample.coalesce(1).mapInArrow(train, "weights BINARY").collect()
+    if not trained:
+        return fit(sample.limit(0).toArrow())
+    return list(np.load(io.BytesIO(trained[0].weights)).values())
 
 
 def sample_slices(sample: pa.Table) -> Iterator[pa.RecordBatch]:

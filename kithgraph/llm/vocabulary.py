@@ -13,6 +13,7 @@ import string
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -193,9 +194,7 @@ class ByteVocabulary(Vocabulary):
             or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
         ):
             raise ValueError("the tokenizer must be plain byte-level BPE")
-        self._library = tokenizers.Tokenizer.from_str(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._definition = definition
         self.special = [token["content"] for token in added]
 
         # Visible Latin-1 characters stand for their own byte, and the others follow from U+0100.
@@ -215,6 +214,14 @@ class ByteVocabulary(Vocabulary):
         unsure = [*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self.special)]
         self._visible = (byte > 0x20) & ~np.isin(byte, unsure)
 
+    @cached_property
+    def _library(self) -> tokenizers.Tokenizer:
+        """Built where it is first used, which is normally in a task."""
+        library = tokenizers.Tokenizer.from_str(self._definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def normalize(self, texts: pa.Array) -> pa.Array:
         return texts
 

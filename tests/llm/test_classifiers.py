@@ -68,8 +68,9 @@ def test_the_machine_sums_all_pairs_and_its_gradients_fit():
 def test_a_sample_keeps_to_its_bounds_whatever_the_partitioning(spark):
     docs = documents(spark, [(n % 50, "x" * 100) for n in range(80)]).select("doc_id", "text")
     known = clean_labels(labels(spark, [(None, 1), (1, None), *((n, n % 2) for n in range(99))]))
-    assert len(draw_sample(docs, known, SampleBound(rows=30))) == 30
-    few = [draw_sample(d, known, SampleBound(30, 1000)) for d in (docs, docs.repartition(5))]
+    assert draw_sample(docs, known, SampleBound(rows=30)).count() == 30
+    bound = SampleBound(rows=30, text_bytes=1000)
+    few = [draw_sample(one, known, bound).toArrow() for one in (docs, docs.repartition(5))]
     assert len(few[0]) == 10 and few[0] == few[1]
 
 
