@@ -129,7 +129,8 @@ class ChosenPath:
     def candidates(self, sets: DataFrame) -> DataFrame:
         """Groups of rows of ``node, signature`` that should be compared exactly.
 
-        Gives distinct ``node, leader``; two nodes are candidates if they have a leader in common.
+        Gives each ``node`` that is in any with the ``leaders`` of its groups, one at most for each
+        of its paths. Two nodes are candidates if they have a leader in common.
         """
         found, done, levels = [], [], _EXPECTED_LEVELS
         while self.recall_after(done) < self.recall:
@@ -138,7 +139,7 @@ class ChosenPath:
             found += groups
             done += [levels] * runs
             _LOG.info("%d runs reach a recall of %.4f", len(done), self.recall_after(done))
-        return materialize(stack_rows(*found).distinct())
+        return stack_rows(*found).groupBy("node").agg(F.collect_set("leader").alias("leaders"))
 
     def _runs_needed(self, done: list[int], levels: int) -> int:
         for runs in range(1, 500):
@@ -149,43 +150,39 @@ class ChosenPath:
     def _recurse(self, sets: DataFrame, runs: range) -> tuple[list[DataFrame], int]:
         """Follow all paths of the given runs; return the groups found and the deepest level."""
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(run)) for run in runs))
-        active = sets.select("node", "signature", roots.alias("paths"))
-        small, dense = [], []
-        while True:
-            placed, largest = self._split(active)
-            small.append(placed.where(F.col("size") <= self.bucket_limit))
-            if largest <= self.bucket_limit:
-                return [self._brute_force(stack_rows(*small)), *dense], len(small)
-            large = placed.where(F.col("size") > self.bucket_limit)
-            judged = lookup(large, self._dense_buckets(large), "path", "left")
-            dense.append(judged.where(F.col("leader").isNotNull()).select("node", "leader"))
-            active = (
-                judged.where(F.col("leader").isNull())
-                .groupBy("node", "signature")
-                .agg(F.collect_list("path").alias("paths"))
-            )
-
-    def _split(self, active: DataFrame) -> tuple[DataFrame, int]:
-        """Move each set into the child buckets of its ``paths``, dropping buckets of one.
-
-        Gives ``node, path, size, signature``, and the largest size. A bucket's path seeds the
+        sets = sets.select("node", "signature")
+        placed, largest = self._split(sets.withColumn("path", F.explode(roots)))
+        # Most sets are alone after the first split, so only the others fetch their signatures.
+        placed = materialize(placed.drop("signature").join(sets, "node"))
+        levels, dense = [placed], []
+        while largest > self.bucket_limit:
+            large = levels[-1].where(F.col("size") > self.bucket_limit)
+            marked = lookup(large, self._dense_buckets(large), "path", "left")
+            dense.append(marked.where("leader IS NOT NULL").select("node", "leader"))
+            placed, largest = self._split(marked.where("leader IS NULL"))
+            levels.append(materialize(placed))
+        small = stack_rows(*levels).where(F.col("size") <= self.bucket_limit)
+        return [self._brute_force(small), *dense], len(levels)
+
+    def _split(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """Move rows of ``node, signature, path`` into their child buckets, but for buckets of one.
+
+        Gives them with their bucket's ``size``, and the largest size. A bucket's path seeds the
         choice of its tokens, so all its members choose alike without meeting.
         """
-        forks = active.select("node", "signature", F.explode("paths").alias("path")).withColumn(
-            "branch", F.explode(F.sequence(F.lit(1), F.lit(self.branches)))
-        )
+        forks = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(self.branches))))
         places = (
             F.pmod(F.xxhash64("path", "branch", F.lit(draw)), F.lit(TOKENS)).cast("int")
             for draw in range(self.tokens_per_split)
         )
         tokens = (F.substring("signature", 2 * place + 1, 2) for place in places)
-        children = forks.select("node", F.xxhash64("path", "branch", *tokens).alias("path"))
+        path = F.xxhash64("path", "branch", *tokens).alias("path")
+        children = forks.select("node", "signature", path)
         sizes, measured = materialize_measured(
             children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"),
             largest=F.max("size"),
         )
-        placed = lookup(children, sizes, "path").join(active.drop("paths"), "node")
-        return materialize(placed), measured["largest"] or 0
+        return lookup(children, sizes, "path"), measured["largest"] or 0
 
     def _dense_buckets(self, large: DataFrame) -> DataFrame:
         """``path, leader`` of the buckets that mostly hold near copies, judged by a sample.

@@ -99,16 +99,12 @@ class JaccardJoin:
         )
         return materialize(nodes)
 
-    @cached_property
-    def _groups(self) -> DataFrame:
-        return self._search.candidates(self._nodes)
-
     @cached_property
     def _candidates(self) -> DataFrame:
-        """``node, home, size, copies, text`` of the nodes in some group; ``home`` is the first."""
-        homes = self._groups.groupBy("node").agg(F.min("leader").alias("home"))
-        wanted = homes.join(self._nodes, "node").select(
-            "node", "home", "size", "copies", F.struct("first.doc_id", "first.mark").alias("source")
+        """``node, leaders, size, copies, text`` of each candidate; ``home`` is its first leader."""
+        grouped = self._search.candidates(self._nodes).withColumn("home", F.array_min("leaders"))
+        wanted = grouped.join(self._nodes, "node").select(
+            *grouped.columns, "size", "copies", F.expr("struct(first.doc_id, first.mark) AS source")
         )
         source = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _mark())
         texts = self._docs.select(source.alias("source"), "text")
@@ -137,7 +133,7 @@ class JaccardJoin:
         """Each candidate's ``family``, the family's totals, and which of its ``blocks`` is own."""
         flagged = self._candidates.drop("text").join(self._cores(), "node", "left")
         family = F.struct("home", F.coalesce("is_core", F.lit(False)).alias("is_core"))
-        members = flagged.select("node", "size", "copies", family.alias("family"))
+        members = flagged.select("node", "leaders", "size", "copies", family.alias("family"))
         totals = members.groupBy("family").agg(
             self._blocks_needed(), F.min("node").alias("eldest"), F.sum("copies").alias("documents")
         )
@@ -146,12 +142,12 @@ class JaccardJoin:
 
     def _tiles(self, within_cores: bool) -> DataFrame:
         """One row of ``members`` for every two blocks that hold candidates of each other."""
-        spans = self._groups.join(self._placed, "node").select(
-            "leader", F.struct("family", "blocks").alias("other")
-        )
-        meetings = lookup(self._groups, materialize(spans.distinct()), "leader").groupBy("node")
+        groups = self._placed.withColumn("leader", F.explode("leaders"))
+        spans = groups.select("leader", F.struct("family", "blocks").alias("other")).distinct()
+        meetings = lookup(groups.select("node", "leader"), materialize(spans), "leader")
         visits = (
-            meetings.agg(F.collect_set("other").alias("others"))
+            meetings.groupBy("node")
+            .agg(F.collect_set("other").alias("others"))
             .join(self._placed, "node")
             .join(self._candidates.select("node", "text"), "node")
             .withColumn("other", F.explode("others"))
