@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and broken bytes are U+FFFD."""
@@ -86,6 +88,12 @@ def byte_sizes(values: pa.Array) -> np.ndarray:
     return 8 + pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a long-lived worker would otherwise keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class _ByValue:
     """Unpickles as the value itself, with the code that it needs."""
 
@@ -97,7 +105,13 @@ class _ByValue:
 
 
 def ship(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast a model of fixed size. A worker unpacks it once and keeps it between tasks."""
+    """Broadcast a model of fixed size. A worker unpacks it once and keeps it between tasks.
+
+    The JVM and the worker each hold copies of an Arrow batch, so batches are limited to two slices
+    unless the session sets its own limit. Results are lazy, so that setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * SLICE_BYTES))
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
@@ -116,6 +130,7 @@ def column_function(
             shipped.value(*(column[part] for column in columns))
             for part in slices(byte_sizes(columns[0]), budget)
         ]
+        release_memory()
         return pa.chunked_array(results).combine_chunks()
 
     return F.arrow_udf(by_slices, result_type)

@@ -25,6 +25,7 @@ from kithgraph.llm.batches import (
     list_offsets,
     offsets_of,
     places_in,
+    release_memory,
     ship,
     slices,
     whole_text,
@@ -72,6 +73,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
         for doc_ids, texts in (batch.columns for batch in batches):
             for part in slices(byte_sizes(texts), SLICE_BYTES):
                 yield _cut(doc_ids[part], encode(pre_tokens(texts[part])), end_id, capacity)
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.llm.batches import byte_sizes, slices
+from kithgraph.llm.batches import byte_sizes, release_memory, slices
 
 _SLICE_BYTES = 1 << 18
 # No single row may take more than this share of a sample's bytes.
@@ -59,6 +59,7 @@ def fit_weights(sample: DataFrame, fit: Callable[[pa.Table], list[np.ndarray]])
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows := list(batches):
             np.savez_compressed(packed := io.BytesIO(), *fit(pa.Table.from_batches(rows)))
+            release_memory()
             yield pa.record_batch({"weights": [packed.getvalue()]})
 
     trained = sample.coalesce(1).mapInArrow(train, "weights BINARY").collect()
