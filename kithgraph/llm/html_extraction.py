@@ -25,6 +25,7 @@ _STATES = _BOILERPLATE, _CONTENT, _FRAME = range(3)
 _VALUES_PER_FEATURE = 256
 _FEATURES, _EDGE_KINDS = 16, 10
 _MOST = 4
+_ROOT_WITH_FREE_PROSE = 8 * _VALUES_PER_FEATURE + _MOST * 3 + 2
 # Elements that by their meaning are not the article, and those that hold a paragraph of it.
 _APART = [TAG_NUMBERS[tag] for tag in "aside dialog footer form header menu nav".split()]
 _ARTICLES = [TAG_NUMBERS[tag] for tag in ("article", "main")]
@@ -132,6 +133,8 @@ def fit_extractor(
     model = TreeModel(weights, np.zeros((count, count, _EDGE_KINDS)))
     states = _labelled_states(forest, python_strings(sample["text"]))
     model.train(trees, states, steps, penalty=0.3)
+    # A page that has prose outside all its menus, footers and the like has some content.
+    model.weights[_BOILERPLATE, _ROOT_WITH_FREE_PROSE] -= 20
     return model
 
 
