@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.ordering import top_per_group
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, id_keys
 from kithgraph.sources.scratch import materialize_counted
 
 # The Bloom filter has at most this many 64-bit words, and is of no use beyond 16 keys for each.
@@ -15,7 +15,13 @@ _FILTER_KEYS = 16 * _FILTER_WORDS
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a saved table with few rows per ``key``: broadcast if it is small, salted if not."""
+    """Join a saved table with few rows per ``key``: broadcast if it is small, salted if not.
+
+    A 64-bit key is joined on as it is. Spark keeps such a broadcast compact, whereas any other
+    takes a whole memory page on every executor, however few rows it has.
+    """
+    if id_keys(rows, [key]):
+        return HotKeys.find(rows, key).join(rows, table, key, how)
     rows, table = (side.withColumn("_key", F.xxhash64(key)) for side in (rows, table))
     return HotKeys.find(rows, "_key").join(rows, table, ["_key", key], how).drop("_key")
 
