@@ -6,7 +6,8 @@ unpacked pieces fit the widened gap more tightly.
 
 Those choices depend only on how many pieces of each length are left. So Spark counts the lengths,
 one plan for the whole corpus is made from at most ``capacity`` counts, and every piece finds its
-place from its rank among the pieces of its length. Nothing is lost at partition borders.
+place from its rank among the pieces of its length. Nothing is lost at partition borders. Places are
+worked out on narrow rows; the token ids only stream past them, and are never sorted or buffered.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from kithgraph.sources.scratch import materialize
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _SLOTS = ["length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset"]
+# A task looks places up in a hash table, which cannot spill; this many take about 100 MB.
+_PLACES_PER_TASK = 1_000_000
 
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
@@ -137,21 +140,29 @@ def _slots(counts: Mapping[int, int], capacity: int) -> pa.Table:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``length`` and a ``rank`` from 0 among the pieces of that length.
+    """Each ``key`` with its ``length`` and a ``rank`` from 0, by ``draw``, within that length.
 
     A length is spread over shards that are numbered side by side; only their sizes meet.
     """
-    draw = F.xxhash64("doc_id", "piece")
-    shard = F.pmod(draw, F.lit(shuffle_partitions(pieces.sparkSession)))
-    rows = pieces.select(
-        F.struct("*").alias("row"), "length", draw.alias("draw"), shard.alias("shard")
-    )
+    shard = F.pmod("draw", F.lit(shuffle_partitions(pieces.sparkSession)))
+    rows = pieces.select("key", "length", "draw", shard.alias("shard"))
     through_here = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     sizes = rows.groupBy("length", "shard").count()
     before = sizes.select("length", "shard", (through_here - F.col("count")).alias("before"))
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw"))
     placed = rows.join(before, ["length", "shard"])
-    return placed.select("row", "length", (F.col("before") + in_shard - 1).alias("rank"))
+    return placed.select("key", "length", (F.col("before") + in_shard - 1).alias("rank"))
+
+
+def _places(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` that the plan for ``counts`` gives each ``key``."""
+    slots = pieces.sparkSession.createDataFrame(_slots(counts, capacity))
+    placed = _ranked(pieces).join(F.broadcast(slots), "length")
+    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
+        "key",
+        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+    )
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -162,18 +173,22 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     they have one of the two new names. An empty table gives an empty result, and a length that is
     null or not from 1 to ``capacity`` raises ``ValueError``.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("key"),
+            "length",
+            F.xxhash64("doc_id", "piece").alias("draw"),
+            F.struct("*").alias("row"),
+        )
+    )
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(valid_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    slots = pieces.sparkSession.createDataFrame(_slots(counts, capacity))
-    placed = _ranked(pieces).join(F.broadcast(slots), "length")
-    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "row.*",
-        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
-        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-    )
+    tasks = max(shuffle_partitions(pieces.sparkSession), sum(counts.values()) // _PLACES_PER_TASK)
+    rows = pieces.select("key", "row").repartition(tasks, "key")
+    places = _places(pieces, counts, capacity).repartition(tasks, "key")
+    return rows.join(places.hint("shuffle_hash"), "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
