@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -73,6 +74,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let executors drop the broadcasts and shuffle files that no DataFrame needs any more.
+
+    Spark's cleaner learns of those only from a garbage collection, which it forces every half hour.
+    Between the stages of a long job that is too late. Results that are still held stay readable.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows beyond which one key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
