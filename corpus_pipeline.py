@@ -7,6 +7,9 @@ copies; what is left is tokenized and packed. Each stage takes ``(spark, docs, s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.llm import jobs
@@ -15,32 +18,51 @@ from kithgraph.llm.jaccard_join import JaccardJoin
 from kithgraph.llm.packing import pack
 from kithgraph.llm.quality import drop_low_quality, fit_quality
 from kithgraph.llm.toxicity import drop_toxic, fit_toxicity
+from kithgraph.session import release_finished_work
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import scratch_folder, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(work: Stage) -> Stage:
+    """Make a stage begin by freeing the executor memory and disk that earlier ones still hold."""
+
+    @wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        return work(spark, docs, sf_dir)
+
+    return stage
+
 
+@_stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below their language's toxicity threshold."""
     labels = jobs.training_labels(spark, sf_dir, "toxic")
     return drop_toxic(docs, fit_toxicity(docs, labels), labels)
 
 
+@_stage
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that reach the quality threshold."""
     model = fit_quality(docs, jobs.training_labels(spark, sf_dir, "quality"))
     return drop_low_quality(docs, model, jobs.QUALITY_THRESHOLD)
 
 
+@_stage
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
     return drop_copies(docs, DigestIndex(scratch_folder(spark)))
 
 
+@_stage
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
     return JaccardJoin(docs).deduplicated()
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces, and give each, with its token ids, a place in a sequence."""
     placed = pack(jobs.checked_pieces(docs), jobs.SEQUENCE_LENGTH)
