@@ -96,6 +96,16 @@ def test_one_length_may_hold_all_pieces(spark):
     assert _assert_gapless(packed, 10) == 3000
 
 
+def test_other_columns_stay_with_their_piece_whatever_their_names(spark):
+    pieces = spark.range(300, numPartitions=3).selectExpr(
+        "id % 5 AS doc_id", "0 AS piece", "1 + id % 9 AS length", "id AS key", "-id AS row"
+    )
+    pieces = pieces.withColumn("draw", pieces.key.cast("string"))
+    packed = pack(pieces, 10)
+    assert rows_of(packed.drop("sequence_id", "offset")) == rows_of(pieces)
+    _assert_gapless(packed, 10)
+
+
 def test_empty_tables_and_impossible_lengths(spark, byte_vocabulary):
     assert pack(cut_pieces(documents(spark, []), byte_vocabulary, 2, 64), 64).isEmpty()
     with pytest.raises(ValueError, match="no length"):
