@@ -153,7 +153,11 @@ def task_totals(spark):
         tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         numbers = {number for job in jobs for number in job.stageIds}
-        return [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+        # Once its history is full, Spark forgets skipped stages at once. They ran no tasks.
+        known = filter(None, map(tracker.getStageInfo, numbers))
+        ran = [stage.stageId for stage in known if stage.numCompletedTasks]
+        assert ran, "the block ran no tasks"
+        return [context._jsc.sc().statusStore().lastStageAttempt(number) for number in ran]
 
     context.setJobGroup(group := uuid.uuid4().hex, "measured")
     try:
