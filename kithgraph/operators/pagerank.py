@@ -7,44 +7,84 @@ proves the error to be within the tolerance, not after a set number of steps.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.blocks import LinkBlocks
 from kithgraph.operators.edges import drop_self_loops
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lists import FriendLists
-from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN, Propagation, from_friends, own
-from kithgraph.sources.scratch import IterationState, materialize_measured
+from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN
+from kithgraph.sources.scratch import IterationState, materialize, materialize_measured
+
+
+@dataclass(frozen=True)
+class _Step:
+    """A step over the lanes ``updated, score, out_count`` and the ``share`` last passed on.
+
+    Users pass on only the change of their score per link, in single precision. A score moves by
+    exactly what was passed on, so the rounding never enters the residual.
+    """
+
+    damping: float
+    weight: float
+
+    def shares(self, state: np.ndarray) -> np.ndarray:
+        updated, score, out_count, share = state
+        move = (self.weight - 1) * share + self.weight * _per_link(updated - score, out_count)
+        return move.astype(np.float32)
+
+    def update(self, state: np.ndarray, inflow: np.ndarray) -> np.ndarray:
+        (updated, score, out_count, _), share = state, self.shares(state)
+        moved = [updated + self.damping * inflow, score + share * out_count]
+        return np.vstack([*moved, out_count, share])
+
+
+def _per_link(amount: np.ndarray, out_count: np.ndarray) -> np.ndarray:
+    return np.divide(amount, out_count, out=np.zeros((1, len(amount))), where=out_count > 0)
 
 
 def _solve(
-    lists: FriendLists, start: DataFrame, base: Column, damping: float, norm: Column, goal: float
+    blocks: LinkBlocks,
+    start: DataFrame,
+    base: Column,
+    damping: float,
+    norm: Callable[[np.ndarray, np.ndarray], float],
+    overall: Callable[[str], Column],
+    goal: float,
 ) -> DataFrame:
-    """Iterate from the ``user_id, out_count, score`` of all list owners until ``norm <= goal``.
+    """Iterate from the ``user_id, out_count, score`` of all list owners until the ``goal`` is met.
 
-    The state holds each user's ``previous`` and current ``score``, and ``updated``, the
-    equation's right side for the current scores. ``norm`` aggregates ``updated - score``.
+    ``updated`` is the equation's right side for the current scores. The residual is the ``overall``
+    aggregate of each block's ``norm(updated, score)``. Whoever has no list has the ``base`` of
+    ``1 - damping``.
 
     Each step overshoots by a momentum ``weight`` (Golub and Varga, 1961), which cuts the number
     of steps to a third on a nearly symmetric graph.
     """
-    propagation, saves = Propagation(lists), IterationState()
-    previous, score, updated = F.col("previous"), F.col("score"), F.col("updated")
-    inflow = F.zeroifnull(F.sum(from_friends(score / F.col("out_count"))))
-    kept = [own(name) for name in ("out_count", "previous", "score")]
-    right_side = (base + damping * inflow).alias("updated")
-
-    state = start.withColumns({"previous": score, "updated": score})
-    weight = 2 / (1 + math.sqrt(1 - damping**2))
-    residual, step_count = math.inf, MAX_STEPS_PER_PLAN
+
+    def first_update(state: np.ndarray, inflow: np.ndarray) -> np.ndarray:
+        bases = np.where(state[2] > 0, state[0], 1 - damping)
+        return np.vstack([bases + damping * inflow, state[1:]])
+
+    def of_owners(state: np.ndarray) -> float:
+        return norm(*state[:2, state[2] > 0])
+
+    lanes = [base.alias("updated"), "score", "out_count", F.lit(0).alias("share")]
+    state = blocks.state_of(start.select("user_id", *lanes))
+    state = blocks.advance(state, lambda first: _per_link(*first[1:3]), first_update)
+    weight, saves = 2 / (1 + math.sqrt(1 - damping**2)), IterationState()
+    residual, step_count = math.inf, MAX_STEPS_PER_PLAN - 1
     while True:
-        moved = {"score": previous + weight * (updated - previous), "previous": score}
-        for _ in range(step_count):
-            state = propagation.step(state.withColumns(moved), *kept, right_side)
-        state, measured = saves.advance(state, residual=F.zeroifnull(norm))
+        step = _Step(damping, weight)
+        state = blocks.advance(state, step.shares, step.update, step_count, of_owners)
+        state, measured = saves.advance(state, residual=F.zeroifnull(overall("measure")))
         if measured["residual"] <= goal:
-            return state.select("user_id", updated.alias("score"))
+            return materialize(blocks.rows_of(state, ["score"]))
         # One-way cycles can defeat momentum. It is dropped once it does worse than plain steps.
         if measured["residual"] > residual * damping**step_count:
             weight = 1.0
@@ -65,9 +105,13 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     guess = base + F.col("out_count") * (damping * measured["rows"] / link_count)
     # A relative residual grows into an error by the mean length of the walks that end at a user.
     walk_length = math.log((measured["rows"] + 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
-    worst = F.max(F.abs(F.col("updated") - F.col("score")) / F.greatest("updated", base))
     start = owners.withColumn("score", guess)
-    linked = _solve(lists, start, base, damping, worst, tolerance / walk_length)
+
+    def worst(updated: np.ndarray, score: np.ndarray) -> float:
+        return (abs(updated - score) / np.maximum(updated, 1 - damping)).max(initial=0)
+
+    with LinkBlocks.cached(lists.links(), link_count, graph.hubs) as blocks:
+        linked = _solve(blocks, start, base, damping, worst, F.max, tolerance / walk_length)
 
     everybody = graph.users.join(linked, "user_id", "left").fillna({"score": 1 - damping})
     scores, measured = materialize_measured(everybody, mean=F.avg("score"))
@@ -85,9 +129,13 @@ def relevance(
     is_source = F.col("user_id").eqNullSafe(F.lit(source))
     base = F.when(is_source, 1 - damping).otherwise(0.0)
     start = graph.degrees.withColumnRenamed("friend_count", "out_count").withColumn("score", base)
-    total = F.sum(F.abs(F.col("updated") - F.col("score")))
     goal = tolerance * (1 - damping) / damping
-    scores = _solve(graph.confirmed_lists, start, base, damping, total, goal)
+
+    def total(updated: np.ndarray, score: np.ndarray) -> float:
+        return abs(updated - score).sum()
+
+    with LinkBlocks.of_friendships(graph) as blocks:
+        scores = _solve(blocks, start, base, damping, total, F.sum, goal)
     friends = graph.ties.where(is_source).select("friend_id", F.lit(True))
     return (
         scores.where(F.col("score") > 0)
