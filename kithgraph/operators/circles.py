@@ -2,40 +2,70 @@
 
 This is the ego-splitting of Epasto, Lattanzi and Paes Leme (2017). Each side of a friendship is a
 node of a new graph, and every triangle joins two such nodes at each of its corners. The components
-of that one graph are all users' circles, so a hub's friends are never gathered in one task.
+of that one graph are all users' circles. No component leaves its user, so those of ordinary users
+are found after a single shuffle. Only the nodes of popular users go through the distributed
+search, so a hub's friends are never gathered in one task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.components import component_labels
-from kithgraph.operators.edges import LINK, both_directions, pair_of
+from kithgraph.operators.edges import LINK, pair_of
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.skew import HotKeys
-from kithgraph.operators.triangles import SIDES, triangles
+from kithgraph.operators.triangles import triangles
 from kithgraph.sources.scratch import materialize, materialize_counted
 
+_COLUMNS = [*LINK, "circle_id", "circle_size", "circle_count"]
+_ROWS_PER_GROUP = 250_000
+_GROUPS_PER_TASK = 4
 
-def _acquaintances(graph: Graph, numbered: DataFrame) -> Graph:
-    """The graph of ties. A friendship's even number is the smaller user's, the next the other's."""
-    closed = triangles(graph)
-    for name, side in zip(("ab", "ac", "bc"), SIDES):
-        closed = graph.hubs.join(closed, numbered.toDF(*side, name), side)
-    at_each_corner = "stack(3, ab, ac, ab + 1, bc, ac + 1, bc + 1) AS (user_id, friend_id)"
-    return Graph.from_friendships(materialize(closed.selectExpr(at_each_corner).select(*pair_of())))
 
+def _circles_in_group(rows: pa.Table) -> pa.Table:
+    """The circles of some users, from rows that join a ``friend_id`` to an ``other_id``."""
+    users, owners = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
+    ends = np.concatenate([rows["friend_id"].to_numpy(), rows["other_id"].to_numpy()])
+    friends, ends = np.unique(ends, return_inverse=True)
+    ties, ends = np.unique(np.tile(owners, 2) * len(friends) + ends, return_inverse=True)
+    labels, ends = np.arange(len(ties)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(labels, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(followed := labels[labels], labels):
+            labels = followed
+        ends = labels[ends]
+    owners, members = np.divmod(ties, len(friends))
+    counts = np.bincount(owners[labels == np.arange(len(ties))])
+    circles = [friends[members[labels]], np.bincount(labels)[labels], counts[owners]]
+    return pa.table([users[owners], friends[members], *circles], _COLUMNS)
 
-def friend_circles(graph: Graph) -> DataFrame:
-    """For every user and friend: ``circle_id, circle_size`` and the user's ``circle_count``.
 
-    A circle is a group of the user's friends connected among themselves, named by its smallest id.
-    """
-    numbered = materialize(graph.friendships.withColumn("tie", 2 * F.monotonically_increasing_id()))
-    labels = component_labels(_acquaintances(graph, numbered)).toDF("tie", "label")
-    own_number = F.col("tie") + (F.col("user_id") > F.col("friend_id")).cast("int")
-    labelled = both_directions(numbered).withColumn("tie", own_number).join(labels, "tie", "left")
+def _gathered_circles(ties: DataFrame, corners: DataFrame, row_bound: int) -> DataFrame:
+    """The circles of users who have so few friends that many such users fit in one task."""
+    group_count = row_bound // _ROWS_PER_GROUP + 1
+    cores = ties.sparkSession.sparkContext.defaultParallelism
+    rows = stack_rows(corners, ties.withColumn("other_id", F.col("friend_id")))
+    rows = rows.select(*(F.col(name).cast("bigint") for name in rows.columns))
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(group_count)))
+    dealt = rows.repartition(max(group_count // _GROUPS_PER_TASK, min(group_count, cores)), "group")
+    schema = ", ".join(f"{name} BIGINT" for name in _COLUMNS)
+    return dealt.groupBy("group").applyInArrow(_circles_in_group, schema)
+
+
+def _distributed_circles(graph: Graph, ties: DataFrame, corners: DataFrame) -> DataFrame:
+    """The circles of users with any number of friends, as components of their numbered ties."""
+    numbered = materialize(ties.withColumn("tie", F.monotonically_increasing_id()))
+    for end in ("friend_id", "other_id"):
+        key = ["user_id", end]
+        corners = graph.hubs.join(corners, numbered.toDF(*key, f"tie_of_{end}"), key)
+    joined = materialize(corners.select(*pair_of("tie_of_friend_id", "tie_of_other_id")))
+    labels = component_labels(Graph.from_friendships(joined)).toDF("tie", "label")
+    labelled = numbered.join(labels, "tie", "left")
     ties, tie_count = materialize_counted(
         labelled.select(*LINK, F.coalesce("label", "tie").alias("label"))
     )
@@ -47,4 +77,22 @@ def friend_circles(graph: Graph) -> DataFrame:
     counts = circles.groupBy("user_id").agg(F.count("*").alias("circle_count"))
     crowded = HotKeys.find(ties, "label", row_count=tie_count)
     described = graph.attach(crowded.join(ties, circles.drop("user_id"), "label"), counts)
-    return described.select(*LINK, "circle_id", "circle_size", "circle_count")
+    return described.select(*_COLUMNS)
+
+
+def friend_circles(graph: Graph) -> DataFrame:
+    """For every user and friend: ``circle_id, circle_size`` and the user's ``circle_count``.
+
+    A circle is a group of the user's friends connected among themselves, named by its smallest id.
+    """
+    closed, triangle_count = materialize_counted(triangles(graph))
+    turns = "user_a, user_b, user_c, user_b, user_a, user_c, user_c, user_a, user_b"
+    corners = closed.selectExpr(f"stack(3, {turns}) AS (user_id, friend_id, other_id)")
+    popular = graph.popular.select("user_id")
+    of_ordinary, of_popular = (
+        [graph.attach(rows, popular, how=how) for rows in (graph.ties, corners)]
+        for how in ("left_anti", "left_semi")
+    )
+    row_bound = 3 * triangle_count + 2 * graph.friendships.count()
+    gathered = _gathered_circles(*of_ordinary, row_bound)
+    return stack_rows(gathered, _distributed_circles(graph, *of_popular))

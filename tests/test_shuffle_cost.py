@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from kithgraph.operators import pagerank
+from kithgraph.operators import circles, pagerank
 from kithgraph.session import session_settings
 from tests import brute_force
 from tests.support import at, both_ways, frame, graph_of, rows_of, task_totals
@@ -54,3 +54,14 @@ def test_influence_shuffles_no_rows_per_user_and_step(spark):
     found = _shuffling_under(12 * USERS, spark, lambda: rows_of(pagerank.influence(graph)))
     exact = brute_force.pagerank(lists, dict.fromkeys([0, *IDS], 0.15))
     assert dict(found) == pytest.approx(exact, rel=0.001)
+
+
+def test_circles_of_ordinary_users_take_one_shuffle(spark):
+    graph = _graph(spark, BRIDGE)
+    found = _shuffling_under(7 * len(LINKS), spark, lambda: rows_of(circles.friend_circles(graph)))
+    expected = [
+        (user, friend, min(set(clique) - {user}), 7, 1 + (user in (ONE, OTHER)))
+        for clique in CLIQUES
+        for user, friend in both_ways(combinations(clique, 2))
+    ]
+    assert found == sorted([*expected, (ONE, OTHER, OTHER, 1, 2), (OTHER, ONE, ONE, 1, 2)])
