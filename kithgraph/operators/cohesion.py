@@ -1,20 +1,25 @@
 """The dense parts of the network: cores of users and trusses of friendships.
 
-Both iterate until nothing changes. After the first passes only a few rows still change, and
-each pass then shuffles only what those rows touch.
+Both iterate until nothing changes, which can take many passes. A pass therefore shuffles little:
+one small packed number per link for cores, and only the triangles that may break for trusses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.operators.blocks import Block, Columns, LinkBlocks, pack, unpack
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.triangles import CORNERS, SIDES, triangles, triangles_per_friendship
-from kithgraph.session import fits_broadcast, list_limit
-from kithgraph.sources.scratch import IterationState
+from kithgraph.session import fits_broadcast
+from kithgraph.sources.scratch import IterationState, materialize
 
 # The triangles are rewritten without the broken ones once this share of friendships is dropped.
 _CLEAN_UP_SHARE = 0.05
@@ -27,53 +32,66 @@ def _core_ceiling(degrees: DataFrame) -> int:
     return backed.toDF("k").agg(F.max("k")).first()[0] or 0
 
 
-def _friends_moves(graph: Graph, fallen: DataFrame, fallen_count: int) -> DataFrame:
-    """Per friend of a ``fallen`` user, the array ``moves`` of the levels left and entered."""
-    told = graph.confirmed_lists.send(fallen, row_bound=fallen_count)
-    told = told.selectExpr("user_id", "stack(2, last_bound, -1, bound, 1) AS (level, change)")
-    if fallen_count > list_limit(graph.spark):
-        told = told.groupBy("user_id", "level").agg(F.sum("change").alias("change"))
-    return told.groupBy("user_id").agg(F.collect_list(F.struct("level", "change")).alias("moves"))
-
-
-def _revised_peers() -> Column:
-    """``peers`` with the ``moves`` applied, cut off where fewer than k friends reach level k."""
-
-    def revise(friends: Column, index: Column) -> Column:
-        at_or_above = F.filter("moves", lambda move: move["level"] > index)
-        return F.aggregate(at_or_above, friends, lambda total, move: total + move["change"])
-
-    revised = F.filter(F.transform("peers", revise), lambda friends, index: friends > index)
-    return F.when(F.col("moves").isNull(), F.col("peers")).otherwise(revised).alias("peers")
+class _Tallies(Block):
+    """Delivers ``receivers, levels, counts``: how many of whose friends are at which level."""
+
+    def send(self, offered: Columns) -> Iterator[tuple[int, bytes]]:
+        own_levels = offered.dense(len(self.users))[0].astype(np.int64)
+        span = own_levels.max() + 1
+        entries = self.out_slots * span + own_levels[self.senders]
+        entries, counts = np.unique(entries, return_counts=True)
+        slots, levels = np.divmod(entries, span)
+        opens_slot, cuts = np.diff(slots, prepend=-1), np.searchsorted(slots, self.out_starts)
+        columns = np.array([levels, counts, opens_slot])
+        for peer in np.flatnonzero(np.diff(cuts)).tolist():
+            yield peer, pack(columns[:, cuts[peer] : cuts[peer + 1]])
+
+    def receive(self, messages: dict[int, bytes], update: Callable, *kept: Columns) -> Columns:
+        parts = [next(unpack(body)).reshape(3, -1) for body in messages.values()]
+        levels, counts, opens_slot = np.hstack(parts).astype(np.int64)
+        starts = np.append(np.flatnonzero(opens_slot), len(levels))
+        sizes = np.diff(starts)[self.in_slots]
+        shifts = np.repeat(starts[self.in_slots + 1] - sizes.cumsum(), sizes)
+        heard = np.arange(len(shifts)) + shifts
+        tallies = np.array([np.repeat(self.receivers, sizes), levels[heard], counts[heard]])
+        return Columns.of(update(kept[0].dense(len(self.users)), tallies))
+
+
+def _lowered(state: np.ndarray, tallies: np.ndarray) -> np.ndarray:
+    """The lanes of the friend count, the h-index of the friends' bounds, and the bound's fall."""
+    (receivers, levels, counts), bounds = tallies, state[1].astype(np.int64)
+    # Each user has a counter per level, from their bound down to 1.
+    starts, owners = bounds.cumsum() - bounds, np.repeat(np.arange(len(bounds)), bounds)
+    places = starts[receivers] + np.maximum(bounds[receivers] - levels, 0)
+    running = np.append(0, np.bincount(places, counts, len(owners)).cumsum())
+    level = (starts + bounds)[owners] - np.arange(len(owners))
+    backed = np.bincount(owners, running[1:] - running[starts][owners] >= level)
+    return np.array([state[0], backed, bounds - backed])
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """For each user, the largest k such that they are in a set where everybody has k friends.
 
     A user's ``bound`` keeps falling to the h-index of their friends' bounds (Montresor, De
-    Pellegrini and Miorandi, 2013). For each k up to the bound, the array ``peers`` counts the
-    friends whose bound is at least k. A pass thus sends only the changes, and a hub never rereads
-    its friends.
+    Pellegrini and Miorandi, 2013). A hub's friends are counted by level in their own blocks.
     """
-    ceiling = F.lit(_core_ceiling(graph.degrees))
-    peers = F.array_repeat("friend_count", F.least("friend_count", ceiling).cast("int"))
-    state = graph.degrees.withColumns({"peers": peers, "last_bound": ceiling})
-    bound, saves = F.size("peers"), IterationState()
-    has_fallen = F.col("bound") < F.col("last_bound")
-    metrics = {
-        "fallen": F.count_if(has_fallen),
-        "told": F.sum(F.when(has_fallen, F.col("friend_count"))),
-    }
-    revised = ["user_id", "friend_count", _revised_peers(), F.col("bound").alias("last_bound")]
-    while True:
-        state, measured = saves.advance(state.withColumn("bound", bound), **metrics)
-        if not measured["fallen"]:
-            break
-        fallen = state.where(has_fallen).select("user_id", "last_bound", "bound")
-        moves = _friends_moves(graph, fallen, measured["fallen"])
-        moves = broadcast_if_small(moves, 2 * measured["told"])
-        state = state.join(moves, "user_id", "left").select(*revised)
-    return state.select("user_id", "friend_count", bound.cast("bigint").alias("core_number"))
+    bound = F.least("friend_count", F.lit(_core_ceiling(graph.degrees)))
+    with LinkBlocks.of_friendships(graph) as blocks:
+        state, saves = blocks.state_of(graph.degrees.withColumn("bound", bound)), IterationState()
+        while True:
+            state = blocks.advance(
+                state,
+                lambda lanes: lanes[1:2],
+                _lowered,
+                MAX_STEPS_PER_PLAN,
+                measure=lambda lanes: lanes[2].sum(),
+                delivery=_Tallies,
+            )
+            state, measured = saves.advance(state, fallen=F.sum("measure"))
+            if not measured["fallen"]:
+                break
+        cores = blocks.rows_of(state, ["friend_count", "core_number"])
+        return materialize(cores.select(*(F.col(name).cast("bigint") for name in cores.columns)))
 
 
 def _mark_broken(

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from kithgraph.operators import circles, pagerank
+from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import session_settings
 from tests import brute_force
 from tests.support import at, both_ways, frame, graph_of, rows_of, task_totals
@@ -65,3 +65,10 @@ def test_circles_of_ordinary_users_take_one_shuffle(spark):
         for user, friend in both_ways(combinations(clique, 2))
     ]
     assert found == sorted([*expected, (ONE, OTHER, OTHER, 1, 2), (OTHER, ONE, ONE, 1, 2)])
+
+
+def test_core_numbers_shuffle_no_rows_per_user_and_pass(spark):
+    graph = _graph(spark, both_ways([(ONE, 0), *((step, step + 1) for step in range(10))]))
+    found = _shuffling_under(4 * USERS, spark, lambda: rows_of(cohesion.core_numbers(graph)))
+    expected = dict.fromkeys(IDS, 7) | dict.fromkeys(range(11), 1)
+    assert {user: core for user, _, core in found} == expected
