@@ -2,22 +2,46 @@
 
 The method is FastRP (Chen, Sultan, Tian, Chen and Skiena, 2019): random vectors are averaged
 over friends a few times, which projects the graph's walk matrix without ever forming it. Each
-step is one join and one sum, and there is no vocabulary that must fit in memory.
+step is one sum over friends, and there is no vocabulary that must fit in memory.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
+from kithgraph.operators.blocks import LinkBlocks
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.propagation import Propagation, own
+from kithgraph.sources.scratch import materialize
 
 # Vectors travel as small whole numbers, which shuffle compactly and add up alike in any order.
 _FIXED_POINT_SCALE = 4096
 
 
+def _weighted(state: np.ndarray) -> np.ndarray:
+    """The lanes of the friend count and of each axis, with the vectors scaled to be passed on."""
+    friend_count, axes = state[0], state[1:]
+    scale = np.sqrt(sum(axis * axis for axis in axes)) * np.sqrt(friend_count)
+    weight = np.divide(_FIXED_POINT_SCALE, scale, out=np.zeros_like(scale), where=scale > 0)
+    return np.vstack([friend_count, np.floor(axes * weight + 0.5)])
+
+
+def _averaged(blocks: LinkBlocks, state: DataFrame, hops: int) -> DataFrame:
+    """Add their friends' vectors to everybody's ``hops`` times, weighting them in between."""
+
+    def axes(own: np.ndarray) -> np.ndarray:
+        return own[1:]
+
+    def added(own: np.ndarray, received: np.ndarray) -> np.ndarray:
+        return np.vstack([own[0], axes(own) + received])
+
+    if hops > 1:
+        state = blocks.advance(state, axes, lambda *both: _weighted(added(*both)), hops - 1)
+    return blocks.advance(state, axes, added) if hops else state
+
+
 def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
     """``friend_count`` and an ``embedding`` of length 1 for every user who has a friend.
 
@@ -26,15 +50,13 @@ def embed_users(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0
     """
     axes = [f"axis_{index}" for index in range(dimensions)]
     random = {axis: uniform("user_id", F.lit(axis), seed=seed) - 0.5 for axis in axes}
-    sums = [F.sum(axis).alias(axis) for axis in axes]
-    length = F.sqrt(F.expr(" + ".join(f"DOUBLE({axis}) * {axis}" for axis in axes)))
-    passed_on = [f"floor({axis} * weight + 0.5D) AS {axis}" for axis in axes]
-    weight = F.try_divide(F.lit(_FIXED_POINT_SCALE), length * F.sqrt("friend_count"))
-
-    propagation, vectors = Propagation(graph.confirmed_lists), graph.degrees.withColumns(random)
-    for _ in range(hops):
-        weighted = vectors.withColumn("weight", F.zeroifnull(weight))
-        offered = weighted.selectExpr("user_id", "friend_count", *passed_on)
-        vectors = propagation.step(offered, own("friend_count"), *sums)
+    with LinkBlocks.of_friendships(graph) as blocks:
+        state = blocks.state_of(
+            graph.degrees, lambda own: [_weighted(own) if hops else own], derived=random
+        )
+        state = materialize(_averaged(blocks, state, hops))
+    vectors = blocks.rows_of(state, ["friend_count", *axes])
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
     embedding = F.array(*(F.expr(f"{axis} / length") for axis in axes)).alias("embedding")
-    return vectors.withColumn("length", length).select("user_id", "friend_count", embedding)
+    friend_count = F.col("friend_count").cast("bigint")
+    return vectors.withColumn("length", length).select("user_id", friend_count, embedding)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from kithgraph.learning import embeddings
 from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import session_settings
 from tests import brute_force
@@ -72,3 +73,10 @@ def test_core_numbers_shuffle_no_rows_per_user_and_pass(spark):
     found = _shuffling_under(4 * USERS, spark, lambda: rows_of(cohesion.core_numbers(graph)))
     expected = dict.fromkeys(IDS, 7) | dict.fromkeys(range(11), 1)
     assert {user: core for user, _, core in found} == expected
+
+
+def test_embeddings_shuffle_no_rows_per_user_and_hop(spark):
+    graph = _graph(spark)
+    found = _shuffling_under(2 * USERS, spark, lambda: rows_of(embeddings.embed_users(graph)))
+    assert [row[:2] for row in found] == [(user, 7) for user in IDS]
+    assert len({tuple(vector) for _, _, vector in found}) == len(CLIQUES)
