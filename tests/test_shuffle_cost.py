@@ -80,3 +80,10 @@ def test_embeddings_shuffle_no_rows_per_user_and_hop(spark):
     found = _shuffling_under(2 * USERS, spark, lambda: rows_of(embeddings.embed_users(graph)))
     assert [row[:2] for row in found] == [(user, 7) for user in IDS]
     assert len({tuple(vector) for _, _, vector in found}) == len(CLIQUES)
+
+
+def test_relevance_shuffles_no_rows_per_user_and_step(spark):
+    graph = _graph(spark, BRIDGE)
+    found = _shuffling_under(5 * USERS, spark, lambda: rows_of(pagerank.relevance(graph, ONE)))
+    assert [row[0] for row in found] == CLIQUES[0] + CLIQUES[-1]
+    assert sum(row[1] for row in found) == pytest.approx(1, abs=0.001)
