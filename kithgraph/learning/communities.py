@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
+from kithgraph.operators.blocks import LinkBlocks
 from kithgraph.operators.components import components
 from kithgraph.operators.edges import PAIR
-from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.polls import poll
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import IterationState, materialize
 
@@ -29,43 +30,47 @@ _MOVING_SHARE = 0.7
 _TIE_NOISE = 1e-7
 
 
-def _first_communities(graph: Graph, tie_count: int) -> DataFrame:
+def _first_communities(graph: Graph, blocks: LinkBlocks, tie_count: int) -> DataFrame:
     """Everybody starts with the best-connected user around them who is not a hub.
 
     Hubs have so many friends that two of them are expected to be friends by chance alone.
     """
     hub_degree = math.isqrt(tie_count)
-    appeal = F.when(F.col("friend_count") <= hub_degree, F.col("friend_count")).otherwise(0)
-    offers = graph.degrees.withColumn("appeal", appeal + uniform("user_id"))
-    heard = graph.confirmed_lists.send(offers.drop("friend_count"))
-    choices = stack_rows(heard, offers.withColumn("friend_id", F.col("user_id")))
-    return materialize(
-        choices.groupBy("user_id").agg(
-            F.max("friend_count").alias("friend_count"),
-            F.max_by("friend_id", "appeal").alias("community"),
-        )
-    )
 
+    def appeal(user: Column) -> Column:
+        friends = F.when(user["friend_count"] <= hub_degree, user["friend_count"]).otherwise(0)
+        return F.struct((friends + uniform(user["id"])).alias("appeal"), user["id"].alias("id"))
+
+    offered = ["id", "friend_count"]
+    polled = poll(blocks, graph.degrees.withColumn("id", F.col("user_id")), offered, best=appeal)
+    community = F.greatest("best", appeal(F.struct(*offered)))["id"].alias("community")
+    return materialize(polled.select("user_id", "friend_count", community))
 
-def _best_moves(graph: Graph, members: DataFrame, crowded: HotKeys, tie_count: int) -> DataFrame:
+
+def _best_moves(
+    blocks: LinkBlocks, members: DataFrame, crowded: HotKeys, tie_count: int
+) -> DataFrame:
     """Add to each member the community that would suit them ``best``.
 
     Also added are the ``own_volume`` of their present one, and their ``own_friends`` in it.
     """
     volumes = members.groupBy("community").agg(F.sum("friend_count").alias("own_volume"))
     members = crowded.join(members, volumes, "community")
-    offers = members.select("user_id", "community", "own_volume").toDF("user_id", "offer", "volume")
-    options = graph.confirmed_lists.send(offers).groupBy("user_id", "offer", "volume")
-    options = graph.attach(options.agg(F.count("*").alias("friends_inside")), members)
 
-    is_own = (F.col("offer") == F.col("community")).cast("int")
-    others_volume = F.col("volume") - is_own * F.col("friend_count")
-    expected = F.col("friend_count") / tie_count * others_volume
-    gain = F.col("friends_inside") - expected + uniform("offer") * _TIE_NOISE
-    return options.groupBy(*members.columns).agg(
-        F.max(F.struct(gain, "offer"))["offer"].alias("best"),
-        F.sum(is_own * F.col("friends_inside")).alias("own_friends"),
-    )
+    def is_own(offer: Column) -> Column:
+        return (offer["community"] == F.col("community")).cast("int")
+
+    def merit(offer: Column) -> Column:
+        others_volume = offer["own_volume"] - is_own(offer) * F.col("friend_count")
+        expected = F.col("friend_count") / tie_count * others_volume
+        gain = offer["count"] - expected + uniform(offer["community"]) * _TIE_NOISE
+        return F.struct(gain.alias("gain"), offer["community"].alias("offer"))
+
+    def inside(offer: Column) -> Column:
+        return is_own(offer) * offer["count"]
+
+    polled = poll(blocks, members, ["community", "own_volume"], best=merit, own_friends=inside)
+    return polled.withColumn("best", F.col("best.offer"))
 
 
 def community_labels(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -75,25 +80,32 @@ def community_labels(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
+    with LinkBlocks.of_friendships(graph) as blocks:
+        return labels_over_blocks(graph, blocks, min_gain)
+
+
+def labels_over_blocks(graph: Graph, blocks: LinkBlocks, min_gain: float = MIN_GAIN) -> DataFrame:
+    """``community_labels`` for a caller who already holds the blocks of the friendships."""
     user_count, tie_count = graph.degrees.agg(F.count("*"), F.sum("friend_count")).first()
-    members, steps, reached = _first_communities(graph, tie_count or 0), IterationState(), -math.inf
     if not user_count:
-        return members.select("user_id", "community")
+        return graph.degrees.select("user_id", F.col("user_id").alias("community"))
+    members, reached = _first_communities(graph, blocks, tie_count), -math.inf
+    # Two tables take turns, so that the pass before stays readable in case this one is undone.
+    saves, earlier = (IterationState(), IterationState()), members
     for number in count(1):
         crowded = HotKeys.find(members, "community", row_count=user_count)
-        moves, sums = steps.advance(
-            _best_moves(graph, members, crowded, tie_count),
+        moves, sums = saves[number % 2].advance(
+            _best_moves(blocks, members, crowded, tie_count),
             inside=F.sum("own_friends"),
             squares=F.sum(F.col("friend_count").cast("decimal(18)") * F.col("own_volume")),
         )
         modularity = sums["inside"] / tie_count - int(sums["squares"]) / tie_count**2
         if modularity - reached < min_gain:
-            better = F.col("community" if modularity >= reached else "earlier")
-            return moves.select("user_id", better.alias("community"))
+            return (moves if modularity >= reached else earlier).select("user_id", "community")
         may_move = uniform("user_id", seed=number) < _MOVING_SHARE
         community = F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community")
-        earlier = F.col("community").alias("earlier")
-        members, reached = moves.select("user_id", "friend_count", earlier, community), modularity
+        members = moves.select("user_id", "friend_count", community)
+        earlier, reached = moves, modularity
 
 
 def find_communities(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import shuffled, uniform
-from kithgraph.learning.communities import community_labels
+from kithgraph.learning.communities import labels_over_blocks
+from kithgraph.operators.blocks import LinkBlocks
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.ordering import with_position
+from kithgraph.operators.polls import poll
 from kithgraph.sources.scratch import IterationState, materialize
 
 # If everybody applied at once, friends would keep swapping places.
@@ -25,34 +27,40 @@ _APPLYING_SHARE = 0.7
 _ROUTE = ["shard", "target"]
 
 
-def _first_shards(graph: Graph, shard_count: int) -> tuple[DataFrame, int]:
-    """``user_id, shard`` in equal parts, and the number of users. The friendless are scattered."""
-    members = graph.users.join(community_labels(graph), "user_id", "left")
+def _first_shards(graph: Graph, blocks: LinkBlocks, shard_count: int) -> tuple[DataFrame, int]:
+    """``user_id, friend_count, shard`` in equal parts, and the number of users.
+
+    The friendless are scattered.
+    """
+    members = graph.users.join(labels_over_blocks(graph, blocks), "user_id", "left")
+    members = members.join(graph.degrees, "user_id", "left").fillna({"friend_count": 0})
     lined_up = with_position(members, [shuffled(F.coalesce("community", "user_id")), "user_id"])
     user_count = lined_up.count()
     shard = F.expr(f"INT((position - 1) * {shard_count} DIV {max(user_count, 1)})")
-    return lined_up.select("user_id", shard.alias("shard")), user_count
-
-
-def _wishes(graph: Graph, shards: DataFrame) -> DataFrame:
-    """Add ``friend_count, local_count``, and the ``target`` shard with the ``most`` friends."""
-    heard = graph.confirmed_lists.send(shards.toDF("user_id", "target"))
-    counts = graph.attach(heard.groupBy("user_id", "target").count(), shards)
-    favourite = F.max(F.struct("count", "target"))
-    return (
-        stack_rows(counts, shards)
-        .groupBy("user_id", "shard")
-        .agg(
-            F.zeroifnull(F.sum("count")).alias("friend_count"),
-            F.zeroifnull(F.sum(F.expr("IF(target = shard, count, 0)"))).alias("local_count"),
-            favourite["target"].alias("target"),
-            favourite["count"].alias("most"),
-        )
+    return lined_up.select("user_id", "friend_count", shard.alias("shard")), user_count
+
+
+def _wishes(blocks: LinkBlocks, shards: DataFrame) -> DataFrame:
+    """Add ``local_count``, and the ``target`` shard with the ``most`` friends."""
+    polled = poll(
+        blocks,
+        shards.where("friend_count > 0"),
+        ["shard"],
+        local_count=lambda one: F.when(one["shard"] == F.col("shard"), one["count"]),
+        favourite=lambda one: F.struct(one["count"].alias("most"), one["shard"].alias("target")),
+    )
+    return stack_rows(polled, shards.where("friend_count = 0")).selectExpr(
+        "user_id",
+        "INT(shard) AS shard",
+        "friend_count",
+        "zeroifnull(local_count) AS local_count",
+        "INT(favourite.target) AS target",
+        "favourite.most",
     )
 
 
 def _after_moves(wishes: DataFrame, capacity: int, seed: int) -> DataFrame:
-    """``user_id, shard`` after the moves that fit. The quotas are one row per two shards."""
+    """The users' shards after the moves that fit. The quotas are one row per two shards."""
     gain = F.col("most") - F.col("local_count")
     applicants = wishes.where((gain > 0) & (uniform("user_id", seed=seed) < _APPLYING_SHARE))
     queued = with_position(applicants, [*_ROUTE, gain.desc(), "user_id"])
@@ -69,7 +77,7 @@ def _after_moves(wishes: DataFrame, capacity: int, seed: int) -> DataFrame:
     quotas = quotas.select(*_ROUTE, (F.col("first") + traded + extra).alias("end"))
     admitted = queued.join(F.broadcast(quotas), _ROUTE).where("position < end")
     moved = wishes.drop("target").join(admitted.select("user_id", "target"), "user_id", "left")
-    return moved.select("user_id", F.coalesce("target", "shard").alias("shard"))
+    return moved.select("user_id", "friend_count", F.coalesce("target", "shard").alias("shard"))
 
 
 def assign_shards(
@@ -82,14 +90,15 @@ def assign_shards(
     """
     if shard_count < 1 or min_gain <= 0:
         raise ValueError("shard_count and min_gain must be positive")
-    shards, user_count = _first_shards(graph, shard_count)
-    capacity = -(-user_count * (100 + slack_percent) // (100 * shard_count))
-    steps, reached = IterationState(), -math.inf
-    for number in count():
-        wishes, sums = steps.advance(
-            _wishes(graph, shards), local=F.sum("local_count"), ties=F.sum("friend_count")
-        )
-        local_share = sums["local"] / sums["ties"] if sums["ties"] else 1
-        if local_share - reached < min_gain or local_share == 1:
-            return wishes.select("user_id", "shard", "friend_count", "local_count")
-        shards, reached = materialize(_after_moves(wishes, capacity, number)), local_share
+    with LinkBlocks.of_friendships(graph) as blocks:
+        shards, user_count = _first_shards(graph, blocks, shard_count)
+        capacity = -(-user_count * (100 + slack_percent) // (100 * shard_count))
+        steps, reached = IterationState(), -math.inf
+        for number in count():
+            wishes, sums = steps.advance(
+                _wishes(blocks, shards), local=F.sum("local_count"), ties=F.sum("friend_count")
+            )
+            local_share = sums["local"] / sums["ties"] if sums["ties"] else 1
+            if local_share - reached < min_gain or local_share == 1:
+                return wishes.select("user_id", "shard", "friend_count", "local_count")
+            shards, reached = materialize(_after_moves(wishes, capacity, number)), local_share

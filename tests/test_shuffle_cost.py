@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from kithgraph.learning import embeddings
+from kithgraph.learning import communities, embeddings, sharding
 from kithgraph.operators import circles, cohesion, pagerank
-from kithgraph.session import session_settings
+from kithgraph.session import HOT_KEY_ROWS, session_settings
 from tests import brute_force
 from tests.support import at, both_ways, frame, graph_of, rows_of, task_totals
 
@@ -57,6 +57,21 @@ def test_influence_shuffles_no_rows_per_user_and_step(spark):
     assert dict(found) == pytest.approx(exact, rel=0.001)
 
 
+def test_shards_are_chosen_without_shuffling_the_links_in_each_pass(spark):
+    graph = _graph(spark)
+    found = _shuffling_under(18 * USERS, spark, lambda: rows_of(sharding.assign_shards(graph, 4)))
+    assert [(row[0], *row[2:]) for row in found] == [(user, 7, 7) for user in IDS]
+
+
+def test_a_hub_chooses_the_community_that_it_would_as_an_ordinary_user(spark):
+    fans = both_ways([(0, user) for user in IDS[::2] + CLIQUES[5]])
+    plain = rows_of(communities.community_labels(_graph(spark, fans)))
+    with session_settings(spark, {HOT_KEY_ROWS: "100"}):
+        graph = _graph(spark, fans)
+        assert list(graph.hubs.task_counts) == [0]
+        assert rows_of(communities.community_labels(graph)) == plain
+
+
 def test_circles_of_ordinary_users_take_one_shuffle(spark):
     graph = _graph(spark, BRIDGE)
     found = _shuffling_under(7 * len(LINKS), spark, lambda: rows_of(circles.friend_circles(graph)))
