@@ -63,6 +63,14 @@ def test_shards_are_chosen_without_shuffling_the_links_in_each_pass(spark):
     assert [(row[0], *row[2:]) for row in found] == [(user, 7, 7) for user in IDS]
 
 
+def test_communities_are_chosen_without_shuffling_the_links_in_each_pass(spark):
+    graph = _graph(spark)
+    found = _shuffling_under(8 * USERS, spark, lambda: rows_of(communities.community_labels(graph)))
+    labels = dict(found)
+    assert all({labels[user] for user in clique} < set(clique) for clique in CLIQUES)
+    assert len(set(labels.values())) == len(CLIQUES)
+
+
 def test_a_hub_chooses_the_community_that_it_would_as_an_ordinary_user(spark):
     fans = both_ways([(0, user) for user in IDS[::2] + CLIQUES[5]])
     plain = rows_of(communities.community_labels(_graph(spark, fans)))
