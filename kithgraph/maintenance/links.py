@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, mentions, pair_of
 from kithgraph.operators.logs import is_link_change, link_changes
+from kithgraph.operators.sieve import Sieve, likely_matches
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
+from kithgraph.sources.scratch import materialize, materialize_counted
 from kithgraph.sources.versioned import COMPACT_AFTER, KeyedTable
 
 _SCHEMA = (
@@ -26,7 +28,7 @@ class LinkTable:
 
     def __init__(self, folder: Folder, compact_after: int = COMPACT_AFTER):
         self.table = KeyedTable(folder / "links", _SCHEMA, LINK, compact_after)
-        # The same rows, partitioned by the listed user. Only ``index_listers`` writes it.
+        # The same rows, undated, partitioned by the listed user. Only ``index_listers`` writes it.
         self._listers = KeyedTable(folder / "listers", _SCHEMA, LINK[::-1], compact_after)
         self.ignored_events = KeyedTable(
             folder / "ignored_events", SCHEMAS["friend_events"], ["event_id"]
@@ -34,10 +36,8 @@ class LinkTable:
 
     def start(self, timed_edges: DataFrame) -> None:
         """Save the stored links, each with its earliest time, unless the table already exists."""
-        links = timed_edges.where(F.col("friend_id").isNotNull()).groupBy(*LINK)
-        rows = links.agg(F.min("listed_at").alias("decided_at"))
-        undecided = {"decided_by": F.lit(None), "flip": F.lit(1)}
-        self.table.commit(0, rows.withColumns({"is_listed": F.lit(True), **undecided}))
+        links = timed_edges.where(F.col("friend_id").isNotNull())
+        self._add(0, links, F.min("listed_at"))
 
     def merge_events(self, events: DataFrame, version: int | None = None) -> None:
         """Apply each link's latest event unless the table already knows a later one."""
@@ -62,16 +62,25 @@ class LinkTable:
     def add_links(self, edges: DataFrame) -> None:
         """Add the undated links that the table has never held."""
         version = self.table.version + 1
-        held = self.table.unmerged(version, edges.select("user_id"))
-        new = edges.select(*LINK).distinct().join(held, LINK, "left_anti")
-        undecided = {"decided_at": F.lit(None), "decided_by": F.lit(None)}
-        added = {"is_listed": F.lit(True), "flip": F.lit(1)}
-        self.table.commit(version, new.withColumns({**added, **undecided}))
+        held = self.table.unmerged(version, edges.select("user_id")).select(*LINK)
+        new = edges.select(*LINK)
+        held, count = materialize_counted(likely_matches(held, edges.select("user_id")))
+        if count:
+            sieve = Sieve(held, count)
+            doubtful = materialize(sieve.passed(new).distinct().join(held, LINK, "left_anti"))
+            new = sieve.failed(new).unionByName(doubtful)
+        self._add(version, new, F.lit(None))
+
+    def _add(self, version: int, edges: DataFrame, decided_at: Column) -> None:
+        added = {"is_listed": F.lit(True), "flip": F.lit(1), "decided_by": F.lit(None)}
+        self.table.commit_grouped(version, edges, decided_at=decided_at, **added)
 
     def index_listers(self) -> None:
         """Bring up to date the copy of the links in which they are found by the listed user."""
+        kept = {"is_listed": F.max("is_listed"), "flip": F.max("flip")}
+        undated = {"decided_at": F.lit(None), "decided_by": F.lit(None)}
         for version in sorted({*self.table.versions} - {*self._listers.versions}):
-            self._listers.commit(version, self.table.changes(version))
+            self._listers.commit_grouped(version, self.table.changes(version), **kept, **undated)
 
     def links(self, version: int | None = None, users: DataFrame | None = None) -> DataFrame:
         """``user_id, friend_id, listed_at`` of the links now, or after ``version``.

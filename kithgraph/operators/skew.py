@@ -6,16 +6,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, TimestampType
 
-from kithgraph.session import fits_broadcast, hot_key_rows, shuffle_partitions
+from kithgraph.session import fits_broadcast, hot_key_rows, shard_rows, shuffle_partitions
 
 # An id outside the heaviest 1,000 holds under 0.1% of the rows and is left to adaptive execution.
 _MAX_HOT_KEYS = 1000
 # Sampled rows expected of an id that is just hot; enough to know its weight to within a tenth.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# So many shards' worth of narrow rows are grouped and sorted in one task without spilling.
+_SHARDS_PER_TASK = 2
 
 
 def id_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -139,6 +141,24 @@ class HotKeys:
         return F.when(self.contains(*ids), F.least(*counts) if len(ids) > 1 else counts[0])
 
 
+def grouped_evenly(
+    rows: DataFrame, keys: Sequence[str], row_count: int, together: str
+) -> GroupedData:
+    """Group by ``keys``, which hardly repeat, in tasks whose size does not grow with the table.
+
+    Rows are shuffled first, as a table of all keys in an input split would save next to nothing.
+    Those that agree in ``together``, a column that follows from the first key, share a task unless
+    that key is hot.
+    """
+    spark, place = rows.sparkSession, [together]
+    if hot := HotKeys.find(rows, keys[0], row_count=row_count):
+        salt = F.pmod(F.hash(*keys), hot._salt_count(rows, keys[:1]))
+        rows, place = rows.withColumn("_salt", salt), [together, "_salt"]
+    shards = row_count // shard_rows(spark) + 1
+    tasks = max(shards // _SHARDS_PER_TASK, min(shards, shuffle_partitions(spark)))
+    return rows.repartition(tasks, *place).groupBy(*dict.fromkeys([*place, *keys]))
+
+
 def broadcast_if_small(frame: DataFrame, row_bound: int) -> DataFrame:
     """Hint a broadcast of narrow rows if a measured ``row_bound`` fits the session's threshold."""
     return F.broadcast(frame) if fits_broadcast(frame, row_bound) else frame

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.session import shard_rows
+from kithgraph.operators.sieve import Sieve, likely_matches
+from kithgraph.operators.skew import grouped_evenly
+from kithgraph.session import fits_broadcast, shard_rows
 from kithgraph.sources.files import Folder, OwnFolder
 from kithgraph.sources.scratch import key_set, save_measured
 
@@ -86,8 +88,12 @@ class BatchLog:
         return self._scan([{layer.version: layer for layer in self._listed(_CHANGES)}[version]])
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        attempt, layout = self._save(typed, f"{kind}-{version:010d}")
+        self._finish(kind, version, *self._save(self._typed(rows), f"{kind}-{version:010d}"))
+
+    def _typed(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select(*(F.col(one.name).cast(one.dataType) for one in self._schema), *more)
+
+    def _finish(self, kind: str, version: int, attempt: OwnFolder, layout: dict) -> None:
         attempt.write_note(_LAYOUT, json.dumps(layout))
         attempt.mark_finished()
         self._known[attempt.path] = _Layer(kind, version, attempt.path, **layout)
@@ -136,6 +142,32 @@ class KeyedTable(BatchLog):
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert ``rows``, one per key. Those with a true ``is_removed`` delete their key."""
         super().commit(version, self._stamped(rows, version))
+        self._compact(version)
+
+    def commit_grouped(self, version: int, rows: DataFrame, **values: Column) -> None:
+        """``commit`` one row per key of ``rows``, with aggregates or constants as its ``values``.
+
+        A large batch is grouped and partitioned by one shuffle and written once. The first key
+        must be an id. ``rows`` is read again, so it should be cheap.
+        """
+        if version in self.versions:
+            return
+        row_bound = rows.count()
+        count = self._shard_count(row_bound)
+        named = [one.alias(name) for name, one in {IS_REMOVED: F.lit(False), **values}.items()]
+        if count == 1:
+            self.commit(version, rows.groupBy(*self._keys).agg(*named))
+            return
+        sharded = rows.withColumn("shard", self._shard(self._keys[0], count))
+        grouped = grouped_evenly(sharded, self._keys, row_bound, "shard").agg(*named)
+        attempt = self._attempt(f"{_CHANGES}-{version:010d}")
+        filled = self._write_shards(self._typed(self._stamped(grouped, version), "shard"), attempt)
+        written = attempt.spark.read.schema(self._schema).parquet(attempt.path).count()
+        layout = {"rows": written, "shard_count": count, "filled": filled}
+        self._finish(_CHANGES, version, attempt, layout)
+        self._compact(version)
+
+    def _compact(self, version: int) -> None:
         base, *later = self._layers(version)
         if len(later) < self._compact_after or later[-1].kind == _BUNDLE:
             return
@@ -151,7 +183,7 @@ class KeyedTable(BatchLog):
         layers = self._layers(version)
         rows, later = self._scan(layers[:1]), self._scan(layers[1:])
         if len(layers) > 1:
-            untouched = rows.join(later, self._keys, "left_anti")
+            untouched = self._without(rows, later, sum(layer.rows for layer in layers[1:]))
             rows = untouched.unionByName(self._newest(later, layers[1:]))
         return self._live(rows)
 
@@ -211,19 +243,27 @@ class KeyedTable(BatchLog):
     def _save(self, rows: DataFrame, name: str) -> tuple[OwnFolder, dict]:
         """Write the rows, and if they turn out to be many, write them again in partitions."""
         plain, layout = super()._save(rows, name)
-        needed = -(-layout["rows"] // shard_rows(plain.spark))
-        if needed <= 1:
+        count = self._shard_count(layout["rows"])
+        if count == 1:
             return plain, layout
-        count, attempt = min(1 << (needed - 1).bit_length(), _MOST_SHARDS), self._attempt(name)
+        attempt = self._attempt(name)
         saved = plain.spark.read.schema(self._schema).parquet(plain.path)
         sharded = saved.withColumn("shard", self._shard(self._keys[0], count))
         # Rebalancing splits the partition of a hot key over several tasks.
-        dealt = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", *self._keys)
-        dealt.write.partitionBy("shard").parquet(attempt.path)
+        filled = self._write_shards(sharded.hint("rebalance", "shard"), attempt)
         plain.remove()
-        filled = [int(one[len("shard=") :]) for one in attempt.names() if one.startswith("shard=")]
         return attempt, {**layout, "shard_count": count, "filled": filled}
 
+    def _shard_count(self, row_count: int) -> int:
+        needed = max(-(-row_count // shard_rows(self._folder.spark)), 1)
+        return min(1 << (needed - 1).bit_length(), _MOST_SHARDS)
+
+    def _write_shards(self, dealt: DataFrame, attempt: OwnFolder) -> list[int]:
+        """Write rows that lie together by ``shard``, and return the shards that have any."""
+        ordered = dealt.sortWithinPartitions("shard", *self._keys)
+        ordered.write.partitionBy("shard").parquet(attempt.path)
+        return [int(one[len("shard=") :]) for one in attempt.names() if one.startswith("shard=")]
+
     def _shard(self, column: str, count: int) -> Column:
         key = F.col(column).cast(self._schema[self._keys[0]].dataType)
         return F.pmod(F.xxhash64(key), F.lit(count))
@@ -239,8 +279,19 @@ class KeyedTable(BatchLog):
     def _matching(self, layers: Sequence[_Layer], keys: DataFrame) -> DataFrame:
         keys = key_set(keys)
         rows = self._scan(layers, self._shards_of(keys.select(self._keys[0]), layers))
+        if not fits_broadcast(keys):
+            rows = likely_matches(rows, keys)
         return rows.join(keys, keys.columns, "left_semi")
 
+    def _without(self, rows: DataFrame, later: DataFrame, later_count: int) -> DataFrame:
+        """The ``rows`` whose key is not in ``later``. Only those that might be are shuffled."""
+        keys = later.select(*self._keys)
+        if fits_broadcast(keys, later_count):
+            return rows.join(keys, self._keys, "left_anti")
+        sieve = Sieve(keys, later_count)
+        doubtful = sieve.passed(rows).join(keys, self._keys, "left_anti")
+        return sieve.failed(rows).unionByName(doubtful)
+
     def _layers(self, version: int | None) -> list[_Layer]:
         """The newest snapshot or else the first batch, followed by what came after it."""
         batches = self._listed(_CHANGES, version)

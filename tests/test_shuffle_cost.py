@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 
 from kithgraph.learning import communities, embeddings, sharding
+from kithgraph.maintenance.links import LinkTable
 from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import HOT_KEY_ROWS, session_settings
+from kithgraph.sources.files import Folder
 from tests import brute_force
 from tests.support import at, both_ways, frame, graph_of, rows_of, task_totals
 
@@ -110,3 +112,11 @@ def test_relevance_shuffles_no_rows_per_user_and_step(spark):
     found = _shuffling_under(5 * USERS, spark, lambda: rows_of(pagerank.relevance(graph, ONE)))
     assert [row[0] for row in found] == CLIQUES[0] + CLIQUES[-1]
     assert sum(row[1] for row in found) == pytest.approx(1, abs=0.001)
+
+
+def test_merging_and_reading_events_leaves_the_stored_links_in_place(spark, tmp_path):
+    links, events = LinkTable(Folder(spark, tmp_path)), _events(spark, "remove", LINKS[:200])
+    links.start(_stored(spark))
+    _shuffling_under(len(LINKS) / 4, spark, lambda: links.merge_events(events))
+    found = _shuffling_under(len(LINKS) / 4, spark, lambda: rows_of(links.links()))
+    assert found == sorted((*link, None) for link in LINKS[200:])
