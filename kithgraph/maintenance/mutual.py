@@ -6,8 +6,8 @@ Two kinds of change matter, and each comes down to intersecting two sets of user
   the *user's list* and among the *id's listers*.
 * Two users become friends. Their mutual friends are the ids on *both their lists*.
 
-Either is a *question* of ``user_a, user_b, flip`` and ``is_new_pair``. The smaller set is always
-looked up in the larger, so a change at a hub does not fan out to all of the hub's pairs.
+Two short sets meet as arrays. Otherwise the smaller is looked up in the larger, so a change at a
+hub does not fan out to all of the hub's pairs.
 """
 
 from __future__ import annotations
@@ -17,76 +17,46 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.views import LinkView
-from kithgraph.operators.edges import PAIR, mentions, pair_ends, pair_of
+from kithgraph.operators.edges import LINK, PAIR, mentions, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.lists import FriendLists, Overlap, find_long_lists
 from kithgraph.operators.mutual import mutual_counts, mutual_friends
+from kithgraph.operators.sieve import likely_matches
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.files import Folder
-from kithgraph.sources.scratch import key_set, materialize
+from kithgraph.sources.scratch import materialize
 from kithgraph.sources.versioned import IS_REMOVED
 
 
-def _set_members(links: LinkTable, version: int, questions: DataFrame) -> DataFrame:
-    """Each ``member`` of the lists (``is_list``) and of the listers that the questions concern."""
-    owners = F.expr("IF(is_new_pair, array(user_a, user_b), array(user_a))")
-    lists = links.signed(version, questions.select(F.explode(owners).alias("user_id")))
-    listers = links.signed(version, links.flips(version).select("friend_id"))
-    both = lists.select("user_id", F.lit(True), "friend_id", "before", "after").union(
-        listers.select("friend_id", F.lit(False), "user_id", "before", "after")
-    )
-    return both.toDF("user_id", "is_list", "member", "before", "after")
-
-
-def _oriented(questions: DataFrame, members: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Name each question's two sets as ``near``, the one to walk through, and ``far``."""
-    asked = hubs.join(members, key_set(mentions(questions, PAIR)), "user_id", "left_semi")
-    sizes = materialize(asked.groupBy("user_id", "is_list").count())
-    of_a = sizes.where("is_list").drop("is_list").toDF("user_a", "size_a")
-    of_b = sizes.toDF("user_b", "is_new_pair", "size_b")
-    sized = hubs.join(hubs.join(questions, of_a, "user_a"), of_b, ["user_b", "is_new_pair"])
-    a_is_near = F.col("size_a") <= F.col("size_b")
-    return materialize(
-        sized.select(
-            *questions.columns,
-            *pair_ends(a_is_near, "near", "far"),
-            (F.col("is_new_pair") | a_is_near).alias("near_is_list"),
-            (F.col("is_new_pair") | ~a_is_near).alias("far_is_list"),
-        )
-    )
+def _sets(weighted: DataFrame) -> FriendLists:
+    """The lists of the links whose rows have a ``weight`` that adds up to 1."""
+    made = F.collect_list(F.when(F.col("weight") > 0, F.col("friend_id")))
+    broken = F.collect_list(F.when(F.col("weight") < 0, F.col("friend_id")))
+
+    def is_gone(one: Column) -> Column:
+        def times_in(ids: Column) -> Column:
+            return F.size(ids) - F.size(F.array_remove(ids, one))
+
+        return times_in(made) <= times_in(broken)
+
+    live = F.array_except(made, F.filter(F.array_distinct(broken), is_gone))
+    hubs = HotKeys.find(weighted, *LINK)
+    return FriendLists.build(weighted, find_long_lists(weighted), hubs, live).saved()
 
 
-def _mutual_flips(members: DataFrame, questions: DataFrame) -> DataFrame:
+def _mutual_flips(lists: FriendLists, listers: FriendLists, flips: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_id, flip``: the ids that pairs began or ceased to share.
 
-    As with signed links, the flips of several rows add up. Rows with ``is_new_pair`` give all ids
-    of a new pair. The others hold only for pairs who were friends before and still are.
+    The rows hold only for pairs who were friends before and still are. ``listers`` has all who list
+    an id before or after the flips. If both users' links to it flip, a pair thus hears of it twice:
+    two equal flips are one change, and two opposite ones are none.
     """
-    hubs = HotKeys.find(members, "user_id")
-    questions = _oriented(questions, members, hubs)
-    is_new_pair, member = F.col("is_new_pair"), F.col("member")
-
-    def members_of(side: str) -> DataFrame:
-        key = [side, f"{side}_is_list"]
-        renamed = members.toDF(*key, "member", f"{side}_before", f"{side}_after")
-        return hubs.join(renamed, key_set(questions.select(*key)), key, "left_semi")
-
-    def weight(side: str) -> Column:
-        # If both users' links to an id flip, the larger user's counts as having flipped first.
-        has_flipped = F.col(f"{side}_is_list") | (member > F.col("user_a"))
-        return F.when(has_flipped, F.col(f"{side}_after")).otherwise(F.col(f"{side}_before"))
-
-    near = hubs.join_many(members_of("near"), questions, ["near", "near_is_list"])
-    found = hubs.join(near, members_of("far"), ["far", "far_is_list", "member"]).select(
-        "user_a",
-        "is_new_pair",
-        F.when(is_new_pair, F.col("user_b")).otherwise(member).alias("partner"),
-        F.when(is_new_pair, member).otherwise(F.col("user_b")).alias("mutual_id"),
-        (F.col("flip") * weight("near") * weight("far")).alias("flip"),
-    )
-    return found.select(*pair_of("user_a", "partner"), "mutual_id", "is_new_pair", "flip")
+    found = lists.shared_with(listers, flips.toDF(*PAIR, "flip"))
+    per_id = found.select(*pair_of("user_a", "mutual_id"), "user_b", "flip")
+    per_id = per_id.toDF(*PAIR, "mutual_id", "flip").groupBy(*PAIR, "mutual_id")
+    return per_id.agg(F.signum(F.sum("flip")).cast("int").alias("flip")).where(F.col("flip") != 0)
 
 
 class _MutualView(LinkView):
@@ -107,31 +77,28 @@ class _MutualView(LinkView):
         super()._catch_up()
 
     def _changed_rows(self, version: int) -> DataFrame:
-        is_new_pair, flip, friendship = F.col("is_new_pair"), F.col("flip"), F.col("friendship")
+        flip, flips = F.col("flip"), self.links.flips(version)
         friendships = materialize(self.links.friendship_flips(version))
-        questions = stack_rows(
-            self.links.flips(version).toDF(*PAIR, "flip").withColumn("is_new_pair", F.lit(False)),
-            friendships.where(flip > 0).withColumn("is_new_pair", F.lit(True)),
+        formed = friendships.where(flip > 0).select(*PAIR)
+        owners = stack_rows(flips.select("user_id"), mentions(formed, PAIR))
+        lists = _sets(likely_matches(self.links.weighted(version, owners), owners))
+        ids = flips.select("friend_id")
+        listed = likely_matches(self.links.weighted(version - 1, ids), ids)
+        listers = _sets(listed.union(flips.where(flip > 0)).toDF("friend_id", "user_id", "weight"))
+
+        per_pair = _mutual_flips(lists, listers, flips).groupBy(*PAIR)
+        gained, lost = self._gather(flip > 0).alias("gained"), self._gather(flip < 0).alias("lost")
+        touched = materialize(per_pair.agg(gained, lost).join(friendships, PAIR, "left_anti"))
+        lasting = touched.join(self.table.lookup(touched), PAIR)
+        return stack_rows(
+            lasting.select(*PAIR, self._revised().alias(self._column)),
+            self._value(lists.overlap(formed)),
+            friendships.where(flip < 0).select(*PAIR, F.lit(True).alias(IS_REMOVED)),
         )
-        flips = self._netted(_mutual_flips(_set_members(self.links, version, questions), questions))
-        per_pair = stack_rows(flips, friendships.toDF(*PAIR, "friendship")).groupBy(*PAIR)
-        touched = materialize(
-            per_pair.agg(
-                F.max(friendship).alias("friendship"),
-                self._gather(is_new_pair).alias("fresh"),
-                self._gather(~is_new_pair & (flip > 0)).alias("gained"),
-                self._gather(~is_new_pair & (flip < 0)).alias("lost"),
-            )
-        )
-        lasting = touched.where(friendship.isNull()).join(self.table.lookup(touched), PAIR)
-        formed_or_ended = touched.where(friendship.isNotNull()).select(
-            *PAIR, F.col("fresh").alias(self._column), (friendship < 0).alias(IS_REMOVED)
-        )
-        return stack_rows(lasting.withColumn(self._column, self._revised()), formed_or_ended)
 
-    def _netted(self, flips: DataFrame) -> DataFrame:
-        """The rows of ``_mutual_flips`` in the form that ``_gather`` needs."""
-        return flips
+    @abstractmethod
+    def _value(self, overlap: Overlap) -> DataFrame:
+        """The pairs of an ``overlap``, each with its value."""
 
     @abstractmethod
     def _gather(self, condition: Column) -> Column:
@@ -150,6 +117,9 @@ class MutualCounts(_MutualView):
     def _compute(self, graph: Graph) -> DataFrame:
         return mutual_counts(graph)
 
+    def _value(self, overlap: Overlap) -> DataFrame:
+        return overlap.counts()
+
     def _gather(self, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("flip")).otherwise(0))
 
@@ -165,9 +135,8 @@ class MutualLists(_MutualView):
     def _compute(self, graph: Graph) -> DataFrame:
         return mutual_friends(graph)
 
-    def _netted(self, flips: DataFrame) -> DataFrame:
-        per_id = flips.groupBy(*PAIR, "mutual_id", "is_new_pair").agg(F.sum("flip").alias("flip"))
-        return per_id.where(F.col("flip") != 0)
+    def _value(self, overlap: Overlap) -> DataFrame:
+        return overlap.arrays()
 
     def _gather(self, condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col("mutual_id"))))

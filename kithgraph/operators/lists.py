@@ -86,12 +86,18 @@ class FriendLists:
     hubs: HotKeys
 
     @classmethod
-    def build(cls, edges: DataFrame, long: DataFrame, hubs: HotKeys) -> FriendLists:
-        """The lists of ``edges``, given ``find_long_lists`` of them or of any superset."""
+    def build(
+        cls, edges: DataFrame, long: DataFrame, hubs: HotKeys, gather: Column | None = None
+    ) -> FriendLists:
+        """The lists of ``edges``, given ``find_long_lists`` of them or of any superset.
+
+        ``gather`` is the aggregate that makes a set of ids from edges; by default it takes all.
+        """
+        gather = F.collect_set("friend_id") if gather is None else gather
         sized = hubs.join(edges, long, "user_id", "left").fillna({"parts": 1})
         part = F.pmod(F.xxhash64("friend_id"), "parts").alias("part")
         grouped = sized.groupBy("user_id", "parts", part)
-        chunks = grouped.agg(F.collect_set("friend_id").alias("friends"))
+        chunks = grouped.agg(gather.alias("friends"))
         return cls(chunks, long, hubs)
 
     def saved(self) -> FriendLists:
@@ -183,6 +189,34 @@ class FriendLists:
         # A near user without a list probes for nothing, yet the pair must have a row.
         return replace(found, probed=stack_rows(found.probed, long.select(*pairs.columns)))
 
+    def shared_with(self, others: FriendLists, pairs: DataFrame) -> DataFrame:
+        """A row per pair and ``mutual_id`` on ``user_a``'s list here and ``user_b``'s in others."""
+        sized = self._with_parts(pairs, "user_a", "parts_a")
+        sized = others._with_parts(sized, "user_b", "parts_b")
+        both_short = F.greatest("parts_a", "parts_b") == 1
+        a_is_near = F.col("parts_a") <= F.col("parts_b")
+        short = self.with_short_list(sized.where(both_short), "user_a", "friends")
+        short = others.with_short_list(short, "user_b", "far_friends")
+        common = F.explode_outer(F.array_intersect("friends", "far_friends")).alias("mutual_id")
+        return stack_rows(
+            short.select(*pairs.columns, common).where(F.col("mutual_id").isNotNull()),
+            self._found_in(others, sized.where(~both_short & a_is_near), "a", "b"),
+            others._found_in(self, sized.where(~a_is_near), "b", "a"),
+        )
+
+    def _found_in(self, others: FriendLists, sized: DataFrame, near: str, far: str) -> DataFrame:
+        """The ids of the ``near`` side's list that are on the ``far`` side's long one in others."""
+        owner, is_short = f"user_{near}", F.col(f"parts_{near}") == 1
+        chunks = self.chunks.where(F.col("parts") > 1).select("user_id", "part", "friends")
+        listed = stack_rows(
+            self.with_short_list(sized.where(is_short), owner, "friends"),
+            self.hubs.join(chunks.toDF(owner, "part", "friends"), sized.where(~is_short), owner),
+        )
+        kept = other_columns(sized, ["parts_a", "parts_b"])
+        probes = listed.select(*kept, F.explode("friends").alias("mutual_id"))
+        key = [f"user_{far}", "mutual_id"]
+        return (self.hubs | others.hubs).join(probes, others._long_links("id").toDF(*key), key)
+
     def _intersect(self, keys: list[str], short: DataFrame, long: DataFrame) -> Overlap:
         common = F.array_intersect("friends", "far_friends").alias("mutual_friends")
         near_chunks = self.chunks.select(F.col("user_id").alias("near"), "part", "friends")

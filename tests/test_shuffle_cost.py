@@ -7,6 +7,7 @@ import pytest
 
 from kithgraph.learning import communities, embeddings, sharding
 from kithgraph.maintenance.links import LinkTable
+from kithgraph.maintenance.mutual import MutualLists
 from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import HOT_KEY_ROWS, session_settings
 from kithgraph.sources.files import Folder
@@ -82,6 +83,18 @@ def test_a_hub_chooses_the_community_that_it_would_as_an_ordinary_user(spark):
         assert rows_of(communities.community_labels(graph)) == plain
 
 
+def test_arriving_lists_are_intersected_as_arrays(spark, tmp_path):
+    view = MutualLists(Folder(spark, tmp_path))
+    view.add_links(_stored(spark, [link for link in LINKS if link[0] % 2]))
+    rest = _stored(spark, [link for link in LINKS if not link[0] % 2 or link[0] == ONE])
+    _shuffling_under(14 * len(LINKS), spark, lambda: view.add_links(rest))
+    assert rows_of(view.table.read()) == [
+        (*pair, [user for user in clique if user not in pair])
+        for clique in CLIQUES
+        for pair in combinations(clique, 2)
+    ]
+
+
 def test_circles_of_ordinary_users_take_one_shuffle(spark):
     graph = _graph(spark, BRIDGE)
     found = _shuffling_under(7 * len(LINKS), spark, lambda: rows_of(circles.friend_circles(graph)))
