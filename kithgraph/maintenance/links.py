@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.operators.edges import LINK, PAIR, drop_self_loops, mentions, pair_of
 from kithgraph.operators.logs import is_link_change, link_changes
 from kithgraph.operators.sieve import Sieve, likely_matches
+from kithgraph.session import fits_broadcast
 from kithgraph.sources.dataset import SCHEMAS
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import materialize, materialize_counted
@@ -121,6 +122,8 @@ class LinkTable:
 
         touched = drop_self_loops(self.flips(version)).select(*pair_of())
         links = self.signed(version, mentions(touched, PAIR)).select("*", *pair_of())
+        if not fits_broadcast(touched):
+            links = likely_matches(links, touched)
         links = links.join(touched, PAIR, "left_semi")
         flip = are_friends(F.col("after")) - are_friends(F.col("before"))
         return links.groupBy(*PAIR).agg(flip.alias("flip")).where(F.col("flip") != 0)

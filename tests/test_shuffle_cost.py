@@ -8,6 +8,7 @@ import pytest
 from kithgraph.learning import communities, embeddings, sharding
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.mutual import MutualLists
+from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import HOT_KEY_ROWS, session_settings
 from kithgraph.sources.files import Folder
@@ -106,6 +107,13 @@ def test_circles_of_ordinary_users_take_one_shuffle(spark):
     assert found == sorted([*expected, (ONE, OTHER, OTHER, 1, 2), (OTHER, ONE, ONE, 1, 2)])
 
 
+def test_updating_friend_counts_leaves_the_stored_links_in_place(spark, tmp_path):
+    view, events = FriendCounts(Folder(spark, tmp_path)), _events(spark, "add", BRIDGE)
+    view.start(_stored(spark))
+    _shuffling_under(len(LINKS) / 4, spark, lambda: view.apply_events(events))
+    assert rows_of(view.table.read().where("is_active")) == [(ONE, 8, 8, True), (OTHER, 8, 8, True)]
+
+
 def test_core_numbers_shuffle_no_rows_per_user_and_pass(spark):
     graph = _graph(spark, both_ways([(ONE, 0), *((step, step + 1) for step in range(10))]))
     found = _shuffling_under(4 * USERS, spark, lambda: rows_of(cohesion.core_numbers(graph)))
