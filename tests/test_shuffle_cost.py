@@ -7,7 +7,7 @@ import pytest
 
 from kithgraph.learning import communities, embeddings, sharding
 from kithgraph.maintenance.links import LinkTable
-from kithgraph.maintenance.mutual import MutualLists
+from kithgraph.maintenance.mutual import MutualCounts, MutualLists
 from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import HOT_KEY_ROWS, session_settings
@@ -96,6 +96,14 @@ def test_arriving_lists_are_intersected_as_arrays(spark, tmp_path):
     ]
 
 
+def test_refreshing_mutual_counts_leaves_the_stored_links_in_place(spark, tmp_path):
+    view, removed = MutualCounts(Folder(spark, tmp_path)), [(ONE, IDS[1])]
+    view.start(_stored(spark))
+    events = _events(spark, "remove", removed)
+    _shuffling_under(len(LINKS) / 4, spark, lambda: view.apply_events(events))
+    assert rows_of(view.table.read().where("mutual_count != 6")) == [(ONE, b, 5) for b in IDS[2:8]]
+
+
 def test_circles_of_ordinary_users_take_one_shuffle(spark):
     graph = _graph(spark, BRIDGE)
     found = _shuffling_under(7 * len(LINKS), spark, lambda: rows_of(circles.friend_circles(graph)))
