@@ -8,6 +8,7 @@ import pytest
 from kithgraph.learning import communities, embeddings, sharding
 from kithgraph.maintenance.links import LinkTable
 from kithgraph.maintenance.mutual import MutualCounts, MutualLists
+from kithgraph.maintenance.top_pairs import TopPairs
 from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators import circles, cohesion, pagerank
 from kithgraph.session import HOT_KEY_ROWS, session_settings
@@ -136,6 +137,13 @@ def test_embeddings_shuffle_no_rows_per_user_and_hop(spark):
     assert len({tuple(vector) for _, _, vector in found}) == len(CLIQUES)
 
 
+def test_updating_top_pairs_leaves_the_stored_links_in_place(spark, tmp_path):
+    view, events = TopPairs(Folder(spark, tmp_path), k=1), _events(spark, "add", [(OTHER, OTHER)])
+    view.start(_stored(spark))
+    _shuffling_under(len(LINKS) / 4, spark, lambda: view.apply_events(events))
+    assert rows_of(view.best()) == [(1, IDS[-CLIQUE], OTHER, 7)]
+
+
 def test_relevance_shuffles_no_rows_per_user_and_step(spark):
     graph = _graph(spark, BRIDGE)
     found = _shuffling_under(5 * USERS, spark, lambda: rows_of(pagerank.relevance(graph, ONE)))
