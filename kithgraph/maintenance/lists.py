@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LINK
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, grouped_evenly
 from kithgraph.sources.files import Folder
 from kithgraph.sources.scratch import materialize, materialize_counted
 from kithgraph.sources.versioned import IS_REMOVED, KeyedTable
@@ -30,7 +30,7 @@ class ListTable:
 
     def start(self, lists: DataFrame) -> None:
         """Save the stored ``user_id, friends`` rows, unless the table already exists."""
-        self.table.commit(0, _entries(lists).distinct())
+        self.table.commit_grouped(0, _entries(lists))
 
     def edges(self) -> DataFrame:
         """``user_id, friend_id`` of every entry, and a null ``friend_id`` for every list."""
@@ -44,15 +44,15 @@ class ListTable:
         the entries that differ are written.
         """
         was, now = F.col("is_stored"), F.col("is_exported")
+        exported = materialize(exported.select("user_id", "friends"))
         both = self.table.read().withColumn("is_new", F.lit(False)).unionByName(
             _entries(exported).withColumn("is_new", F.lit(True))
         )
-        compared, row_count = materialize_counted(
-            both.groupBy(*_KEYS).agg(
-                F.bool_or(~F.col("is_new")).alias("is_stored"),
-                F.bool_or("is_new").alias("is_exported"),
-            )
+        entries = grouped_evenly(both, _KEYS, both.count(), "user_id").agg(
+            F.bool_or(~F.col("is_new")).alias("is_stored"),
+            F.bool_or("is_new").alias("is_exported"),
         )
+        compared, row_count = materialize_counted(entries.select(*_KEYS, was, now))
         report = materialize(_report(compared))
         replaced = report.where(F.col("outcome").isin("inserted", "updated")).select("user_id")
         hubs = HotKeys.find(compared, "user_id", row_count=row_count)

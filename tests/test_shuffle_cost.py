@@ -4,17 +4,19 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithgraph.learning import communities, embeddings, sharding
 from kithgraph.maintenance.links import LinkTable
+from kithgraph.maintenance.lists import ListTable
 from kithgraph.maintenance.mutual import MutualCounts, MutualLists
 from kithgraph.maintenance.top_pairs import TopPairs
 from kithgraph.maintenance.views import FriendCounts
 from kithgraph.operators import circles, cohesion, pagerank
-from kithgraph.session import HOT_KEY_ROWS, session_settings
+from kithgraph.session import HOT_KEY_ROWS, SHARD_ROWS, session_settings
 from kithgraph.sources.files import Folder
 from tests import brute_force
-from tests.support import at, both_ways, frame, graph_of, rows_of, task_totals
+from tests.support import at, both_ways, frame, graph_of, on_every_write, rows_of, task_totals
 
 USERS, CLIQUE = 2400, 8
 # Most of these ids are too large for a double to tell them from their neighbors.
@@ -157,3 +159,20 @@ def test_merging_and_reading_events_leaves_the_stored_links_in_place(spark, tmp_
     _shuffling_under(len(LINKS) / 4, spark, lambda: links.merge_events(events))
     found = _shuffling_under(len(LINKS) / 4, spark, lambda: rows_of(links.links()))
     assert found == sorted((*link, None) for link in LINKS[200:])
+
+
+def test_an_export_is_compared_in_tasks_of_bounded_size(spark, tmp_path):
+    lists, task_sizes = ListTable(Folder(spark, tmp_path)), []
+    rows = [(0, IDS), *((user, clique) for clique in CLIQUES for user in clique)]
+
+    def note_task_sizes(written):
+        if "is_exported" in written.columns:
+            per_task = written.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            task_sizes.extend(size for _, size in rows_of(per_task))
+
+    with session_settings(spark, {SHARD_ROWS: "2000", HOT_KEY_ROWS: "500"}):
+        lists.start(frame(spark, rows, "friend_lists"))
+        with on_every_write(note_task_sizes):
+            report = lists.merge_export(frame(spark, rows, "friend_lists"))
+    assert 0 < max(task_sizes) < 4000
+    assert rows_of(report) == sorted((user, "unchanged", len(ids), 0, 0) for user, ids in rows)
