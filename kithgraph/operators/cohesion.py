@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.operators.blocks import Block, Columns, LinkBlocks, pack, unpack
 from kithgraph.operators.edges import PAIR
+from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN
+from kithgraph.operators.sieve import Sieve
 from kithgraph.operators.skew import HotKeys, broadcast_if_small
 from kithgraph.operators.triangles import CORNERS, SIDES, triangles, triangles_per_friendship
 from kithgraph.session import fits_broadcast
@@ -94,17 +96,29 @@ def core_numbers(graph: Graph) -> DataFrame:
         return materialize(cores.select(*(F.col(name).cast("bigint") for name in cores.columns)))
 
 
+def _suspects_and_rest(triangle_rows: DataFrame, dropped: Sieve) -> tuple[DataFrame, DataFrame]:
+    """The triangles that may have a dropped side, and those that surely have none."""
+    suspects = []
+    for side in SIDES:
+        suspects.append(dropped.passed(triangle_rows, side))
+        triangle_rows = dropped.failed(triangle_rows, side)
+    return stack_rows(*suspects), triangle_rows
+
+
 def _mark_broken(
     hubs: HotKeys, triangle_rows: DataFrame, dropped: DataFrame, dropped_count: int
 ) -> DataFrame:
     """Add ``broke_earlier``: false if a triangle breaks in this pass, and null if it is intact."""
     marked = triangle_rows.select(*CORNERS, F.lit(None).cast("boolean").alias("broke_earlier"))
+    intact = []
+    if not fits_broadcast(dropped, dropped_count):
+        marked, *intact = _suspects_and_rest(marked, Sieve(dropped.select(*PAIR), dropped_count))
     for side in SIDES:
         flags = dropped.select(*PAIR, F.col("support").isNull()).toDF(*side, "went_earlier")
         marked = hubs.join(marked, flags, side, "left", dropped_count)
         either = F.greatest("broke_earlier", "went_earlier").alias("broke_earlier")
         marked = marked.select(*CORNERS, either)
-    return marked
+    return stack_rows(marked, *intact)
 
 
 def truss(graph: Graph, min_support: int = 3) -> DataFrame:

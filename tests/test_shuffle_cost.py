@@ -176,3 +176,9 @@ def test_an_export_is_compared_in_tasks_of_bounded_size(spark, tmp_path):
             report = lists.merge_export(frame(spark, rows, "friend_lists"))
     assert 0 < max(task_sizes) < 4000
     assert rows_of(report) == sorted((user, "unchanged", len(ids), 0, 0) for user, ids in rows)
+
+
+def test_a_truss_shuffles_only_the_triangles_that_may_break(spark):
+    graph = _graph(spark, both_ways([(0, ONE), (0, IDS[1])]))
+    found = _shuffling_under(5 * len(LINKS), spark, lambda: rows_of(cohesion.truss(graph)))
+    assert found == [(*pair, 6) for clique in CLIQUES for pair in combinations(clique, 2)]
