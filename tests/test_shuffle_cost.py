@@ -12,7 +12,7 @@ from kithgraph.maintenance.lists import ListTable
 from kithgraph.maintenance.mutual import MutualCounts, MutualLists
 from kithgraph.maintenance.top_pairs import TopPairs
 from kithgraph.maintenance.views import FriendCounts
-from kithgraph.operators import circles, cohesion, pagerank
+from kithgraph.operators import circles, cohesion, pagerank, paths
 from kithgraph.session import HOT_KEY_ROWS, SHARD_ROWS, session_settings
 from kithgraph.sources.files import Folder
 from tests import brute_force
@@ -56,6 +56,12 @@ def _events(spark, kind, links):
     return frame(spark, rows, "friend_events")
 
 
+def test_betweenness_shuffles_no_rows_per_user_and_level(spark):
+    graph = _graph(spark, both_ways([(ONE, clique[0]) for clique in CLIQUES[1:]]))
+    found = _shuffling_under(8 * USERS, spark, lambda: rows_of(paths.betweenness(graph, 0.125)))
+    assert {user for user, _, score in found if score > 0} == {clique[0] for clique in CLIQUES}
+
+
 def test_influence_shuffles_no_rows_per_user_and_step(spark):
     one_way = [(ONE, OTHER), (OTHER, 0)]
     graph, lists = _graph(spark, one_way), brute_force.lists_of(LINKS + one_way)
