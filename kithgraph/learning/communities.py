@@ -10,17 +10,21 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import uniform
-from kithgraph.operators.blocks import LinkBlocks
-from kithgraph.operators.components import components
+from kithgraph.operators.blocks import LinkBlocks, block_of
+from kithgraph.operators.components import components, components_in_blocks
 from kithgraph.operators.edges import PAIR
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.polls import poll
+from kithgraph.operators.parcels import contents, in_parcels
+from kithgraph.operators.polls import choices_heard, poll
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import IterationState, materialize
+from kithgraph.session import hot_key_rows
+from kithgraph.sources.scratch import IterationState, materialize, materialize_measured
 
 MIN_GAIN = 0.002
 
@@ -47,6 +51,29 @@ def _first_communities(graph: Graph, blocks: LinkBlocks, tie_count: int) -> Data
     return materialize(polled.select("user_id", "friend_count", community))
 
 
+def _with_volumes(blocks: LinkBlocks, members: DataFrame, crowded: HotKeys) -> DataFrame:
+    """Add ``own_volume``, the sum of ``friend_count`` over each member's community.
+
+    The members of a community meet in one block, unless it is ``crowded``.
+    """
+    names, is_crowded = ["community", "user_id", "friend_count"], crowded.contains("community")
+
+    def add_up(mail: pa.Table) -> pa.Table:
+        chosen, users, friend_counts = contents(mail["body"], len(names))
+        _, codes = np.unique(chosen, return_inverse=True)
+        volumes = np.bincount(codes, friend_counts).astype(np.int64)
+        return pa.table([chosen, users, friend_counts, volumes[codes]], [*names, "own_volume"])
+
+    mail = in_parcels(members.where(~is_crowded), block_of("community", blocks.count), names)
+    schema = ", ".join(f"{name} BIGINT" for name in [*names, "own_volume"])
+    ordinary = blocks.dealt(mail).groupBy("block").applyInArrow(add_up, schema)
+    if not crowded:
+        return ordinary
+    others = members.where(is_crowded).select(*names)
+    volumes = others.groupBy("community").agg(F.sum("friend_count").alias("own_volume"))
+    return ordinary.unionByName(others.join(F.broadcast(volumes), "community"))
+
+
 def _best_moves(
     blocks: LinkBlocks, members: DataFrame, crowded: HotKeys, tie_count: int
 ) -> DataFrame:
@@ -54,8 +81,7 @@ def _best_moves(
 
     Also added are the ``own_volume`` of their present one, and their ``own_friends`` in it.
     """
-    volumes = members.groupBy("community").agg(F.sum("friend_count").alias("own_volume"))
-    members = crowded.join(members, volumes, "community")
+    members = _with_volumes(blocks, members, crowded)
 
     def is_own(offer: Column) -> Column:
         return (offer["community"] == F.col("community")).cast("int")
@@ -73,47 +99,82 @@ def _best_moves(
     return polled.withColumn("best", F.col("best.offer"))
 
 
+def _require_positive(min_gain: float) -> None:
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
+
+
 def community_labels(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
     """``user_id, community`` of each user with a friend.
 
     Passes go on while each raises modularity by ``min_gain``. One that lowers it is undone.
     """
-    if min_gain <= 0:
-        raise ValueError("min_gain must be positive")
+    _require_positive(min_gain)
     with LinkBlocks.of_friendships(graph) as blocks:
         return labels_over_blocks(graph, blocks, min_gain)
 
 
 def labels_over_blocks(graph: Graph, blocks: LinkBlocks, min_gain: float = MIN_GAIN) -> DataFrame:
     """``community_labels`` for a caller who already holds the blocks of the friendships."""
+    return _settled_members(graph, blocks, min_gain).select("user_id", "community")
+
+
+def _settled_members(graph: Graph, blocks: LinkBlocks, min_gain: float) -> DataFrame:
+    """``user_id, friend_count, community`` once a pass no longer gains enough."""
     user_count, tie_count = graph.degrees.agg(F.count("*"), F.sum("friend_count")).first()
     if not user_count:
-        return graph.degrees.select("user_id", F.col("user_id").alias("community"))
+        return graph.degrees.withColumn("community", F.col("user_id"))
     members, reached = _first_communities(graph, blocks, tie_count), -math.inf
     # Two tables take turns, so that the pass before stays readable in case this one is undone.
     saves, earlier = (IterationState(), IterationState()), members
     for number in count(1):
         crowded = HotKeys.find(members, "community", row_count=user_count)
-        moves, sums = saves[number % 2].advance(
-            _best_moves(blocks, members, crowded, tie_count),
-            inside=F.sum("own_friends"),
-            squares=F.sum(F.col("friend_count").cast("decimal(18)") * F.col("own_volume")),
+        polled = _best_moves(blocks, members, crowded, tie_count).observe(
+            observation := Observation(),
+            F.sum("own_friends").alias("inside"),
+            F.sum(F.col("friend_count").cast("decimal(18)") * F.col("own_volume")).alias("squares"),
         )
+        may_move = uniform("user_id", seed=number) < _MOVING_SHARE
+        move = F.when(may_move & (F.col("best") != F.col("community")), F.col("best")).alias("move")
+        moves = polled.select("user_id", "friend_count", "community", move)
+        (moves, _), sums = saves[number % 2].advance(moves), observation.get
         modularity = sums["inside"] / tie_count - int(sums["squares"]) / tie_count**2
         if modularity - reached < min_gain:
-            return (moves if modularity >= reached else earlier).select("user_id", "community")
-        may_move = uniform("user_id", seed=number) < _MOVING_SHARE
-        community = F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community")
-        members = moves.select("user_id", "friend_count", community)
+            return (moves if modularity >= reached else earlier).drop("move")
+        members = moves.withColumn("community", F.coalesce("move", "community")).drop("move")
         earlier, reached = moves, modularity
 
 
+def _connected_parts(blocks: LinkBlocks, members: DataFrame) -> DataFrame:
+    """The components of the friendships inside communities.
+
+    A community is searched in one ``block``, or by all tasks together if it has too many links.
+    """
+    fits_block = F.col("own_volume") <= hot_key_rows(members.sparkSession)
+    block = F.when(fits_block, block_of("community", blocks.count)).otherwise(-1).alias("block")
+    is_large = F.col("block") < 0
+    sized = _with_volumes(blocks, members, HotKeys.find(members, "community"))
+    members, measured = materialize_measured(
+        sized.select("user_id", "community", block), large=F.count_if(is_large)
+    )
+    heard = choices_heard(blocks, members.withColumn("id", F.col("user_id")), ["id", "community"])
+    inside = heard.where("choice.community = community AND user_id < choice.id")
+    inside = materialize(inside.select("user_id", "choice.id", "block").toDF(*PAIR, "block"))
+
+    pairs = inside.union(members.select("user_id", "user_id", "block")).where(~is_large)
+    parts = components_in_blocks(pairs, blocks.partitions, "community")
+    if not measured["large"]:
+        return parts
+    large = Graph.from_friendships(inside.where(is_large).select(*PAIR), blocks.hubs)
+    return parts.unionByName(components(large, "community", members.where(is_large)))
+
+
 def find_communities(graph: Graph, min_gain: float = MIN_GAIN) -> DataFrame:
     """``community_id``, its smallest user id, and ``community_size`` of each user with a friend.
 
     Communities that the moves have torn apart are split into their connected parts, which can only
     raise modularity.
     """
-    placed = graph.attach_both(graph.friendships, community_labels(graph, min_gain))
-    inside = materialize(placed.where(F.col("community_a") == F.col("community_b")).select(*PAIR))
-    return components(Graph.from_friendships(inside, graph.hubs), "community", graph.degrees)
+    _require_positive(min_gain)
+    with LinkBlocks.of_friendships(graph) as blocks:
+        return _connected_parts(blocks, _settled_members(graph, blocks, min_gain))

@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.operators.edges import LINK
@@ -163,20 +163,24 @@ class Block(NamedTuple):
         return slots.summed(self.in_starts[-1], self.in_slots, self.receivers)
 
 
-def _ends(batches: Iterator[pa.RecordBatch], block_count: int) -> Iterator[pa.RecordBatch]:
-    """Per block, the distinct ends of links that lie in it, packed as ``route, key, member``.
-
-    A route tells the other block, whether the slot is a hub's, and whether this end sends. The
-    route and the key name a slot. Links are taken in portions of bounded size.
-    """
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of the batches, in portions of about as many rows as a block has links."""
     batches = iter(batches)
     for first in batches:
         portion, size = [first], len(first)
         while size < _LINKS_PER_BLOCK and (batch := next(batches, None)) is not None:
             portion.append(batch)
             size += len(batch)
-        columns = pa.Table.from_batches(portion).columns
-        sender, receiver, origin, target, is_pooled = (one.to_numpy() for one in columns)
+        yield [column.to_numpy() for column in pa.Table.from_batches(portion).columns]
+
+
+def _ends(batches: Iterator[pa.RecordBatch], block_count: int) -> Iterator[pa.RecordBatch]:
+    """Per block, the distinct ends of links that lie in it, packed as ``route, key, member``.
+
+    A route tells the other block, whether the slot is a hub's, and whether this end sends. The
+    route and the key name a slot. Links are taken in portions of bounded size.
+    """
+    for sender, receiver, origin, target, is_pooled in portions(batches):
         there, back = origin * block_count + target, target * block_count + origin
         routes = np.concatenate([there * 4 + is_pooled * 2 + 1, back * 4 + is_pooled * 2])
         keys = np.tile(np.where(is_pooled, receiver, sender), 2)
@@ -211,10 +215,19 @@ def _arrange(ends: pa.Table, block_count: int) -> pa.Table:
     return pa.table({"number": ends["block"][:1], "links": [pack(*arrays, hub_slots, hub_ids)]})
 
 
-def _block_of(user: str, block_count: int) -> Column:
+def block_of(user: str, block_count: int) -> Column:
+    """The block of the id in the column ``user``."""
     return F.pmod(F.xxhash64(F.col(user).cast("bigint")), F.lit(block_count))
 
 
+def block_layout(spark: SparkSession, link_count: int) -> tuple[int, int]:
+    """The numbers of blocks and of partitions for about ``link_count`` links."""
+    needed = -(-link_count // _LINKS_PER_BLOCK)
+    count = max(needed, min(_USUAL_BLOCKS, math.isqrt(link_count // _LINKS_PER_MESSAGE) + 1))
+    worthwhile = min(count, link_count // _LINKS_PER_TASK + 1)
+    return count, max(needed // 2, min(worthwhile, spark.sparkContext.defaultParallelism))
+
+
 def state_table(rows: Iterable[tuple]) -> pa.Table:
     """Rows of ``block, team, origin, body, measure``: a state, and any messages beside it."""
     return pa.Table.from_struct_array(pa.array(list(rows), pa.struct(_STATE_FIELDS)))
@@ -233,11 +246,8 @@ class LinkBlocks:
     @contextmanager
     def cached(cls, links: DataFrame, link_count: int, hubs: HotKeys) -> Iterator[LinkBlocks]:
         """The blocks of about ``link_count`` rows of ``user_id, friend_id``; repeats count once."""
-        spark, needed = links.sparkSession, -(-link_count // _LINKS_PER_BLOCK)
-        count = max(needed, min(_USUAL_BLOCKS, math.isqrt(link_count // _LINKS_PER_MESSAGE) + 1))
-        worthwhile = min(count, link_count // _LINKS_PER_TASK + 1)
-        partitions = max(needed // 2, min(worthwhile, spark.sparkContext.defaultParallelism))
-        homes = [_block_of(user, count).alias(f"{user}_block") for user in LINK]
+        count, partitions = block_layout(links.sparkSession, link_count)
+        homes = [block_of(user, count).alias(f"{user}_block") for user in LINK]
         placed = links.select(*LINK, *homes, hubs.contains("friend_id").alias("is_pooled"))
         ends = placed.mapInArrow(lambda own: _ends(own, count), "block BIGINT, body BINARY")
         dealt = ends.repartition(partitions, "block").groupBy("block")
@@ -344,7 +354,7 @@ class LinkBlocks:
 
     def dealt_by_user(self, rows: DataFrame) -> DataFrame:
         """``dealt``, to the block of each row's ``user_id``."""
-        return self.dealt(rows.withColumn("block", _block_of("user_id", self.count)))
+        return self.dealt(rows.withColumn("block", block_of("user_id", self.count)))
 
     def each(
         self,

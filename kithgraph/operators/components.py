@@ -8,12 +8,15 @@ shrinks to a third, so the number of passes is logarithmic and only the first is
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.hashing import shuffled
 from kithgraph.operators.edges import PAIR, pair_of
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.parcels import contents, in_parcels
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import triangles, triangles_per_friendship
 from kithgraph.sources.scratch import materialize, materialize_counted
@@ -68,6 +71,27 @@ def components(graph: Graph, name: str = "component", users: DataFrame | None =
     return crowded.join(labels, groups, "label").drop("label")
 
 
+def components_in_blocks(pairs: DataFrame, partitions: int, name: str) -> DataFrame:
+    """``components`` of rows of ``user_a, user_b, block`` in which no user is in two blocks.
+
+    Each block is solved in one task, after one shuffle. Pair a friendless user with themselves.
+    """
+    columns = ["user_id", f"{name}_id", f"{name}_size"]
+
+    def solve(mail: pa.Table) -> pa.Table:
+        users, ends = np.unique(contents(mail["body"], 2), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(users))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+            ends = roots[ends]
+        return pa.table([users, users[roots], np.bincount(roots)[roots]], columns)
+
+    dealt = in_parcels(pairs, F.col("block"), PAIR).repartition(partitions, "block")
+    return dealt.groupBy("block").applyInArrow(solve, ", ".join(f"{one} BIGINT" for one in columns))
+
+
 def close_knit_groups(graph: Graph, min_share: float = 0.5) -> DataFrame:
     """Components of the strong friendships, with each member's ``strong_count``.
 

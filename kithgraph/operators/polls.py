@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.blocks import OWN, Block, LinkBlocks, pack, state_table, unpack
+from kithgraph.operators.blocks import OWN, Block, LinkBlocks, block_of, pack, state_table, unpack
 from kithgraph.operators.frames import other_columns
+from kithgraph.operators.parcels import contents, in_parcels
 
 
 def _lanes(block: Block, rows: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
-    order = np.argsort(rows["user_id"].to_numpy())
-    if not np.array_equal(rows["user_id"].to_numpy()[order], block.users):
+    users, *lanes = contents(rows["body"], 1 + len(names))
+    order = np.argsort(users)
+    if not np.array_equal(users[order], block.users):
         raise ValueError("a poll needs exactly one row for every user who has a friend")
-    return [rows[name].to_numpy()[order].astype(np.int64) for name in names]
+    return [lane[order] for lane in lanes]
 
 
 def _send(offered: list[str], kept: list[str], number: int, block: Block, rows: pa.Table):
@@ -50,10 +52,11 @@ def _count(offered: list[str], kept: list[str], _number: int, block: Block, mail
     return pa.table([block.users, *own, heard], ["user_id", *offered, *kept, "heard"])
 
 
-def _tell_hubs(offered: list[str], _number: int, block: Block, rows: pa.Table):
+def _tell_hubs(offered: list[str], kept: list[str], _number: int, block: Block, rows: pa.Table):
     is_pooled = np.isin(block.out_slots, block.hub_slots)
     hubs = block.hub_ids[np.searchsorted(block.hub_slots, block.out_slots[is_pooled])]
-    told = (lane[block.senders[is_pooled]] for lane in _lanes(block, rows, offered))
+    lanes = _lanes(block, rows, [*offered, *kept])[: len(offered)]
+    told = (lane[block.senders[is_pooled]] for lane in lanes)
     return pa.table([hubs, *told], ["user_id", *offered])
 
 
@@ -61,6 +64,29 @@ def _bigints(*names: str) -> str:
     return ", ".join(f"{name} BIGINT" for name in names)
 
 
+def _hear(blocks: LinkBlocks, voters: DataFrame, offered: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The ordinary voters with an array of what they ``heard``, and the hubs by ``choice``."""
+    kept, is_hub = other_columns(voters, ["user_id", *offered]), blocks.hubs.contains("user_id")
+    home = block_of("user_id", blocks.count)
+    dealt = blocks.dealt(in_parcels(voters, home, ["user_id", *offered, *kept]))
+    mail = blocks.dealt(blocks.each(dealt, partial(_send, offered, kept)))
+    heard = f"heard ARRAY<STRUCT<{_bigints(*offered, 'count')}>>"
+    schema = f"{_bigints('user_id', *offered, *kept)}, {heard}"
+    counted = blocks.each(mail, partial(_count, offered, kept), schema).where(~is_hub)
+
+    told = blocks.each(dealt, partial(_tell_hubs, offered, kept), _bigints("user_id", *offered))
+    choices = told.groupBy("user_id", *offered).count()
+    choices = choices.select("user_id", F.struct(*offered, "count").alias("choice"))
+    return counted, choices.join(F.broadcast(voters.where(is_hub)), "user_id")
+
+
+def choices_heard(blocks: LinkBlocks, voters: DataFrame, offered: list[str]) -> DataFrame:
+    """Each voter's row once per ``choice``: the struct that a ``poll`` would give to a score."""
+    counted, of_hubs = _hear(blocks, voters, offered)
+    ordinary = counted.withColumn("choice", F.explode("heard")).drop("heard")
+    return ordinary.unionByName(of_hubs) if blocks.hubs else ordinary
+
+
 def poll(
     blocks: LinkBlocks, voters: DataFrame, offered: list[str], **scores: Callable[[Column], Column]
 ) -> DataFrame:
@@ -70,20 +96,12 @@ def poll(
     column is a user's choice, and any others describe that choice. A score is given a struct of
     them and of the ``count`` of friends who made the choice; it may also use the voter's columns.
     """
-    kept = other_columns(voters, ["user_id", *offered])
-    dealt, is_hub = blocks.dealt_by_user(voters), blocks.hubs.contains("user_id")
-    mail = blocks.dealt(blocks.each(dealt, partial(_send, offered, kept)))
-    heard = f"heard ARRAY<STRUCT<{_bigints(*offered, 'count')}>>"
-    schema = f"{_bigints('user_id', *offered, *kept)}, {heard}"
-    counted = blocks.each(mail, partial(_count, offered, kept), schema).where(~is_hub)
+    counted, of_hubs = _hear(blocks, voters, offered)
     best = {name: F.array_max(F.transform("heard", score)) for name, score in scores.items()}
     ordinary = counted.withColumns(best).drop("heard")
     if not blocks.hubs:
         return ordinary
 
-    told = blocks.each(dealt, partial(_tell_hubs, offered), _bigints("user_id", *offered))
-    choices = told.groupBy("user_id", *offered).count()
-    choices = choices.select("user_id", F.struct(*offered, "count").alias("choice"))
-    per_hub = choices.join(F.broadcast(voters.where(is_hub)), "user_id").groupBy(*voters.columns)
+    per_hub = of_hubs.groupBy(*voters.columns)
     greatest = (F.max(score(F.col("choice"))).alias(name) for name, score in scores.items())
     return ordinary.unionByName(per_hub.agg(*greatest))
