@@ -35,10 +35,13 @@ class LinkTable:
             folder / "ignored_events", SCHEMAS["friend_events"], ["event_id"]
         )
 
-    def start(self, timed_edges: DataFrame) -> None:
-        """Save the stored links, each with its earliest time, unless the table already exists."""
+    def start(self, timed_edges: DataFrame, dated: bool = True) -> None:
+        """Save the stored links, unless the table already exists.
+
+        If ``dated``, each has its earliest time. Any event overrules a stored link either way.
+        """
         links = timed_edges.where(F.col("friend_id").isNotNull())
-        self._add(0, links, F.min("listed_at"))
+        self._add(0, links, F.min("listed_at") if dated else F.lit(None))
 
     def merge_events(self, events: DataFrame, version: int | None = None) -> None:
         """Apply each link's latest event unless the table already knows a later one."""
@@ -102,7 +105,8 @@ class LinkTable:
         sums of products of weights over joins come out right. ``near`` is one column, ``user_id``
         or ``friend_id``; then only the links that match it are sure to be there in full.
         """
-        table = self._listers if near is not None and near.columns == ["friend_id"] else self.table
+        by_friend = near is not None and near.columns == ["friend_id"]
+        table = self._listers if by_friend and self._listers.version >= version else self.table
         weight = F.when(F.col("is_base"), F.col("is_listed").cast("int")).otherwise(F.col("flip"))
         rows = table.unmerged(version, near).select(*LINK, weight.alias("weight"))
         return rows.where(F.col("weight") != 0)

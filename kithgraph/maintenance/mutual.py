@@ -6,8 +6,8 @@ Two kinds of change matter, and each comes down to intersecting two sets of user
   the *user's list* and among the *id's listers*.
 * Two users become friends. Their mutual friends are the ids on *both their lists*.
 
-Two short sets meet as arrays. Otherwise the smaller is looked up in the larger, so a change at a
-hub does not fan out to all of the hub's pairs.
+The smaller set is looked up in the larger, so a change at a hub does not fan out to all of the
+hub's pairs.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.maintenance.views import LinkView
-from kithgraph.operators.edges import LINK, PAIR, mentions, pair_of
+from kithgraph.operators.edges import PAIR, mentions, pair_of
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
-from kithgraph.operators.lists import FriendLists, Overlap, find_long_lists
+from kithgraph.operators.list_blocks import ListBlocks
+from kithgraph.operators.lists import Overlap
 from kithgraph.operators.mutual import mutual_counts, mutual_friends
 from kithgraph.operators.sieve import likely_matches
 from kithgraph.operators.skew import HotKeys
@@ -30,30 +31,14 @@ from kithgraph.sources.scratch import materialize
 from kithgraph.sources.versioned import IS_REMOVED
 
 
-def _sets(weighted: DataFrame) -> FriendLists:
-    """The lists of the links whose rows have a ``weight`` that adds up to 1."""
-    made = F.collect_list(F.when(F.col("weight") > 0, F.col("friend_id")))
-    broken = F.collect_list(F.when(F.col("weight") < 0, F.col("friend_id")))
-
-    def is_gone(one: Column) -> Column:
-        def times_in(ids: Column) -> Column:
-            return F.size(ids) - F.size(F.array_remove(ids, one))
-
-        return times_in(made) <= times_in(broken)
-
-    live = F.array_except(made, F.filter(F.array_distinct(broken), is_gone))
-    hubs = HotKeys.find(weighted, *LINK)
-    return FriendLists.build(weighted, find_long_lists(weighted), hubs, live).saved()
-
-
-def _mutual_flips(lists: FriendLists, listers: FriendLists, flips: DataFrame) -> DataFrame:
+def _mutual_flips(lists_and_listers: ListBlocks, flips: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_id, flip``: the ids that pairs began or ceased to share.
 
-    The rows hold only for pairs who were friends before and still are. ``listers`` has all who list
+    The rows hold only for pairs who were friends before and still are. The listers are all who list
     an id before or after the flips. If both users' links to it flip, a pair thus hears of it twice:
     two equal flips are one change, and two opposite ones are none.
     """
-    found = lists.shared_with(listers, flips.toDF(*PAIR, "flip"))
+    found = lists_and_listers.overlap(flips.toDF(*PAIR, "flip")).members()
     per_id = found.select(*pair_of("user_a", "mutual_id"), "user_b", "flip")
     per_id = per_id.toDF(*PAIR, "mutual_id", "flip").groupBy(*PAIR, "mutual_id")
     return per_id.agg(F.signum(F.sum("flip")).cast("int").alias("flip")).where(F.col("flip") != 0)
@@ -63,17 +48,21 @@ class _MutualView(LinkView):
     """One value per pair of friends that follows the ids which the two gain or lose in common.
 
     A batch reads the lists and listers of the users whom it names, and writes the pairs it touches.
+    Unless ``index_listers`` is false, a second copy of the links is kept in which listers are found
+    without a scan. That pays for many small batches, but not for one large one.
     """
 
     _column: str
     _column_type: str
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, index_listers: bool = True):
         schema = f"user_a BIGINT, user_b BIGINT, {self._column} {self._column_type}"
         super().__init__(folder, "pairs", schema, PAIR)
+        self._index_listers = index_listers
 
     def _catch_up(self) -> None:
-        self.links.index_listers()
+        if self._index_listers:
+            self.links.index_listers()
         super()._catch_up()
 
     def _changed_rows(self, version: int) -> DataFrame:
@@ -81,18 +70,19 @@ class _MutualView(LinkView):
         friendships = materialize(self.links.friendship_flips(version))
         formed = friendships.where(flip > 0).select(*PAIR)
         owners = stack_rows(flips.select("user_id"), mentions(formed, PAIR))
-        lists = _sets(likely_matches(self.links.weighted(version, owners), owners))
+        lists = likely_matches(self.links.weighted(version, owners), owners, saved=True)
         ids = flips.select("friend_id")
-        listed = likely_matches(self.links.weighted(version - 1, ids), ids)
-        listers = _sets(listed.union(flips.where(flip > 0)).toDF("friend_id", "user_id", "weight"))
+        listed = likely_matches(self.links.weighted(version - 1, ids), ids, saved=True)
+        listers = listed.union(flips.where(flip > 0)).toDF("friend_id", "user_id", "weight")
+        hubs = HotKeys.find(stack_rows(lists, listers), "user_id")
 
-        per_pair = _mutual_flips(lists, listers, flips).groupBy(*PAIR)
+        per_pair = _mutual_flips(ListBlocks.of(hubs, lists, listers), flips).groupBy(*PAIR)
         gained, lost = self._gather(flip > 0).alias("gained"), self._gather(flip < 0).alias("lost")
         touched = materialize(per_pair.agg(gained, lost).join(friendships, PAIR, "left_anti"))
         lasting = touched.join(self.table.lookup(touched), PAIR)
         return stack_rows(
             lasting.select(*PAIR, self._revised().alias(self._column)),
-            self._value(lists.overlap(formed)),
+            self._value(ListBlocks.of(hubs, lists).overlap(formed)),
             friendships.where(flip < 0).select(*PAIR, F.lit(True).alias(IS_REMOVED)),
         )
 

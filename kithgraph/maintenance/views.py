@@ -24,8 +24,11 @@ class LinkView(ABC):
         self.table = KeyedTable(folder / name, schema, keys)
 
     def start(self, timed_edges: DataFrame) -> None:
-        """Save the stored links and their result, unless an earlier run did."""
-        self.links.start(timed_edges)
+        """Save the stored links and their result, unless an earlier run did.
+
+        No result depends on when a stored link was made, and the times would double the table.
+        """
+        self.links.start(timed_edges, dated=False)
         self._catch_up()
 
     def apply_events(self, events: DataFrame) -> None:

@@ -9,6 +9,7 @@ from kithgraph.functions.text import bracketed, has_known_state, name_city
 from kithgraph.operators.edges import LINK, PAIR, both_directions, select_users
 from kithgraph.operators.frames import stack_rows
 from kithgraph.operators.graph import Graph
+from kithgraph.operators.list_blocks import ListBlocks
 from kithgraph.operators.ordering import top_per_group, top_rows
 from kithgraph.sources.reports import PAIR_COUNT
 from kithgraph.sources.scratch import materialize, materialize_measured
@@ -24,7 +25,7 @@ def mutual_friends(graph: Graph) -> DataFrame:
 
 def mutual_counts(graph: Graph) -> DataFrame:
     """Every pair of friends with its ``mutual_count``, which may be 0."""
-    return graph.lists.overlap_of_friends().counts()
+    return ListBlocks.of(graph.hubs, graph.edges).overlap_of_friends().counts()
 
 
 def list_overlaps(graph: Graph) -> DataFrame:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.sources.scratch import materialize
+
 _KEYS_PER_WORD = 4
 # This bounds the broadcast at 16 MB of bits. With more keys, more rows pass that have no match.
 _MOST_WORDS = 1 << 21
@@ -15,10 +17,14 @@ _MOST_WORDS = 1 << 21
 
 @dataclass(frozen=True)
 class Sieve:
-    """A Bloom filter of about ``key_count`` ``keys``. A row that matches one always passes."""
+    """A Bloom filter of about ``key_count`` ``keys``. A row that matches one always passes.
+
+    If several jobs will read the filtered rows, have its bits ``saved`` so that they are set once.
+    """
 
     keys: DataFrame
     key_count: int
+    saved: bool = False
 
     def passed(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The rows that may match a key, in ``columns`` or else in the columns of the same name."""
@@ -35,7 +41,7 @@ class Sieve:
         words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
         word, mask = self._place(*columns)
         has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(words), has_bits, how)
+        return rows.join(F.broadcast(materialize(words) if self.saved else words), has_bits, how)
 
     def _place(self, *key: Column | str) -> tuple[Column, Column]:
         """The number of a key's word, and the key's three bits in it."""
@@ -46,6 +52,6 @@ class Sieve:
         return F.pmod(digest, F.lit(min(self.key_count // _KEYS_PER_WORD + 1, _MOST_WORDS))), mask
 
 
-def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def likely_matches(rows: DataFrame, keys: DataFrame, saved: bool = False) -> DataFrame:
     """All rows that match one of ``keys``, and a few others. The rows are not shuffled."""
-    return Sieve(keys, keys.count()).passed(rows)
+    return Sieve(keys, keys.count(), saved).passed(rows)
