@@ -51,13 +51,21 @@ class TopPairs(ListSizes):
         if last is None:
             return earlier, 0
 
-        def long_lists_of(users: DataFrame) -> DataFrame:
-            sizes = self.table.lookup(users, version)
-            owners = materialize(sizes.where(F.col("size") >= last.mutual_count).select("user_id"))
+        def with_long_lists(users: DataFrame) -> DataFrame:
+            sizes = self.table.lookup_where(users, F.col("size") >= last.mutual_count, version)
+            return materialize(sizes.select("user_id"))
+
+        def lists_of(owners: DataFrame) -> DataFrame:
             return materialize(self.links.links(version, owners).select(*LINK))
 
-        changed = materialize(self.links.flips(version).select("user_id").distinct())
-        recounted = mutual_counts(Graph(long_lists_of(mentions(long_lists_of(changed), LINK))))
+        flipped = self.links.flips(version).select("user_id")
+        owners = with_long_lists(flipped)
+        changed_lists = lists_of(owners)
+        listed = with_long_lists(changed_lists.select("friend_id").toDF("user_id"))
+        other_lists = lists_of(listed.join(owners, "user_id", "left_anti"))
+        recounted = mutual_counts(Graph(stack_rows(changed_lists, other_lists)))
+        in_reserve = F.broadcast(mentions(earlier, PAIR))
+        changed = materialize(flipped.join(in_reserve, "user_id", "left_semi").distinct())
         for user in PAIR:
             earlier = earlier.join(changed.toDF(user), user, "left_anti")
         pairs = stack_rows(earlier.drop("position"), recounted).distinct()

@@ -24,7 +24,7 @@ from kithgraph.operators.sieve import Sieve, likely_matches
 from kithgraph.operators.skew import grouped_evenly
 from kithgraph.session import fits_broadcast, shard_rows
 from kithgraph.sources.files import Folder, OwnFolder
-from kithgraph.sources.scratch import key_set, save_measured
+from kithgraph.sources.scratch import key_set, materialize_counted, save_measured
 
 _LOG = logging.getLogger(__name__)
 
@@ -193,6 +193,16 @@ class KeyedTable(BatchLog):
         keys = keys.select(*(name for name in self._keys if name in keys.columns))
         return self._live(self._newest(self._matching(layers, keys), layers))
 
+    def lookup_where(self, keys: DataFrame, condition: Column, version: int) -> DataFrame:
+        """The rows of ``lookup`` that meet a ``condition`` which few rows meet.
+
+        Only keys that meet it in some batch are shuffled. ``keys`` is read more than once.
+        """
+        names = [name for name in self._keys if name in keys.columns]
+        stored = self.unmerged(version, keys.select(self._keys[0]))
+        hopeful, count = materialize_counted(stored.where(condition).select(*names))
+        return self.lookup(Sieve(hopeful, count).passed(keys), version).where(condition)
+
     def with_stored(
         self, rows: DataFrame, *aggregates: Column, keys: DataFrame | None = None
     ) -> DataFrame:
