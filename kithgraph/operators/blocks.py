@@ -37,6 +37,8 @@ _LINKS_PER_BLOCK = 500_000
 _USUAL_BLOCKS = 32
 _LINKS_PER_MESSAGE = 100
 _LINKS_PER_TASK = 150_000
+# Lanes of this length are packed singly, each in the smallest type that holds it.
+_LONG_LANE = 1000
 # The ``origin`` of a row is the block that sent it, or one of these for a block's own matrices.
 OWN, _BESIDE = -1, -2
 _STATE = "block BIGINT, team BIGINT, origin BIGINT, body BINARY, measure DOUBLE"
@@ -94,13 +96,13 @@ class Columns(NamedTuple):
 
     @classmethod
     def unpacked(cls, body: bytes) -> Columns:
-        index, values = unpack(body)
-        index = index.astype(np.int64)
+        index, *lanes = unpack(body)
+        index, values = index.astype(np.int64), np.concatenate(lanes)
         return cls(index[1:].cumsum(), values.reshape(index[0], len(index) - 1))
 
     def packed(self) -> bytes:
         index = np.concatenate([[len(self.values)], self.places[:1], np.diff(self.places)])
-        return pack(index, self.values)
+        return pack(index, *(self.values if len(self.places) >= _LONG_LANE else [self.values]))
 
     def dense(self, width: int) -> np.ndarray:
         matrix = np.zeros((len(self.values), width))

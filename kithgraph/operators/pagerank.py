@@ -19,7 +19,13 @@ from kithgraph.operators.edges import drop_self_loops
 from kithgraph.operators.graph import Graph
 from kithgraph.operators.lists import FriendLists
 from kithgraph.operators.propagation import MAX_STEPS_PER_PLAN
-from kithgraph.sources.scratch import IterationState, materialize, materialize_measured
+from kithgraph.operators.skew import broadcast_if_small
+from kithgraph.sources.scratch import (
+    IterationState,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 
 @dataclass(frozen=True)
@@ -50,14 +56,13 @@ def _per_link(amount: np.ndarray, out_count: np.ndarray) -> np.ndarray:
 
 def _solve(
     blocks: LinkBlocks,
-    start: DataFrame,
-    base: Column,
+    state: DataFrame,
     damping: float,
     norm: Callable[[np.ndarray, np.ndarray], float],
     overall: Callable[[str], Column],
     goal: float,
 ) -> DataFrame:
-    """Iterate from the ``user_id, out_count, score`` of all list owners until the ``goal`` is met.
+    """Iterate from the lanes ``base, score, out_count`` of list owners until the ``goal`` is met.
 
     ``updated`` is the equation's right side for the current scores. The residual is the ``overall``
     aggregate of each block's ``norm(updated, score)``. Whoever has no list has the ``base`` of
@@ -69,13 +74,11 @@ def _solve(
 
     def first_update(state: np.ndarray, inflow: np.ndarray) -> np.ndarray:
         bases = np.where(state[2] > 0, state[0], 1 - damping)
-        return np.vstack([bases + damping * inflow, state[1:]])
+        return np.vstack([bases + damping * inflow, state[1:], np.zeros_like(bases)])
 
     def of_owners(state: np.ndarray) -> float:
         return norm(*state[:2, state[2] > 0])
 
-    lanes = [base.alias("updated"), "score", "out_count", F.lit(0).alias("share")]
-    state = blocks.state_of(start.select("user_id", *lanes))
     state = blocks.advance(state, lambda first: _per_link(*first[1:3]), first_update)
     weight, saves = 2 / (1 + math.sqrt(1 - damping**2)), IterationState()
     residual, step_count = math.inf, MAX_STEPS_PER_PLAN - 1
@@ -105,19 +108,29 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.001) ->
     guess = base + F.col("out_count") * (damping * measured["rows"] / link_count)
     # A relative residual grows into an error by the mean length of the walks that end at a user.
     walk_length = math.log((measured["rows"] + 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
-    start = owners.withColumn("score", guess)
+    start = owners.select("user_id", base.alias("base"), guess.alias("score"), "out_count")
 
     def worst(updated: np.ndarray, score: np.ndarray) -> float:
         return (abs(updated - score) / np.maximum(updated, 1 - damping)).max(initial=0)
 
     with LinkBlocks.cached(lists.links(), link_count, graph.hubs) as blocks:
-        linked = _solve(blocks, start, base, damping, worst, F.max, tolerance / walk_length)
+        state = blocks.state_of(start)
+        linked = _solve(blocks, state, damping, worst, F.max, tolerance / walk_length)
 
     everybody = graph.users.join(linked, "user_id", "left").fillna({"score": 1 - damping})
     scores, measured = materialize_measured(everybody, mean=F.avg("score"))
     return scores.withColumn("score", F.col("score") / F.lit(measured["mean"]))
 
 
+def _with_friend_counts(blocks: LinkBlocks, start: DataFrame) -> DataFrame:
+    """The state of a few users' rows, with everybody's number of friends as one more lane.
+
+    It is counted by passing a 1 to every friend, and equal numbers pack to next to nothing.
+    """
+    ones = blocks.state_of(start, lambda lanes: [np.vstack([lanes, np.ones(lanes.shape[1])])])
+    return blocks.advance(ones, lambda own: own[-1:], lambda own, sums: np.vstack([own[:-1], sums]))
+
+
 def relevance(
     graph: Graph, source: int | None, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
@@ -127,18 +140,19 @@ def relevance(
     positive score are left out. ``is_friend`` marks the source's friends.
     """
     is_source = F.col("user_id").eqNullSafe(F.lit(source))
-    base = F.when(is_source, 1 - damping).otherwise(0.0)
-    start = graph.degrees.withColumnRenamed("friend_count", "out_count").withColumn("score", base)
+    friends, friend_count = materialize_counted(graph.ties.where(is_source))
+    base = F.lit(1 - damping)
+    start = friends.select("user_id").distinct().withColumns({"base": base, "score": base})
     goal = tolerance * (1 - damping) / damping
 
     def total(updated: np.ndarray, score: np.ndarray) -> float:
         return abs(updated - score).sum()
 
     with LinkBlocks.of_friendships(graph) as blocks:
-        scores = _solve(blocks, start, base, damping, total, F.sum, goal)
-    friends = graph.ties.where(is_source).select("friend_id", F.lit(True))
+        scores = _solve(blocks, _with_friend_counts(blocks, start), damping, total, F.sum, goal)
+    marks = friends.select("friend_id", F.lit(True)).toDF("user_id", "is_friend")
     return (
         scores.where(F.col("score") > 0)
-        .join(friends.toDF("user_id", "is_friend"), "user_id", "left")
+        .join(broadcast_if_small(marks, friend_count), "user_id", "left")
         .fillna({"is_friend": False})
     )

@@ -159,6 +159,13 @@ def test_relevance_shuffles_no_rows_per_user_and_step(spark):
     assert sum(row[1] for row in found) == pytest.approx(1, abs=0.001)
 
 
+def test_relevance_starts_without_shuffling_a_row_per_user(spark):
+    graph = _graph(spark, both_ways([(0, 1)]))
+    found = _shuffling_under(USERS, spark, lambda: rows_of(pagerank.relevance(graph, 0)))
+    assert [(user, is_friend) for user, _, is_friend in found] == [(0, False), (1, True)]
+    assert [row[1] for row in found] == pytest.approx([1 / 1.85, 0.85 / 1.85], abs=0.0005)
+
+
 def test_merging_and_reading_events_leaves_the_stored_links_in_place(spark, tmp_path):
     links, events = LinkTable(Folder(spark, tmp_path)), _events(spark, "remove", LINKS[:200])
     links.start(_stored(spark))
