@@ -196,8 +196,11 @@ class KeyedTable(BatchLog):
     def lookup_where(self, keys: DataFrame, condition: Column, version: int) -> DataFrame:
         """The rows of ``lookup`` that meet a ``condition`` which few rows meet.
 
-        Only keys that meet it in some batch are shuffled. ``keys`` is read more than once.
+        Few keys are broadcast. Of many, only those that meet it in some batch are shuffled, at the
+        price of a second scan. ``keys`` is read more than once.
         """
+        if fits_broadcast(keys):
+            return self.lookup(keys, version).where(condition)
         names = [name for name in self._keys if name in keys.columns]
         stored = self.unmerged(version, keys.select(self._keys[0]))
         hopeful, count = materialize_counted(stored.where(condition).select(*names))
